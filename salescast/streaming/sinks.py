@@ -1,0 +1,47 @@
+"""Where streams write. Each sink takes every row exactly once, also across stops and restarts."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from salescast.sources.folders import Outputs
+
+
+def _writer(rows: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+
+
+def append_to(rows: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
+    """Append to a Parquet table, whose own log hides the files of unfinished batches."""
+    return _writer(rows, outputs, name).format("parquet").option("path", outputs.path(name))
+
+
+def appended(rows: DataFrame, outputs: Outputs, name: str) -> DataFrame:
+    """What ``append_to`` has stored so far."""
+    return outputs.spark.read.schema(rows.schema).parquet(outputs.path(name))
+
+
+def update_with(
+    rows: DataFrame, outputs: Outputs, name: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand the new or changed rows of each batch to ``apply``, with the table version to write.
+
+    A batch that is replayed gets the same version again. Version 0 is free for initial contents.
+    """
+    writer = _writer(rows, outputs, name).outputMode("update")
+    return writer.foreachBatch(lambda batch, batch_no: apply(batch, batch_no + 1))
+
+
+def run(*writers: DataStreamWriter, every: str | None = None) -> None:
+    """Work off whatever has arrived and return, or keep going at an interval such as "1 minute"."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    queries = []
+    try:
+        queries.extend(writer.trigger(**trigger).start() for writer in writers)
+        # Waiting in turns lets the failure of one stream end the others.
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
