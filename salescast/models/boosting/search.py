@@ -23,7 +23,7 @@ Space = Mapping[str, Sequence[float]]
 
 TRIALS = 500
 
-# The values to try for each setting of the row-sampled and of the full-row trees.
+# The values to try for each setting of the row-sampled trees, the full-row trees and a first look.
 BAGGED_SPACE = {
     "max_depth": (2, 3, 4),
     "learning_rate": np.linspace(0.001, 1, 20).tolist(),
@@ -38,6 +38,11 @@ DEPTHWISE_SPACE = {
     "feature_fraction": np.linspace(0.1, 0.99, 20).tolist(),
     "trees": range(100, 5000, 100),
 }
+QUICK_SPACE = {
+    "max_depth": (2, 3, 4),
+    "learning_rate": (0.01, 0.03, 0.1, 0.3),
+    "trees": range(50, 350, 50),
+}
 
 _FITS_PER_BATCH = 20
 

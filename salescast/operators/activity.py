@@ -26,6 +26,18 @@ def stopped_items(sales: DataFrame, since: int = FIRST_RECENT_MONTH) -> DataFram
     return item_activity(sales, since).where("is_inactive").drop("is_inactive")
 
 
+def item_counts(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row that counts the distinct sold and requested items, and the inactive ones of each."""
+    requested = requests.select("item_id", F.lit(True).alias("is_requested")).dropna().distinct()
+    items = item_activity(sales).join(requested, "item_id", "full")
+    return items.agg(
+        F.count("is_inactive").alias("sold_items"),
+        F.count_if("is_inactive").alias("inactive_items"),
+        F.count_if("is_requested").alias("requested_items"),
+        F.count_if(F.col("is_requested") & F.col("is_inactive")).alias("requested_inactive_items"),
+    )
+
+
 def canonical_shops(shops: DataFrame) -> DataFrame:
     """Map each shop to the least id that bears its cleaned name. Nameless shops stand alone."""
     parsed = parse_shops(shops)

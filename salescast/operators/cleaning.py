@@ -89,28 +89,32 @@ def median_prices(sales: DataFrame) -> DataFrame:
     return medians.withColumnRenamed("value_count", "price_rows")
 
 
-def _donors(sales: DataFrame) -> DataFrame:
+def donor_sales(sales: DataFrame) -> DataFrame:
     """The positive prices of only those groups that have a price to repair."""
     groups = materialize(negative_prices(sales).select(*PRICE_GROUP).distinct())
-    return priced_sales(sales).join(groups, PRICE_GROUP, "left_semi")
+    return join_on(priced_sales(sales), groups, PRICE_GROUP, "left_semi")
 
 
 def with_donor_counts(sales: DataFrame) -> DataFrame:
     """The sales with a negative price, and how many prices their repair can rest on."""
-    counts = _donors(sales).groupBy(*PRICE_GROUP).agg(F.count("*").alias("donor_rows"))
+    counts = donor_sales(sales).groupBy(*PRICE_GROUP).agg(F.count("*").alias("donor_rows"))
     return lookup(negative_prices(sales), counts, PRICE_GROUP).fillna({"donor_rows": 0})
 
 
+def repaired_rows(sales: DataFrame) -> DataFrame:
+    """The sales with a negative price, repriced at their group's median, or null without one."""
+    damaged = lookup(negative_prices(sales), median_prices(donor_sales(sales)), PRICE_GROUP)
+    return damaged.withColumn("item_price", F.col("median_price")).select(*sales.columns)
+
+
 def repair_prices(sales: DataFrame) -> DataFrame:
-    """Replace each negative price by the median of its month, shop and item, or null without one.
+    """All sales, with negative prices repaired and flagged in ``price_was_negative``.
 
     Only the damaged rows and their donors are shuffled; all other rows pass straight through.
     """
-    damaged = lookup(negative_prices(sales), median_prices(_donors(sales)), PRICE_GROUP)
-    repaired = damaged.withColumn("item_price", F.col("median_price")).select(*sales.columns)
     sound = sales.where((F.col("item_price") >= 0) | F.col("item_price").isNull())
     return sound.withColumn("price_was_negative", F.lit(False)).unionByName(
-        repaired.withColumn("price_was_negative", F.lit(True))
+        repaired_rows(sales).withColumn("price_was_negative", F.lit(True))
     )
 
 

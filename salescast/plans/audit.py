@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.values import without_nans
 from salescast.operators import cleaning, correlation, profiling
-from salescast.operators.activity import item_activity
+from salescast.operators.activity import item_counts
 from salescast.operators.coverage import class_counts, with_coverage
 from salescast.operators.monthly import LABEL, item_month_matrix
 from salescast.operators.ordering import first_rows
@@ -70,14 +70,7 @@ def _audit_summary(sales: DataFrame, requests: DataFrame) -> DataFrame:
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & (F.col("item_price") < 0)).alias("negative_prices"),
     )
-    requested = requests.select("item_id", F.lit(True).alias("is_requested")).dropna().distinct()
-    items = item_activity(sales).join(requested, "item_id", "full")
-    of_items = items.agg(
-        F.count("is_inactive").alias("sold_items"),
-        F.count_if("is_inactive").alias("inactive_items"),
-        F.count_if("is_requested").alias("requested_items"),
-        F.count_if(F.col("is_requested") & F.col("is_inactive")).alias("requested_inactive_items"),
-    )
+    of_items = item_counts(sales, requests)
     covered = with_coverage(requests, sales.where(kept))
     of_requests = covered.agg(F.count("*").alias("requests"), *class_counts())
     return profiling.merge_figures(of_sales, of_items, of_requests).select(*AUDIT_FIGURES)

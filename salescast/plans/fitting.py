@@ -162,6 +162,11 @@ def random_search_depthwise(
     return _search(Inputs(spark, input_dir), 5, settings.DEPTHWISE, search.DEPTHWISE_SPACE, trials)
 
 
+def random_search_default(spark: SparkSession, input_dir: str, trials: int = 30) -> DataFrame:
+    """A quick search around the untuned trees, to see whether a full search is worth its time."""
+    return _search(Inputs(spark, input_dir), 3, settings.DEFAULT, search.QUICK_SPACE, trials)
+
+
 def batch_score(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
