@@ -15,14 +15,14 @@ COLUMN_ALIASES = {"date": "sale_date"}
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files. Null becomes an empty field and the empty string ``""``."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
+    writer = rows.write.options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
+    writer.csv(path, mode="overwrite")
 
 
 def read_csv(
@@ -38,6 +38,8 @@ def read_csv(
         path,
         header=True,
         escape='"',
+        # Left unset, the parser gives this role to NUL and drops that character before a quote.
+        charToEscapeQuoteEscaping='"',
         enforceSchema=False,
         # Only text can hold line breaks, and a file without them can be split between tasks.
         multiLine="string" in schema.values(),
