@@ -1,5 +1,6 @@
 """Expressions for missing values, limits and errors."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,6 +14,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant_array(values: Iterable, kind: str) -> Column:
+    """An array literal. ``lit`` would call the JVM once per element; this calls it once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.functions.values import constant_array
 from salescast.models.boosting.binning import KEY_RANGE
 from salescast.models.boosting.trees import Tree
 from salescast.models.examples import LOTS
@@ -54,7 +55,7 @@ class SpreadCells:
         self._cells = self._cells.where(F.col("fit") < fits)
         rows, total = F.col("rows"), F.col("total")
         if sample:
-            stretch = sample.stretch(F.col("key"), F.get(_literal(sample.fractions), "fit"))
+            stretch = sample.stretch(F.col("key"), _entry(np.array(sample.fractions), "fit"))
             start, end = (position.cast("int") for position in stretch)
             rows, total = (F.get(r, end) - F.get(r, start) for r in ("ring_rows", "ring_total"))
         residual = total - rows * F.col("prediction")
@@ -76,7 +77,7 @@ class SpreadCells:
 
     def add(self, tree: Tree) -> None:
         """Add the finished tree to the predictions."""
-        prediction = F.col("prediction") + F.get(_literal(tree.value), "node")
+        prediction = F.col("prediction") + _entry(tree.value, "node")
         updated = _route(self._cells, tree).withColumn("prediction", prediction).drop("node")
         previous, self._scratch = self._scratch, Scratch(updated.sparkSession)
         self._cells = self._scratch.hold(updated)
@@ -90,14 +91,13 @@ class SpreadCells:
         return np.sqrt(np.abs([error for _, error in by_fit]))
 
 
-def _literal(values: Sequence[float]) -> Column:
-    """A constant array, sent to the JVM in one call instead of one per element."""
-    numbers = (f"{v!r}D" if isinstance(v, float) else str(v) for v in np.asarray(values).tolist())
-    return F.expr(f"array({', '.join(numbers)})")
+def _entry(values: np.ndarray, index: str) -> Column:
+    kind = "double" if values.dtype.kind == "f" else "int"
+    return F.get(constant_array(values.tolist(), kind), index)
 
 
 def _route(cells: DataFrame, tree: Tree) -> DataFrame:
-    feature, threshold, left = (F.get(_literal(values), "node") for values in tree[1:4])
+    feature, threshold, left = (_entry(values, "node") for values in tree[1:4])
     cells = cells.withColumn("node", F.col("fit"))
     for _ in range(tree.depth):
         cells = cells.withColumn("node", left + (F.get("bins", feature) > threshold).cast("int"))

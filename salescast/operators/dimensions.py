@@ -4,7 +4,8 @@ Names are parsed on the dimension tables, never on the sales.
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from salescast.sources import files
 from salescast.sources.folders import Outputs
 from salescast.sources.workspace import materialize
 
+CATEGORY = "item_category_id"
+
 SHOP_CODES = ["shop_city_code", "shop_type_code"]
 ITEM_CODES = ["type_code", "subtype_code"]
 CODES = [*SHOP_CODES, *ITEM_CODES]
@@ -55,11 +58,11 @@ def parse_categories(categories: DataFrame, patches: Patches = EFFECTIVE_PATCHES
     """Split names of the form "type - subtype". A name without a hyphen serves as both."""
     name = F.col("item_category_name")
     for phrase, category_ids in patches.items():
-        applies = F.col("item_category_id").isin(*category_ids)
+        applies = F.col(CATEGORY).isin(*category_ids)
         name = F.when(applies, text.hyphenate_after(name, phrase)).otherwise(name)
     pieces = text.hyphen_pieces(F.col("patched_name"))
     first, second = F.get(pieces, 0), F.get(pieces, 1)
-    return categories.select("item_category_id", name.alias("patched_name")).withColumns(
+    return categories.select(CATEGORY, name.alias("patched_name")).withColumns(
         {
             "piece_count": F.array_size(pieces).cast("bigint"),
             "type_name": text.strip_space(first),
@@ -68,15 +71,21 @@ def parse_categories(categories: DataFrame, patches: Patches = EFFECTIVE_PATCHES
     )
 
 
+def code_categories(
+    categories: DataFrame, items: DataFrame, patches: Patches = EFFECTIVE_PATCHES
+) -> DataFrame:
+    """The parsed categories with alphabetical codes. Only names that some item bears take one."""
+    parsed = parse_categories(categories, patches).drop("patched_name", "piece_count")
+    used = parsed.join(items.select(CATEGORY).distinct(), CATEGORY, "left_semi")
+    return label_encode(parsed, dict(zip(["type_name", "subtype_name"], ITEM_CODES)), fit_on=used)
+
+
 def code_items(
     items: DataFrame, categories: DataFrame, patches: Patches = EFFECTIVE_PATCHES
 ) -> DataFrame:
-    """Each item's type and subtype with their alphabetical codes. Unused categories take none."""
-    names = ["type_name", "subtype_name"]
-    used = items.select("item_category_id").distinct()
-    parsed = parse_categories(categories, patches).join(used, "item_category_id", "left_semi")
-    coded = label_encode(parsed, dict(zip(names, ITEM_CODES)))
-    return items.join(coded, "item_category_id", "left").select("item_id", *names, *ITEM_CODES)
+    """Each item's type and subtype with their codes."""
+    coded = code_categories(categories, items, patches)
+    return items.select("item_id", CATEGORY).join(coded, CATEGORY, "left").drop(CATEGORY)
 
 
 def code_item_names(items: DataFrame) -> DataFrame:
@@ -90,12 +99,21 @@ def code_item_names(items: DataFrame) -> DataFrame:
     return named.select("item_id", "clean_name", "name_code", "same_name_items")
 
 
-@dataclass(frozen=True)
-class CodeTables:
+def join_dimensions(
+    rows: DataFrame, shops: DataFrame, items: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Add the columns of a row's shop and of its item's category; null where one is unlisted."""
+    rows = join_on(rows, shops, ["shop_id"])
+    rows = join_on(rows, items.select("item_id", CATEGORY), ["item_id"])
+    return join_on(rows, categories, [CATEGORY]).drop(CATEGORY)
+
+
+class CodeTables(NamedTuple):
     """The codes of every listed shop and item. A model is only valid with those it learnt from."""
 
     shops: DataFrame
     items: DataFrame
+    categories: DataFrame
 
     @classmethod
     def fit(
@@ -106,37 +124,32 @@ class CodeTables:
         patches: Patches = EFFECTIVE_PATCHES,
     ) -> "CodeTables":
         """Code all listed shops and items, whether or not they have sold."""
-
-        def shop_codes() -> DataFrame:
-            return materialize(code_shops(shops).select("shop_id", *SHOP_CODES))
-
-        def item_codes() -> DataFrame:
-            coded = code_items(items, categories, patches)
-            return materialize(coded.select("item_id", *ITEM_CODES))
-
-        return cls(*side_by_side(shops.sparkSession, shop_codes, item_codes))
+        shop_codes, category_codes = side_by_side(
+            shops.sparkSession,
+            lambda: code_shops(shops).select("shop_id", *SHOP_CODES),
+            lambda: code_categories(categories, items, patches).select(CATEGORY, *ITEM_CODES),
+        )
+        return cls(shop_codes, items.select("item_id", CATEGORY), category_codes)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the four codes to rows with a shop and an item; null where either is unlisted."""
-        return join_on(join_on(rows, self.shops, ["shop_id"]), self.items, ["item_id"])
+        return join_dimensions(rows, *self)
 
     def features(self, rows: DataFrame) -> DataFrame:
         """Add the four codes as the models take them, with a number for the unknown ones."""
         return self.attach(rows).fillna(UNKNOWN_CODE, CODES)
 
     def save(self, folder: str) -> None:
-        """Write both tables into a folder."""
+        """Write the tables into a folder."""
         outputs = Outputs(self.shops.sparkSession, folder)
-        outputs.write("shop_codes", self.shops)
-        outputs.write("item_codes", self.items)
+        side_by_side(outputs.spark, *(partial(outputs.write, *t) for t in self._asdict().items()))
 
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
+    @classmethod
+    def is_saved(cls, spark: SparkSession, folder: str) -> bool:
         """Whether ``save`` has finished writing into the folder."""
-        return files.exists(spark, f"{folder}/item_codes/_SUCCESS")
+        return all(files.exists(spark, f"{folder}/{name}/_SUCCESS") for name in cls._fields)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CodeTables":
         """Read the tables that ``save`` wrote."""
-        read = spark.read.parquet
-        return cls(read(f"{folder}/shop_codes"), read(f"{folder}/item_codes"))
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))

@@ -6,25 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.functions.values import as_number, column
+from salescast.functions.values import as_number, column, constant_array
 from salescast.operators.joins import join_on
 from salescast.operators.ordering import with_position
 from salescast.sources.workspace import materialize, small_frame
 
-# Vocabularies up to this size are broadcast; larger ones are numbered and joined by shuffling.
-SMALL_VOCABULARY = 10_000
+# Up to this many labels are written into the query plan; more are numbered and joined as a table.
+SMALL_VOCABULARY = 1000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Distinct texts, as a table of ``label`` and ``code``, numbered from 0 in code point order."""
+    """Distinct texts numbered from 0 in code point order: a list, or a table of label and code."""
 
-    table: DataFrame
+    labels: list[str] | DataFrame
     size: int
 
     def encode(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Add the code of a text, which is null for a null or unknown text."""
-        table = self.table.toDF("_label", output)
+        if isinstance(self.labels, list):
+            position = F.array_position(constant_array(self.labels, "string"), text)
+            return rows.withColumn(output, F.nullifzero(position) - 1)
+        table = self.labels.toDF("_label", output)
         return join_on(rows.withColumn("_label", text), table, ["_label"]).drop("_label")
 
 
@@ -35,30 +38,28 @@ def fit_vocabularies(
     labels = rows.unpivot([], list(columns), "source", "label").dropna().distinct()
     found = labels.take(small + 1)
     if len(found) <= small:
-        return {
-            name: _broadcast_vocabulary(rows, [label for source, label in found if source == name])
-            for name in columns
-        }
+        lists = ([label for source, label in found if source == name] for name in columns)
+        return {name: Vocabulary(sorted(own), len(own)) for name, own in zip(columns, lists)}
     labels = materialize(labels)
+    tables = (labels.where(F.col("source") == name).select("label") for name in columns)
     return {
-        name: Vocabulary(
-            *with_position(labels.where(F.col("source") == name).select("label"), ["label"], "code")
-        )
-        for name in columns
+        name: Vocabulary(*with_position(own, ["label"], "code"))
+        for name, own in zip(columns, tables)
     }
 
 
-def _broadcast_vocabulary(rows: DataFrame, labels: list[str]) -> Vocabulary:
-    numbered = ((label, code) for code, label in enumerate(sorted(labels)))
-    table = small_frame(rows.sparkSession, numbered, "label string, code bigint")
-    return Vocabulary(F.broadcast(table), len(labels))
-
-
 def label_encode(
-    rows: DataFrame, outputs: Mapping[str, str], small: int = SMALL_VOCABULARY
+    rows: DataFrame,
+    outputs: Mapping[str, str],
+    fit_on: DataFrame | None = None,
+    small: int = SMALL_VOCABULARY,
 ) -> DataFrame:
-    """For each text column, add its value's position among the column's sorted distinct values."""
-    for name, vocabulary in fit_vocabularies(rows, list(outputs), small).items():
+    """For each text column, add its value's position among the column's sorted distinct values.
+
+    Those values are taken from ``fit_on`` if given, else from the rows themselves.
+    """
+    vocabularies = fit_vocabularies(rows if fit_on is None else fit_on, list(outputs), small)
+    for name, vocabulary in vocabularies.items():
         rows = vocabulary.encode(rows, column(name), outputs[name])
     return rows
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.functions.values import constant_array
 from salescast.sources.workspace import materialize
 
 # monotonically_increasing_id puts the partition above this many bits and the row below them.
@@ -24,7 +25,8 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Dat
     sizes = dict(numbered.groupBy(range_no).count().collect())
     offsets = [0, *accumulate(sizes.get(no, 0) for no in range(max(sizes, default=0) + 1))]
     within_range = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return numbered.withColumn(name, F.get(F.lit(offsets), range_no) + within_range), offsets[-1]
+    position = F.get(constant_array(offsets, "bigint"), range_no) + within_range
+    return numbered.withColumn(name, position), offsets[-1]
 
 
 def with_folds(rows: DataFrame, order: Sequence[str], folds: int) -> DataFrame:

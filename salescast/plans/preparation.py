@@ -25,12 +25,8 @@ def stored_codes(inputs: Inputs, folder: str) -> CodeTables:
 def with_names(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the shop's city and type and the item's type and subtype as text."""
     shops = dimensions.parse_shops(inputs.shops).drop("clean_name")
-    categories = dimensions.parse_categories(inputs.categories)
-    return (
-        rows.join(shops, "shop_id", "left")
-        .join(inputs.items.select("item_id", "item_category_id"), "item_id", "left")
-        .join(categories.drop("patched_name", "piece_count"), "item_category_id", "left")
-    )
+    categories = dimensions.parse_categories(inputs.categories).drop("patched_name", "piece_count")
+    return dimensions.join_dimensions(rows, shops, inputs.items, categories)
 
 
 def monthly_sales(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ SHOP_NAMES = [
     "123",
     "",
     None,
-    "\tЙошкар Ола ４２ ТК_1  ",
-    "Йошкар Ｚ𝐙 🎁",
+    "\tЙошкар\u00a0Ола ４２ ТК_1\u00a0 ",
+    "И\u0306ошкар Ｚ𝐙 🎁",
 ]
 
 CATEGORY_NAMES = {
@@ -30,7 +30,7 @@ CATEGORY_NAMES = {
     4: "Разное -",
     5: "- Без типа",
     6: None,
-    7: " книги -\tАтласы ",
+    7: " книги\u00a0-\tАтласы\u00a0",
     8: "Архив – без товаров",
     26: "Игры Ретро",
     32: "Карты оплаты онлайн, Карты оплаты в кассе",
@@ -40,7 +40,7 @@ CATEGORY_NAMES = {
 
 ITEM_NAMES = [
     *("Чай 100", "ЧАЙ!", "NA", "", None, " a ", "#1", '7" \\', 'a,"b"', "x\ry", "x\r\ny", "x\ny"),
-    *("\\", '""', "½ л", "𝐙", "Ｚ", "я" * 5000, "null", "﻿метка"),
+    *("\\", '""', "½ л", "𝐙", "Ｚ", "я" * 5000, "null", "\ufeffметка"),
 ]
 
 SHOP_IDS = [32, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, -5]

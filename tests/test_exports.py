@@ -29,12 +29,12 @@ def awkward_files() -> dict[str, str | None]:
     lines = [",".join([*good[:no], value, *good[no + 1 :]]) for value in VALUES for no in (0, 2, 4)]
     files = {
         "all values.csv": "\n".join([HEADER, *lines]),
-        "windows+bom.csv": f"﻿{HEADER}\r\n{GOOD}\r\n\r\n{HEADER}\r\n{GOOD},1\r\n1,2\r\n \r\n",
+        "windows+bom.csv": f"\ufeff{HEADER}\r\n{GOOD}\r\n\r\n{HEADER}\r\n{GOOD},1\r\n1,2\r\n \r\n",
         "reordered.csv": '"item_id",remark,item_id,"say ""hi""", shop_id\n1,"a,b",x,,3\n',
         "bad_header.csv": f'sale_date,"shop_id\n{GOOD}\n1,2\n',
         "blank_header.csv": f"\n{GOOD}\n7\n",
         "header_only.csv": HEADER,
-        "only_bom.csv": "﻿",
+        "only_bom.csv": "\ufeff",
         "empty.csv": "",
         "выгрузка 50%.csv": f"{HEADER}\n{GOOD}\n{GOOD}",
     }
@@ -83,7 +83,7 @@ def convert(text, kind):
 
 def read_file(content):
     """The first line, its fields, and each data line's number and values, if it has the shape."""
-    first, *rest = (content or "").removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    first, *rest = (content or "").removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     header, rows = split(first), {}
     for line_no, line in enumerate(rest, start=2):
         if line:

@@ -168,6 +168,6 @@ def test_a_half_saved_forecaster_is_not_loaded(spark, awkward, tmp_path):
     with pytest.raises(FileNotFoundError):
         Forecaster.load(spark, folder)
     fitted.save(folder)
-    type(codes)(codes.shops.limit(0), codes.items.limit(0)).save(f"{folder}/codes/1")
+    codes._replace(shops=codes.shops.limit(0)).save(f"{folder}/codes/1")
     loaded = Forecaster.load(spark, folder)
     assert tuples(loaded.forecast(inputs.requests)) == tuples(fitted.forecast(inputs.requests))

@@ -68,12 +68,12 @@ def test_a_category_without_items_takes_no_code(spark, categories):
     assert [row[3:] for row in tuples(coded)] == [(1, 1), (0, 0), (None, None), (None, None)]
 
 
-@pytest.mark.parametrize("small", [0, 10_000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("small", [0, 1000], ids=["as a table", "as a list"])
 def test_codes_follow_code_point_order_at_any_vocabulary_size(spark, small):
     labels = ["", "10", "2", "Z", "a", "Ё", "я", "Ｚ", "𝐙", *(f"n{no}" for no in range(300))]
     rows = [(label, label[:1]) for label in labels] * 2 + [(None, "a")]
     table = small_frame(spark, rows, "whole string, initial string").repartition(5)
-    coded = label_encode(table, {"whole": "whole_code", "initial": "initial_code"}, small)
+    coded = label_encode(table, {"whole": "whole_code", "initial": "initial_code"}, small=small)
     wholes, initials = sorted(labels), sorted({label[:1] for label in labels})
     found = tuples(coded)
     assert len(found) == len(rows)

@@ -19,7 +19,7 @@ from salescast.sources.folders import Inputs
 from salescast.sources.workspace import Scratch, materialize, shared_folder, small_frame
 from tests.support import NAN, assert_same_rows, settings, tuples
 
-TRICKY = st.one_of(st.none(), st.text(), st.text('",\\\r\n\t #\0﻿a'))
+TRICKY = st.one_of(st.none(), st.text(), st.text('",\\\r\n\t #\0\ufeffa'))
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -32,7 +32,7 @@ def test_any_text_survives_csv(spark, rows):
 
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "test.csv").write_text("﻿item_id,ID,note,shop_id\r\n7,1,x,NA\r\n")
+    (tmp_path / "test.csv").write_text("\ufeffitem_id,ID,note,shop_id\r\n7,1,x,NA\r\n")
     (tmp_path / "sales_train.csv").write_text(
         "item_cnt_day,date,date_block_num,shop_id,item_id,item_price\n-1.0,02.01.2021,0,5,7,NaN\n"
     )
