@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Spellings of a missing value in the shops' exports.
 NULL_WORDS = ("", "NA", "NaN", "null")
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DAY_FIRST = r"\A([0-9]{2})\.([0-9]{2})\.(?!0000)([0-9]{4})\z"
@@ -18,15 +19,12 @@ _DAY_FIRST = r"\A([0-9]{2})\.([0-9]{2})\.(?!0000)([0-9]{4})\z"
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if it has an unclosed or stray quote."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    # No line holds a line feed, so one can stand in for each comma that lies outside quotes.
+    parted = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_QUOTED})?", "\n$1")
+    unquoted = F.replace(F.substr(parted, F.lit(2)), F.lit('""'), F.lit('"'))
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.when(~line.contains('"'), F.split(line, ","))
+    return fields.when(well_formed, F.split(unquoted, "\n"))
 
 
 def field_value(field: Column) -> Column:

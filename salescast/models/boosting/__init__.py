@@ -6,7 +6,8 @@ missing values, and it reads every row again for every level of every tree.
 
 * ``settings``: the parameters and the presets that the jobs use
 * ``binning``: bin edges and the table of cells
-* ``cells``: histograms of the cells, as a Spark aggregation or inside one task when they are few
+* ``cells``: the histograms and errors of one task's cells
+* ``blocks``: the same for cells that are spread over all executors
 * ``trees``: choosing splits from a histogram
 * ``training``: fitting, early stopping and cross-validation
 * ``search``: random search over settings

@@ -13,9 +13,6 @@ from salescast.models.examples import LOT, LOTS, ROWS, SQUARES, TOTAL
 from salescast.operators.quantiles import rank_values
 from salescast.sources.workspace import materialize
 
-# Cell keys and the random numbers that mix them stay below this prime, so no product overflows.
-KEY_RANGE = 2**31 - 1
-
 _INFINITY = float("inf")
 
 
@@ -77,8 +74,8 @@ def cell_table(
 ) -> DataFrame:
     """One row per combination of ``bins``, with the sums of its training and held-out rows.
 
-    For row sampling a cell also gets a ``key`` and running sums that go twice around its lots, so
-    that the sum of any stretch of lots is one subtraction.
+    For row sampling a cell also gets running sums that go twice around its lots, so that the
+    sum of any stretch of lots is one subtraction.
     """
     names = {"rows": ROWS, "total": TOTAL, "squares": SQUARES}
 
@@ -88,9 +85,9 @@ def cell_table(
     columns = [sum_where(name, ~held_out).alias(name) for name in names]
     columns += [sum_where(name, held_out).alias(f"held_{name}") for name in names]
     if sampled:
-        columns.append(F.pmod(F.xxhash64("_bins"), F.lit(KEY_RANGE)).alias("key"))
         for name in ("rows", "total"):
             lap = [sum_where(name, ~held_out & (F.col(LOT) <= lot)) for lot in range(LOTS)]
             ring = F.array(F.lit(0.0), *lap, *(lap[-1] + so_far for so_far in lap))
             columns.append(ring.alias(f"ring_{name}"))
-    return binned.groupBy(*by, "_bins").agg(*columns).withColumnRenamed("_bins", "bins")
+    cells = binned.groupBy(*by, F.col("_bins").alias("bins")).agg(*columns)
+    return cells.withColumn("hash", F.xxhash64("bins"))

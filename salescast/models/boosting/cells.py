@@ -1,27 +1,25 @@
-"""The cells and their running predictions, in two interchangeable forms.
-
-``SpreadCells`` leaves them distributed and runs one Spark aggregation per tree level, which works
-at any size. When there are few cells, scheduling thousands of such jobs would take far longer than
-the arithmetic, so ``TaskCells`` does the same sums inside a single task. Both grow the same trees.
-"""
+"""The arithmetic that one task does on its cells: residuals, histograms and errors."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from salescast.functions.values import constant_array
-from salescast.models.boosting.binning import KEY_RANGE
 from salescast.models.boosting.trees import Tree
-from salescast.models.examples import LOTS
-from salescast.operators.ordering import spread
-from salescast.sources.workspace import Scratch
+from salescast.models.examples import LOTS, squared_error
+
+# Named arrays whose first axis runs over the cells.
+Columns = dict[str, np.ndarray]
+
+TRAINING_SUMS = ("rows", "total", "squares")
+HELD_OUT_SUMS = ("held_rows", "held_total", "held_squares")
+
+# Cell keys and the random numbers that mix them stay below this prime, so no product overflows.
+KEY_RANGE = 2**31 - 1
 
-_SUMS = ("rows", "total", "squares")
-_HELD_SUMS = ("held_rows", "held_total", "held_squares")
+# With this few features, trees reuse the same subsets, and merging the cells per subset pays off.
+_FEW_FEATURES = 5
 
 
 class RowSample(NamedTuple):
@@ -31,156 +29,117 @@ class RowSample(NamedTuple):
     shift: int
     fractions: Sequence[float]
 
-    def stretch(self, key, fraction):
-        """Where a cell's stretch starts and ends, to be rounded down. Takes arrays or columns."""
-        start = (key * self.multiplier + self.shift) % KEY_RANGE / KEY_RANGE * LOTS
-        return start, start + fraction * LOTS
-
-
-def _squared_error(prediction, rows, total, squares):
-    return squares - prediction * (2 * total - prediction * rows)
-
-
-class SpreadCells:
-    """A stored table with a row per cell and fit, rewritten after every tree."""
-
-    def __init__(self, cells: DataFrame, fits: int):
-        mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0]
-        copies = cells.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(fits - 1))))
-        self._scratch = Scratch(cells.sparkSession)
-        self._cells = self._scratch.hold(spread(copies).withColumn("prediction", F.lit(mean)))
-
-    def begin_tree(self, fits: int, features, widths, sample: RowSample | None) -> None:
-        """Fix the fits, features and rows of the next tree."""
-        self._cells = self._cells.where(F.col("fit") < fits)
-        rows, total = F.col("rows"), F.col("total")
-        if sample:
-            stretch = sample.stretch(F.col("key"), _entry(np.array(sample.fractions), "fit"))
-            start, end = (position.cast("int") for position in stretch)
-            rows, total = (F.get(r, end) - F.get(r, start) for r in ("ring_rows", "ring_total"))
-        residual = total - rows * F.col("prediction")
-        self._residuals = self._cells.where(rows > 0).select(
-            "fit", "bins", rows.alias("rows"), residual.alias("residual")
-        )
-        starts = (np.cumsum(widths) - widths).tolist()
-        self._slots = F.array(*(F.get("bins", f) + s for f, s in zip(features.tolist(), starts)))
-        self._width = widths.sum()
+    def stretch(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each cell's stretch starts, and where it ends for each fit."""
+        start = (keys * self.multiplier + self.shift) % KEY_RANGE / KEY_RANGE * LOTS
+        return start.astype(int), (start + LOTS * np.array(self.fractions)[:, None]).astype(int)
 
-    def histogram(self, tree: Tree, first_open: int) -> np.ndarray:
-        """Rows and residuals per open node and bin."""
-        in_open_nodes = _route(self._residuals, tree).where(F.col("node") >= first_open)
-        groups = in_open_nodes.withColumn("slot", F.explode(self._slots)).groupBy("node", "slot")
-        node, slot, rows, residual = map(np.asarray, groups.sum("rows", "residual").toArrow())
-        histogram = np.zeros((len(tree.left) - first_open, self._width), complex)
-        histogram[node - first_open, slot] = rows + 1j * residual
-        return histogram
 
-    def add(self, tree: Tree) -> None:
-        """Add the finished tree to the predictions."""
-        prediction = F.col("prediction") + _entry(tree.value, "node")
-        updated = _route(self._cells, tree).withColumn("prediction", prediction).drop("node")
-        previous, self._scratch = self._scratch, Scratch(updated.sparkSession)
-        self._cells = self._scratch.hold(updated)
-        previous.remove()
+class Draw(NamedTuple):
+    """What the next tree sees: how many fits still run, its features and their bins, its rows."""
+
+    fits: int
+    features: tuple[int, ...]
+    widths: np.ndarray
+    sample: RowSample | None
 
-    def rmse(self, held_out: bool) -> np.ndarray:
-        """The error of each fit on the training or the held-out rows."""
-        sums = [F.col(name) for name in (_HELD_SUMS if held_out else _SUMS)]
-        mse = F.sum(_squared_error(F.col("prediction"), *sums)) / F.sum(sums[0])
-        by_fit = sorted(self._cells.groupBy("fit").agg(mse).collect())
-        return np.sqrt(np.abs([error for _, error in by_fit]))
+    @property
+    def columns(self) -> list[str]:
+        """The columns that its histograms are made from."""
+        sums = ["key", "ring"] if self.sample else ["rows", "total"]
+        return [*(f"bin_{no}" for no in self.features), *sums, "prediction"]
 
 
-def _entry(values: np.ndarray, index: str) -> Column:
-    kind = "double" if values.dtype.kind == "f" else "int"
-    return F.get(constant_array(values.tolist(), kind), index)
+def cell_columns(cells: pa.Table, fits: int, mean: float) -> Columns:
+    """Turn rows of a cell table into arrays, with each fit's prediction starting at the mean."""
 
+    def matrix(name: str) -> np.ndarray:
+        return cells[name].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
 
-def _route(cells: DataFrame, tree: Tree) -> DataFrame:
-    feature, threshold, left = (_entry(values, "node") for values in tree[1:4])
-    cells = cells.withColumn("node", F.col("fit"))
-    for _ in range(tree.depth):
-        cells = cells.withColumn("node", left + (F.get("bins", feature) > threshold).cast("int"))
-    return cells
+    columns = {f"bin_{no}": bins.astype(np.uint16) for no, bins in enumerate(matrix("bins").T)}
+    columns |= {name: cells[name].to_numpy() for name in (*TRAINING_SUMS, *HELD_OUT_SUMS)}
+    if "ring_rows" in cells.column_names:
+        columns["key"] = cells["hash"].to_numpy() % KEY_RANGE
+        columns["ring"] = matrix("ring_rows") + 1j * matrix("ring_total")
+    return columns | {"prediction": np.full((len(cells), fits), mean)}
 
 
 class TaskCells:
-    """Arrays with a row per fit and a column per cell. The methods are those of ``SpreadCells``."""
-
-    # With this few features, trees reuse the same subsets, and merging cells per subset pays off.
-    _FEW_FEATURES = 5
-
-    def __init__(self, cells: pa.Table, fits: int):
-        # A fixed order makes every run add up, and so break ties, in the same way.
-        cells = cells.take(np.lexsort(_matrix(cells["bins"]).T)[_shuffled(len(cells))])
-        self._bins = _matrix(cells["bins"])
-        self._sums = {name: cells[name].to_numpy() for name in (*_SUMS, *_HELD_SUMS)}
-        self._drawn = (self._sums["rows"] + 1j * self._sums["total"])[None]
-        if "key" in cells.column_names:
-            self._keys = cells["key"].to_numpy()
-            self._rings = _matrix(cells["ring_rows"]) + 1j * _matrix(cells["ring_total"])
-        mean = self._sums["total"].sum() / self._sums["rows"].sum()
-        self._predictions = np.full((fits, len(cells)), mean)
-        self._sample, self._groupings = None, {}
-
-    def begin_tree(self, fits: int, features, widths, sample: RowSample | None) -> None:
-        if sample is not self._sample:
-            ring_starts = np.arange(0, self._rings.size, self._rings.shape[1])
-            stretch = sample.stretch(self._keys, np.array(sample.fractions)[:, None])
-            start, end = (self._rings.take(ring_starts + at.astype(int)) for at in stretch)
-            self._sample, self._drawn = sample, end - start
-        self._predictions, drawn = self._predictions[:fits], self._drawn[:fits]
-        residuals = np.broadcast_to(drawn, self._predictions.shape).copy()
-        residuals.imag -= drawn.real * self._predictions
-
-        self._group_bins, self._group_of = self._grouping(tuple(features))
-        roots, groups = np.arange(fits)[:, None], len(self._group_bins)
-        if self._group_of is not None:
-            merged = np.zeros(fits * groups, complex)
+    """Some cells with their running predictions, a row for each fit."""
+
+    def __init__(self, columns: Columns, merge: bool = False):
+        self.predictions = columns["prediction"].T.copy()
+        self._columns, self._merge = columns, merge
+        self._sample, self._drawn, self._groupings = None, None, {}
+
+    @classmethod
+    def whole(cls, cells: pa.Table, fits: int) -> "TaskCells":
+        """Take on all cells of a small table, for all of its trees."""
+        # Any fixed order makes runs add up, and so break ties, alike. A mixed one is also faster.
+        cells = cells.sort_by("hash")
+        mean = cells["total"].to_numpy().sum() / cells["rows"].to_numpy().sum()
+        few_features = len(cells["bins"][0]) <= _FEW_FEATURES
+        return cls(cell_columns(cells, fits, mean), merge=few_features)
+
+    def begin_tree(self, draw: Draw) -> None:
+        """Work out the residuals that the next tree is grown on."""
+        self.predictions, drawn = self.predictions[: draw.fits], self._sums_of(draw.sample)
+        residuals = np.broadcast_to(drawn[: draw.fits], self.predictions.shape).copy()
+        residuals.imag -= residuals.real * self.predictions
+
+        self._bins, self._group_of = self._grouping(draw.features)
+        roots, groups = np.arange(draw.fits)[:, None], self._bins.shape[1]
+        if self._merge:
+            merged = np.zeros(draw.fits * groups, complex)
             np.add.at(merged, (roots * groups + self._group_of).ravel(), residuals.ravel())
             residuals = merged
-        self._residuals, self._width = residuals.ravel(), widths.sum()
-        self._slots = self._group_bins.T[features] + (np.cumsum(widths) - widths)[:, None]
+        self._residuals, self._width = residuals.ravel(), draw.widths.sum()
+        self._slots = self._bins + (draw.widths.cumsum() - draw.widths)[:, None]
         self._nodes, self._depth = roots.repeat(groups, axis=1), 0
 
     def histogram(self, tree: Tree, first_open: int) -> np.ndarray:
+        """Rows and residuals per bin, for each node from ``first_open`` on."""
         # Finished leaves all add to one spare row in front, which is cut off.
-        row_of_node = np.arange(1 - first_open, len(tree.left) + 1 - first_open).clip(min=0)
-        row_starts = (row_of_node * self._width).take(self._descend(tree))
-        histogram = np.zeros((row_of_node[-1] + 1) * self._width, complex)
+        row_starts = np.maximum(np.arange(len(tree.left)) + 1 - first_open, 0) * self._width
+        histogram = np.zeros(row_starts[-1] + self._width, complex)
+        own_starts = row_starts.take(self._descend(tree))
         for slots in self._slots:
-            np.add.at(histogram, (row_starts + slots).ravel(), self._residuals)
+            np.add.at(histogram, (own_starts + slots).ravel(), self._residuals)
         return histogram.reshape(-1, self._width)[1:]
 
     def add(self, tree: Tree) -> None:
+        """Add the finished tree to the predictions."""
         steps = tree.value.take(self._descend(tree))
-        self._predictions += steps if self._group_of is None else steps.take(self._group_of, axis=1)
-
-    def rmse(self, held_out: bool) -> np.ndarray:
-        sums = [self._sums[name] for name in (_HELD_SUMS if held_out else _SUMS)]
-        return np.sqrt(np.abs(_squared_error(self._predictions, *sums).sum(1)) / sums[0].sum())
+        self.predictions += steps.take(self._group_of, axis=1) if self._merge else steps
+
+    def errors(self) -> np.ndarray:
+        """Rows and squared errors, as in a histogram, of each fit's training and held-out part."""
+        parts = ([self._columns[name] for name in sums] for sums in (TRAINING_SUMS, HELD_OUT_SUMS))
+        sums = [part[0].sum() + 1j * squared_error(self.predictions, *part).sum(1) for part in parts]
+        return np.transpose(sums)
+
+    def _sums_of(self, sample: RowSample | None) -> np.ndarray:
+        if sample is None and self._drawn is None:
+            self._drawn = (self._columns["rows"] + 1j * self._columns["total"])[None]
+        elif sample is not self._sample:
+            rings = self._columns["ring"]
+            ring_starts = np.arange(0, rings.size, rings.shape[1])
+            start, end = (rings.take(ring_starts + at) for at in sample.stretch(self._columns["key"]))
+            self._sample, self._drawn = sample, end - start
+        return self._drawn
 
     def _descend(self, tree: Tree) -> np.ndarray:
-        self._nodes = tree.descend(self._nodes, self._group_bins, tree.depth - self._depth)
+        self._nodes = tree.descend(self._nodes, self._bins, tree.depth - self._depth)
         self._depth = tree.depth
         return self._nodes
 
     def _grouping(self, features: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray | None]:
-        """The bins of one cell per group that these features cannot split, and each cell's group."""
-        if not len(features) < self._bins.shape[1] <= self._FEW_FEATURES:
-            return self._bins, None
-        if features not in self._groupings:
-            _, first, group_of = np.unique(
-                self._bins[:, features], axis=0, return_index=True, return_inverse=True
-            )
-            self._groupings[features] = self._bins[np.sort(first)], first.argsort().argsort()[group_of]
-        return self._groupings[features]
-
-
-def _matrix(arrays: pa.ChunkedArray) -> np.ndarray:
-    return arrays.combine_chunks().flatten().to_numpy().reshape(len(arrays), -1)
-
-
-def _shuffled(count: int) -> np.ndarray:
-    """Histograms fill twice as fast when neighbouring cells fall into different bins."""
-    return np.random.default_rng(0).permutation(count)
+        """The bins of each group of cells that these features cannot split, and each cell's group."""
+        if features in self._groupings:
+            return self._groupings[features]
+        bins = np.array([self._columns[f"bin_{no}"] for no in features])
+        if not self._merge:
+            return bins, None
+        _, first, group_of = np.unique(bins, axis=1, return_index=True, return_inverse=True)
+        in_cell_order = bins.take(np.sort(first), axis=1), first.argsort().argsort()[group_of]
+        return self._groupings.setdefault(features, in_cell_order)

@@ -1,6 +1,5 @@
 """Fitted boosted trees."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,21 +11,6 @@ from salescast.functions.values import as_number
 from salescast.models.boosting.trees import Tree
 from salescast.sources.workspace import small_frame
 
-TREE_SCHEMA = (
-    "depth bigint, feature array<bigint>, threshold array<bigint>, left array<bigint>, "
-    "gain array<double>, value array<double>"
-)
-
-
-def tree_to_record(tree: Tree) -> dict:
-    """A tree as plain values that fit ``TREE_SCHEMA``."""
-    return {name: np.asarray(values).tolist() for name, values in tree._asdict().items()}
-
-
-def tree_from_record(record: Mapping) -> Tree:
-    """The inverse of ``tree_to_record``."""
-    return Tree(record["depth"], *(np.array(record[name]) for name in Tree._fields[1:]))
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -44,8 +28,8 @@ class BoostedTrees:
         @F.arrow_udf("double")
         def predict(*columns: pa.Array) -> pa.Array:
             values = (each.to_numpy(zero_copy_only=False) for each in columns)
-            bins = np.column_stack(list(map(_bin, values, edges)))
-            predictions, roots = np.full(len(bins), mean), np.zeros(len(bins), int)
+            bins = np.array(list(map(_bin, values, edges)), np.uint16)
+            predictions, roots = np.full(bins.shape[1], mean), np.zeros(bins.shape[1], int)
             for tree in trees:
                 predictions += tree.value.take(tree.descend(roots, bins, tree.depth))
             return pa.array(predictions)
@@ -68,13 +52,13 @@ class BoostedTrees:
 
     def describe(self) -> dict:
         """The model as JSON values."""
-        trees = [tree_to_record(tree) for tree in self.trees]
+        trees = [tree.to_record() for tree in self.trees]
         return {"features": self.features, "edges": self.edges, "mean": self.mean, "trees": trees}
 
     @classmethod
     def restore(cls, saved: dict) -> "BoostedTrees":
         """The inverse of ``describe``."""
-        edges, trees = map(tuple, saved["edges"]), map(tree_from_record, saved["trees"])
+        edges, trees = map(tuple, saved["edges"]), map(Tree.from_record, saved["trees"])
         return cls(tuple(saved["features"]), tuple(edges), saved["mean"], tuple(trees))
 
 

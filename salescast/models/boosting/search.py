@@ -12,11 +12,11 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salescast.models.boosting.settings import Boosting
 from salescast.models.boosting.training import TASK_CELLS, held_out_errors
-from salescast.models.examples import pool
+from salescast.models.examples import pool, squared_error
+from salescast.sources.schemas import ddl
 from salescast.sources.workspace import small_frame
 
 Space = Mapping[str, Sequence[float]]
@@ -75,22 +75,13 @@ def random_search(
     every = math.gcd(*(each.trees for each in settings))
 
     errors = held_out_errors(examples, features, folds, batches, every, task_cells)
-    wanted = small_frame(
-        examples.sparkSession,
-        ((no, *places[no], each.trees) for no, each in enumerate(settings)),
-        "trial int, batch int, fit int, trees int",
-    )
-    by_trial = errors.join(F.broadcast(wanted), ["batch", "fit", "trees"]).groupBy("trial")
-    scores = [rmse for _, rmse in sorted(by_trial.agg(F.avg("rmse")).collect())]
-
+    scores = [errors[(*place, each.trees)] for place, each in zip(places, settings)]
     best = int(np.nanargmin(scores))
-    rows = (
-        (no + 1, *changes.values(), scores[no], baseline, no == best)
-        for no, changes in enumerate(drawn)
-    )
-    axes = (f"{name} {'double' if isinstance(v, float) else 'bigint'}" for name, v in drawn[0].items())
-    schema = f"trial_no bigint, {', '.join(axes)}, cv_rmse double, baseline_rmse double, is_best boolean"
-    return small_frame(examples.sparkSession, rows, schema)
+
+    rows = ((no + 1, *drawn[no].values(), rmse, baseline, no == best) for no, rmse in enumerate(scores))
+    axes = {name: "double" if isinstance(space[name][0], float) else "bigint" for name in space}
+    outcome = {"cv_rmse": "double", "baseline_rmse": "double", "is_best": "boolean"}
+    return small_frame(examples.sparkSession, rows, ddl({"trial_no": "bigint", **axes, **outcome}))
 
 
 def _plan_fits(
@@ -130,4 +121,4 @@ def _baseline_rmse(examples: DataFrame, folds: int) -> float:
         raise ValueError(f"{folds} folds need at least {folds} training rows")
     rows, total, squares = sums.T
     mean = (total.sum() - total) / (rows.sum() - rows)
-    return float(np.sqrt(np.abs((squares - 2 * mean * total) / rows + mean**2)).mean())
+    return float(np.sqrt(np.abs(squared_error(mean, rows, total, squares)) / rows).mean())

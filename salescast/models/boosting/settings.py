@@ -23,8 +23,10 @@ class Boosting:
     def __post_init__(self):
         if not (0 < self.feature_fraction <= 1 and 0 < self.row_fraction <= 1):
             raise ValueError("Fractions of features and rows must be above 0 and at most 1")
-        if min(self.trees, self.min_leaf_rows, self.resample_every, self.max_bins - 1) < 1:
-            raise ValueError("Boosting needs at least one tree, one row per leaf and two bins")
+        if min(self.trees, self.min_leaf_rows, self.resample_every) < 1:
+            raise ValueError("Boosting needs at least one tree per sample and one row per leaf")
+        if not 2 <= self.max_bins < 2**16:
+            raise ValueError("A feature needs between 2 and 65535 bins")
         if self.max_depth is not None and self.max_depth < 1:
             raise ValueError("A tree needs a depth of at least 1")
 

@@ -1,31 +1,39 @@
-"""Fitting boosted trees: plainly, with early stopping, or many at once for cross-validation."""
+"""Fitting boosted trees: plainly, with early stopping, or many at once for cross-validation.
+
+The cells are counted before each fit. In general they stay spread over the executors, and every
+tree level is a Spark job. If they are few, scheduling thousands of such jobs would take far longer
+than the arithmetic, so each fit then runs in a task of its own. Both ways grow the same trees.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from salescast.models.boosting.binning import Binning, cell_table
-from salescast.models.boosting.cells import KEY_RANGE, RowSample, SpreadCells, TaskCells
-from salescast.models.boosting.model import (
-    TREE_SCHEMA,
-    BoostedTrees,
-    tree_from_record,
-    tree_to_record,
+from salescast.models.boosting.blocks import SpreadCells
+from salescast.models.boosting.cells import (
+    HELD_OUT_SUMS,
+    KEY_RANGE,
+    TRAINING_SUMS,
+    Draw,
+    RowSample,
+    TaskCells,
 )
+from salescast.models.boosting.model import BoostedTrees
 from salescast.models.boosting.settings import PATIENCE, Boosting
-from salescast.models.boosting.trees import Tree, grow
-from salescast.models.examples import LOT, LOTS, pool
-from salescast.sources.workspace import materialize
+from salescast.models.boosting.trees import TREE_SCHEMA, Tree, grow
+from salescast.models.examples import LOT, LOTS, pool, squared_error
+from salescast.sources.workspace import arrow_schema, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +42,6 @@ TASK_CELLS = 1_000_000
 
 LOG_EVERY = 100
 
-Cells = SpreadCells | TaskCells
-
 
 @dataclass(frozen=True)
 class EarlyStopped:
@@ -58,8 +64,8 @@ def fit_boosted(
     examples: DataFrame, features: Sequence[str], settings: Boosting, task_cells: int = TASK_CELLS
 ) -> BoostedTrees:
     """Fit all of ``settings.trees`` on all examples."""
-    data = _Prepared(examples, features, settings, held_out=F.lit(False))
-    return data.model(data.grow_trees(None, task_cells))
+    data = _TrainingSet(examples, features, settings, held_out=F.lit(False))
+    return data.model([Tree.from_record(record) for record in data.boost(None, task_cells)])
 
 
 def fit_early_stopped(
@@ -71,17 +77,20 @@ def fit_early_stopped(
     task_cells: int = TASK_CELLS,
 ) -> EarlyStopped:
     """Add trees until ``patience`` of them in a row have not lowered the validation error."""
-    data = _Prepared(examples, features, settings, held_out=is_validation)
-    sums, mean = data.sums, data.mean
-    if not sums.held_rows:
+    data = _TrainingSet(examples, features, settings, held_out=is_validation)
+    valid_rows = int(data.held_out_sums[0])
+    if not valid_rows:
         raise ValueError("Early stopping needs validation rows with a label")
-    records = data.grow_trees(patience, task_cells)
-    train, valid = ([record[name] for record in records] for name in ("train_rmse", "valid_rmse"))
-    for at in range(LOG_EVERY - 1, len(records), LOG_EVERY):
-        log.info("%d trees: training RMSE %.5f, validation RMSE %.5f", at + 1, train[at], valid[at])
-    baseline = (sums.held_squares - 2 * mean * sums.held_total) / sums.held_rows + mean**2
-    model = data.model(records[: valid.index(min(valid)) + 1])
-    return EarlyStopped(model, train, valid, int(sums.rows), int(sums.held_rows), abs(baseline) ** 0.5)
+    trees, train, valid = [], [], []
+    for record in data.boost(patience, task_cells):
+        trees.append(Tree.from_record(record))
+        train.append(record["train_rmse"])
+        valid.append(record["valid_rmse"])
+        if len(trees) % LOG_EVERY == 0:
+            log.info("%d trees: training RMSE %.5f, validation %.5f", len(trees), train[-1], valid[-1])
+    model = data.model(trees[: valid.index(min(valid)) + 1])
+    baseline = math.sqrt(abs(squared_error(data.mean, *data.held_out_sums)) / valid_rows)
+    return EarlyStopped(model, train, valid, int(data.rows), valid_rows, baseline)
 
 
 def held_out_errors(
@@ -91,12 +100,11 @@ def held_out_errors(
     batches: Sequence[Sequence[Boosting]],
     every: int,
     task_cells: int = TASK_CELLS,
-) -> DataFrame:
-    """Fit each setting without each ``fold``, and note its error there after ``every`` so many trees.
+) -> dict[tuple[int, int, int], float]:
+    """The mean error over the folds, by batch, fit and number of trees, in steps of ``every``.
 
-    The settings of a batch are boosted together. They stand in order of falling ``trees`` and differ
-    in nothing else but ``learning_rate``, ``min_leaf_rows`` and ``row_fraction``. The result has the
-    columns ``batch``, ``fit``, ``fold``, ``trees`` and ``rmse``.
+    The fits of a batch are boosted together. They stand in order of falling ``trees`` and differ in
+    nothing else but ``learning_rate``, ``min_leaf_rows`` and ``row_fraction``.
     """
     sampled = any(fit.row_fraction < 1 for batch in batches for fit in batch)
     binning = Binning.fit(examples, features, batches[0][0].max_bins)
@@ -104,80 +112,77 @@ def held_out_errors(
     per_fold = pooled.withColumn("part", F.explode(F.lit(list(range(folds)))))
     cells = materialize(cell_table(per_fold, F.col("fold") == F.col("part"), sampled, by=["part"]))
     jobs = [
-        _Job(fold, len(fits), partial(_errors, fits, binning.widths, every, no, fold))
-        for no, fits in enumerate(batches)
+        _Job(fold, len(fits), partial(_errors, fits, binning.widths, every, batch))
+        for batch, fits in enumerate(batches)
         for fold in range(folds)
     ]
-    in_tasks = _fits_one_task(cells.count() // folds, sampled, task_cells)
-    return _run(cells, jobs, "batch int, fit int, fold int, trees int, rmse double", in_tasks)
+    load = cells.count() // folds * max(LOTS if sampled else 1, max(map(len, batches)) // 4)
+    errors = {}
+    for record in _run(cells, jobs, "batch int, fit int, trees int, rmse double", load, task_cells):
+        key = record["batch"], record["fit"], record["trees"]
+        errors[key] = errors.get(key, 0.0) + record["rmse"] / folds
+    return errors
 
 
-class _Prepared:
-    """The bins, cells and overall sums of one training set."""
+class _TrainingSet:
+    """The bins, cells and overall sums that one model is fitted from."""
 
     def __init__(
         self, examples: DataFrame, features: Sequence[str], settings: Boosting, held_out: Column
     ):
-        self.settings, self.sampled = settings, settings.row_fraction < 1
-        self.binning = Binning.fit(examples.where(~held_out), features, settings.max_bins)
-        self.cells = materialize(cell_table(self.binning.with_bins(examples), held_out, self.sampled))
-        names = ["rows", "total", "held_rows", "held_total", "held_squares"]
-        sums = (F.sum(name).alias(name) for name in names)
-        self.sums = self.cells.agg(F.count("*").alias("cells"), *sums).first()
-        if not self.sums.rows:
+        self._settings, sampled = settings, settings.row_fraction < 1
+        self._binning = Binning.fit(examples.where(~held_out), features, settings.max_bins)
+        self._cells = materialize(cell_table(self._binning.with_bins(examples), held_out, sampled))
+        sums = self._cells.agg(F.count("*"), *map(F.sum, TRAINING_SUMS + HELD_OUT_SUMS)).first()
+        cells, self.rows, total, _, *self.held_out_sums = sums
+        if not self.rows:
             raise ValueError("Boosting needs training rows with a label")
-        self.mean = self.sums.total / self.sums.rows
+        self.mean, self._load = total / self.rows, cells * (LOTS if sampled else 1)
 
-    def grow_trees(self, patience: int | None, task_cells: int) -> list[dict]:
-        job = _Job(0, 1, partial(_trees, self.settings, self.binning.widths, patience))
-        schema = f"tree_no bigint, {TREE_SCHEMA}, train_rmse double, valid_rmse double"
-        in_task = _fits_one_task(self.sums.cells, self.sampled, task_cells)
-        trees = _run(self.cells.withColumn("part", F.lit(0)), [job], schema, in_task)
-        return trees.toArrow().sort_by("tree_no").to_pandas().to_dict("records")
+    def boost(self, patience: int | None, task_cells: int) -> Iterator[dict]:
+        job = _Job(0, 1, partial(_trees, self._settings, self._binning.widths, patience))
+        schema = f"{TREE_SCHEMA}, train_rmse double, valid_rmse double"
+        return _run(self._cells.withColumn("part", F.lit(0)), [job], schema, self._load, task_cells)
 
-    def model(self, records: Sequence[dict]) -> BoostedTrees:
-        trees = tuple(map(tree_from_record, records))
-        return BoostedTrees(self.binning.features, self.binning.edges, self.mean, trees)
+    def model(self, trees: Sequence[Tree]) -> BoostedTrees:
+        return BoostedTrees(self._binning.features, self._binning.edges, self.mean, tuple(trees))
 
 
-@dataclass(frozen=True)
-class _Job:
+class _Job(NamedTuple):
     """Some fits to boost together on one ``part`` of a cell table."""
 
     part: int
     fits: int
-    work: Callable[[Cells], Iterator[dict]]
-
-
-def _fits_one_task(cells: int, sampled: bool, task_cells: int) -> bool:
-    return cells * (LOTS if sampled else 1) <= task_cells
+    work: Callable[[TaskCells | SpreadCells], Iterator[dict]]
 
 
-def _run(cells: DataFrame, jobs: Sequence[_Job], schema: str, in_tasks: bool) -> DataFrame:
-    """Give each job a task and a copy of its cells, or else the whole cluster, one after another."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    if not in_tasks:
-        records = [
-            record
-            for job in jobs
-            for record in job.work(SpreadCells(cells.where(F.col("part") == job.part), job.fits))
-        ]
-        return cells.sparkSession.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+def _run(
+    cells: DataFrame, jobs: Sequence[_Job], schema: str, load: int, task_cells: int
+) -> Iterator[dict]:
+    """The records of all jobs, in order. ``load`` is the number of cells that one job holds."""
+    if load > task_cells:
+        for job in jobs:
+            yield from job.work(SpreadCells(cells.where(F.col("part") == job.part), job.fits))
+        return
 
-    duties = [(job.fits, job.work) for job in jobs]
+    record_schema = arrow_schema(schema)
 
     def run_job(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_cells = pa.Table.from_batches(batches)
-        fits, work = duties[own_cells["job"][0].as_py()]
-        yield pa.RecordBatch.from_pylist(list(work(TaskCells(own_cells, fits))), arrow_schema)
+        job = jobs[own_cells["job"][0].as_py()]
+        records = list(job.work(TaskCells.whole(own_cells, job.fits)))
+        yield pa.RecordBatch.from_pylist(records, record_schema)
 
     parts = range(max(job.part for job in jobs) + 1)
     jobs_of_part = [[no for no, job in enumerate(jobs) if job.part == part] for part in parts]
     copies = cells.withColumn("job", F.explode(F.get(F.lit(jobs_of_part), "part")))
-    return copies.repartitionById(len(jobs), "job").mapInArrow(run_job, schema)
+    records = copies.repartitionById(len(jobs), "job").mapInArrow(run_job, schema)
+    yield from records.toArrow().to_pandas().to_dict("records")
 
 
-def _boost(cells: Cells, fits: Sequence[Boosting], widths: Sequence[int]) -> Iterator[Tree]:
+def _boost(
+    cells: TaskCells | SpreadCells, fits: Sequence[Boosting], widths: Sequence[int]
+) -> Iterator[Tree]:
     """Grow trees on the residuals and add them to the cells' predictions, one at a time."""
     shared, widths = fits[0], np.array(widths)
     sampled, sample = any(fit.row_fraction < 1 for fit in fits), None
@@ -189,23 +194,28 @@ def _boost(cells: Cells, fits: Sequence[Boosting], widths: Sequence[int]) -> Ite
             sample = RowSample(*mixers, [fit.row_fraction for fit in fits])
         shuffled = feature_draws.permutation(len(widths))
         features = np.sort(shuffled[: shared.features_per_tree(len(widths))])
-        cells.begin_tree(len(fits), features, widths[features], sample)
-        tree = grow(cells.histogram, features, widths[features], fits)
+        cells.begin_tree(Draw(len(fits), tuple(features), widths[features], sample))
+        tree = grow(cells.histogram, widths[features], fits)
         cells.add(tree)
-        yield tree
+        yield tree._replace(feature=features[tree.feature])
+
+
+def _rmse(cells: TaskCells | SpreadCells) -> list[list[float]]:
+    """Each fit's error on the training rows and on the held-out rows."""
+    errors = cells.errors()
+    return np.sqrt(np.abs(errors.imag) / errors.real).tolist()
 
 
 def _trees(
-    settings: Boosting, widths: Sequence[int], patience: int | None, cells: Cells
+    settings: Boosting, widths: Sequence[int], patience: int | None, cells: TaskCells | SpreadCells
 ) -> Iterator[dict]:
-    lowest, best_no = float("inf"), 0
+    lowest, best_no = math.inf, 0
     for tree_no, tree in enumerate(_boost(cells, [settings], widths), start=1):
-        record = {"tree_no": tree_no, **tree_to_record(tree)}
         if patience is None:
-            yield record
+            yield tree._asdict()
             continue
-        train, valid = cells.rmse(held_out=False).item(), cells.rmse(held_out=True).item()
-        yield record | {"train_rmse": train, "valid_rmse": valid}
+        [(train, valid)] = _rmse(cells)
+        yield tree._asdict() | {"train_rmse": train, "valid_rmse": valid}
         if valid < lowest:
             lowest, best_no = valid, tree_no
         if tree_no - best_no >= patience:
@@ -213,9 +223,13 @@ def _trees(
 
 
 def _errors(
-    fits: Sequence[Boosting], widths: Sequence[int], every: int, batch: int, fold: int, cells: Cells
+    fits: Sequence[Boosting],
+    widths: Sequence[int],
+    every: int,
+    batch: int,
+    cells: TaskCells | SpreadCells,
 ) -> Iterator[dict]:
     for trees, _ in enumerate(_boost(cells, fits, widths), start=1):
         if trees % every == 0:
-            for fit, rmse in enumerate(cells.rmse(held_out=True).tolist()):
-                yield {"batch": batch, "fit": fit, "fold": fold, "trees": trees, "rmse": rmse}
+            for fit, (_, rmse) in enumerate(_rmse(cells)):
+                yield {"batch": batch, "fit": fit, "trees": trees, "rmse": rmse}

@@ -7,13 +7,18 @@ imaginary part, so that one NumPy operation adds up both.
 Several fits can grow their next tree together: node ``n`` is then the root of fit ``n``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from salescast.models.boosting.settings import Boosting
 
+TREE_SCHEMA = (
+    "depth bigint, feature array<bigint>, threshold array<bigint>, left array<bigint>, "
+    "gain array<double>, value array<double>"
+)
+
 _NO_SPLIT = np.iinfo(np.int32).max
 
 # A split must improve on its node by more than a rounding error.
@@ -36,6 +41,15 @@ class Tree(NamedTuple):
         numbers, zeros = np.arange(first, first + count), np.zeros(count)
         return cls(0, numbers * 0, np.full(count, _NO_SPLIT), numbers, zeros, zeros)
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> "Tree":
+        """A tree from values that fit ``TREE_SCHEMA``."""
+        return cls(record["depth"], *(np.array(record[name]) for name in cls._fields[1:]))
+
+    def to_record(self) -> dict:
+        """The tree as JSON values."""
+        return {name: np.asarray(values).tolist() for name, values in self._asdict().items()}
+
     def split(self, nodes, feature, threshold, gain) -> "Tree":
         """The tree with one more level, in which each of ``nodes`` has two children."""
         leaves = Tree.of_leaves(len(self.left), 2 * len(nodes))
@@ -45,25 +59,22 @@ class Tree(NamedTuple):
         return grown
 
     def descend(self, nodes: np.ndarray, bins: np.ndarray, levels: int) -> np.ndarray:
-        """Move rows, given as a matrix of their bins, some levels down from their nodes."""
-        row_starts = np.arange(0, bins.size, bins.shape[1])
+        """Move rows some levels down from their nodes. ``bins`` has a column for each row."""
+        feature_starts, columns = self.feature * bins.shape[1], np.arange(bins.shape[1])
         for _ in range(levels):
-            own_bins = bins.take(self.feature.take(nodes) + row_starts)
+            own_bins = bins.take(feature_starts.take(nodes) + columns)
             nodes = self.left.take(nodes) + (own_bins > self.threshold.take(nodes))
         return nodes
 
 
 def grow(
-    histogram_of: Callable[[Tree, int], np.ndarray],
-    features: np.ndarray,
-    widths: np.ndarray,
-    fits: Sequence[Boosting],
+    histogram_of: Callable[[Tree, int], np.ndarray], widths: np.ndarray, fits: Sequence[Boosting]
 ) -> Tree:
     """Grow the next tree of each fit. ``histogram_of(tree, n)`` covers the nodes from ``n`` on."""
     shared = fits[0]
     least_rows = np.array([fit.min_leaf_rows for fit in fits])
     starts = np.cumsum(widths) - widths
-    feature_at = np.repeat(np.arange(len(features)), widths)
+    feature_at = np.repeat(np.arange(len(widths)), widths)
     tree, first_open = Tree.of_leaves(0, len(fits)), 0
     owners, sums = [np.arange(len(fits))], []
     splits_left = np.full(len(fits), (shared.max_leaves or _NO_SPLIT) - 1)
@@ -89,7 +100,7 @@ def grow(
 
         at = best[chosen]
         nodes, which, first_open = first_open + chosen, feature_at[at], len(tree.left)
-        tree = tree.split(nodes, features[which], at - starts[which], gain[chosen])
+        tree = tree.split(nodes, which, at - starts[which], gain[chosen])
         sums.append(np.array([left[chosen, at], right[chosen, at]]).T.ravel())
         owners.append(owner[chosen].repeat(2))
         if not splits_left.any():

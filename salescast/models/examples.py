@@ -5,9 +5,10 @@ labels and squared labels, without changing any fit or any error. With features
 four codes, that shrinks billions of rows to thousands.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,16 +48,20 @@ def pool(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return examples.groupBy(*map(column, keys)).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
+def squared_error(prediction, rows, total, squares):
+    """The summed squared error of the rows in an example. Takes Spark columns or NumPy arrays."""
+    return squares - prediction * (2 * total - prediction * rows)
+
+
 def pooled_mse(prediction: Column) -> Column:
     """Aggregate examples to the mean squared error of the rows that they stand for."""
-    squared_errors = F.col(SQUARES) - prediction * (2 * F.col(TOTAL) - prediction * F.col(ROWS))
-    return F.abs(F.sum(squared_errors)) / F.sum(ROWS)
+    return F.abs(F.sum(squared_error(prediction, *map(F.col, SUMS)))) / F.sum(ROWS)
 
 
 def training_error(model: Model, examples: DataFrame) -> tuple[int, float]:
     """How many rows the examples stand for, and the model's root mean squared error on them."""
     error = F.sqrt(pooled_mse(F.col("prediction")))
-    return tuple(model.transform(spread(examples)).agg(F.sum(ROWS), error).first())
+    return tuple(model.transform(examples).agg(F.sum(ROWS), error).first())
 
 
 def score_distinct(model: Model, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -64,3 +69,16 @@ def score_distinct(model: Model, rows: DataFrame, output: str = "prediction") ->
     combinations = spread(rows.select(*model.features).distinct())
     scored = materialize(model.transform(combinations, output))
     return join_on(rows, scored, model.features, nulls_match=True)
+
+
+def regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Cut a partition into pieces of ``rows`` rows. The last takes the rest, below twice that."""
+    pending = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        pending = table if pending is None else pa.concat_tables([pending, table])
+        while len(pending) >= 2 * rows:
+            yield pending.slice(0, rows)
+            pending = pending.slice(rows)
+    if pending:
+        yield pending

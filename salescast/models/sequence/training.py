@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.values import column
-from salescast.models.examples import ROWS, SQUARES, TOTAL, as_examples, pool, training_error
+from salescast.models.examples import SUMS, TOTAL, as_examples, pool, regroup, training_error
 from salescast.models.sequence.network import SequenceModel, gradient, initial_weights, step_matrix
 from salescast.operators.encoding import as_sequence
 from salescast.sources.schemas import ddl
@@ -74,12 +74,8 @@ def fit_sequence(
     """
     spark, examples = rows.sparkSession, as_examples(rows, label)
     pooled = materialize(pool(examples, features))
-    count, total, squares, checksum = pooled.agg(
-        F.sum(ROWS),
-        F.sum(TOTAL),
-        F.sum(SQUARES),
-        F.bit_xor(F.xxhash64(*map(column, features), ROWS, F.col(TOTAL).cast("float"))),
-    ).first()
+    contents = F.xxhash64(*map(column, features), *(F.col(name).cast("float") for name in SUMS))
+    count, total, squares, checksum = pooled.agg(*map(F.sum, SUMS), F.bit_xor(contents)).first()
     if not count:
         raise ValueError("The network needs training rows with a label")
     variance = max(squares / count - (total / count) ** 2, 0.0)
@@ -133,7 +129,7 @@ def _run_epoch(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([settings.seed, epoch])
-        for shard in _regroup(batches, batch_rows * _STEPS_PER_SHARD):
+        for shard in regroup(batches, batch_rows * _STEPS_PER_SHARD):
             shard = shard.take(random.permutation(len(shard)))
             steps, labels = step_matrix(shard["steps"].combine_chunks()), shard["label"].to_numpy()
             change = _adam(state, steps, labels, batch_rows, settings, random) - state
@@ -146,19 +142,6 @@ def _run_epoch(
     return state + change / rows, int(rows[0])
 
 
-def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Cut a partition into shards of ``rows`` rows. The last takes what is left, below twice that."""
-    pending = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        pending = table if pending is None else pa.concat_tables([pending, table])
-        while len(pending) >= 2 * rows:
-            yield pending.slice(0, rows)
-            pending = pending.slice(rows)
-    if pending:
-        yield pending
-
-
 def _adam(
     state: np.ndarray,
     steps: np.ndarray,

@@ -82,29 +82,36 @@ def negative_prices(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("item_price") < 0)
 
 
-def median_prices(sales: DataFrame) -> DataFrame:
+def median_prices(sales: DataFrame, weight: str | None = None) -> DataFrame:
     """The exact median of the positive prices of each month, shop and item."""
     donors = priced_sales(sales).dropna(subset=PRICE_GROUP)
-    medians = exact_quantiles(donors, PRICE_GROUP, "item_price", {"median_price": 0.5})
+    medians = exact_quantiles(donors, PRICE_GROUP, "item_price", {"median_price": 0.5}, weight)
     return medians.withColumnRenamed("value_count", "price_rows")
 
 
-def donor_sales(sales: DataFrame) -> DataFrame:
-    """The positive prices of only those groups that have a price to repair."""
-    groups = materialize(negative_prices(sales).select(*PRICE_GROUP).distinct())
-    return join_on(priced_sales(sales), groups, PRICE_GROUP, "left_semi")
+def damaged_and_donors(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales with a negative price, and those with a positive price in the same groups.
+
+    The former are stored, so that the latter can be picked without a shuffle if they are few.
+    """
+    damaged = materialize(negative_prices(sales))
+    groups = damaged.select(*PRICE_GROUP).distinct()
+    return damaged, lookup(priced_sales(sales), groups, PRICE_GROUP, "left_semi")
 
 
 def with_donor_counts(sales: DataFrame) -> DataFrame:
     """The sales with a negative price, and how many prices their repair can rest on."""
-    counts = donor_sales(sales).groupBy(*PRICE_GROUP).agg(F.count("*").alias("donor_rows"))
-    return lookup(negative_prices(sales), counts, PRICE_GROUP).fillna({"donor_rows": 0})
+    damaged, donors = damaged_and_donors(sales)
+    counts = donors.groupBy(*PRICE_GROUP).agg(F.count("*").alias("donor_rows"))
+    return lookup(damaged, counts, PRICE_GROUP).fillna({"donor_rows": 0})
 
 
 def repaired_rows(sales: DataFrame) -> DataFrame:
     """The sales with a negative price, repriced at their group's median, or null without one."""
-    damaged = lookup(negative_prices(sales), median_prices(donor_sales(sales)), PRICE_GROUP)
-    return damaged.withColumn("item_price", F.col("median_price")).select(*sales.columns)
+    damaged, donors = damaged_and_donors(sales)
+    prices = materialize(donors.groupBy(*PRICE_GROUP, "item_price").count())
+    repriced = lookup(damaged, median_prices(prices, weight="count"), PRICE_GROUP)
+    return repriced.withColumn("item_price", F.col("median_price")).select(*sales.columns)
 
 
 def repair_prices(sales: DataFrame) -> DataFrame:

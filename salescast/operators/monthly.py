@@ -43,19 +43,27 @@ def city_type_totals(monthly: DataFrame) -> DataFrame:
 
     ``total_level`` tells a column that was totalled over from one whose value is unknown.
     """
-    levels = {
-        "city_type": ["shop_city", "type_name"],
-        "city": ["shop_city"],
-        "type": ["type_name"],
-        "month": [],
-    }
-    sets = [[MONTH, *columns] for columns in levels.values()]
-    totals = monthly.groupingSets(sets, MONTH, "shop_city", "type_name").agg(
-        F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("total_level"),
+    city, kind = "shop_city", "type_name"
+    sets = [[city, kind, "shop_id"], [city, "shop_id"], [city, kind, "item_id"], [kind, "item_id"]]
+    members = monthly.groupingSets([[MONTH, *each] for each in sets], MONTH, city, kind, *PAIR).agg(
+        F.grouping(city).cast("boolean").alias("any_city"),
+        F.grouping(kind).cast("boolean").alias("any_type"),
         F.sum(LABEL).alias("units"),
-        F.count_distinct("shop_id").alias("shop_count"),
-        F.count_distinct("item_id").alias("item_count"),
     )
-    return totals.select(
-        MONTH, "total_level", "shop_city", "type_name", "units", "shop_count", "item_count"
+    # A shop has one city and an item one type, so totalling over those cannot count one twice.
+    members = members.withColumn("wider", F.explode(F.lit([False, True])))
+    is_shop = F.col("shop_id").isNotNull()
+    any_city = F.col("any_city") | (F.col("wider") & is_shop)
+    any_type = F.col("any_type") | (F.col("wider") & ~is_shop)
+    level = F.when(any_city & any_type, "month").when(any_city, "type").when(any_type, "city")
+    groups = members.groupBy(
+        MONTH,
+        level.otherwise("city_type").alias("total_level"),
+        F.when(~any_city, F.col(city)).alias(city),
+        F.when(~any_type, F.col(kind)).alias(kind),
+    )
+    return groups.agg(
+        F.sum(F.when(is_shop, F.col("units"))).alias("units"),
+        F.count("shop_id").alias("shop_count"),
+        F.count("item_id").alias("item_count"),
     )

@@ -12,6 +12,8 @@ from salescast.sources.workspace import materialize
 # monotonically_increasing_id puts the partition above this many bits and the row below them.
 _ROW_BITS = 33
 
+_TASKS_PER_CORE = 3
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 in ascending order, and also return how many there are.
@@ -47,8 +49,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str)
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out evenly, ahead of work that costs far more per row than moving it does."""
+def spread(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Deal the rows out to all cores, ahead of work that costs far more than moving them does."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_CORE * cores)
+    return rows.repartition(max(partitions, cores), *by)

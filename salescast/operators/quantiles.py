@@ -69,23 +69,43 @@ def rank_values(
     values = values.where(F.col("value").isNotNull())
     counts = values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
 
-    wide = _wide_groups(values, keys, slice_values)
-    if wide.isEmpty():
+    # A thin sample tells which groups to slice and where. It steers the work, never the result.
+    fraction = min(1.0, _PROBES_PER_SLICE / slice_values)
+    probes = values.sample(fraction, seed=0).select(*keys, "value").distinct()
+    if _wide_groups(probes, keys, fraction * slice_values).isEmpty():
         return _rank_within(counts, keys, "value")
-    wide, counts = materialize(wide), materialize(counts)
-    narrow_counts = join_on(counts, wide, keys, "left_anti", nulls_match=True)
-    wide_counts = join_on(counts, wide, keys, "left_semi", nulls_match=True)
-    return _rank_within(narrow_counts, keys, "value").unionByName(
-        _rank_in_slices(wide_counts, keys, slice_values)
+
+    sliced = materialize(_with_slices(counts, keys, materialize(probes), fraction * slice_values))
+    slice_keys = [*keys, "slice"]
+    sizes = sliced.dropna(subset=["slice"]).groupBy(*slice_keys).agg(F.sum("copies").name("copies"))
+    offsets = _rank_within(sizes, keys, "slice").select(
+        *slice_keys, F.col("below").alias("offset"), F.col("value_count").alias("group_count")
+    )
+    ranked = _rank_within(sliced, slice_keys, "value")
+    return join_on(ranked, materialize(offsets), slice_keys, nulls_match=True).select(
+        *counts.columns,
+        (F.col("below") + F.zeroifnull("offset")).alias("below"),
+        F.coalesce("group_count", "value_count").alias("value_count"),
     )
 
 
-def _wide_groups(values: DataFrame, keys: Sequence[str], slice_values: int) -> DataFrame:
-    """Guess which groups need slicing. The guess steers where work is done, not its result."""
-    fraction = min(1.0, _PROBES_PER_SLICE / slice_values)
-    probes = values.sample(fraction, seed=0).groupBy(*keys)
-    seen = probes.agg(F.count_distinct("value").alias("seen"))
-    return seen.where(F.col("seen") >= fraction * slice_values).select(*keys)
+def _wide_groups(probes: DataFrame, keys: Sequence[str], per_slice: float) -> DataFrame:
+    return probes.groupBy(*keys).agg(F.count("*").alias("seen")).where(F.col("seen") >= per_slice)
+
+
+def _with_slices(
+    counts: DataFrame, keys: Sequence[str], probes: DataFrame, per_slice: float
+) -> DataFrame:
+    """Add ``slice``, which rises with the value in wide groups and is null in all others."""
+    wide = materialize(_wide_groups(probes, keys, per_slice))
+    wide_probes = join_on(probes, wide, keys, "left_semi", nulls_match=True)
+    slices = min(_MAX_SLICES, int(wide_probes.count() / per_slice) + 2)
+    shares = [no / slices for no in range(1, slices)]
+    cuts = wide_probes.approxQuantile("value", shares, 0.25 / slices)
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    sliced = Bucketizer(splits=splits, inputCol="value", outputCol="slice").transform(counts)
+    marked = join_on(sliced, wide, keys, nulls_match=True)
+    return marked.withColumn("slice", F.when(F.isnotnull("seen"), F.col("slice"))).drop("seen")
 
 
 def _rank_within(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -100,23 +120,6 @@ def _rank_within(counts: DataFrame, keys: Sequence[str], order: str) -> DataFram
     )
 
 
-def _rank_in_slices(counts: DataFrame, keys: Sequence[str], slice_values: int) -> DataFrame:
-    slices = min(_MAX_SLICES, counts.count() // slice_values + 2)
-    shares = [no / slices for no in range(1, slices)]
-    cuts = counts.approxQuantile("value", shares, 0.25 / slices)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-    sliced = Bucketizer(splits=splits, inputCol="value", outputCol="slice").transform(counts)
-
-    slice_keys = [*keys, "slice"]
-    sizes = sliced.groupBy(*slice_keys).agg(F.sum("copies").alias("copies"))
-    offsets = _rank_within(sizes, keys, "slice").select(
-        *slice_keys, F.col("below").alias("offset"), "value_count"
-    )
-    ranked = _rank_within(sliced, slice_keys, "value").drop("value_count")
-    ranked = join_on(ranked, offsets, slice_keys, "inner", nulls_match=True)
-    return ranked.withColumn("below", F.col("below") + F.col("offset")).drop("slice", "offset")
-
-
 def _quantile(level: float) -> Column:
     position = (F.col("value_count") - 1) * level
     lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))

@@ -46,10 +46,7 @@ def forecast_ensemble(
     side_by_side(
         spark,
         partial(Forecaster(codes, ensemble).save, outputs.path("forecaster")),
-        *(
-            partial(write_submission, result, outputs.path(f"submissions/{name}"), name, single_file)
-            for name in FORECASTS
-        ),
+        *(partial(write_submission, outputs, f, result, single_file, forecast=f) for f in FORECASTS),
     )
     return result
 
@@ -67,7 +64,7 @@ def forecast_sequence(
 
     forecasts = materialize(forecaster.forecast(inputs.requests, LABEL).select("id", LABEL))
     submissions.check_complete(inputs.requests, forecasts, [LABEL])
-    write_submission(forecasts, outputs.path("submissions/sequence"), single_file=single_file)
+    write_submission(outputs, "sequence", forecasts, single_file)
     return _with_training_error(forecasts, network, pool(as_examples(rows, LABEL), CODES))
 
 
@@ -91,7 +88,7 @@ def forecast_feature_table(
     )
     forecasts = lookup(inputs.requests, by_pair, PAIR).drop(*PAIR)
     result = materialize(submissions.fill_template(inputs.template, forecasts))
-    write_submission(result, outputs.path("submissions/feature_table"), single_file=single_file)
+    write_submission(outputs, "feature_table", result, single_file)
     return result.fillna({"scored_rows": 0}).withColumns(
         {"best_round": F.lit(fit.best_round).cast("bigint"), "valid_rmse": F.lit(min(fit.valid_rmse))}
     )
@@ -120,7 +117,7 @@ def forecast_daily_baseline(
     scored = trees.transform(inputs.requests.fillna(UNKNOWN_CODE, ids), LABEL)
     forecasts = materialize(scored.select("id", LABEL))
     submissions.check_complete(inputs.requests, forecasts, [LABEL])
-    write_submission(forecasts, outputs.path("submissions/daily_baseline"), single_file=single_file)
+    write_submission(outputs, "daily_baseline", forecasts, single_file)
     return _with_training_error(forecasts, trees, pooled)
 
 
@@ -139,10 +136,9 @@ def last_month_submission(
     month: int = FORECAST_MONTH,
 ) -> DataFrame:
     """Write the forecast to beat, that next month repeats the last, and return what was written."""
-    inputs = Inputs(spark, input_dir)
-    path = Outputs(spark, output_dir).path("submissions/last_month")
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     forecasts = submissions.fill_template(inputs.template, last_month_forecasts(inputs, month))
-    write_submission(forecasts, path, single_file=single_file)
+    path = write_submission(outputs, "last_month", forecasts, single_file)
     return submissions.read_submission(spark, path)
 
 

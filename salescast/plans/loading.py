@@ -1,23 +1,16 @@
 """Getting data in and out: CSV exports, the catalog, and sales that are reported late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescast.months import MONTH
 from salescast.operators import corrections
 from salescast.operators.joins import join_on
 from salescast.operators.monthly import MONTHLY_KEY
-from salescast.session import side_by_side
 from salescast.sources import exports, files, schemas
-from salescast.sources.csv_files import read_csv, write_csv
+from salescast.sources.csv_files import read_csv
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.landing import Landing
-from salescast.sources.tables import AppendTable, KeyedTable
-from salescast.sources.workspace import materialize
-
-_LINE = {"file_name": "string", "line_no": "bigint"}
-LOADED_SALES = {**_LINE, **schemas.SALES}
-QUARANTINED_LINES = {**_LINE, "line": "string", "status": "string"}
+from salescast.sources.tables import KeyedTable
 
 
 def ingest_sales_csv(
@@ -28,35 +21,15 @@ def ingest_sales_csv(
     ``sales_files`` is either a folder of CSV files or a table with one row per file. Files that were
     loaded before are skipped. The result tells what became of each line loaded so far.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    if files.find(spark, source := inputs.locate("sales_files"), exports.CSV_FILES):
-        lines = exports.lines_of_folder(spark, source)
+    inputs = Inputs(spark, input_dir)
+    loaded = exports.LoadedExports(spark, Outputs(spark, output_dir).path("loaded_exports"))
+    if any(files.find(spark, source := inputs.locate("sales_files"), exports.CSV_FILES)):
+        new, read_lines = loaded.unseen(exports.list_files(spark, source)), exports.lines_of_files
     else:
-        lines = exports.lines_of_table(inputs.declared("sales_files"))
-    is_ok = F.col("status") == exports.OK
-    parsed = exports.parse_lines(lines, schemas.SALES)
-    parsed = materialize(parsed.withColumn("line", F.when(~is_ok, F.col("line"))))
-
-    sales = AppendTable(spark, outputs.path("sales"), LOADED_SALES)
-    quarantine = AppendTable(spark, outputs.path("quarantine"), QUARANTINED_LINES)
-    side_by_side(
-        spark,
-        lambda: _append_new_files(sales, parsed.where(is_ok)),
-        lambda: _append_new_files(quarantine, parsed.where(~is_ok)),
-    )
-    loaded = sales.read().withColumn("status", F.lit(exports.OK))
-    every_line = loaded.unionByName(quarantine.read(), allowMissingColumns=True)
-    return every_line.select(*_LINE, "status", *schemas.SALES)
-
-
-def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
-    """A load is stored whole or not at all, so one row of a file proves that all are there."""
-    if table.versions():
-        loaded = materialize(table.read().select("file_name").distinct())
-        rows = rows.join(loaded, "file_name", "left_anti")
-        if rows.isEmpty():
-            return
-    table.append(rows)
+        new, read_lines = loaded.unseen(inputs.declared("sales_files")), exports.lines_of_table
+    if not new.isEmpty():
+        loaded.load(read_lines(new))
+    return loaded.every_line()
 
 
 def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,8 +41,9 @@ def catalog_csv_roundtrip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the catalog with its category names as CSV, and return what those files hold."""
-    inputs, path = Inputs(spark, input_dir), Outputs(spark, output_dir).path("item_catalog.csv")
-    write_csv(join_on(inputs.items, inputs.categories, ["item_category_id"]), path)
+    inputs = Inputs(spark, input_dir)
+    catalog = join_on(inputs.items, inputs.categories, ["item_category_id"])
+    path = Outputs(spark, output_dir).write_csv("item_catalog.csv", catalog)
     return read_csv(spark, path, {**schemas.ITEMS, **schemas.CATEGORIES})
 
 

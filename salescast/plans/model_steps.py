@@ -76,9 +76,8 @@ def item_mean_submission(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Write the clipped item-mean forecast as a submission, and return what was written."""
-    path = Outputs(spark, output_dir).path("submissions/item_mean")
-    forecasts = clipped_item_mean_forecast(spark, input_dir)
-    submissions.write_submission(forecasts, path, "clipped", single_file)
+    forecasts, outputs = clipped_item_mean_forecast(spark, input_dir), Outputs(spark, output_dir)
+    path = submissions.write_submission(outputs, "item_mean", forecasts, single_file, "clipped")
     return submissions.read_submission(spark, path)
 
 

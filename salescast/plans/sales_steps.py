@@ -13,7 +13,7 @@ from salescast.operators.quantiles import exact_quantiles
 from salescast.plans.audit import table_profile
 from salescast.plans.reports import sales_with_category
 from salescast.sources import schemas
-from salescast.sources.csv_files import read_csv, write_csv
+from salescast.sources.csv_files import read_csv
 from salescast.sources.folders import Inputs, Outputs
 
 _DIMENSIONS = ("shops", "item_catalog", "item_categories")
@@ -21,8 +21,8 @@ _DIMENSIONS = ("shops", "item_catalog", "item_categories")
 
 def exported_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the daily sales as CSV files that every job accepts, and return what they hold."""
-    path = Outputs(spark, output_dir).path("sales_train.csv")
-    write_csv(without_nans(Inputs(spark, input_dir).sales), path)
+    sales = without_nans(Inputs(spark, input_dir).sales)
+    path = Outputs(spark, output_dir).write_csv("sales_train.csv", sales)
     return read_csv(spark, path, schemas.SALES)
 
 
@@ -70,7 +70,8 @@ def sales_to_repair(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_donors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales whose positive price goes into the repair of a negative one."""
-    return cleaning.donor_sales(sales_within_limits(spark, input_dir))
+    _, donors = cleaning.damaged_and_donors(sales_within_limits(spark, input_dir))
+    return donors
 
 
 def repaired_sales(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from salescast.sources.schemas import Schema
 COLUMN_ALIASES = {"date": "sale_date"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files. Null becomes an empty field and the empty string ``""``."""
     writer = rows.write.options(
         header=True,
@@ -22,7 +22,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode)
 
 
 def read_csv(

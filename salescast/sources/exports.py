@@ -1,7 +1,7 @@
 """Raw CSV exports of the shops, in which every file may have a layout of its own.
 
-Both readers yield the same table of data lines: ``file_name``, the file's ``header`` fields (null if
-the header is malformed), ``line_no`` and the raw ``line``. The rest works line by line.
+Both readers yield the same table of data lines: ``file_name``, the file's ``header`` fields (null
+if the header is malformed), ``line_no`` and the raw ``line``. The rest works line by line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from salescast.functions import csv_text
 from salescast.functions.values import all_of
 from salescast.operators.ordering import spread
-from salescast.sources.schemas import Schema
+from salescast.sources import files
+from salescast.sources.schemas import SALES, Schema
+from salescast.sources.tables import AppendTable
 from salescast.sources.workspace import materialize
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
@@ -19,36 +21,57 @@ CSV_FILES = "*.[cC][sS][vV]"
 
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_CHUNK_LINES = 1000
 
 
 def _header_fields(first_line: Column) -> Column:
     return csv_text.split_fields(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
 
 
-def with_headers(exports: DataFrame) -> DataFrame:
-    """Add the ``header`` fields to a table of ``file_name`` and ``content``."""
-    return exports.withColumn("header", _header_fields(F.split("content", _LINE_END, 2)[0]))
+def _with_headers(exports: DataFrame) -> DataFrame:
+    first_lines = exports.withColumn("first_line", F.split("content", _LINE_END, 2)[0])
+    return first_lines.withColumn("header", _header_fields(F.col("first_line")))
+
+
+def _file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it with URI escapes."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def lines_of_table(exports: DataFrame) -> DataFrame:
-    """The data lines of a table of whole files, dealt out so that a long file is shared."""
-    lines = with_headers(exports).select(
-        "file_name", "header", F.posexplode(F.split("content", _LINE_END)).alias("index", "line")
+    """The data lines of a table of ``file_name`` and ``content``.
+
+    Files are dealt out in chunks of lines, so that many tasks share the parsing of a long one.
+    """
+    split = _with_headers(exports).withColumn("lines", F.split("content", _LINE_END))
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_CHUNK_LINES))
+    chunks = F.transform(starts, lambda start: F.slice("lines", start, _CHUNK_LINES))
+    dealt = spread(
+        split.select("file_name", "header", F.posexplode_outer(chunks).alias("chunk", "lines")),
+        by=["file_name", "chunk"],
     )
-    return spread(_data_lines(lines.withColumn("line_no", F.col("index").cast("bigint") + 1)))
+    lines = dealt.select("file_name", "header", "chunk", F.posexplode_outer("lines"))
+    line_no = F.col("chunk").cast("bigint") * _CHUNK_LINES + F.col("pos") + 1
+    return _data_lines(lines.withColumns({"line_no": line_no, "line": F.col("col")}))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``path`` of each CSV file in a folder. No file is opened."""
+    listing = spark.read.load(files.literal(folder), "binaryFile", pathGlobFilter=CSV_FILES)
+    return listing.select(_file_name().alias("file_name"), "path")
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of a folder's CSV files. A large file is read in blocks by several tasks."""
-    blocks = ["file_name", "block"]
-    raw = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+def lines_of_files(listing: DataFrame) -> DataFrame:
+    """The data lines of the listed files. A large file is read in blocks by several tasks."""
+    paths = [files.literal(path) for (path,) in listing.select("path").collect()]
+    raw = listing.sparkSession.read.text(paths, lineSep="\n").select(
+        _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     # The lines of a block have consecutive serial numbers, which storing them makes permanent.
-    raw = materialize(raw)
+    raw, blocks = materialize(raw), ["file_name", "block"]
     sizes = raw.groupBy(*blocks).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
     shifts = materialize(sizes.select(*blocks, (earlier + 1 - F.col("first")).alias("shift")))
@@ -101,7 +124,7 @@ def infer_types(exports: DataFrame) -> DataFrame:
         F.count(csv_text.parse_decimal(value)).alias("decimals"),
     )
     headed = exports.where(~F.col("content").rlike(rf"{_BYTE_ORDER_MARK}?(?:{_LINE_END}|\z)"))
-    columns = with_headers(headed).select(
+    columns = _with_headers(headed).select(
         "file_name", F.posexplode("header").alias("index", "column_name")
     )
     kind = (
@@ -119,3 +142,43 @@ def infer_types(exports: DataFrame) -> DataFrame:
         "value_count",
         "null_count",
     )
+
+
+class LoadedExports:
+    """The typed sales table and the quarantine that exports are loaded into.
+
+    They are the two partitions of each load, so one pass writes both, and both or neither is seen.
+    """
+
+    _COLUMNS = {"file_name": "string", "line_no": "bigint", "status": "string", **SALES}
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = {**self._COLUMNS, "line": "string", "table": "string"}
+        self._loads = AppendTable(spark, path, schema, partition_by="table")
+
+    def unseen(self, exports: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` has not been loaded yet."""
+        if not self._loads.versions():
+            return exports
+        loaded = materialize(self._loads.read().select("file_name").distinct())
+        return exports.join(loaded, "file_name", "left_anti")
+
+    def load(self, lines: DataFrame) -> None:
+        """Parse data lines and add each to the sales or to the quarantine."""
+        is_ok = F.col("status") == OK
+        table = F.when(is_ok, "sales").otherwise("quarantine")
+        routed = {"table": table, "line": F.when(~is_ok, F.col("line"))}
+        self._loads.append(parse_lines(lines, SALES).withColumns(routed), rebalance=False)
+
+    def sales(self) -> DataFrame:
+        """The typed sales of all loads."""
+        return self._loads.read().where(F.col("table") == "sales").select(*SALES)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines of all loads: where they stood, their raw text and their fault."""
+        rejected = self._loads.read().where(F.col("table") == "quarantine")
+        return rejected.select("file_name", "line_no", "line", "status")
+
+    def every_line(self) -> DataFrame:
+        """Each loaded line with its status and, if that is ok, its values."""
+        return self._loads.read().select(*self._COLUMNS)

@@ -1,6 +1,7 @@
-"""Looking at folders on whichever file system a path names: local, HDFS or an object store."""
+"""Files and folders on whichever file system a path names: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below a folder that match a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = resolve(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    file_system, location = resolve(spark, f"{literal(folder)}/{pattern}")
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
 
 
 def from_uri(uri: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.functions.values import column
 from salescast.sources import files, schemas
-from salescast.sources.csv_files import read_csv, with_declared_names
+from salescast.sources.csv_files import read_csv, with_declared_names, write_csv
 from salescast.sources.workspace import Scratch
 
 TABLES = {
@@ -106,8 +106,8 @@ class Inputs:
 class Outputs:
     """Where a job writes: the given folder, or scratch space if only the result is wanted.
 
-    Every output has a subfolder of its own. Writing it again replaces whatever an interrupted run
-    left in that subfolder and touches nothing beside it.
+    Every output has a subfolder of its own, which a rerun replaces. The folder itself is never
+    replaced, and neither is anything in it that no job has written.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -118,13 +118,35 @@ class Outputs:
         """The subfolder of one output."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a Parquet table and return a frame that reads it back with the same schema."""
-        if partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
-        writer.options(**_WRITE_OPTIONS).parquet(self.path(name), mode="overwrite")
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+        **options: int,
+    ) -> DataFrame:
+        """Write a Parquet table and return a frame that reads it back with the same schema.
+
+        Rebalancing gathers each small partition into one file and splits the large ones. With only
+        a few partitions it is not worth its shuffle.
+        """
+        writer = (rows.hint("rebalance", partition_by) if partition_by and rebalance else rows).write
+        writer = writer.options(**_WRITE_OPTIONS, **options)
+        writer.parquet(self._claim(name), mode="overwrite", partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*map(column, rows.columns))
+
+    def write_csv(self, name: str, rows: DataFrame) -> str:
+        """Write a folder of headed CSV files and return its path."""
+        write_csv(rows, self._claim(name), mode="overwrite")
+        return self.path(name)
+
+    def _claim(self, name: str) -> str:
+        """Mark a subfolder as a job's output before its first byte is written."""
+        parent, _, leaf = self.path(name).rpartition("/")
+        if not files.exists(self.spark, marker := f"{parent}/.{leaf}.output"):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not the output of a job")
+            files.touch(self.spark, marker)
+        return self.path(name)

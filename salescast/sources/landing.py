@@ -36,12 +36,12 @@ class Landing:
         """
         spark, path, schema = inputs.spark, inputs.locate(table), TABLES[table]
         as_declared = set(schema.items()) <= set(inputs.stored(table).dtypes)
-        if not (as_declared and files.find(spark, path, "*.parquet")):
-            path = outputs.path(f"{table}_landing")
+        if not (as_declared and any(files.find(spark, path, "*.parquet"))):
+            path = outputs.path(name := f"{table}_landing")
             if not files.exists(spark, f"{path}/_SUCCESS"):
                 rows = inputs.declared(table)
                 piece_rows = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
-                rows.write.option("maxRecordsPerFile", piece_rows).parquet(path, mode="overwrite")
+                outputs.write(name, rows, maxRecordsPerFile=piece_rows)
         waiting = len(spark.read.schema(ddl(schema)).parquet(path).inputFiles())
         return cls(spark, path, schema, max(1, math.ceil(waiting / batches)))
 

@@ -29,12 +29,12 @@ class AppendTable:
         markers = files.find(self.spark, self.path, "version=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, rebalance: bool = True) -> None:
         """Add a load, replacing whatever an interrupted attempt at it left behind."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
         outputs = Outputs(rows.sparkSession, self.path)
-        outputs.write(f"version={version}", rows.select(*self.schema), self.partition_by)
+        outputs.write(f"version={version}", rows.select(*self.schema), self.partition_by, rebalance)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""

@@ -38,9 +38,9 @@ class Scratch:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, **options: int) -> DataFrame:
         """Write the rows here and return a frame that reads them back."""
-        rows.write.parquet(f"{self.path}/rows")
+        rows.write.options(**options).parquet(f"{self.path}/rows")
         return self._spark.read.schema(rows.schema).parquet(f"{self.path}/rows")
 
     def remove(self) -> None:
@@ -53,8 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).hold(rows)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a DDL schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few settings or figures, held in the plan so that no Python worker starts."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    fields = arrow_schema(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)

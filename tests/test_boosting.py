@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.models.boosting import search
-from salescast.models.boosting.binning import KEY_RANGE, Binning
-from salescast.models.boosting.cells import RowSample
+from salescast.models.boosting.binning import Binning
+from salescast.models.boosting.cells import KEY_RANGE, RowSample
 from salescast.models.boosting.settings import Boosting
 from salescast.models.boosting.training import fit_boosted, fit_early_stopped
 from salescast.models.examples import LOT, LOTS, as_examples, pool
@@ -112,7 +112,7 @@ def test_each_tree_sees_only_its_share_of_the_features(rows):
 @pytest.mark.parametrize("fraction", [0.1, 0.8, 0.99])
 def test_every_lot_is_drawn_equally_often(fraction):
     keys = np.random.default_rng(0).integers(0, KEY_RANGE, 50_000)
-    start, end = (at.astype(int) for at in RowSample(48271, 11, [fraction]).stretch(keys, fraction))
+    start, end = RowSample(48271, 11, [fraction]).stretch(keys)
     shares = [np.mean((lot - start) % LOTS < end - start) for lot in range(LOTS)]
     assert shares == pytest.approx([fraction] * LOTS, abs=0.01)
 

@@ -52,10 +52,9 @@ def test_negative_prices_take_the_median_of_their_own_group(spark):
 
 
 def test_cleaning_accounts_for_every_row_and_replaces_partial_output(spark, awkward, tmp_path):
-    leftover = tmp_path / "clean_sales" / "part-unfinished.parquet"
-    leftover.parent.mkdir()
+    clean_sales(spark, awkward, str(tmp_path))
     # Stands in for a file that a stopped run left half written.
-    leftover.write_text("PAR1")
+    (leftover := tmp_path / "clean_sales" / "part-unfinished.parquet").write_text("PAR1")
     (neighbour := tmp_path / "notes.txt").write_text("not ours")
 
     kept = clean_sales(spark, awkward, str(tmp_path))
@@ -88,7 +87,7 @@ def test_an_incomplete_sale_is_evidence_for_its_item_only(spark):
 
 def test_the_audit_stores_its_detailed_reports(spark, awkward, tmp_path):
     summary = sales_audit_report(spark, awkward, str(tmp_path)).first()
-    rows = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
+    rows = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("*/")}
     assert rows == {
         "summary": 1,
         "columns": 6,

@@ -7,8 +7,8 @@ from datetime import date
 import pytest
 
 from salescast.plans.loading import infer_csv_schema, ingest_sales_csv
+from salescast.sources.exports import LoadedExports
 from salescast.sources.schemas import SALES
-from salescast.sources.tables import AppendTable
 from tests.support import duck, settings, tuples, write_table
 
 HEADER = ",".join(SALES)
@@ -36,7 +36,7 @@ def awkward_files() -> dict[str, str | None]:
         "header_only.csv": HEADER,
         "only_bom.csv": "\ufeff",
         "empty.csv": "",
-        "выгрузка 50%.csv": f"{HEADER}\n{GOOD}\n{GOOD}",
+        "выгрузка [50%].csv": f"{HEADER}\n{GOOD}\n{GOOD}",
     }
     chance = random.Random(0)
     for no in range(60):
@@ -150,22 +150,19 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tmp_path):
     assert tuples(loaded) == list(expected_lines(awkward_files()))
 
 
-def test_loading_again_after_a_stop_adds_each_line_once(spark, tmp_path, monkeypatch):
-    files, output = {"a.csv": f"{HEADER}\n{GOOD}\n{GOOD}\nbroken\n"}, str(tmp_path / "out")
-    folder, append = write_folder(tmp_path, files), AppendTable.append
-
-    def stop_at_quarantine(table, rows):
-        if table.path.endswith("quarantine"):
-            raise InterruptedError
-        append(table, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(AppendTable, "append", stop_at_quarantine)
-        ingest_sales_csv(spark, folder, output)
-
+def test_loading_again_after_a_stop_adds_each_line_once(spark, tmp_path):
+    files, output = {"a.csv": f"{HEADER}\n{GOOD}\n{GOOD}\nbroken\n"}, tmp_path / "out"
+    ingest_sales_csv(spark, write_folder(tmp_path, files), str(output))
     files["b.csv"] = f"{HEADER}\n{GOOD}\n"
-    write_folder(tmp_path, files)
+    ingest_sales_csv(spark, write_folder(tmp_path, files), str(output))
+    # Turns the second load into one that was stopped just before it was marked complete.
+    loads = output / "loaded_exports"
+    (loads / "version=1" / "_SUCCESS").unlink()
+    assert LoadedExports(spark, str(loads)).sales().count() == 2
+
     for _ in range(2):
-        assert tuples(ingest_sales_csv(spark, folder, output)) == list(expected_lines(files))
-    quarantine = spark.read.parquet(f"{output}/quarantine").drop("version")
-    assert tuples(quarantine) == [("a.csv", 4, "broken", "bad_shape")]
+        result = ingest_sales_csv(spark, write_folder(tmp_path, files), str(output))
+        assert tuples(result) == list(expected_lines(files))
+    loaded = LoadedExports(spark, str(loads))
+    assert tuples(loaded.sales()) == [(date(2021, 1, 2), 0, 5, 7, 9.5, 1)] * 3
+    assert tuples(loaded.quarantine()) == [("a.csv", 4, "broken", "bad_shape")]

@@ -15,7 +15,7 @@ from salescast.plans.forecasts import last_month_submission
 from salescast.plans.preparation import training_table
 from salescast.sources import schemas, submissions
 from salescast.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from salescast.sources.folders import Inputs
+from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.workspace import Scratch, materialize, shared_folder, small_frame
 from tests.support import NAN, assert_same_rows, settings, tuples
 
@@ -87,6 +87,13 @@ def test_a_request_needs_exactly_one_finite_forecast(spark, second):
         submissions.check_complete(spark.range(1, 3), forecasts, ["units"])
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "shops.csv").write_text("shop_id,shop_name\n")
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).write_csv("shops.csv", spark.range(1))
+    assert (tmp_path / "shops.csv").is_file()
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     for uri in materialize(spark.range(3)).inputFiles():
