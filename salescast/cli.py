@@ -75,7 +75,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
-        command.add_argument("--output", help="folder to write to; without it, only show the result")
+        command.add_argument("--output", help="folder to write to; omit it to only see the result")
         _add_options(command, job)
     return parser
 

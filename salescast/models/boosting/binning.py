@@ -62,10 +62,8 @@ class Binning:
                 inputCols=list(cut),
                 outputCols=[f"{value}_bucket" for value in cut],
             ).transform(rows)
-        bins = (
-            F.when(F.isnull(value), 0).otherwise(F.col(f"{value}_bucket") + 1 if value in cut else 1)
-            for value in values
-        )
+        buckets = (F.col(f"{value}_bucket") if value in cut else F.lit(0) for value in values)
+        bins = (F.when(F.isnull(v), 0).otherwise(bucket + 1) for v, bucket in zip(values, buckets))
         return rows.withColumn("_bins", F.array(*(each.cast("int") for each in bins)))
 
 

@@ -114,17 +114,20 @@ class TaskCells:
 
     def errors(self) -> np.ndarray:
         """Rows and squared errors, as in a histogram, of each fit's training and held-out part."""
-        parts = ([self._columns[name] for name in sums] for sums in (TRAINING_SUMS, HELD_OUT_SUMS))
-        sums = [part[0].sum() + 1j * squared_error(self.predictions, *part).sum(1) for part in parts]
-        return np.transpose(sums)
+        parts = []
+        for names in (TRAINING_SUMS, HELD_OUT_SUMS):
+            rows, total, squares = (self._columns[name] for name in names)
+            errors = squared_error(self.predictions, rows, total, squares)
+            parts.append(rows.sum() + 1j * errors.sum(axis=1))
+        return np.transpose(parts)
 
     def _sums_of(self, sample: RowSample | None) -> np.ndarray:
         if sample is None and self._drawn is None:
             self._drawn = (self._columns["rows"] + 1j * self._columns["total"])[None]
         elif sample is not self._sample:
-            rings = self._columns["ring"]
-            ring_starts = np.arange(0, rings.size, rings.shape[1])
-            start, end = (rings.take(ring_starts + at) for at in sample.stretch(self._columns["key"]))
+            rings, keys = self._columns["ring"], self._columns["key"]
+            ring_starts = np.arange(len(keys)) * (rings.size // len(keys))
+            start, end = (rings.take(ring_starts + at) for at in sample.stretch(keys))
             self._sample, self._drawn = sample, end - start
         return self._drawn
 
@@ -134,7 +137,7 @@ class TaskCells:
         return self._nodes
 
     def _grouping(self, features: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray | None]:
-        """The bins of each group of cells that these features cannot split, and each cell's group."""
+        """The bins of the groups that these features cannot split, and each cell's group."""
         if features in self._groupings:
             return self._groupings[features]
         bins = np.array([self._columns[f"bin_{no}"] for no in features])

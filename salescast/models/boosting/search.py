@@ -67,7 +67,7 @@ def random_search(
     trials: int = TRIALS,
     task_cells: int = TASK_CELLS,
 ) -> DataFrame:
-    """One row per trial with its settings and mean held-out error. Examples carry their ``fold``."""
+    """One row per trial with its settings and mean held-out error. Examples carry a ``fold``."""
     baseline = _baseline_rmse(examples, folds)
     drawn = draw_settings(space, trials, base.seed)
     settings = [replace(base, **changes) for changes in drawn]
@@ -78,7 +78,10 @@ def random_search(
     scores = [errors[(*place, each.trees)] for place, each in zip(places, settings)]
     best = int(np.nanargmin(scores))
 
-    rows = ((no + 1, *drawn[no].values(), rmse, baseline, no == best) for no, rmse in enumerate(scores))
+    rows = (
+        (no + 1, *changes.values(), scores[no], baseline, no == best)
+        for no, changes in enumerate(drawn)
+    )
     axes = {name: "double" if isinstance(space[name][0], float) else "bigint" for name in space}
     outcome = {"cv_rmse": "double", "baseline_rmse": "double", "is_best": "boolean"}
     return small_frame(examples.sparkSession, rows, ddl({"trial_no": "bigint", **axes, **outcome}))

@@ -87,7 +87,8 @@ def fit_early_stopped(
         train.append(record["train_rmse"])
         valid.append(record["valid_rmse"])
         if len(trees) % LOG_EVERY == 0:
-            log.info("%d trees: training RMSE %.5f, validation %.5f", len(trees), train[-1], valid[-1])
+            report = "%d trees: training RMSE %.5f, validation RMSE %.5f"
+            log.info(report, len(trees), train[-1], valid[-1])
     model = data.model(trees[: valid.index(min(valid)) + 1])
     baseline = math.sqrt(abs(squared_error(data.mean, *data.held_out_sums)) / valid_rows)
     return EarlyStopped(model, train, valid, int(data.rows), valid_rows, baseline)

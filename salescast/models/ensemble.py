@@ -60,11 +60,12 @@ class Ensemble:
         return cls(tuple(features), members, stack)
 
     def transform(self, rows: DataFrame, output: str = "blending") -> DataFrame:
-        """Add a column for each member, ``voting`` and ``stacking``, and the blend as ``output``."""
+        """Add a column per member, ``voting``, ``stacking``, and the blend as ``output``."""
         vote = sum(map(F.col, self.members)) / len(self.members)
         voted = _with_members(self.members, rows).withColumn("voting", vote)
         stacked = self.stack.transform(voted, "stacking")
-        return stacked.withColumn(output, blend(F.col("voting"), F.col("stacking"), self.vote_share))
+        blended = blend(F.col("voting"), F.col("stacking"), self.vote_share)
+        return stacked.withColumn(output, blended)
 
     def describe(self) -> dict:
         """The model as JSON values."""

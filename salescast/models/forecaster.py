@@ -46,7 +46,7 @@ class Forecaster:
         return scored.select(*rows.columns, output)
 
     def save(self, folder: str) -> None:
-        """Store a new version. The model is written last, so a half-saved version is never loaded."""
+        """Store a new version. The model is written last, so no half-saved one is ever loaded."""
         spark = self.codes.shops.sparkSession
         models = _models(spark, folder)
         version = max(models.versions(), default=-1) + 1

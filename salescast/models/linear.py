@@ -109,8 +109,9 @@ class Moments:
         norms = np.sqrt(self.scatter[free, free])
         gram = self.scatter[np.ix_(free, free)] / np.outer(norms, norms) + l2 * np.eye(free.size)
         target = self.scatter[free, -1] / norms
+        scaled = _descend(gram, target, l1) if l1 else np.linalg.lstsq(gram, target)[0]
         weights = np.zeros(len(self.features))
-        weights[free] = (_descend(gram, target, l1) if l1 else np.linalg.lstsq(gram, target)[0]) / norms
+        weights[free] = scaled / norms
         intercept = self.mean[-1] - weights @ self.mean[:-1]
         return LinearModel(self.features, float(intercept), tuple(weights.tolist()))
 
@@ -128,7 +129,9 @@ def _descend(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
     return weights
 
 
-def moments_by(rows: DataFrame, key: str, features: Sequence[str], label: str) -> dict[int, Moments]:
+def moments_by(
+    rows: DataFrame, key: str, features: Sequence[str], label: str
+) -> dict[int, Moments]:
     """The moments of each fold or month, in key order. No value may be missing."""
     values = [column(name).cast("double") for name in (*features, label)]
     pairs = combinations_with_replacement(values, 2)
@@ -198,7 +201,7 @@ class CrossValidation:
     def elastic_net(
         self, alphas: Sequence[float] = ALPHAS, l1_ratios: Sequence[float] = L1_RATIOS
     ) -> Selection:
-        """Choose by the lowest squared error. Ties go to the least L1 share, then the most alpha."""
+        """Choose by the lowest error. Ties go to the least L1 share, then the largest alpha."""
         candidates = [
             Candidate(
                 alpha,

@@ -30,46 +30,46 @@ def _layers(weights: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _read(cell_weights: np.ndarray, steps: np.ndarray, units: int) -> tuple[np.ndarray, list]:
-    """The last hidden state of each row, and what the backward pass needs from every step."""
-    hidden = memory = np.zeros((len(steps), units))
-    ones, trace = np.ones((len(steps), 1)), []
+    """The last hidden state, a column per row, and what the backward pass needs of every step."""
+    hidden = memory = np.zeros((units, len(steps)))
+    ones, trace = np.ones((1, len(steps))), []
     for step in steps.T:
-        inputs = np.concatenate([step[:, None], hidden, ones], axis=1)
-        raw = inputs @ cell_weights
-        gates = 0.5 + 0.5 * np.tanh(0.5 * raw[:, : 3 * units])
-        candidate, previous = np.tanh(raw[:, 3 * units :]), memory
-        memory = gates[:, :units] * candidate + gates[:, units : 2 * units] * previous
-        exposed = np.tanh(memory)
-        hidden = gates[:, 2 * units :] * exposed
-        trace.append((inputs, gates, candidate, previous, exposed))
+        inputs = np.concatenate([step[None], hidden, ones])
+        raw = (cell_weights.T @ inputs).reshape(4, units, -1)
+        admit, retain, expose = gates = 0.5 + 0.5 * np.tanh(0.5 * raw[:3])
+        candidate, previous = np.tanh(raw[3]), memory
+        memory = admit * candidate + retain * previous
+        squashed = np.tanh(memory)
+        hidden = expose * squashed
+        trace.append((inputs, gates, candidate, previous, squashed))
     return hidden, trace
 
 
 def predict(weights: np.ndarray, units: int, steps: np.ndarray) -> np.ndarray:
     """The output for each row of a matrix with one column per step."""
     cell_weights, output = _layers(weights, units)
-    return (_read(cell_weights, steps, units)[0] * output[:-1]).sum(axis=1) + output[-1]
+    return output[:-1] @ _read(cell_weights, steps, units)[0] + output[-1]
 
 
 def gradient(
-    weights: np.ndarray, units: int, steps: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray
+    weights: np.ndarray, units: int, steps: np.ndarray, labels: np.ndarray, dropout: np.ndarray
 ) -> np.ndarray:
-    """The gradient of a batch's mean squared error, by backpropagation through the steps."""
+    """The gradient of a batch's mean squared error. ``dropout`` scales each unit for each row."""
     cell_weights, output = _layers(weights, units)
     hidden, trace = _read(cell_weights, steps, units)
-    kept = hidden * dropout_mask
-    d_prediction = 2 * (kept @ output[:-1] + output[-1] - labels) / len(labels)
-
-    d_hidden, d_memory, d_cell = np.outer(d_prediction, output[:-1]) * dropout_mask, 0.0, 0.0
-    for inputs, gates, candidate, previous, exposed in reversed(trace):
-        d_memory = d_memory + d_hidden * gates[:, 2 * units :] * (1 - exposed**2)
-        d_gates = np.concatenate([d_memory * candidate, d_memory * previous, d_hidden * exposed], 1)
-        d_candidate = d_memory * gates[:, :units] * (1 - candidate**2)
-        d_raw = np.concatenate([d_gates * gates * (1 - gates), d_candidate], axis=1)
-        d_cell = d_cell + inputs.T @ d_raw
-        d_hidden = d_raw @ cell_weights[1:-1].T
-        d_memory = d_memory * gates[:, units : 2 * units]
-    return np.concatenate([d_cell.ravel(), d_prediction @ kept, [d_prediction.sum()]])
+    kept = hidden * dropout
+    d_prediction = 2 * (output[:-1] @ kept + output[-1] - labels) / len(labels)
+
+    d_hidden, d_memory, d_cell = np.outer(output[:-1], d_prediction) * dropout, 0.0, 0.0
+    for inputs, gates, candidate, previous, squashed in reversed(trace):
+        admit, retain, expose = gates
+        d_memory = d_memory + d_hidden * expose * (1 - squashed**2)
+        d_gates = np.array([d_memory * candidate, d_memory * previous, d_hidden * squashed])
+        d_candidate = d_memory * admit * (1 - candidate**2)
+        d_raw = np.concatenate([*(d_gates * gates * (1 - gates)), d_candidate])
+        d_cell = d_cell + inputs @ d_raw.T
+        d_hidden, d_memory = cell_weights[1:-1] @ d_raw, d_memory * retain
+    return np.concatenate([d_cell.ravel(), kept @ d_prediction, [d_prediction.sum()]])
 
 
 def step_matrix(sequences: pa.Array) -> np.ndarray:

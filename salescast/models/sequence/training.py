@@ -12,6 +12,8 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,14 @@ from salescast.functions.values import column
 from salescast.models.examples import SUMS, TOTAL, as_examples, pool, regroup, training_error
 from salescast.models.sequence.network import SequenceModel, gradient, initial_weights, step_matrix
 from salescast.operators.encoding import as_sequence
+from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
 from salescast.sources.tables import AppendTable
 from salescast.sources.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-# ``state`` holds the weights, Adam's two running averages, and its step count.
-EPOCHS = {
+_EPOCHS = {
     "epoch": "bigint",
     "rows_seen": "bigint",
     "train_mse": "double",
@@ -72,39 +74,72 @@ def fit_sequence(
     The state is saved in ``state_dir`` after every epoch. A later call with the same data and
     settings goes on from the last saved epoch; one with other data or settings starts afresh.
     """
-    spark, examples = rows.sparkSession, as_examples(rows, label)
-    pooled = materialize(pool(examples, features))
-    contents = F.xxhash64(*map(column, features), *(F.col(name).cast("float") for name in SUMS))
-    count, total, squares, checksum = pooled.agg(*map(F.sum, SUMS), F.bit_xor(contents)).first()
-    if not count:
-        raise ValueError("The network needs training rows with a label")
-    variance = max(squares / count - (total / count) ** 2, 0.0)
-    run = hashlib.sha256(repr((checksum, replace(settings, epochs=0))).encode()).hexdigest()[:16]
-    saved = AppendTable(spark, f"{state_dir}/run-{run}", EPOCHS)
-
-    def model_of(state: np.ndarray) -> SequenceModel:
-        return SequenceModel(tuple(features), settings.units, state[: len(state) // 3])
-
-    def save(epoch: int, rows_seen: int, state: np.ndarray) -> None:
-        model = model_of(state)
-        mse = training_error(model, pooled)[1] ** 2
-        record = (epoch, rows_seen, mse, variance, len(model.weights), state)
-        saved.append(small_frame(spark, [record], ddl(EPOCHS)), version=epoch)
-        log.info("Epoch %d: training MSE %.5f, label variance %.5f", epoch, mse, variance)
-
-    if not saved.versions():
-        weights = initial_weights(settings.units, np.random.default_rng(settings.seed))
-        save(0, 0, np.concatenate([weights, np.zeros(2 * len(weights) + 1)]))
-    last = saved.read_versions([min(saved.versions()[-1], settings.epochs)]).first()
-    state, rows_seen = np.array(last.state), last.rows_seen
-
-    if last.epoch < settings.epochs:
-        shards, batch_rows = _shuffle(examples, features, count, settings)
-        for epoch in range(last.epoch + 1, settings.epochs + 1):
-            state, rows_used = _run_epoch(shards, state, epoch, batch_rows, settings)
-            rows_seen += rows_used
-            save(epoch, rows_seen, state)
-    return model_of(state), saved.read().where(F.col("epoch") <= settings.epochs).drop("state")
+    examples = as_examples(rows, label)
+    journal = _Journal(examples, tuple(features), state_dir, settings)
+    progress = journal.latest()
+    if progress.epoch < settings.epochs:
+        shards, batch_rows = _shuffle(examples, features, journal.rows, settings)
+    while progress.epoch < settings.epochs:
+        train = partial(_next_epoch, progress, shards, batch_rows, settings)
+        _, progress = side_by_side(rows.sparkSession, partial(journal.save, progress), train)
+    journal.save(progress)
+    return journal.model(progress), journal.curve()
+
+
+class _Progress(NamedTuple):
+    """``state`` holds the weights, Adam's two running averages, and its step count."""
+
+    epoch: int
+    rows_seen: int
+    state: np.ndarray
+
+
+class _Journal:
+    """The saved epochs of one training run, filed under a checksum of its data and settings."""
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        features: tuple[str, ...],
+        folder: str,
+        settings: SequenceTraining,
+    ):
+        self._features, self._settings = features, settings
+        self._pooled = materialize(pool(examples, features))
+        contents = F.xxhash64(*map(column, features), *(F.col(name).cast("float") for name in SUMS))
+        sums = self._pooled.agg(*map(F.sum, SUMS), F.bit_xor(contents)).first()
+        self.rows, total, squares, checksum = sums
+        if not self.rows:
+            raise ValueError("The network needs training rows with a label")
+        self._variance = max(squares / self.rows - (total / self.rows) ** 2, 0.0)
+        run = hashlib.sha256(repr((checksum, replace(settings, epochs=0))).encode()).hexdigest()
+        self._epochs = AppendTable(examples.sparkSession, f"{folder}/run-{run[:16]}", _EPOCHS)
+
+    def latest(self) -> _Progress:
+        saved = [epoch for epoch in self._epochs.versions() if epoch <= self._settings.epochs]
+        if saved:
+            last = self._epochs.read_versions(saved[-1:]).first()
+            return _Progress(last.epoch, last.rows_seen, np.array(last.state))
+        weights = initial_weights(self._settings.units, np.random.default_rng(self._settings.seed))
+        return _Progress(0, 0, np.concatenate([weights, np.zeros(2 * len(weights) + 1)]))
+
+    def save(self, progress: _Progress) -> None:
+        epoch, rows_seen, state = progress
+        if epoch in self._epochs.versions():
+            return
+        model = self.model(progress)
+        mse = training_error(model, self._pooled)[1] ** 2
+        record = (epoch, rows_seen, mse, self._variance, len(model.weights), state)
+        self._epochs.append(small_frame(self._epochs.spark, [record], ddl(_EPOCHS)), version=epoch)
+        log.info("Epoch %d: training MSE %.5f, label variance %.5f", epoch, mse, self._variance)
+
+    def model(self, progress: _Progress) -> SequenceModel:
+        weights = progress.state[: len(progress.state) // 3]
+        return SequenceModel(self._features, self._settings.units, weights)
+
+    def curve(self) -> DataFrame:
+        epochs = self._epochs.read().where(F.col("epoch") <= self._settings.epochs)
+        return epochs.drop("state").orderBy("epoch")
 
 
 def _shuffle(
@@ -122,10 +157,10 @@ def _shuffle(
     return materialize(shuffled.drop("order")), batch_rows
 
 
-def _run_epoch(
-    shards: DataFrame, state: np.ndarray, epoch: int, batch_rows: int, settings: SequenceTraining
-) -> tuple[np.ndarray, int]:
-    """The state after one more epoch, and the number of rows that went into it."""
+def _next_epoch(
+    progress: _Progress, shards: DataFrame, batch_rows: int, settings: SequenceTraining
+) -> _Progress:
+    epoch, state = progress.epoch + 1, progress.state
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([settings.seed, epoch])
@@ -139,7 +174,7 @@ def _run_epoch(
     changes = shards.mapInArrow(train, "position bigint, change double, rows bigint")
     sums = changes.groupBy("position").sum("change", "rows").toArrow().sort_by("position")
     _, change, rows = map(np.asarray, sums.columns)
-    return state + change / rows, int(rows[0])
+    return _Progress(epoch, progress.rows_seen + int(rows[0]), state + change / rows)
 
 
 def _adam(
@@ -154,7 +189,7 @@ def _adam(
     weights, momentum, scale = state[:-1].reshape(3, -1)
     for start in range(0, len(labels), batch_rows):
         batch = slice(start, start + batch_rows)
-        kept = random.random((len(labels[batch]), settings.units)) >= settings.dropout
+        kept = random.random((settings.units, len(labels[batch]))) >= settings.dropout
         mask = kept / (1 - settings.dropout)
         slope = gradient(weights, settings.units, steps[batch], labels[batch], mask)
         momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)

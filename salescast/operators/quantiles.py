@@ -77,7 +77,8 @@ def rank_values(
 
     sliced = materialize(_with_slices(counts, keys, materialize(probes), fraction * slice_values))
     slice_keys = [*keys, "slice"]
-    sizes = sliced.dropna(subset=["slice"]).groupBy(*slice_keys).agg(F.sum("copies").name("copies"))
+    slices = sliced.where(F.isnotnull("slice")).groupBy(*slice_keys)
+    sizes = slices.agg(F.sum("copies").alias("copies"))
     offsets = _rank_within(sizes, keys, "slice").select(
         *slice_keys, F.col("below").alias("offset"), F.col("value_count").alias("group_count")
     )

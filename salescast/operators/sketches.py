@@ -85,7 +85,8 @@ class PairFilter:
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add a flag that is true for every summarised pair and for very few others."""
-        probed = rows.withColumn("block", _block(self.block_count)).join(self.blocks, "block", "left")
+        placed = rows.withColumn("block", _block(self.block_count))
+        probed = placed.join(self.blocks, "block", "left")
         known = all_of(F.col(key).isNotNull() for key in PAIR)
         present = all_of(F.col(word).bitwiseAND(_bit(word)) != 0 for word in _WORDS)
         return probed.select(*rows.columns, (known & present).eqNullSafe(True).alias(flag))

@@ -58,13 +58,15 @@ WHERE value > if(name = 'item_price', 300000, 1001) GROUP BY ALL
 
 BOX_STATS = " UNION ALL ".join(
     f"""
-    SELECT '{stage}' AS stage, '{name}' AS column_name, count(v) AS value_count, min(v) AS min_value,
-           min(v) FILTER (inside) AS whisker_low, max(q[1]) AS q1, max(q[2]) AS median,
-           max(q[3]) AS q3, max(v) FILTER (inside) AS whisker_high, max(v) AS max_value,
+    SELECT '{stage}' AS stage, '{name}' AS column_name, count(v) AS value_count,
+           min(v) AS min_value, min(v) FILTER (inside) AS whisker_low,
+           max(q[1]) AS q1, max(q[2]) AS median, max(q[3]) AS q3,
+           max(v) FILTER (inside) AS whisker_high, max(v) AS max_value,
            count(*) FILTER (NOT inside) AS outlier_count
     FROM (
         SELECT *, v BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3] - q[1]) AS inside
-        FROM (SELECT {name} AS v, (SELECT quantile_cont({name}, [0.25, 0.5, 0.75]) FROM ({rows})) AS q
+        FROM (SELECT {name} AS v,
+                     (SELECT quantile_cont({name}, [0.25, 0.5, 0.75]) FROM ({rows})) AS q
               FROM ({rows}))
     )
     """
@@ -102,7 +104,8 @@ WITH correlations AS (
           ON COLUMNS(* EXCLUDE y) INTO NAME name VALUE x)
     WHERE y IS NOT NULL GROUP BY name
 )
-SELECT name AS column_name, row_number() OVER (ORDER BY round(correlation, 12) DESC, cid) AS rank_no,
+SELECT name AS column_name,
+       row_number() OVER (ORDER BY round(correlation, 12) DESC, cid) AS rank_no,
        pair_rows, correlation
 FROM correlations JOIN pragma_table_info('monthly_features') USING (name)
 WHERE correlation IS NOT NULL QUALIFY rank_no <= 10

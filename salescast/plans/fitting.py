@@ -19,6 +19,7 @@ from salescast.operators.monthly import LABEL, MONTHLY_KEY, monthly_labels
 from salescast.operators.ordering import spread, with_folds
 from salescast.plans.preparation import fit_codes
 from salescast.sources.folders import Inputs, Outputs
+from salescast.sources.schemas import ddl
 from salescast.sources.workspace import materialize, small_frame
 
 
@@ -41,8 +42,8 @@ def fit_ridge_forecaster(inputs: Inputs) -> Forecaster:
 def fit_feature_table(table: DataFrame, valid_month: int = LAST_KNOWN_MONTH) -> EarlyStopped:
     """Boost on all columns of a feature table until the validation month stops improving."""
     examples = as_examples(table.where(F.col(MONTH) <= valid_month), LABEL)
-    is_validation = F.col(MONTH) == valid_month
-    return fit_early_stopped(examples, feature_columns(table), settings.EARLY_STOPPED, is_validation)
+    features, is_validation = feature_columns(table), F.col(MONTH) == valid_month
+    return fit_early_stopped(examples, features, settings.EARLY_STOPPED, is_validation)
 
 
 def _linear_folds(inputs: Inputs, codes: CodeTables | None = None) -> linear.CrossValidation:
@@ -56,11 +57,11 @@ def _penalty_report(spark: SparkSession, selection: linear.Selection, score: str
         (c.alpha, c.l1_ratio, c.score, c.model.intercept, *c.model.weights, c is selection.best)
         for c in selection.candidates
     )
-    return small_frame(spark, rows, "".join(f"{name} double, " for name in names) + "chosen boolean")
+    return small_frame(spark, rows, ddl(dict.fromkeys(names, "double") | {"chosen": "boolean"}))
 
 
 def ridge_cv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Ridge regression on the four codes: each penalty's R squared and coefficients, and the best."""
+    """Ridge regression on the four codes: each penalty's R² and coefficients, and the best."""
     selection = _linear_folds(Inputs(spark, input_dir)).ridge()
     return _penalty_report(spark, selection, "cv_r2").drop("l1_ratio")
 

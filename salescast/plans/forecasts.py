@@ -43,11 +43,9 @@ def forecast_ensemble(
     submissions.check_complete(inputs.requests, forecasts, FORECASTS)
 
     result = outputs.write("forecasts", submissions.fill_template(inputs.template, forecasts))
-    side_by_side(
-        spark,
-        partial(Forecaster(codes, ensemble).save, outputs.path("forecaster")),
-        *(partial(write_submission, outputs, f, result, single_file, forecast=f) for f in FORECASTS),
-    )
+    submit = [partial(write_submission, outputs, f, result, single_file, f) for f in FORECASTS]
+    save = partial(Forecaster(codes, ensemble).save, outputs.path("forecaster"))
+    side_by_side(spark, *submit, save)
     return result
 
 
@@ -74,14 +72,17 @@ def forecast_feature_table(
     output_dir: str | None = None,
     single_file: bool = False,
     month: int = FORECAST_MONTH,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Write a clipped submission from boosted trees on a prebuilt feature table.
 
     Boosting stops early on the month before. A pair with several rows gets their mean forecast.
+    ``features_dir`` names the folder that holds the table, if that is not the input folder.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    fit = fit_feature_table(inputs.features, valid_month=month - 1)
-    scored = fit.model.transform(spread(inputs.features.where(F.col(MONTH) == month)))
+    table = Inputs(spark, features_dir or input_dir).features
+    fit = fit_feature_table(table, valid_month=month - 1)
+    scored = fit.model.transform(spread(table.where(F.col(MONTH) == month)))
     by_pair = scored.groupBy(*PAIR).agg(
         F.avg(clip(F.col("prediction"), *UNITS_RANGE)).alias(LABEL),
         F.count("*").alias("scored_rows"),
@@ -89,8 +90,8 @@ def forecast_feature_table(
     forecasts = lookup(inputs.requests, by_pair, PAIR).drop(*PAIR)
     result = materialize(submissions.fill_template(inputs.template, forecasts))
     write_submission(outputs, "feature_table", result, single_file)
-    return result.fillna({"scored_rows": 0}).withColumns(
-        {"best_round": F.lit(fit.best_round).cast("bigint"), "valid_rmse": F.lit(min(fit.valid_rmse))}
+    return _with_figures(
+        result.fillna({"scored_rows": 0}), best_round=fit.best_round, valid_rmse=min(fit.valid_rmse)
     )
 
 
@@ -144,4 +145,9 @@ def last_month_submission(
 
 def _with_training_error(forecasts: DataFrame, model: Model, examples: DataFrame) -> DataFrame:
     rows, error = training_error(model, examples)
-    return forecasts.withColumns({"train_rows": F.lit(rows).cast("bigint"), "train_rmse": F.lit(error)})
+    return _with_figures(forecasts, train_rows=rows, train_rmse=error)
+
+
+def _with_figures(forecasts: DataFrame, **figures: float) -> DataFrame:
+    kinds = {int: "bigint", float: "double"}
+    return forecasts.withColumns({k: F.lit(v).cast(kinds[type(v)]) for k, v in figures.items()})

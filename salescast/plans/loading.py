@@ -1,5 +1,7 @@
 """Getting data in and out: CSV exports, the catalog, and sales that are reported late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.months import MONTH
@@ -13,20 +15,25 @@ from salescast.sources.landing import Landing
 from salescast.sources.tables import KeyedTable
 
 
+def _exports(inputs: Inputs) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """One row per file of ``sales_files``, and the function that reads such rows into lines."""
+    source = inputs.locate("sales_files")
+    if any(files.find(inputs.spark, source, exports.CSV_FILES)):
+        return exports.list_files(inputs.spark, source), exports.lines_of_files
+    return inputs.declared("sales_files"), exports.lines_of_table
+
+
 def ingest_sales_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the shops' CSV exports into a typed table, and quarantine the lines that do not fit.
 
-    ``sales_files`` is either a folder of CSV files or a table with one row per file. Files that were
-    loaded before are skipped. The result tells what became of each line loaded so far.
+    ``sales_files`` is either a folder of CSV files or a table with one row per file. Files that
+    were loaded before are skipped. The result tells what became of each line loaded so far.
     """
-    inputs = Inputs(spark, input_dir)
+    delivered, read_lines = _exports(Inputs(spark, input_dir))
     loaded = exports.LoadedExports(spark, Outputs(spark, output_dir).path("loaded_exports"))
-    if any(files.find(spark, source := inputs.locate("sales_files"), exports.CSV_FILES)):
-        new, read_lines = loaded.unseen(exports.list_files(spark, source)), exports.lines_of_files
-    else:
-        new, read_lines = loaded.unseen(inputs.declared("sales_files")), exports.lines_of_table
+    new = loaded.unseen(delivered)
     if not new.isEmpty():
         loaded.load(read_lines(new))
     return loaded.every_line()
@@ -34,7 +41,8 @@ def ingest_sales_csv(
 
 def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer the type of every column of every export, to show which files drift from the rest."""
-    return exports.infer_types(Inputs(spark, input_dir).declared("sales_files"))
+    delivered, read_lines = _exports(Inputs(spark, input_dir))
+    return exports.infer_types(read_lines(delivered))
 
 
 def catalog_csv_roundtrip(

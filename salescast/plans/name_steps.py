@@ -1,4 +1,4 @@
-"""The steps from a name to its codes, one at a time, for tracing why a shop or item got its code."""
+"""The steps from a name to its codes, one at a time, for tracing where a code came from."""
 
 from collections.abc import Callable
 from functools import reduce

@@ -23,7 +23,7 @@ DONOR_GROUP = (4, 32, 2973)
 def clean_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily sales without outliers and with negative prices repaired.
 
-    Every input row ends up either in ``clean_sales`` or, with the test it failed, in ``quarantine``.
+    Every input row ends up in ``clean_sales`` or, with the test it failed, in ``quarantine``.
     """
     sales, outputs = Inputs(spark, input_dir).sales, Outputs(spark, output_dir)
     clean, _ = side_by_side(
@@ -64,7 +64,7 @@ def item_price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def category_price_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per category: exact price quartiles, units sold, and the correlation of price and quantity."""
+    """Per category: exact price quartiles, units sold, and how price and quantity correlate."""
     inputs = Inputs(spark, input_dir)
     category, price, quantity = ["item_category_id"], "item_price", "item_cnt_day"
     # Equal sales of an item are counted first, so that a best-seller enters the join as few rows.

@@ -32,7 +32,8 @@ def table_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     for name in ("sales_train", *_DIMENSIONS, "forecast_requests", "sample_submission"):
         table = inputs.stored(name)
         width = F.lit(len(table.columns)).cast("bigint").alias("column_count")
-        shapes.append(table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), width))
+        length = F.count("*").alias("row_count")
+        shapes.append(table.agg(F.lit(name).alias("table_name"), length, width))
     return profiling.stack(shapes)
 
 
@@ -116,7 +117,8 @@ def request_history_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each request with flags for whether its shop, its item and its pair have a complete sale."""
     sales = sales_within_limits(spark, input_dir).where(cleaning.is_complete())
     requests = Inputs(spark, input_dir).requests
-    for flag, keys in {"shop_sold": ["shop_id"], "item_sold": ["item_id"], "pair_sold": PAIR}.items():
+    flags = {"shop_sold": ["shop_id"], "item_sold": ["item_id"], "pair_sold": PAIR}
+    for flag, keys in flags.items():
         requests = mark_matches(requests, sales, keys, flag)
     return requests
 

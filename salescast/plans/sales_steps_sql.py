@@ -39,7 +39,9 @@ SELECT * FROM ({KEPT_SALES}) SEMI JOIN ({SALES_TO_REPAIR}) USING (date_block_num
 WHERE item_price > 0
 """
 
-REPAIRED_SALES = f"SELECT * EXCLUDE price_was_negative FROM ({CLEAN_SALES}) WHERE price_was_negative"
+REPAIRED_SALES = f"""
+SELECT * EXCLUDE price_was_negative FROM ({CLEAN_SALES}) WHERE price_was_negative
+"""
 
 ITEM_MEDIAN_PRICES = f"""
 SELECT item_id, count(*) AS price_rows, median(item_price) AS median_price

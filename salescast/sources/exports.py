@@ -1,7 +1,7 @@
 """Raw CSV exports of the shops, in which every file may have a layout of its own.
 
-Both readers yield the same table of data lines: ``file_name``, the file's ``header`` fields (null
-if the header is malformed), ``line_no`` and the raw ``line``. The rest works line by line.
+Both readers yield the same table of non-empty lines: ``file_name``, the file's ``header`` fields
+(null if the header is malformed), ``line_no`` and the raw ``line``. The rest works line by line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,26 +24,19 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _CHUNK_LINES = 1000
 
 
-def _header_fields(first_line: Column) -> Column:
-    return csv_text.split_fields(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""))
-
-
-def _with_headers(exports: DataFrame) -> DataFrame:
-    first_lines = exports.withColumn("first_line", F.split("content", _LINE_END, 2)[0])
-    return first_lines.withColumn("header", _header_fields(F.col("first_line")))
-
-
 def _file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it with URI escapes."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def lines_of_table(exports: DataFrame) -> DataFrame:
-    """The data lines of a table of ``file_name`` and ``content``.
+    """The lines of a table of ``file_name`` and ``content``.
 
     Files are dealt out in chunks of lines, so that many tasks share the parsing of a long one.
     """
-    split = _with_headers(exports).withColumn("lines", F.split("content", _LINE_END))
+    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    split = exports.withColumn("lines", F.split(content, _LINE_END))
+    split = split.withColumn("header", csv_text.split_fields(F.get("lines", 0)))
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_CHUNK_LINES))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, _CHUNK_LINES))
     dealt = spread(
@@ -52,7 +45,7 @@ def lines_of_table(exports: DataFrame) -> DataFrame:
     )
     lines = dealt.select("file_name", "header", "chunk", F.posexplode_outer("lines"))
     line_no = F.col("chunk").cast("bigint") * _CHUNK_LINES + F.col("pos") + 1
-    return _data_lines(lines.withColumns({"line_no": line_no, "line": F.col("col")}))
+    return _non_empty(lines.withColumns({"line_no": line_no, "line": F.col("col")}))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +55,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_of_files(listing: DataFrame) -> DataFrame:
-    """The data lines of the listed files. A large file is read in blocks by several tasks."""
+    """The lines of the listed files. A large file is read in blocks by several tasks."""
     paths = [files.literal(path) for (path,) in listing.select("path").collect()]
     raw = listing.sparkSession.read.text(paths, lineSep="\n").select(
         _file_name().alias("file_name"),
@@ -77,13 +70,12 @@ def lines_of_files(listing: DataFrame) -> DataFrame:
     shifts = materialize(sizes.select(*blocks, (earlier + 1 - F.col("first")).alias("shift")))
     lines = raw.join(shifts, blocks).withColumn("line_no", F.col("serial") + F.col("shift"))
     first_lines = lines.where((F.col("block") == 0) & (F.col("line_no") == 1))
-    headers = first_lines.select("file_name", _header_fields(F.col("line")).alias("header"))
-    return _data_lines(lines.join(materialize(headers), "file_name"))
+    headers = first_lines.select("file_name", csv_text.split_fields(F.col("line")).alias("header"))
+    return _non_empty(lines.join(materialize(headers), "file_name"))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.select("file_name", "header", "line_no", "line")
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line") != "").select("file_name", "header", "line_no", "line")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -94,7 +86,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Give each line a ``status`` and, if that is ok, its typed values, matched by header name."""
+    """Give each data line a ``status`` and, if that is ok, its typed values, matched by name."""
     texts = {
         f"{name}_text": csv_text.field_value(
             F.get("fields", (F.array_position("header", name) - 1).cast("int"))
@@ -104,28 +96,33 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     values = {name: csv_text.PARSERS[kind](F.col(f"{name}_text")) for name, kind in schema.items()}
     all_fit = all_of(F.col(f"{name}_text").isNull() | F.col(name).isNotNull() for name in schema)
     status = F.when(F.col("fields").isNull(), BAD_SHAPE).when(all_fit, OK).otherwise(BAD_VALUE)
-    judged = _with_fields(lines).withColumns(texts).withColumns(values).withColumn("status", status)
+    data = _with_fields(lines.where(F.col("line_no") > 1))
+    judged = data.withColumns(texts).withColumns(values).withColumn("status", status)
     accepted = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in schema)
     return judged.select("file_name", "line_no", "status", *accepted, "line")
 
 
-def infer_types(exports: DataFrame) -> DataFrame:
-    """For each file and header field, the narrowest of bigint, double and string that fits."""
-    keys = ["file_name", "index"]
-    fields = _with_fields(lines_of_table(exports)).select(
-        "file_name", F.posexplode_outer("fields").alias("index", "field")
+def infer_types(lines: DataFrame) -> DataFrame:
+    """For each file and header field, the narrowest of bigint, double and string that fits.
+
+    The header line takes part without a value, which gives a file that has no data its columns.
+    """
+    fields = _with_fields(lines).select("*", F.posexplode_outer("fields").alias("index", "field"))
+    is_data, value = F.col("line_no") > 1, F.col("value")
+    values = fields.where(F.isnotnull("index")).withColumns(
+        {
+            "column_no": F.col("index").cast("bigint") + 1,
+            "column_name": F.get("header", "index"),
+            "value": F.when(is_data, csv_text.field_value(F.col("field"))),
+        }
     )
-    value = F.col("value")
-    values = fields.withColumn("value", csv_text.field_value(F.col("field")))
+    keys = ["file_name", "column_no", "column_name"]
     counts = values.groupBy(*keys).agg(
         F.count(value).alias("value_count"),
-        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(is_data & value.isNull()).alias("null_count"),
         F.count(csv_text.parse_integer(value)).alias("integers"),
         F.count(csv_text.parse_decimal(value)).alias("decimals"),
-    )
-    headed = exports.where(~F.col("content").rlike(rf"{_BYTE_ORDER_MARK}?(?:{_LINE_END}|\z)"))
-    columns = _with_headers(headed).select(
-        "file_name", F.posexplode("header").alias("index", "column_name")
+        F.bool_or(~is_data).alias("headed"),
     )
     kind = (
         F.when(F.col("value_count") == 0, "empty")
@@ -133,15 +130,8 @@ def infer_types(exports: DataFrame) -> DataFrame:
         .when(F.col("decimals") == F.col("value_count"), "double")
         .otherwise("string")
     )
-    counted = columns.join(counts, keys, "left").fillna(0)
-    return counted.select(
-        "file_name",
-        (F.col("index").cast("bigint") + 1).alias("column_no"),
-        "column_name",
-        kind.alias("inferred_type"),
-        "value_count",
-        "null_count",
-    )
+    headed = counts.where("headed")
+    return headed.select(*keys, kind.alias("inferred_type"), "value_count", "null_count")
 
 
 class LoadedExports:
@@ -164,7 +154,7 @@ class LoadedExports:
         return exports.join(loaded, "file_name", "left_anti")
 
     def load(self, lines: DataFrame) -> None:
-        """Parse data lines and add each to the sales or to the quarantine."""
+        """Parse the lines and add each to the sales or to the quarantine."""
         is_ok = F.col("status") == OK
         table = F.when(is_ok, "sales").otherwise("quarantine")
         routed = {"table": table, "line": F.when(~is_ok, F.col("line"))}

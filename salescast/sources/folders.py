@@ -131,8 +131,9 @@ class Outputs:
         Rebalancing gathers each small partition into one file and splits the large ones. With only
         a few partitions it is not worth its shuffle.
         """
-        writer = (rows.hint("rebalance", partition_by) if partition_by and rebalance else rows).write
-        writer = writer.options(**_WRITE_OPTIONS, **options)
+        if partition_by and rebalance:
+            rows = rows.hint("rebalance", partition_by)
+        writer = rows.write.options(**_WRITE_OPTIONS, **options)
         writer.parquet(self._claim(name), mode="overwrite", partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*map(column, rows.columns))

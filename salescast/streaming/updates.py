@@ -22,7 +22,12 @@ COVERAGE = {
 }
 
 ITEM_MONTH = [MONTH, "item_id"]
-ITEM_MONTH_TOTALS = {MONTH: "bigint", "item_id": "bigint", "record_count": "bigint", "units": "double"}
+ITEM_MONTH_TOTALS = {
+    MONTH: "bigint",
+    "item_id": "bigint",
+    "record_count": "bigint",
+    "units": "double",
+}
 
 
 def start_coverage(table: KeyedTable, requests: DataFrame) -> None:

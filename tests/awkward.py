@@ -83,7 +83,8 @@ def write_awkward_tables(folder, seed: int = 0) -> str:
 
     moments = [datetime(2023, 11, 1) + timedelta(microseconds=no) for no in range(3)]
     records = [0] * 60 + list(range(120))
-    late = [(chance.choice(records), chance.choice(moments), *random_sale(chance)) for _ in range(500)]
+    versions = zip(chance.choices(records, k=500), chance.choices(moments, k=500))
+    late = [(*version, *random_sale(chance)) for version in versions]
     write_table(folder, "late_sales", late + late[:20])
 
     features = []

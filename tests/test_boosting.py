@@ -17,14 +17,20 @@ from tests.support import NAN, frame, root_mean_square
 
 FEATURES = ["a", "b", "c", "flat"]
 SAMPLED = Boosting(
-    trees=4, learning_rate=0.5, max_leaves=5, feature_fraction=0.5, row_fraction=0.6, resample_every=2
+    trees=4,
+    learning_rate=0.5,
+    max_leaves=5,
+    feature_fraction=0.5,
+    row_fraction=0.6,
+    resample_every=2,
 )
 
 
 @pytest.fixture(scope="module")
 def table():
     random = np.random.default_rng(0)
-    rows = pd.DataFrame(random.integers(0, [12, 5, 20], (900, 3)), columns=FEATURES[:3], dtype=float)
+    codes = random.integers(0, [12, 5, 20], (900, 3))
+    rows = pd.DataFrame(codes, columns=FEATURES[:3], dtype=float)
     rows.loc[::3, FEATURES[:3]] = 4.0
     rows["y"] = np.sin(rows.a) * rows.b + (rows.c > 13) * 3 + random.normal(size=900)
     rows.loc[1::10, "c"] = NAN
@@ -124,7 +130,8 @@ def test_early_stopping_keeps_the_best_trees(spark, table, rows):
     assert len(fit.valid_rmse) == fit.best_round + 7
     assert min(fit.valid_rmse) == pytest.approx(root_mean_square(errors[held]))
     assert fit.train_rmse[fit.best_round - 1] == pytest.approx(root_mean_square(errors[~held]))
-    assert fit.baseline_rmse == pytest.approx(root_mean_square(table.y[held] - table.y[~held].mean()))
+    from_mean = table.y[held] - table.y[~held].mean()
+    assert fit.baseline_rmse == pytest.approx(root_mean_square(from_mean))
 
     ranking = frame(fit.model.importance(spark))
     assert ranking.column_name.iloc[-1] == "flat" and ranking.gain_share.sum() == pytest.approx(1)
@@ -173,12 +180,14 @@ def test_a_search_scores_settings_as_separate_fits_would(table, rows):
 
     for trial in trials.drop_duplicates("feature_fraction").to_dict("records"):
         settings = replace(base, **{name: trial[name] for name in space})
-        fits = [fit_early_stopped(examples, FEATURES, settings, F.col("fold") == no) for no in range(3)]
+        held_out = (F.col("fold") == no for no in range(3))
+        fits = [fit_early_stopped(examples, FEATURES, settings, fold) for fold in held_out]
         assert trial["cv_rmse"] == pytest.approx(np.mean([fit.valid_rmse[-1] for fit in fits]))
 
 
 def test_a_search_also_runs_on_spread_cells(rows):
     examples = as_examples(rows.where("fold < 2"), "y")
     arguments = examples, FEATURES, 2, Boosting(max_depth=2), {**SPACE, "trees": (1, 2)}, 6
-    in_tasks, spread = search.random_search(*arguments), search.random_search(*arguments, task_cells=0)
+    in_tasks = search.random_search(*arguments)
+    spread = search.random_search(*arguments, task_cells=0)
     np.testing.assert_allclose(frame(spread).cv_rmse, frame(in_tasks).cv_rmse)

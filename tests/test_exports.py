@@ -144,10 +144,14 @@ def test_types_are_inferred_per_file(spark, exports):
 
 def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tmp_path):
     folder = write_folder(tmp_path, awkward_files())
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "9"}
+    tiny_blocks = {
+        "spark.sql.files.maxPartitionBytes": "4000",
+        "spark.sql.files.openCostInBytes": "9",
+    }
     with settings(spark, tiny_blocks):
         loaded = ingest_sales_csv(spark, folder)
     assert tuples(loaded) == list(expected_lines(awkward_files()))
+    assert tuples(infer_csv_schema(spark, folder)) == list(expected_types(awkward_files()))
 
 
 def test_loading_again_after_a_stop_adds_each_line_once(spark, tmp_path):

@@ -75,14 +75,16 @@ def test_the_stack_fits_better_than_the_vote(spark, small):
     rows, combinations = training_frame(small), frame(fitting.stacking_ensemble(spark, small))
     scored = rows.merge(combinations, validate="m:1")
     assert len(scored) == len(rows) == combinations.train_rows.sum()
-    np.testing.assert_allclose(scored.label_mean, scored.groupby(CODES).item_cnt_month.transform("mean"))
+    means = scored.groupby(CODES).item_cnt_month.transform("mean")
+    np.testing.assert_allclose(scored.label_mean, means)
     units = scored.item_cnt_month
     assert root_mean_square(units - scored.stacking) < root_mean_square(units - scored.voting)
 
 
 def test_held_out_errors_and_blends_beat_the_mean(spark, medium):
     rows = training_frame(medium)
-    past, held = (rows.item_cnt_month[mask] for mask in (rows.date_block_num < 33, rows.date_block_num == 33))
+    units, month = rows.item_cnt_month, rows.date_block_num
+    past, held = units[month < 33], units[month == 33]
     errors = frame(evaluation.holdout_model_rmse(spark, medium)).set_index("model_name")
     mean = [len(past), len(held), past.std(ddof=0), root_mean_square(held - past.mean())]
     assert list(errors.loc["mean"]) == pytest.approx(mean)
@@ -145,7 +147,8 @@ def test_the_feature_table_forecast_takes_any_numeric_columns(spark, awkward, tm
 
     curve = frame(fitting.early_stop_curve(spark, awkward))
     best = curve[curve.is_best].squeeze()
-    assert (best.round_no, best.valid_rmse) == pytest.approx((found.best_round[0], found.valid_rmse[0]))
+    assert best.round_no == found.best_round[0]
+    assert best.valid_rmse == pytest.approx(found.valid_rmse[0])
     assert list(curve.round_no) == list(range(1, best.round_no + 101))
     assert curve.train_rmse.is_monotonic_decreasing and best.valid_rmse < 0.75 * best.baseline_rmse
     assert fitting.feature_importance(spark, awkward).where("rank_no = 1").first()[0] == "stock"

@@ -26,7 +26,8 @@ def solve(rows, l1, l2):
         used, weights = signs != 0, np.zeros(4)
         weights[used] = np.linalg.pinv(gram[used][:, used]) @ (target - l1 * signs)[used]
         solutions.append(weights)
-    best = min(solutions, key=lambda w: w @ gram @ w / 2 - w @ target + l1 * np.abs(w).sum()) / norms
+    losses = [w @ gram @ w / 2 - w @ target + l1 * np.abs(w).sum() for w in solutions]
+    best = solutions[np.argmin(losses)] / norms
     return np.array([y.mean() - x.mean(0) @ best, *best])
 
 
@@ -130,5 +131,5 @@ def test_batch_scores_are_those_of_the_chosen_ridge(spark, folder):
     history = scores.where("row_kind = 'train'").orderBy("date_block_num", "shop_id", "item_id")
     asked = scores.where("row_kind = 'request' AND date_block_num = 34").orderBy("id")
     requests = request_frame(folder).sort_values("id")
-    np.testing.assert_allclose(frame(history).prediction, predict(training_frame(folder), coefficients))
-    np.testing.assert_allclose(frame(asked).prediction, predict(requests, coefficients))
+    for scored, rows in ((history, training_frame(folder)), (asked, requests)):
+        np.testing.assert_allclose(frame(scored).prediction, predict(rows, coefficients))

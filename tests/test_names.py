@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.functions import text
-from salescast.operators.dimensions import INTENDED_PATCHES, code_items, code_shops, parse_categories
+from salescast.operators.dimensions import (
+    INTENDED_PATCHES,
+    code_items,
+    code_shops,
+    parse_categories,
+)
 from salescast.operators.encoding import Vectorizer, label_encode
 from salescast.sources import schemas
 from salescast.sources.workspace import small_frame

@@ -21,35 +21,38 @@ def rows(spark):
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = network.initial_weights(3, random) + random.normal(0, 0.3, 64)
-    steps, labels, mask = random.normal(size=(9, 4)), random.normal(size=9), np.array([1.25, 0, 1.25])
+    steps, labels = random.normal(size=(9, 4)), random.normal(size=9)
+    mask = np.array([1.25, 0, 1.25])
 
     def loss(at):
         with_dropout = at * np.concatenate([np.ones(60), mask, [1]])
         return np.mean((network.predict(with_dropout, 3, steps) - labels) ** 2)
 
     slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(64) * 1e-6]
-    np.testing.assert_allclose(network.gradient(weights, 3, steps, labels, mask), slopes, atol=1e-7)
+    found = network.gradient(weights, 3, steps, labels, mask[:, None])
+    np.testing.assert_allclose(found, slopes, atol=1e-7)
 
 
 def test_shards_trained_apart_learn_one_model(rows, tmp_path):
     many_shards = SequenceTraining(epochs=5, batch_rows=4, max_batch_rows=4)
-    model, curve = fit_sequence(rows.where("id < 36000"), ["a", "b"], "y", str(tmp_path), many_shards)
+    seen = rows.where("id < 36000")
+    model, curve = fit_sequence(seen, ["a", "b"], "y", str(tmp_path), many_shards)
     unseen = frame(model.transform(rows.where("id >= 36000")))
     assert np.mean((unseen.y - unseen.prediction) ** 2) < 0.1 * unseen.y.var()
     assert [line[:2] for line in tuples(curve)] == [(no, no * 36_000) for no in range(6)]
 
 
 def test_a_stopped_run_resumes_at_the_next_epoch(rows, tmp_path, monkeypatch):
-    run_epoch, started = training._run_epoch, []
+    next_epoch, started = training._next_epoch, []
 
-    def stop_once_in_epoch_two(shards, state, epoch, *rest):
-        started.append(epoch)
+    def stop_once_in_epoch_two(progress, *rest):
+        started.append(progress.epoch + 1)
         if started == [1, 2]:
             raise InterruptedError
-        return run_epoch(shards, state, epoch, *rest)
+        return next_epoch(progress, *rest)
 
     unbroken, _ = fit_sequence(rows, ["a", "b"], "y", str(tmp_path / "unbroken"), SHORT)
-    monkeypatch.setattr(training, "_run_epoch", stop_once_in_epoch_two)
+    monkeypatch.setattr(training, "_next_epoch", stop_once_in_epoch_two)
     with pytest.raises(InterruptedError):
         fit_sequence(rows, ["a", "b"], "y", str(tmp_path), SHORT)
     resumed, curve = fit_sequence(rows, ["a", "b"], "y", str(tmp_path), SHORT)

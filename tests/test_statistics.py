@@ -31,7 +31,8 @@ def test_quantiles_are_exact_however_groups_are_cut(spark, groups, slice_values)
     found = {key: figures for key, *figures in tuples(result)}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
-        assert found[key] == pytest.approx([len(values), *np.quantile(values, list(LEVELS.values()))])
+        quantiles = np.quantile(values, list(LEVELS.values()))
+        assert found[key] == pytest.approx([len(values), *quantiles])
     assert ("slice#" in final_plan(result)) == (slice_values == 100)
 
 

@@ -72,7 +72,7 @@ def test_merging_again_touches_only_what_corrections_change(spark, tmp_path):
         merged = merge_monthly_sales(spark, folder, str(output))
         assert_same_rows(merged, duck(folder, MERGE_MONTHLY_SALES))
 
-    write_table(folder, "sales_train", [(day, month, 1, 1, 10.0, 2.0) for month in (30, 31, 32, 33)])
+    write_table(folder, "sales_train", [(day, month, 1, 1, 10.0, 2.0) for month in range(30, 34)])
     first = [late(1, 1, 33, 1, 5.0), late(2, 1, 33, 2, 1.0), late(3, 1, 31, 1, 0.0)]
     write_table(folder, "late_sales", first, file_name="first.parquet")
     merge_and_compare()

@@ -60,7 +60,8 @@ def test_a_stop_within_a_batch_is_mended(spark, awkward, tmp_path, monkeypatch,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", stop_in_second_batch)
         job(spark, awkward, str(tmp_path))
-    assert_same_rows(job(spark, awkward, str(tmp_path)), duck(awkward, getattr(jobs_sql, name.upper())))
+    expected = duck(awkward, getattr(jobs_sql, name.upper()))
+    assert_same_rows(job(spark, awkward, str(tmp_path)), expected)
 
 
 def test_each_sale_is_either_enriched_or_rejected(spark, awkward, tmp_path):
