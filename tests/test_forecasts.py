@@ -118,6 +118,13 @@ def test_the_network_beats_the_mean(spark, medium, tmp_path):
     assert len(curve) == 11 and curve[-1] == pytest.approx(last)
 
 
+def test_the_network_beats_the_mean_on_an_unseen_month(spark, medium):
+    scored = frame(evaluation.holdout_sequence_predictions(spark, medium))
+    assert len(scored) == (training_frame(medium).date_block_num == 33).sum()
+    units = scored.item_cnt_month
+    assert root_mean_square(units - scored.prediction) < units.std(ddof=0)
+
+
 def test_the_daily_baseline_trains_on_uncleaned_sales(spark, awkward, tmp_path):
     result = forecasts.forecast_daily_baseline(spark, awkward, str(tmp_path))
     units, asked = duck(awkward, SALES).to_pandas().item_cnt_day, request_frame(awkward)
@@ -152,6 +159,9 @@ def test_the_feature_table_forecast_takes_any_numeric_columns(spark, awkward, tm
     assert list(curve.round_no) == list(range(1, best.round_no + 101))
     assert curve.train_rmse.is_monotonic_decreasing and best.valid_rmse < 0.75 * best.baseline_rmse
     assert fitting.feature_importance(spark, awkward).where("rank_no = 1").first()[0] == "stock"
+    scored = frame(evaluation.early_stopped_predictions(spark, awkward))
+    errors = (scored.item_cnt_month - scored.prediction).dropna()
+    assert root_mean_square(errors) == pytest.approx(best.valid_rmse)
 
 
 @pytest.mark.parametrize(
