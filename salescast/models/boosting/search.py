@@ -44,7 +44,7 @@ QUICK_SPACE = {
     "trees": range(50, 350, 50),
 }
 
-_FITS_PER_BATCH = 20
+_FITS_PER_BATCH = 30
 
 
 def draw_settings(space: Space, trials: int, seed: int = 0) -> list[dict]:

@@ -31,8 +31,8 @@ def _layers(weights: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _read(cell_weights: np.ndarray, steps: np.ndarray, units: int) -> tuple[np.ndarray, list]:
     """The last hidden state, a column per row, and what the backward pass needs of every step."""
-    hidden = memory = np.zeros((units, len(steps)))
-    ones, trace = np.ones((1, len(steps))), []
+    hidden = memory = np.zeros((units, len(steps)), steps.dtype)
+    ones, trace = np.ones((1, len(steps)), steps.dtype), []
     for step in steps.T:
         inputs = np.concatenate([step[None], hidden, ones])
         raw = (cell_weights.T @ inputs).reshape(4, units, -1)
@@ -72,11 +72,6 @@ def gradient(
     return np.concatenate([d_cell.ravel(), kept @ d_prediction, [d_prediction.sum()]])
 
 
-def step_matrix(sequences: pa.Array) -> np.ndarray:
-    """Turn a column made by ``as_sequence`` into a matrix with one column per step."""
-    return sequences.flatten().flatten().to_numpy(zero_copy_only=False).reshape(len(sequences), -1)
-
-
 @dataclass(frozen=True)
 class SequenceModel:
     """A trained network. No feature may be missing."""
@@ -91,7 +86,8 @@ class SequenceModel:
 
         @F.arrow_udf("double")
         def score(sequences: pa.Array) -> pa.Array:
-            return pa.array(predict(weights, units, step_matrix(sequences)))
+            steps = sequences.flatten().flatten().to_numpy(zero_copy_only=False)
+            return pa.array(predict(weights, units, steps.reshape(len(sequences), -1)))
 
         return rows.withColumn(output, score(as_sequence(self.features)))
 

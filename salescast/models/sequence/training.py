@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.values import column
 from salescast.models.examples import SUMS, TOTAL, as_examples, pool, regroup, training_error
-from salescast.models.sequence.network import SequenceModel, gradient, initial_weights, step_matrix
-from salescast.operators.encoding import as_sequence
+from salescast.models.sequence.network import SequenceModel, gradient, initial_weights
 from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
 from salescast.sources.tables import AppendTable
@@ -152,7 +151,8 @@ def _shuffle(
     shards = math.ceil(count / (batch_rows * _STEPS_PER_SHARD))
     partitions = max(min(shards, cores), shards // 16)
     order = F.xxhash64(*map(column, examples.columns), F.lit(settings.seed)).alias("order")
-    rows = examples.select(as_sequence(features).alias("steps"), F.col(TOTAL).alias("label"), order)
+    # Gradients need no more than single precision, which halves the work.
+    rows = examples.select(*(column(name).cast("float") for name in (*features, TOTAL)), order)
     shuffled = rows.repartition(partitions, "order").sortWithinPartitions("order")
     return materialize(shuffled.drop("order")), batch_rows
 
@@ -165,9 +165,8 @@ def _next_epoch(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([settings.seed, epoch])
         for shard in regroup(batches, batch_rows * _STEPS_PER_SHARD):
-            shard = shard.take(random.permutation(len(shard)))
-            steps, labels = step_matrix(shard["steps"].combine_chunks()), shard["label"].to_numpy()
-            change = _adam(state, steps, labels, batch_rows, settings, random) - state
+            rows = np.column_stack(shard.columns)[random.permutation(len(shard))]
+            change = _adam(state, rows[:, :-1], rows[:, -1], batch_rows, settings, random) - state
             columns = [np.arange(len(state)), change * len(shard), np.full(len(state), len(shard))]
             yield pa.record_batch(columns, names=["position", "change", "rows"])
 
@@ -189,9 +188,10 @@ def _adam(
     weights, momentum, scale = state[:-1].reshape(3, -1)
     for start in range(0, len(labels), batch_rows):
         batch = slice(start, start + batch_rows)
-        kept = random.random((settings.units, len(labels[batch]))) >= settings.dropout
-        mask = kept / (1 - settings.dropout)
-        slope = gradient(weights, settings.units, steps[batch], labels[batch], mask)
+        chance = random.random((settings.units, len(labels[batch])), steps.dtype)
+        mask = (chance >= settings.dropout).astype(steps.dtype) / (1 - settings.dropout)
+        rounded = weights.astype(steps.dtype)
+        slope = gradient(rounded, settings.units, steps[batch], labels[batch], mask).astype(float)
         momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
         scale += (1 - _SCALE_DECAY) * (slope**2 - scale)
         state[-1] += 1

@@ -8,7 +8,7 @@ from salescast.months import MONTH
 from salescast.operators.monthly import LABEL, MONTHLY_KEY, monthly_labels
 from salescast.sources import schemas
 from salescast.sources.tables import KeyedTable
-from salescast.sources.workspace import materialize
+from salescast.sources.workspace import Scratch, materialize
 
 # The version sent last is current. The other columns only settle ties, with null lowest.
 PRECEDENCE = ["sent_at", MONTH, "shop_id", "item_id", "item_price", "item_cnt_day", "sale_date"]
@@ -34,10 +34,11 @@ def current_versions(late_sales: DataFrame) -> DataFrame:
 
 def apply_load(records: KeyedTable, load: DataFrame, version: int | None = None) -> None:
     """Store the load's new records and those that are newer than their stored version."""
-    offered = materialize(current_versions(load))
-    stored = records.fetch(offered).select("record_id", _version().alias("stored"))
-    compared = offered.join(stored, "record_id", "left")
-    records.upsert(compared.where(F.isnull("stored") | (_version() > F.col("stored"))), version)
+    with Scratch(load.sparkSession) as scratch:
+        offered = scratch.hold(current_versions(load))
+        stored = records.fetch(offered).select("record_id", _version().alias("stored"))
+        is_newer = F.isnull("stored") | (_version() > F.col("stored"))
+        records.upsert(offered.join(stored, "record_id", "left").where(is_newer), version)
 
 
 def store_history(totals: KeyedTable, sales: DataFrame) -> None:

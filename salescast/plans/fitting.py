@@ -177,7 +177,7 @@ def batch_score(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     if model_dir is None:
-        model_dir = outputs.path("forecaster")
+        model_dir = outputs.path("forecasters/ridge")
         fit_ridge_forecaster(inputs).save(model_dir)
     rows = history_and_requests(monthly_labels(inputs.sales), inputs.requests)
     kind = F.when(F.col("id").isNull(), "train").otherwise("request").alias("row_kind")

@@ -44,7 +44,7 @@ def forecast_ensemble(
 
     result = outputs.write("forecasts", submissions.fill_template(inputs.template, forecasts))
     submit = [partial(write_submission, outputs, f, result, single_file, f) for f in FORECASTS]
-    save = partial(Forecaster(codes, ensemble).save, outputs.path("forecaster"))
+    save = partial(Forecaster(codes, ensemble).save, outputs.path("forecasters/ensemble"))
     side_by_side(spark, *submit, save)
     return result
 
@@ -58,7 +58,7 @@ def forecast_sequence(
     rows = materialize(training_rows(inputs, codes))
     network, _ = fit_sequence(rows, CODES, LABEL, outputs.path("sequence_state"))
     forecaster = Forecaster(codes, network)
-    forecaster.save(outputs.path("forecaster"))
+    forecaster.save(outputs.path("forecasters/sequence"))
 
     forecasts = materialize(forecaster.forecast(inputs.requests, LABEL).select("id", LABEL))
     submissions.check_complete(inputs.requests, forecasts, [LABEL])

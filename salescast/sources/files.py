@@ -30,6 +30,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder that holds nothing but markers and hidden files."""
+    file_system, location = resolve(spark, path)
+    is_folder = file_system.getFileStatus(location).isDirectory()
+    return is_folder and not any(find(spark, path, "[!_.]*"))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = resolve(spark, path)

@@ -14,6 +14,7 @@ from salescast.sources.schemas import Schema, ddl
 BACKLOG_BATCHES = 3
 
 _PIECES_PER_BATCH = 4
+_RUNNING_BATCH_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,7 @@ class Landing:
         by the next run. Any other table is first cut, once, into pieces in the output folder.
         """
         spark, path, schema = inputs.spark, inputs.locate(table), TABLES[table]
-        as_declared = set(schema.items()) <= set(inputs.stored(table).dtypes)
-        if not (as_declared and any(files.find(spark, path, "*.parquet"))):
+        if not _can_stream_in_place(inputs, table):
             path = outputs.path(name := f"{table}_landing")
             if not files.exists(spark, f"{path}/_SUCCESS"):
                 rows = inputs.declared(table)
@@ -45,10 +45,11 @@ class Landing:
         waiting = len(spark.read.schema(ddl(schema)).parquet(path).inputFiles())
         return cls(spark, path, schema, max(1, math.ceil(waiting / batches)))
 
-    def stream(self) -> DataFrame:
-        """The files as a stream."""
+    def stream(self, keeps_running: bool = False) -> DataFrame:
+        """The files as a stream. One that keeps running must also cope with future rushes."""
+        limit = max(self.files_per_batch, _RUNNING_BATCH_FILES if keeps_running else 1)
         reader = self.spark.readStream.schema(ddl(self.schema))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxFilesPerTrigger", limit).parquet(self.path)
 
     def loads(self) -> Iterator[DataFrame]:
         """The files that are there now, as a series of batch loads."""
@@ -56,3 +57,10 @@ class Landing:
         paths = sorted(reader.parquet(self.path).inputFiles())
         for start in range(0, len(paths), self.files_per_batch):
             yield reader.parquet(*map(files.from_uri, paths[start : start + self.files_per_batch]))
+
+
+def _can_stream_in_place(inputs: Inputs, table: str) -> bool:
+    spark, path = inputs.spark, inputs.locate(table)
+    if any(files.find(spark, path, "*.parquet")):
+        return set(TABLES[table].items()) <= set(spark.read.parquet(path).dtypes)
+    return files.is_empty_folder(spark, path)

@@ -82,7 +82,8 @@ class KeyedTable:
         if not changes:
             return rows
         changed = self._changes.read_versions(changes)
-        untouched = join_on(rows, changed.select(*self.keys), self.keys, "left_anti", True)
+        keys = changed.select(*self.keys)
+        untouched = join_on(rows, keys, self.keys, "left_anti", nulls_match=True)
         if len(changes) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
             changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
@@ -90,7 +91,8 @@ class KeyedTable:
 
     def fetch(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
-        return join_on(self.read(as_of), wanted.select(*self.keys), self.keys, "left_semi", True)
+        keys = wanted.select(*self.keys).distinct()
+        return join_on(self.read(as_of), keys, self.keys, "left_semi", nulls_match=True)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None

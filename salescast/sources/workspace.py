@@ -4,6 +4,7 @@ They are written as Parquet rather than cached, so losing an executor loses none
 knows their true size when it chooses how to join them.
 """
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -29,23 +30,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until it is removed or the application ends."""
+    """A new, uniquely named folder, removed when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self.path = f"{shared_folder(spark)}/salescast-{uuid.uuid4().hex}"
+        self._table_numbers = itertools.count()
         self._file_system, self._location = files.resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
     def hold(self, rows: DataFrame, **options: int) -> DataFrame:
         """Write the rows here and return a frame that reads them back."""
-        rows.write.options(**options).parquet(f"{self.path}/rows")
-        return self._spark.read.schema(rows.schema).parquet(f"{self.path}/rows")
+        table = f"{self.path}/table-{next(self._table_numbers)}"
+        rows.write.options(**options).parquet(table)
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
     def remove(self) -> None:
         """Free the space now. Frames that read from this folder stop working."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

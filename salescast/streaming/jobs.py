@@ -18,45 +18,26 @@ from salescast.operators.profiling import daily_quality
 from salescast.plans.fitting import fit_ridge_forecaster
 from salescast.plans.preparation import stored_codes
 from salescast.sources import schemas
-from salescast.sources.folders import Inputs, Outputs
-from salescast.sources.landing import Landing
-from salescast.sources.tables import KeyedTable
-from salescast.streaming import sinks, updates
-
-
-def _maintain(
-    totals: DataFrame, keys: list[str], outputs: Outputs, name: str, every: str | None
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate after each batch."""
-    table = KeyedTable(outputs.spark, outputs.path(name), dict(totals.dtypes), keys)
-
-    def store(changed: DataFrame, version: int) -> None:
-        if version > table.version():
-            table.upsert(changed, version)
-        else:
-            # Spark saves the state of an aggregate only if the replayed batch is evaluated.
-            changed.write.format("noop").mode("append").save()
-
-    sinks.run(sinks.update_with(totals, outputs, name, store), every=every)
-    return table.read()
+from salescast.streaming import updates
+from salescast.streaming.runner import StreamRunner
 
 
 def stream_monthly_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the monthly units of each shop and item up to date as sales arrive."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    sales = Landing.of_table(inputs, "sales_train", outputs).stream()
-    return _maintain(monthly_totals(sales), MONTHLY_KEY, outputs, "monthly_sales", every)
+    runner = StreamRunner(spark, input_dir, output_dir, every)
+    totals = monthly_totals(runner.arriving("sales_train"))
+    return runner.maintain("running_monthly_sales", totals, MONTHLY_KEY)
 
 
 def stream_daily_quality(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count missing values, outliers, negative prices and returns per day as sales arrive."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    sales = Landing.of_table(inputs, "sales_train", outputs).stream()
-    return _maintain(daily_quality(sales), ["sale_date"], outputs, "daily_quality", every)
+    runner = StreamRunner(spark, input_dir, output_dir, every)
+    counts = daily_quality(runner.arriving("sales_train"))
+    return runner.maintain("daily_quality", counts, ["sale_date"])
 
 
 def stream_enrich_sales(
@@ -66,27 +47,24 @@ def stream_enrich_sales(
 
     The codes are stored by the first run, so that a shop or item keeps its codes across restarts.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    sales = Landing.of_table(inputs, "sales_train", outputs).stream()
-    enriched = stored_codes(inputs, outputs.path("codes")).attach(drop_outliers(sales))
-    sinks.run(
-        sinks.append_to(enriched, outputs, "enriched_sales"),
-        sinks.append_to(rejected_sales(sales), outputs, "rejected_sales"),
-        every=every,
+    runner = StreamRunner(spark, input_dir, output_dir, every)
+    codes = stored_codes(runner.inputs, runner.outputs.path("codes"))
+    sales = runner.arriving("sales_train")
+    enriched, _ = runner.append(
+        enriched_sales=codes.attach(drop_outliers(sales)), rejected_sales=rejected_sales(sales)
     )
-    return sinks.appended(enriched, outputs, "enriched_sales")
+    return enriched
 
 
 def stream_request_coverage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow each request from no history to item history to pair history as sales arrive."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    sales = drop_outliers(Landing.of_table(inputs, "sales_train", outputs).stream())
-    table = KeyedTable(spark, outputs.path("request_coverage"), updates.COVERAGE, ["id"])
-    updates.start_coverage(table, inputs.requests)
-    advance = partial(updates.advance_coverage, table)
-    sinks.run(sinks.update_with(sales, outputs, "request_coverage", advance), every=every)
+    runner = StreamRunner(spark, input_dir, output_dir, every)
+    table = runner.table("running_coverage", updates.COVERAGE, ["id"])
+    updates.start_coverage(table, runner.inputs.requests)
+    sales = drop_outliers(runner.arriving("sales_train"))
+    runner.update("running_coverage", sales, partial(updates.advance_coverage, table))
     return table.read().drop(*PAIR)
 
 
@@ -94,14 +72,11 @@ def stream_corrected_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Total the late-reported sales per month and item, counting only current versions."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    versions = Landing.of_table(inputs, "late_sales", outputs).stream()
-    records = KeyedTable(spark, outputs.path("current_records"), schemas.LATE_SALES, ["record_id"])
-    totals = KeyedTable(
-        spark, outputs.path("corrected_totals"), updates.ITEM_MONTH_TOTALS, updates.ITEM_MONTH
-    )
+    runner = StreamRunner(spark, input_dir, output_dir, every)
+    records = runner.table("current_records", schemas.LATE_SALES, ["record_id"])
+    totals = runner.table("corrected_totals", updates.ITEM_MONTH_TOTALS, updates.ITEM_MONTH)
     correct = partial(updates.correct_totals, records, totals)
-    sinks.run(sinks.update_with(versions, outputs, "corrected_totals", correct), every=every)
+    runner.update("corrected_totals", runner.arriving("late_sales"), correct)
     return totals.read()
 
 
@@ -116,12 +91,11 @@ def stream_score_requests(
 
     Without one, the first run fits and saves a ridge model, which later runs keep using.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    runner = StreamRunner(spark, input_dir, output_dir, every)
     if model_dir is None:
-        model_dir = outputs.path("forecaster")
+        model_dir = runner.outputs.path("forecasters/streamed_ridge")
         if not Forecaster.is_saved(spark, model_dir):
-            fit_ridge_forecaster(inputs).save(model_dir)
-    requests = Landing.of_table(inputs, "forecast_requests", outputs).stream()
-    answers = Forecaster.load(spark, model_dir).forecast(requests, LABEL)
-    sinks.run(sinks.append_to(answers, outputs, "forecasts"), every=every)
-    return sinks.appended(answers, outputs, "forecasts")
+            fit_ridge_forecaster(runner.inputs).save(model_dir)
+    forecaster, requests = Forecaster.load(spark, model_dir), runner.arriving("forecast_requests")
+    [answered] = runner.append(answered_requests=forecaster.forecast(requests, LABEL))
+    return answered

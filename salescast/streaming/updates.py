@@ -10,7 +10,7 @@ from salescast.operators.coverage import NO_HISTORY, coverage_class
 from salescast.operators.joins import mark_matches
 from salescast.operators.monthly import PAIR, bookable_sales
 from salescast.sources.tables import KeyedTable
-from salescast.sources.workspace import materialize
+from salescast.sources.workspace import Scratch
 
 COVERAGE = {
     "id": "bigint",
@@ -45,24 +45,26 @@ def advance_coverage(table: KeyedTable, sales: DataFrame, version: int) -> None:
 
     The table itself is the state, so that grows with the requests and not with the sales.
     """
-    arrived = materialize(
-        sales.groupBy(*PAIR).agg(
-            F.count_if(is_complete()).alias("new_rows"),
-            F.max(F.when(is_complete(), F.col("sale_date"))).alias("new_date"),
-        )
+    arrived = sales.groupBy(*PAIR).agg(
+        F.count_if(is_complete()).alias("new_rows"),
+        F.max(F.when(is_complete(), F.col("sale_date"))).alias("new_date"),
     )
-    requests = table.read(version - 1).join(arrived.where("new_rows > 0"), PAIR, "left")
+    with Scratch(sales.sparkSession) as scratch:
+        table.upsert(_gaining_history(table.read(version - 1), scratch.hold(arrived)), version)
+
+
+def _gaining_history(requests: DataFrame, arrived: DataFrame) -> DataFrame:
+    requests = requests.join(arrived.where("new_rows > 0"), PAIR, "left")
     requests = mark_matches(requests, arrived, ["item_id"], "item_sold", nulls_match=True)
     first_of_item = F.col("item_sold") & (F.col("coverage") == NO_HISTORY)
-    pair_rows = F.col("pair_rows") + F.coalesce("new_rows", F.lit(0))
-    changed = requests.where(F.col("new_rows").isNotNull() | first_of_item).withColumns(
+    pair_rows = F.col("pair_rows") + F.zeroifnull("new_rows")
+    return requests.where(F.col("new_rows").isNotNull() | first_of_item).withColumns(
         {
             "coverage": coverage_class(pair_rows > 0, F.col("item_sold")),
             "pair_rows": pair_rows,
             "last_sale_date": F.greatest("last_sale_date", "new_date"),
         }
     )
-    table.upsert(changed, version)
 
 
 def correct_totals(records: KeyedTable, totals: KeyedTable, load: DataFrame, version: int) -> None:
@@ -71,17 +73,19 @@ def correct_totals(records: KeyedTable, totals: KeyedTable, load: DataFrame, ver
     Totals are recomputed from the current records rather than adjusted, so no error builds up. The
     records are read by version, so a stop between the two writes is mended by replaying the batch.
     """
-    load = materialize(load)
-    apply_load(records, load, version)
-    involved = bookable_sales(load.unionByName(records.fetch(load, as_of=version - 1)))
-    groups = materialize(involved.select(*ITEM_MONTH).distinct())
-    members = bookable_sales(records.read(version)).join(groups, ITEM_MONTH, "left_semi")
+    with Scratch(load.sparkSession) as scratch:
+        load = scratch.hold(load)
+        apply_load(records, load, version)
+        involved = bookable_sales(load.unionByName(records.fetch(load, as_of=version - 1)))
+        groups = scratch.hold(involved.select(*ITEM_MONTH).distinct())
+        recounted = _totals_of(groups, records.read(version))
+        totals.upsert(recounted, version, delete_if=F.col("record_count") == 0)
+
+
+def _totals_of(groups: DataFrame, records: DataFrame) -> DataFrame:
+    members = bookable_sales(records).join(groups, ITEM_MONTH, "left_semi")
     # The blank row of each group leaves a count of 0 behind where the last record has gone.
-    recounted = members.unionByName(groups, allowMissingColumns=True).groupBy(*ITEM_MONTH)
-    totals.upsert(
-        recounted.agg(
-            F.count("record_id").alias("record_count"), F.sum("item_cnt_day").alias("units")
-        ),
-        version,
-        delete_if=F.col("record_count") == 0,
+    rows = members.unionByName(groups, allowMissingColumns=True).groupBy(*ITEM_MONTH)
+    return rows.agg(
+        F.count("record_id").alias("record_count"), F.sum("item_cnt_day").alias("units")
     )

@@ -28,13 +28,16 @@ _ARROW_TYPES = {
 }
 
 
+def _table_of(rows, schema) -> pa.Table:
+    fields = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in schema.items()])
+    return pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], fields)
+
+
 def write_table(folder, name, rows, schema=None, file_name=None):
     """Write rows as the Parquet file of a table, or as one more file in the table's folder."""
-    schema = schema or TABLES[name]
-    fields = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in schema.items()])
     path = Path(folder) / f"{name}.parquet" / (file_name or "")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], fields), path)
+    pq.write_table(_table_of(rows, schema or TABLES[name]), path)
 
 
 def sales_frame(spark, rows):
@@ -44,10 +47,13 @@ def sales_frame(spark, rows):
 def duck(folder, sql) -> pa.Table:
     """Run SQL in DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if (path := Path(folder) / f"{name}.parquet").exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        for name, schema in TABLES.items():
+            path = Path(folder) / f"{name}.parquet"
+            parts = [str(part) for part in ([path] if path.is_file() else path.glob("*.parquet"))]
+            if parts:
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet({parts})")
+            else:
+                connection.register(name, _table_of([], schema))
         return connection.sql(sql).to_arrow_table()
 
 
@@ -69,10 +75,13 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
+def _arrow(table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def tuples(table) -> list[tuple]:
     """The rows of a Spark or Arrow table in a fixed order."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _arrow(table).columns)), key=_sort_key)
 
 
 def _sort_key(value):
@@ -90,9 +99,9 @@ def _same(a, b) -> bool:
 
 
 def assert_same_rows(actual, expected):
-    """Compare a Spark result with another table, ignoring row order and rounding errors."""
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
-    assert actual.columns == expected.column_names
+    """Compare two Spark or Arrow tables, ignoring row order and rounding errors."""
+    actual, expected = _arrow(actual), _arrow(expected)
+    assert actual.column_names == expected.column_names
     ours, theirs = tuples(actual), tuples(expected)
     assert len(ours) == len(theirs)
     differing = [(a, b) for a, b in zip(ours, theirs) if a != b and not all(map(_same, a, b))]

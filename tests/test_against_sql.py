@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,8 +29,26 @@ def empty(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the selected cases a few at a time, as jobs this small mostly wait for Spark."""
+
+    def run(job, folder):
+        return job(spark, folder).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run, RESTATED[case["name"]], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", RESTATED)
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-def test_job_agrees_with_sql(spark, request, tables, name):
-    folder, job = request.getfixturevalue(tables), RESTATED[name]
-    assert_same_rows(job(spark, folder), duck(folder, restatement(job)))
+def test_job_agrees_with_sql(results, request, tables, name):
+    expected = duck(request.getfixturevalue(tables), restatement(RESTATED[name]))
+    assert_same_rows(results[tables, name].result(), expected)

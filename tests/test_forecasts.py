@@ -34,7 +34,8 @@ def assert_submitted(spark, folder, name, result, column="item_cnt_month"):
 
 
 def assert_saved_model_repeats(spark, inputs, folder, result, column):
-    scores = fitting.batch_score(spark, inputs, model_dir=str(folder / "forecaster"))
+    [saved] = folder.glob("forecasters/*")
+    scores = fitting.batch_score(spark, inputs, model_dir=str(saved))
     both = frame(result.join(scores.select("id", "prediction"), "id"))
     assert len(both) > 300
     np.testing.assert_allclose(both.prediction, both[column])
@@ -55,7 +56,7 @@ def test_the_ensemble_answers_the_template(spark, awkward, tmp_path):
         assert_submitted(spark, tmp_path, name, result, name)
 
     assert_saved_model_repeats(spark, awkward, tmp_path, result, "blending")
-    streamed = stream_score_requests(spark, awkward, model_dir=str(tmp_path / "forecaster"))
+    streamed = stream_score_requests(spark, awkward, model_dir=f"{tmp_path}/forecasters/ensemble")
     np.testing.assert_allclose(asked.merge(frame(streamed), on="id").item_cnt_month, asked.blending)
     votes = asked[["id"]].merge(frame(model_steps.ensemble_votes(spark, awkward)))
     np.testing.assert_allclose(votes[[*MEMBERS, "voting"]], asked[[*MEMBERS, "voting"]])

@@ -33,7 +33,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, partition_by):
     for version, expected in enumerate(history[1:]):
         stored = tuples(table.read(as_of=version))
         assert dict(stored) == expected and len(stored) == len(expected)
-    assert len(list((tmp_path / "snapshots").iterdir())) == 3
+    snapshots = sorted(path.name for path in tmp_path.glob("snapshots/*/"))
+    assert snapshots == ["version=0", "version=3", "version=6"]
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Streams lose and double nothing when they are stopped, or when more files arrive later."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salescast.plans.fitting import batch_score
+from salescast.sources import workspace
 from salescast.sources.tables import KeyedTable
 from salescast.streaming import jobs, jobs_sql
 from tests.support import assert_same_rows, duck, tuples, write_table
@@ -34,13 +37,14 @@ class Deliveries:
 
     def deliver(self, *pieces):
         for no in pieces:
-            pq.write_table(self.rows[no::6], self.landing / f"piece-{no}.parquet")
+            pq.write_table(self.rows[no::6], in_transit := self.landing / ".in-transit")
+            in_transit.rename(self.landing / f"piece-{no}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_later_run_picks_up_new_files_only(spark, awkward, tmp_path, name):
     deliveries = Deliveries(awkward, tmp_path, STREAMS[name])
-    for pieces in [(5, 2, 3), (), (0, 4, 1)]:
+    for pieces in [(), (5, 2, 3), (), (0, 4, 1)]:
         deliveries.deliver(*pieces)
         result = getattr(jobs, name)(spark, deliveries.folder, deliveries.output)
         assert_same_rows(result, duck(deliveries.folder, getattr(jobs_sql, name.upper())))
@@ -64,6 +68,23 @@ def test_a_stop_within_a_batch_is_mended(spark, awkward, tmp_path, monkeypatch,
     assert_same_rows(job(spark, awkward, str(tmp_path)), expected)
 
 
+def test_a_running_stream_takes_new_files_and_frees_its_scratch_space(spark, awkward, tmp_path):
+    deliveries = Deliveries(awkward, tmp_path, "late_sales")
+    first_batch = Path(deliveries.output, "checkpoints", "corrected_totals", "commits", "0")
+    arguments = spark, deliveries.folder, deliveries.output
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as background:
+        patch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+        running = background.submit(jobs.stream_corrected_totals, *arguments, every="1 second")
+        deliveries.deliver(0)
+        deadline = time.monotonic() + 120
+        while not (first_batch.exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(running.result(), duck(deliveries.folder, jobs_sql.STREAM_CORRECTED_TOTALS))
+    assert list((tmp_path / "scratch").iterdir()) == []
+
+
 def test_each_sale_is_either_enriched_or_rejected(spark, awkward, tmp_path):
     kept = jobs.stream_enrich_sales(spark, awkward, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected_sales"))
