@@ -117,6 +117,7 @@ def held_out_errors(
         for batch, fits in enumerate(batches)
         for fold in range(folds)
     ]
+    # Four fits take about as much memory per cell as the cell itself.
     load = cells.count() // folds * max(LOTS if sampled else 1, max(map(len, batches)) // 4)
     errors = {}
     for record in _run(cells, jobs, "batch int, fit int, trees int, rmse double", load, task_cells):

@@ -11,7 +11,7 @@ from salescast.operators.monthly import MONTHLY_KEY
 from salescast.sources import exports, files, schemas
 from salescast.sources.csv_files import read_csv
 from salescast.sources.folders import Inputs, Outputs
-from salescast.sources.landing import Landing
+from salescast.sources.landing import as_loads
 from salescast.sources.tables import KeyedTable
 
 
@@ -61,7 +61,7 @@ def upsert_late_sales(
     """Apply the late-reported sales, load by load, to a table of each record's current version."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     records = KeyedTable(spark, outputs.path("late_records"), schemas.LATE_SALES, ["record_id"])
-    for load in Landing.of_table(inputs, "late_sales", outputs).loads():
+    for load in as_loads(inputs, "late_sales"):
         corrections.apply_load(records, load)
     return records.read()
 

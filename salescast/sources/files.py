@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -45,4 +51,4 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def from_uri(uri: str) -> str:
     """Turn a URI, as Spark reports input files, into a path that its readers accept."""
-    return unquote(uri)
+    return literal(unquote(uri))

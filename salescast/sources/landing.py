@@ -1,66 +1,75 @@
-"""Folders in which Parquet files keep arriving."""
+"""Input tables as data that arrives file by file: as a stream, or as a series of batch loads.
+
+A plain folder of Parquet files is read where it lies. Any other table is first cut into pieces.
+"""
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from salescast.sources import files
 from salescast.sources.folders import TABLES, Inputs, Outputs
-from salescast.sources.schemas import Schema, ddl
+from salescast.sources.schemas import ddl
 
 # A backlog is worked off in this many batches, so that a stop loses only part of the progress.
 BACKLOG_BATCHES = 3
 
-_PIECES_PER_BATCH = 4
+_PIECES = 4 * BACKLOG_BATCHES
 _RUNNING_BATCH_FILES = 1000
 
 
-@dataclass(frozen=True)
-class Landing:
-    """A landing folder, read a limited number of files at a time."""
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-    files_per_batch: int
-
-    @classmethod
-    def of_table(
-        cls, inputs: Inputs, table: str, outputs: Outputs, batches: int = BACKLOG_BATCHES
-    ) -> "Landing":
-        """Treat an input table as arriving data.
-
-        A plain folder of Parquet files is read where it lies, and files added to it are picked up
-        by the next run. Any other table is first cut, once, into pieces in the output folder.
-        """
-        spark, path, schema = inputs.spark, inputs.locate(table), TABLES[table]
-        if not _can_stream_in_place(inputs, table):
-            path = outputs.path(name := f"{table}_landing")
-            if not files.exists(spark, f"{path}/_SUCCESS"):
-                rows = inputs.declared(table)
-                piece_rows = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
-                outputs.write(name, rows, maxRecordsPerFile=piece_rows)
-        waiting = len(spark.read.schema(ddl(schema)).parquet(path).inputFiles())
-        return cls(spark, path, schema, max(1, math.ceil(waiting / batches)))
-
-    def stream(self, keeps_running: bool = False) -> DataFrame:
-        """The files as a stream. One that keeps running must also cope with future rushes."""
-        limit = max(self.files_per_batch, _RUNNING_BATCH_FILES if keeps_running else 1)
-        reader = self.spark.readStream.schema(ddl(self.schema))
-        return reader.option("maxFilesPerTrigger", limit).parquet(self.path)
-
-    def loads(self) -> Iterator[DataFrame]:
-        """The files that are there now, as a series of batch loads."""
-        reader = self.spark.read.schema(ddl(self.schema))
-        paths = sorted(reader.parquet(self.path).inputFiles())
-        for start in range(0, len(paths), self.files_per_batch):
-            yield reader.parquet(*map(files.from_uri, paths[start : start + self.files_per_batch]))
-
-
-def _can_stream_in_place(inputs: Inputs, table: str) -> bool:
+def as_stream(
+    inputs: Inputs, table: str, outputs: Outputs, keeps_running: bool = False
+) -> DataFrame:
+    """Stream a table with its declared schema. Files added to its folder later are picked up."""
+    path = inputs.locate(table)
+    if not _is_landing_folder(inputs, table):
+        path = _lasting_pieces(inputs, table, outputs)
+    backlog_files = math.ceil(len(_files_in(inputs, table, path)) / BACKLOG_BATCHES)
+    limit = max(backlog_files, _RUNNING_BATCH_FILES if keeps_running else 1)
+    reader = inputs.spark.readStream.schema(ddl(TABLES[table]))
+    return reader.option("maxFilesPerTrigger", limit).parquet(path)
+
+
+def as_loads(inputs: Inputs, table: str) -> Iterator[DataFrame]:
+    """All rows that a table holds now, in several loads."""
+    in_place = _is_landing_folder(inputs, table)
+    paths = _files_in(inputs, table, inputs.locate(table)) if in_place else []
+    if not in_place or len(paths) == 1:
+        paths = _files_in(inputs, table, _cut(inputs, table, Outputs(inputs.spark), table))
+    size = max(1, math.ceil(len(paths) / BACKLOG_BATCHES))
+    for start in range(0, len(paths), size):
+        yield inputs.spark.read.schema(ddl(TABLES[table])).parquet(*paths[start : start + size])
+
+
+def _is_landing_folder(inputs: Inputs, table: str) -> bool:
     spark, path = inputs.spark, inputs.locate(table)
     if any(files.find(spark, path, "*.parquet")):
         return set(TABLES[table].items()) <= set(spark.read.parquet(path).dtypes)
     return files.is_empty_folder(spark, path)
+
+
+def _files_in(inputs: Inputs, table: str, path: str) -> list[str]:
+    found = inputs.spark.read.schema(ddl(TABLES[table])).parquet(path).inputFiles()
+    return sorted(map(files.from_uri, found))
+
+
+def _cut(inputs: Inputs, table: str, outputs: Outputs, name: str) -> str:
+    rows = inputs.declared(table)
+    outputs.write(name, rows, maxRecordsPerFile=math.ceil(rows.count() / _PIECES))
+    return outputs.path(name)
+
+
+def _lasting_pieces(inputs: Inputs, table: str, outputs: Outputs) -> str:
+    """A stream remembers files by name, so its pieces are cut once and kept with its output."""
+    spark, source = inputs.spark, inputs.locate(table)
+    name = f"{table}_pieces/of-{files.size(spark, source)}-bytes"
+    if files.exists(spark, outputs.path(f"{name}/_SUCCESS")):
+        return outputs.path(name)
+    if any(files.find(spark, outputs.path(f"{table}_pieces"), "*/_SUCCESS")):
+        raise ValueError(
+            f"{source} has changed since the stream began. To add rows over time, deliver the "
+            "table as a folder of Parquet files."
+        )
+    return _cut(inputs, table, outputs, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salescast.sources.folders import Inputs, Outputs
-from salescast.sources.landing import Landing
+from salescast.sources.landing import as_stream
 from salescast.sources.schemas import Schema
 from salescast.sources.tables import KeyedTable
 
@@ -22,7 +22,7 @@ class StreamRunner:
 
     def arriving(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
-        return Landing.of_table(self.inputs, table, self.outputs).stream(bool(self.every))
+        return as_stream(self.inputs, table, self.outputs, keeps_running=bool(self.every))
 
     def table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         """A table in the output folder for a stream to update."""

@@ -3,12 +3,13 @@
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from salescast.operators.corrections import apply_load
-from salescast.plans.loading import merge_monthly_sales
+from salescast.plans.loading import merge_monthly_sales, upsert_late_sales
 from salescast.plans.loading_sql import MERGE_MONTHLY_SALES, UPSERT_LATE_SALES
 from salescast.sources import schemas
 from salescast.sources.folders import Inputs
@@ -60,6 +61,14 @@ def test_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     assert_same_rows(records.read(), duck(awkward, UPSERT_LATE_SALES))
 
 
+def test_each_run_applies_the_file_that_it_is_given(spark, awkward, tmp_path):
+    versions = pq.read_table(f"{awkward}/late_sales.parquet")
+    for delivery in (versions[300:], versions[:300]):
+        pq.write_table(delivery, tmp_path / "late_sales.parquet")
+        stored = upsert_late_sales(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(stored, duck(awkward, UPSERT_LATE_SALES))
+
+
 def test_merging_again_touches_only_what_corrections_change(spark, tmp_path):
     day, folder, output = date(2023, 1, 1), str(tmp_path), tmp_path / "out"
 

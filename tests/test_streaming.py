@@ -85,6 +85,15 @@ def test_a_running_stream_takes_new_files_and_frees_its_scratch_space(spark, awk
     assert list((tmp_path / "scratch").iterdir()) == []
 
 
+def test_a_single_file_may_not_change_under_a_stream(spark, tmp_path):
+    folder, output, sale = str(tmp_path), str(tmp_path / "out"), (None, 0, 1, 1, 9.5, 1.0)
+    write_table(folder, "sales_train", [sale])
+    jobs.stream_monthly_sales(spark, folder, output)
+    write_table(folder, "sales_train", [sale, (None, 1, 2, 3, 4.5, 6.0)])
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_monthly_sales(spark, folder, output)
+
+
 def test_each_sale_is_either_enriched_or_rejected(spark, awkward, tmp_path):
     kept = jobs.stream_enrich_sales(spark, awkward, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected_sales"))
