@@ -1,12 +1,12 @@
 """The arithmetic that one task does on its cells: residuals, histograms and errors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from salescast.models.boosting.trees import Tree
+from salescast.models.boosting.trees import Frontier, Tree
 from salescast.models.examples import LOTS, squared_error
 
 # Named arrays whose first axis runs over the cells.
@@ -36,12 +36,13 @@ class RowSample(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """What the next tree sees: how many fits still run, its features and their bins, its rows."""
+    """What one tree sees, for how many fits, and whether errors are measured after it."""
 
     fits: int
     features: tuple[int, ...]
     widths: np.ndarray
     sample: RowSample | None
+    measured: bool
 
     @property
     def columns(self) -> list[str]:
@@ -64,12 +65,36 @@ def cell_columns(cells: pa.Table, fits: int, mean: float) -> Columns:
     return columns | {"prediction": np.full((len(cells), fits), mean)}
 
 
+class _Residuals:
+    """The sums that one tree is grown on, a row per fit, and the node that each has reached."""
+
+    def __init__(self, sums: np.ndarray, bins: np.ndarray, widths: np.ndarray):
+        self._sums, self._bins, self._width = sums.ravel(), bins, widths.sum()
+        self._slots = bins + (widths.cumsum() - widths)[:, None]
+        self._nodes, self._depth = np.arange(len(sums))[:, None].repeat(bins.shape[1], axis=1), 0
+
+    def nodes(self, tree: Tree) -> np.ndarray:
+        self._nodes = tree.descend(self._nodes, self._bins, tree.depth - self._depth)
+        self._depth = tree.depth
+        return self._nodes
+
+    def histogram(self, tree: Tree, first_open: int) -> np.ndarray:
+        # Finished leaves all add to one spare row in front, which is cut off.
+        row_starts = np.maximum(np.arange(len(tree.left)) + 1 - first_open, 0) * self._width
+        histogram = np.zeros(row_starts[-1] + self._width, complex)
+        own_starts = row_starts.take(self.nodes(tree))
+        for slots in self._slots:
+            np.add.at(histogram, (own_starts + slots).ravel(), self._sums)
+        return histogram.reshape(-1, self._width)[1:]
+
+
 class TaskCells:
     """Some cells with their running predictions, a row for each fit."""
 
     def __init__(self, columns: Columns, merge: bool = False):
         self.predictions = columns["prediction"].T.copy()
         self._columns, self._merge = columns, merge
+        self._draws, self._residuals = [], []
         self._sample, self._drawn, self._groupings = None, None, {}
 
     @classmethod
@@ -81,45 +106,46 @@ class TaskCells:
         few_features = len(cells["bins"][0]) <= _FEW_FEATURES
         return cls(cell_columns(cells, fits, mean), merge=few_features)
 
-    def begin_tree(self, draw: Draw) -> None:
-        """Work out the residuals that the next tree is grown on."""
-        self.predictions, drawn = self.predictions[: draw.fits], self._sums_of(draw.sample)
-        residuals = np.broadcast_to(drawn[: draw.fits], self.predictions.shape).copy()
-        residuals.imag -= residuals.real * self.predictions
-
-        self._bins, self._group_of = self._grouping(draw.features)
-        roots, groups = np.arange(draw.fits)[:, None], self._bins.shape[1]
-        if self._merge:
-            merged = np.zeros(draw.fits * groups, complex)
-            np.add.at(merged, (roots * groups + self._group_of).ravel(), residuals.ravel())
-            residuals = merged
-        self._residuals, self._width = residuals.ravel(), draw.widths.sum()
-        self._slots = self._bins + (draw.widths.cumsum() - draw.widths)[:, None]
-        self._nodes, self._depth = roots.repeat(groups, axis=1), 0
-
-    def histogram(self, tree: Tree, first_open: int) -> np.ndarray:
-        """Rows and residuals per bin, for each node from ``first_open`` on."""
-        # Finished leaves all add to one spare row in front, which is cut off.
-        row_starts = np.maximum(np.arange(len(tree.left)) + 1 - first_open, 0) * self._width
-        histogram = np.zeros(row_starts[-1] + self._width, complex)
-        own_starts = row_starts.take(self._descend(tree))
-        for slots in self._slots:
-            np.add.at(histogram, (own_starts + slots).ravel(), self._residuals)
-        return histogram.reshape(-1, self._width)[1:]
-
-    def add(self, tree: Tree) -> None:
-        """Add the finished tree to the predictions."""
-        steps = tree.value.take(self._descend(tree))
-        self.predictions += steps.take(self._group_of, axis=1) if self._merge else steps
-
-    def errors(self) -> np.ndarray:
-        """Rows and squared errors, as in a histogram, of each fit's training and held-out part."""
-        parts = []
-        for names in (TRAINING_SUMS, HELD_OUT_SUMS):
-            rows, total, squares = (self._columns[name] for name in names)
-            errors = squared_error(self.predictions, rows, total, squares)
-            parts.append(rows.sum() + 1j * errors.sum(axis=1))
-        return np.transpose(parts)
+    def begin(self, draws: Sequence[Draw]) -> None:
+        """Work out the residuals that the next trees are grown on."""
+        self.predictions = self.predictions[: draws[0].fits]
+        self._draws, self._residuals = draws, [self._residuals_of(draw) for draw in draws]
+
+    def histograms(self, frontiers: Mapping[int, Frontier]) -> list[np.ndarray]:
+        """Rows and residuals per open node and bin, for the trees of some of the draws."""
+        return [self._residuals[no].histogram(*frontier) for no, frontier in frontiers.items()]
+
+    def add(self, trees: Sequence[Tree]) -> np.ndarray:
+        """Add the finished trees to the predictions.
+
+        Returns rows and squared errors, as complex numbers, by tree, fit, and training or held-out
+        part. They are zero for a tree that is not measured.
+        """
+        errors = np.zeros((len(trees), len(self.predictions), 2), complex)
+        for draw, residuals, tree, of_tree in zip(self._draws, self._residuals, trees, errors):
+            steps = tree.value.take(residuals.nodes(tree))
+            if self._merge:
+                steps = steps.take(self._grouping(draw.features)[1], axis=1)
+            self.predictions[: draw.fits] += steps
+            if draw.measured:
+                of_tree.T[:] = self._errors(TRAINING_SUMS), self._errors(HELD_OUT_SUMS)
+        return errors
+
+    def _errors(self, part: Sequence[str]) -> np.ndarray:
+        rows, total, squares = (self._columns[name] for name in part)
+        return rows.sum() + 1j * squared_error(self.predictions, rows, total, squares).sum(axis=1)
+
+    def _residuals_of(self, draw: Draw) -> _Residuals:
+        predictions, drawn = self.predictions[: draw.fits], self._sums_of(draw.sample)[: draw.fits]
+        sums = np.broadcast_to(drawn, predictions.shape).copy()
+        sums.imag -= sums.real * predictions
+        bins, group_of = self._grouping(draw.features)
+        if not self._merge:
+            return _Residuals(sums, bins, draw.widths)
+        merged = np.zeros((draw.fits, bins.shape[1]), complex)
+        places = np.arange(draw.fits)[:, None] * bins.shape[1] + group_of
+        np.add.at(merged.ravel(), places.ravel(), sums.ravel())
+        return _Residuals(merged, bins, draw.widths)
 
     def _sums_of(self, sample: RowSample | None) -> np.ndarray:
         if sample is None and self._drawn is None:
@@ -131,11 +157,6 @@ class TaskCells:
             self._sample, self._drawn = sample, end - start
         return self._drawn
 
-    def _descend(self, tree: Tree) -> np.ndarray:
-        self._nodes = tree.descend(self._nodes, self._bins, tree.depth - self._depth)
-        self._depth = tree.depth
-        return self._nodes
-
     def _grouping(self, features: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray | None]:
         """The bins of the groups that these features cannot split, and each cell's group."""
         if features in self._groupings:

@@ -5,7 +5,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. Trees grow level by level; under ``max_leaves`` the best splits go first."""
+    """How to boost. Trees grow level by level; under ``max_leaves`` the best splits go first.
+
+    With ``trees_per_pass`` above 1, that many trees are grown side by side on the same residuals.
+    At a low learning rate this hardly changes the model, and it divides the passes over the data.
+    """
 
     trees: int = 100
     learning_rate: float = 0.1
@@ -18,6 +22,7 @@ class Boosting:
     feature_fraction: float = 1.0
     row_fraction: float = 1.0
     resample_every: int = 5
+    trees_per_pass: int = 1
     seed: int = 0
 
     def __post_init__(self):
@@ -25,6 +30,8 @@ class Boosting:
             raise ValueError("Fractions of features and rows must be above 0 and at most 1")
         if min(self.trees, self.min_leaf_rows, self.resample_every) < 1:
             raise ValueError("Boosting needs at least one tree per sample and one row per leaf")
+        if not 0 < self.trees_per_pass * self.learning_rate <= 1:
+            raise ValueError("The learning rates of one pass must add up to at most 1")
         if not 2 <= self.max_bins < 2**16:
             raise ValueError("A feature needs between 2 and 65535 bins")
         if self.max_depth is not None and self.max_depth < 1:

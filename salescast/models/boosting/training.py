@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ from salescast.models.boosting.cells import (
 )
 from salescast.models.boosting.model import BoostedTrees
 from salescast.models.boosting.settings import PATIENCE, Boosting
-from salescast.models.boosting.trees import TREE_SCHEMA, Tree, grow
+from salescast.models.boosting.trees import TREE_SCHEMA, Grower, Tree
 from salescast.models.examples import LOT, LOTS, pool, squared_error
 from salescast.sources.workspace import arrow_schema, materialize
 
@@ -182,12 +183,10 @@ def _run(
     yield from records.toArrow().to_pandas().to_dict("records")
 
 
-def _boost(
-    cells: TaskCells | SpreadCells, fits: Sequence[Boosting], widths: Sequence[int]
-) -> Iterator[Tree]:
-    """Grow trees on the residuals and add them to the cells' predictions, one at a time."""
-    shared, widths = fits[0], np.array(widths)
-    sampled, sample = any(fit.row_fraction < 1 for fit in fits), None
+def _draws(fits: Sequence[Boosting], widths: np.ndarray, every: int | None) -> Iterator[Draw]:
+    """The random features and rows of each tree in turn."""
+    shared, sample = fits[0], None
+    sampled = any(fit.row_fraction < 1 for fit in fits)
     feature_draws, row_draws = np.random.default_rng(shared.seed).spawn(2)
     for tree_no in range(shared.trees):
         fits = [fit for fit in fits if fit.trees > tree_no]
@@ -196,27 +195,39 @@ def _boost(
             sample = RowSample(*mixers, [fit.row_fraction for fit in fits])
         shuffled = feature_draws.permutation(len(widths))
         features = np.sort(shuffled[: shared.features_per_tree(len(widths))])
-        cells.begin_tree(Draw(len(fits), tuple(features), widths[features], sample))
-        tree = grow(cells.histogram, widths[features], fits)
-        cells.add(tree)
-        yield tree._replace(feature=features[tree.feature])
+        measured = bool(every) and (tree_no + 1) % every == 0
+        yield Draw(len(fits), tuple(features), widths[features], sample, measured)
 
 
-def _rmse(cells: TaskCells | SpreadCells) -> list[list[float]]:
-    """Each fit's error on the training rows and on the held-out rows."""
-    errors = cells.errors()
-    return np.sqrt(np.abs(errors.imag) / errors.real).tolist()
+def _boost(
+    cells: TaskCells | SpreadCells,
+    fits: Sequence[Boosting],
+    widths: Sequence[int],
+    every: int | None,
+) -> Iterator[tuple[Tree, list[list[float]]]]:
+    """Yield each tree and, after ``every`` so many, each fit's training and held-out error."""
+    upcoming = _draws(fits, np.array(widths), every)
+    while draws := list(islice(upcoming, fits[0].trees_per_pass)):
+        cells.begin(draws)
+        growers = [Grower(draw.widths, fits[: draw.fits]) for draw in draws]
+        while frontiers := {no: each.frontier for no, each in enumerate(growers) if each.frontier}:
+            for no, histogram in zip(frontiers, cells.histograms(frontiers)):
+                growers[no].split(histogram)
+        trees = [grower.finish() for grower in growers]
+        for draw, tree, errors in zip(draws, trees, cells.add(trees)):
+            errors = errors[: draw.fits if draw.measured else 0]
+            rmse = np.sqrt(np.abs(errors.imag) / errors.real).tolist()
+            yield tree._replace(feature=np.take(draw.features, tree.feature)), rmse
 
 
 def _trees(
     settings: Boosting, widths: Sequence[int], patience: int | None, cells: TaskCells | SpreadCells
 ) -> Iterator[dict]:
+    if patience is None:
+        yield from (tree._asdict() for tree, _ in _boost(cells, [settings], widths, None))
+        return
     lowest, best_no = math.inf, 0
-    for tree_no, tree in enumerate(_boost(cells, [settings], widths), start=1):
-        if patience is None:
-            yield tree._asdict()
-            continue
-        [(train, valid)] = _rmse(cells)
+    for tree_no, (tree, [(train, valid)]) in enumerate(_boost(cells, [settings], widths, 1)):
         yield tree._asdict() | {"train_rmse": train, "valid_rmse": valid}
         if valid < lowest:
             lowest, best_no = valid, tree_no
@@ -231,7 +242,6 @@ def _errors(
     batch: int,
     cells: TaskCells | SpreadCells,
 ) -> Iterator[dict]:
-    for trees, _ in enumerate(_boost(cells, fits, widths), start=1):
-        if trees % every == 0:
-            for fit, (_, rmse) in enumerate(_rmse(cells)):
-                yield {"batch": batch, "fit": fit, "trees": trees, "rmse": rmse}
+    for trees, (_, errors) in enumerate(_boost(cells, fits, widths, every), start=1):
+        for fit, (_, rmse) in enumerate(errors):
+            yield {"batch": batch, "fit": fit, "trees": trees, "rmse": rmse}

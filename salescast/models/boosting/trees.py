@@ -7,7 +7,7 @@ imaginary part, so that one NumPy operation adds up both.
 Several fits can grow their next tree together: node ``n`` is then the root of fit ``n``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,48 +67,70 @@ class Tree(NamedTuple):
         return nodes
 
 
-def grow(
-    histogram_of: Callable[[Tree, int], np.ndarray], widths: np.ndarray, fits: Sequence[Boosting]
-) -> Tree:
-    """Grow the next tree of each fit. ``histogram_of(tree, n)`` covers the nodes from ``n`` on."""
-    shared = fits[0]
-    least_rows = np.array([fit.min_leaf_rows for fit in fits])
-    starts = np.cumsum(widths) - widths
-    feature_at = np.repeat(np.arange(len(widths)), widths)
-    tree, first_open = Tree.of_leaves(0, len(fits)), 0
-    owners, sums = [np.arange(len(fits))], []
-    splits_left = np.full(len(fits), (shared.max_leaves or _NO_SPLIT) - 1)
+class Frontier(NamedTuple):
+    """An unfinished tree, whose nodes from ``first_open`` on may still be split."""
 
-    while tree.depth != shared.max_depth:
+    tree: Tree
+    first_open: int
+
+    @property
+    def open_nodes(self) -> int:
+        """How many rows its histogram has."""
+        return len(self.tree.left) - self.first_open
+
+
+class Grower:
+    """Grows the next tree of each fit, one level per histogram, until ``frontier`` is None."""
+
+    def __init__(self, widths: np.ndarray, fits: Sequence[Boosting]):
+        self._fits, self._shared, self._widths = fits, fits[0], widths
+        self._feature_at = np.repeat(np.arange(len(widths)), widths)
+        self._least_rows = np.array([fit.min_leaf_rows for fit in fits])
+        self._splits_left = np.full(len(fits), (self._shared.max_leaves or _NO_SPLIT) - 1)
+        self._tree = Tree.of_leaves(0, len(fits))
+        # For the nodes of each level, the fit that they belong to and their sums.
+        self._owners, self._sums = [np.arange(len(fits))], []
+        self.frontier = Frontier(self._tree, 0)
+
+    def split(self, histogram: np.ndarray) -> None:
+        """Split each open node at its best bin, if that helps and the tree has room."""
         # Every feature's bins add up to the whole node, so one running sum serves all features.
-        running = histogram_of(tree, first_open).cumsum(axis=1)
-        whole = running[:, widths[0] - 1, None]
-        left = running - whole * feature_at
+        running = histogram.cumsum(axis=1)
+        whole = running[:, self._widths[0] - 1, None]
+        left = running - whole * self._feature_at
         right = whole - left
-        owner, sums = owners[-1], sums or [whole[:, 0]]
+        self._sums = self._sums or [whole[:, 0]]
 
-        allowed = np.minimum(left.real, right.real) >= least_rows[owner, None]
+        shared, owner = self._shared, self._owners[-1]
+        allowed = np.minimum(left.real, right.real) >= self._least_rows[owner, None]
         scores = (_score(left, shared) + _score(right, shared)) * allowed
-        best, best_score, own_score = scores.argmax(1), scores.max(1), _score(whole[:, 0], shared)
+        best_score, own_score = scores.max(axis=1), _score(whole[:, 0], shared)
         gain = best_score - own_score
         chosen = np.flatnonzero(best_score > own_score * _LEAST_IMPROVEMENT)
         if shared.max_leaves:
-            chosen = _best_within_budget(chosen, gain, owner, splits_left)
-            splits_left -= np.bincount(owner[chosen], minlength=len(fits))
-        if not chosen.size:
-            break
-
-        at = best[chosen]
-        nodes, which, first_open = first_open + chosen, feature_at[at], len(tree.left)
-        tree = tree.split(nodes, which, at - starts[which], gain[chosen])
-        sums.append(np.array([left[chosen, at], right[chosen, at]]).T.ravel())
-        owners.append(owner[chosen].repeat(2))
-        if not splits_left.any():
-            break
-
-    node_sums = np.concatenate(sums)
-    rates = np.array([fit.learning_rate for fit in fits])[np.concatenate(owners)]
-    return tree._replace(value=rates * _pull(node_sums, shared) / _inertia(node_sums, shared))
+            chosen = _best_within_budget(chosen, gain, owner, self._splits_left)
+            self._splits_left -= np.bincount(owner[chosen], minlength=len(self._fits))
+
+        nodes, self.frontier = self.frontier.first_open + chosen, None
+        if chosen.size:
+            at = scores.argmax(axis=1)[chosen]
+            self._sums.append(np.array([left[chosen, at], right[chosen, at]]).T.ravel())
+            self._owners.append(owner[chosen].repeat(2))
+            self._add_level(nodes, at, gain[chosen])
+
+    def finish(self) -> Tree:
+        """The tree with the value of each node, scaled by its fit's learning rate."""
+        rates = np.array([fit.learning_rate for fit in self._fits])[np.concatenate(self._owners)]
+        sums = np.concatenate(self._sums)
+        values = rates * _pull(sums, self._shared) / _inertia(sums, self._shared)
+        return self._tree._replace(value=values)
+
+    def _add_level(self, nodes: np.ndarray, at: np.ndarray, gain: np.ndarray) -> None:
+        feature, first_child = self._feature_at[at], len(self._tree.left)
+        threshold = at - (self._widths.cumsum() - self._widths)[feature]
+        self._tree = self._tree.split(nodes, feature, threshold, gain)
+        if self._tree.depth != self._shared.max_depth and self._splits_left.any():
+            self.frontier = Frontier(self._tree, first_child)
 
 
 def _pull(sums: np.ndarray, settings: Boosting) -> np.ndarray:

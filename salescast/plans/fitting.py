@@ -39,11 +39,14 @@ def fit_ridge_forecaster(inputs: Inputs) -> Forecaster:
     return Forecaster(codes, _linear_folds(inputs, codes).ridge().best.model)
 
 
-def fit_feature_table(table: DataFrame, valid_month: int = LAST_KNOWN_MONTH) -> EarlyStopped:
+def fit_feature_table(
+    table: DataFrame, valid_month: int = LAST_KNOWN_MONTH, trees_per_pass: int = 1
+) -> EarlyStopped:
     """Boost on all columns of a feature table until the validation month stops improving."""
     examples = as_examples(table.where(F.col(MONTH) <= valid_month), LABEL)
+    boosting = replace(settings.EARLY_STOPPED, trees_per_pass=trees_per_pass)
     features, is_validation = feature_columns(table), F.col(MONTH) == valid_month
-    return fit_early_stopped(examples, features, settings.EARLY_STOPPED, is_validation)
+    return fit_early_stopped(examples, features, boosting, is_validation)
 
 
 def _linear_folds(inputs: Inputs, codes: CodeTables | None = None) -> linear.CrossValidation:

@@ -73,15 +73,17 @@ def forecast_feature_table(
     single_file: bool = False,
     month: int = FORECAST_MONTH,
     features_dir: str | None = None,
+    trees_per_pass: int = 1,
 ) -> DataFrame:
     """Write a clipped submission from boosted trees on a prebuilt feature table.
 
     Boosting stops early on the month before. A pair with several rows gets their mean forecast.
-    ``features_dir`` names the folder that holds the table, if that is not the input folder.
+    ``features_dir`` names the folder that holds the table, if that is not the input folder. On a
+    table of millions of rows, ``trees_per_pass=10`` cuts the number of passes to a tenth.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = Inputs(spark, features_dir or input_dir).features
-    fit = fit_feature_table(table, valid_month=month - 1)
+    fit = fit_feature_table(table, month - 1, trees_per_pass)
     scored = fit.model.transform(spread(table.where(F.col(MONTH) == month)))
     by_pair = scored.groupBy(*PAIR).agg(
         F.avg(clip(F.col("prediction"), *UNITS_RANGE)).alias(LABEL),

@@ -100,7 +100,11 @@ def test_pooling_rows_first_changes_nothing(rows):
     np.testing.assert_allclose(predictions(pooled, rows), predictions(direct, rows))
 
 
-@pytest.mark.parametrize("settings", [SAMPLED, Boosting(trees=3, l1=1.0)], ids=["sampled", "whole"])
+@pytest.mark.parametrize(
+    "settings",
+    [SAMPLED, Boosting(trees=3, l1=1.0), replace(SAMPLED, learning_rate=0.2, trees_per_pass=3)],
+    ids=["sampled", "whole", "sharing passes"],
+)
 def test_spread_cells_grow_the_same_trees_as_one_task(rows, settings):
     arguments = as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2
     in_task, spread = fit_early_stopped(*arguments), fit_early_stopped(*arguments, task_cells=0)
@@ -109,6 +113,16 @@ def test_spread_cells_grow_the_same_trees_as_one_task(rows, settings):
     np.testing.assert_allclose(predictions(spread.model, rows), predictions(in_task.model, rows))
 
 
+def test_trees_that_share_passes_are_as_accurate(rows):
+    one_by_one = Boosting(trees=300, learning_rate=0.01, feature_fraction=0.5)
+    exact, shared = (
+        fit_early_stopped(as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2)
+        for settings in (one_by_one, replace(one_by_one, trees_per_pass=10))
+    )
+    assert shared.valid_rmse == pytest.approx(exact.valid_rmse, rel=0.01)
+    assert shared.train_rmse == sorted(shared.train_rmse, reverse=True)
+
+
 def test_each_tree_sees_only_its_share_of_the_features(rows):
     model = fit_boosted(as_examples(rows, "y"), FEATURES, Boosting(trees=30, feature_fraction=0.2))
     used = [set(tree.feature[tree.gain > 0]) for tree in model.trees]
