@@ -25,10 +25,16 @@ def class_counts() -> list[Column]:
     return [F.count_if(F.col("coverage") == name).alias(name) for name in classes]
 
 
-def with_coverage(requests: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add ``has_pair_history`` and ``coverage``. Only the distinct keys of the sales are joined."""
+def with_coverage(
+    requests: DataFrame, sales: DataFrame, sold_items: DataFrame | None = None
+) -> DataFrame:
+    """Add ``has_pair_history`` and ``coverage``. Only the distinct keys of the sales are joined.
+
+    If the items in the sales are already at hand, passing them saves reading the sales twice.
+    """
+    sold_items = sales if sold_items is None else sold_items
     marked = mark_matches(requests, sales.where(is_complete()), PAIR, "has_pair_history")
-    marked = mark_matches(marked, sales, ["item_id"], "item_sold", nulls_match=True)
+    marked = mark_matches(marked, sold_items, ["item_id"], "item_sold", nulls_match=True)
     coverage = coverage_class(F.col("has_pair_history"), F.col("item_sold"))
     return marked.withColumn("coverage", coverage).drop("item_sold")
 

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.functions.values import without_nans
+from salescast.functions.values import net_sum, without_nans
+from salescast.months import MONTH
 from salescast.operators import cleaning, correlation, profiling
 from salescast.operators.activity import item_counts
 from salescast.operators.coverage import class_counts, with_coverage
@@ -47,10 +48,11 @@ def sales_audit_report(
     """Audit the sales and requests: store five detailed reports and return one row of counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     sales, requests = inputs.sales, inputs.requests
+    item_months = materialize(_item_months(sales))
     reports = {
-        "summary": lambda: _audit_summary(sales, requests),
+        "summary": lambda: _audit_summary(sales, item_months, requests),
         "columns": lambda: profiling.profile_columns(sales),
-        "item_month_matrix": lambda: item_month_matrix(sales),
+        "item_month_matrix": lambda: item_month_matrix(item_months),
         "outlier_values": lambda: cleaning.outlier_values(sales),
         "box_stats": lambda: profiling.box_figures(sales),
         "negative_prices": lambda: cleaning.negative_prices(cleaning.drop_outliers(sales)),
@@ -63,15 +65,23 @@ def sales_audit_report(
     return summary
 
 
-def _audit_summary(sales: DataFrame, requests: DataFrame) -> DataFrame:
+def _item_months(sales: DataFrame) -> DataFrame:
+    """One small aggregate that serves the matrix and every count but that of pair history."""
     kept = cleaning.is_kept()
-    of_sales = sales.agg(
+    return sales.groupBy("item_id", MONTH).agg(
+        net_sum(F.col("item_cnt_day")).alias("item_cnt_day"),
         F.count("*").alias("sales_rows"),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & (F.col("item_price") < 0)).alias("negative_prices"),
     )
-    of_items = item_counts(sales, requests)
-    covered = with_coverage(requests, sales.where(kept))
+
+
+def _audit_summary(sales: DataFrame, item_months: DataFrame, requests: DataFrame) -> DataFrame:
+    counts = ("sales_rows", "kept_rows", "negative_prices")
+    of_sales = item_months.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    of_items = item_counts(item_months, requests)
+    sold_items = item_months.where(F.col("kept_rows") > 0)
+    covered = with_coverage(requests, cleaning.drop_outliers(sales), sold_items)
     of_requests = covered.agg(F.count("*").alias("requests"), *class_counts())
     return profiling.merge_figures(of_sales, of_items, of_requests).select(*AUDIT_FIGURES)
 

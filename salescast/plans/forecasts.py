@@ -36,6 +36,7 @@ def forecast_ensemble(
     The fitted ensemble is saved beside them for ``batch_score`` and ``stream_score_requests``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("sales_train", "forecast_requests", "sample_submission")
     codes = fit_codes(inputs)
     ensemble = Ensemble.fit(in_folds(training_rows(inputs, codes)), CODES, LABEL)
     scored = score_distinct(ensemble, codes.features(inputs.requests), "blending")
@@ -54,6 +55,7 @@ def forecast_sequence(
 ) -> DataFrame:
     """Write a submission from a small recurrent network that reads the four codes in turn."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("sales_train", "forecast_requests")
     codes = fit_codes(inputs)
     rows = materialize(training_rows(inputs, codes))
     network, _ = fit_sequence(rows, CODES, LABEL, outputs.path("sequence_state"))
@@ -82,6 +84,7 @@ def forecast_feature_table(
     table of millions of rows, ``trees_per_pass=10`` cuts the number of passes to a tenth.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("forecast_requests", "sample_submission")
     table = Inputs(spark, features_dir or input_dir).features
     fit = fit_feature_table(table, month - 1, trees_per_pass)
     scored = fit.model.transform(spread(table.where(F.col(MONTH) == month)))
@@ -92,8 +95,12 @@ def forecast_feature_table(
     forecasts = lookup(inputs.requests, by_pair, PAIR).drop(*PAIR)
     result = materialize(submissions.fill_template(inputs.template, forecasts))
     write_submission(outputs, "feature_table", result, single_file)
-    return _with_figures(
-        result.fillna({"scored_rows": 0}), best_round=fit.best_round, valid_rmse=min(fit.valid_rmse)
+    return result.withColumns(
+        {
+            "scored_rows": F.zeroifnull("scored_rows"),
+            "best_round": F.lit(fit.best_round).cast("bigint"),
+            "valid_rmse": F.lit(min(fit.valid_rmse)),
+        }
     )
 
 
@@ -147,9 +154,5 @@ def last_month_submission(
 
 def _with_training_error(forecasts: DataFrame, model: Model, examples: DataFrame) -> DataFrame:
     rows, error = training_error(model, examples)
-    return _with_figures(forecasts, train_rows=rows, train_rmse=error)
-
-
-def _with_figures(forecasts: DataFrame, **figures: float) -> DataFrame:
-    kinds = {int: "bigint", float: "double"}
-    return forecasts.withColumns({k: F.lit(v).cast(kinds[type(v)]) for k, v in figures.items()})
+    figures = {"train_rows": F.lit(rows).cast("bigint"), "train_rmse": F.lit(error)}
+    return forecasts.withColumns(figures)

@@ -9,7 +9,7 @@ from salescast.operators import corrections
 from salescast.operators.joins import join_on
 from salescast.operators.monthly import MONTHLY_KEY
 from salescast.sources import exports, files, schemas
-from salescast.sources.csv_files import read_csv
+from salescast.sources.csv_files import CSV_FILES, read_csv
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.landing import as_loads
 from salescast.sources.tables import KeyedTable
@@ -18,7 +18,7 @@ from salescast.sources.tables import KeyedTable
 def _exports(inputs: Inputs) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """One row per file of ``sales_files``, and the function that reads such rows into lines."""
     source = inputs.locate("sales_files")
-    if any(files.find(inputs.spark, source, exports.CSV_FILES)):
+    if any(files.find(inputs.spark, source, CSV_FILES)):
         return exports.list_files(inputs.spark, source), exports.lines_of_files
     return inputs.declared("sales_files"), exports.lines_of_table
 

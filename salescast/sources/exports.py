@@ -11,14 +11,13 @@ from salescast.functions import csv_text
 from salescast.functions.values import all_of
 from salescast.operators.ordering import spread
 from salescast.sources import files
+from salescast.sources.csv_files import CSV_FILES
 from salescast.sources.schemas import SALES, Schema
 from salescast.sources.tables import AppendTable
 from salescast.sources.workspace import materialize
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 
-CSV_FILES = "*.[cC][sS][vV]"
-
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _CHUNK_LINES = 1000

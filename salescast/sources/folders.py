@@ -1,12 +1,10 @@
 """The folder that a job reads and the folder that it writes."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.functions.values import column
 from salescast.sources import files, schemas
-from salescast.sources.csv_files import read_csv, with_declared_names, write_csv
+from salescast.sources.csv_files import CSV_FILES, read_csv, with_declared_names, write_csv
 from salescast.sources.workspace import Scratch
 
 TABLES = {
@@ -40,6 +38,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def locate(self, table: str) -> str:
         """The path of a table's file or folder."""
@@ -49,55 +48,62 @@ class Inputs:
                     return path
         raise FileNotFoundError(f"{self.folder} holds no table {table}")
 
+    def require(self, *tables: str) -> None:
+        """Fail now, rather than after hours of work, if a table is absent or lacks a column."""
+        for table in tables:
+            self.declared(table)
+
     def stored(self, table: str) -> DataFrame:
         """A table with all of its columns, in their stored order."""
         path = self.locate(table)
-        if path.endswith(".csv"):
+        if path.endswith(".csv") or any(files.find(self.spark, path, CSV_FILES)):
             other_type = "double" if table == "monthly_features" else "string"
             return read_csv(self.spark, path, TABLES[table], other_type)
         return with_declared_names(self.spark.read.parquet(path), TABLES[table], path)
 
     def declared(self, table: str) -> DataFrame:
         """A table with exactly its declared columns and types."""
-        columns = (column(name).cast(kind) for name, kind in TABLES[table].items())
-        return self.stored(table).select(*columns)
+        if table not in self._opened:
+            columns = (column(name).cast(kind) for name, kind in TABLES[table].items())
+            self._opened[table] = self.stored(table).select(*columns)
+        return self._opened[table]
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         """Daily sales."""
         return self.declared("sales_train")
 
-    @cached_property
+    @property
     def late_sales(self) -> DataFrame:
         """Every version of the sales that were reported after the books were closed."""
         return self.declared("late_sales")
 
-    @cached_property
+    @property
     def shops(self) -> DataFrame:
         """One row per shop."""
         return self.declared("shops")
 
-    @cached_property
+    @property
     def items(self) -> DataFrame:
         """One row per item of the catalog."""
         return self.declared("item_catalog")
 
-    @cached_property
+    @property
     def categories(self) -> DataFrame:
         """One row per item category."""
         return self.declared("item_categories")
 
-    @cached_property
+    @property
     def requests(self) -> DataFrame:
         """The shop and item pairs to forecast."""
         return self.declared("forecast_requests")
 
-    @cached_property
+    @property
     def template(self) -> DataFrame:
         """The ids that a submission must hold."""
         return self.declared("sample_submission")
 
-    @cached_property
+    @property
     def features(self) -> DataFrame:
         """A prebuilt table of month, shop, item, label and any numeric features."""
         return self.stored("monthly_features")

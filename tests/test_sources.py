@@ -55,6 +55,16 @@ def test_unusable_input_is_an_error(spark, tmp_path):
         inputs.template.collect()
 
 
+def test_files_of_one_table_must_share_their_header(spark, tmp_path):
+    (folder := tmp_path / "forecast_requests").mkdir()
+    (folder / "a.csv").write_text("id,shop_id,item_id\n1,2,3\n")
+    (folder / "b.csv").write_text("id,shop_id,item_id\n4,5,6\n")
+    assert tuples(Inputs(spark, str(tmp_path)).requests) == [(1, 2, 3), (4, 5, 6)]
+    (folder / "c.csv").write_text("id,item_id,shop_id\n7,9,8\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Inputs(spark, str(tmp_path)).requests.collect()
+
+
 def test_jobs_give_the_same_result_from_csv(spark, awkward, tmp_path):
     parquet, text = Inputs(spark, awkward), Inputs(spark, str(tmp_path))
     for name in ("sales_train", "shops", "item_catalog", "item_categories", "late_sales"):
