@@ -1,8 +1,9 @@
 """Training the network on all executors at once, by parameter averaging (Zinkevich et al., 2010).
 
-The rows are shuffled once and cut into shards. In each epoch every shard runs Adam (Kingma and Ba,
-2015) from the same starting point, and Spark averages the resulting weights and optimiser states.
-An epoch is thus one scan, and only vectors the size of the network are shuffled.
+The rows are dealt by their hash into shards of a fixed size. In each round some shards run Adam
+(Kingma and Ba, 2015) from the same starting point, each with a random stream of its own, and Spark
+averages the resulting weights and optimiser states. An epoch takes as many rounds as it needs to
+use every shard, so more data means more updates. Nothing depends on the number of cores.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.values import column
-from salescast.models.examples import SUMS, TOTAL, as_examples, pool, regroup, training_error
+from salescast.models.examples import SUMS, TOTAL, as_examples, pool, training_error
 from salescast.models.sequence.network import SequenceModel, gradient, initial_weights
 from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
@@ -39,21 +41,22 @@ _EPOCHS = {
     "state": "array<double>",
 }
 
-# Shards that take many more steps than this drift too far apart to be averaged.
-_STEPS_PER_SHARD = 512
-
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 
 @dataclass(frozen=True)
 class SequenceTraining:
-    """The network's size and schedule. Batches grow beyond ``batch_rows`` with the data."""
+    """The network's size and schedule.
+
+    Shards of much more than 512 batches drift too far apart to be averaged.
+    """
 
     units: int = 16
     dropout: float = 0.2
     epochs: int = 10
     batch_rows: int = 32
-    max_batch_rows: int = 512
+    shard_rows: int = 16_384
+    shards_per_round: int = 1024
     learning_rate: float = 0.005
     seed: int = 0
 
@@ -76,10 +79,11 @@ def fit_sequence(
     examples = as_examples(rows, label)
     journal = _Journal(examples, tuple(features), state_dir, settings)
     progress = journal.latest()
+    count = math.ceil(journal.rows / settings.shard_rows)
     if progress.epoch < settings.epochs:
-        shards, batch_rows = _shuffle(examples, features, journal.rows, settings)
+        shards = _shards(examples, features, count, settings)
     while progress.epoch < settings.epochs:
-        train = partial(_next_epoch, progress, shards, batch_rows, settings)
+        train = partial(_next_epoch, progress, shards, count, settings)
         _, progress = side_by_side(rows.sparkSession, partial(journal.save, progress), train)
     journal.save(progress)
     return journal.model(progress), journal.curve()
@@ -141,53 +145,63 @@ class _Journal:
         return epochs.drop("state").orderBy("epoch")
 
 
-def _shuffle(
+def _shards(
     examples: DataFrame, features: Sequence[str], count: int, settings: SequenceTraining
-) -> tuple[DataFrame, int]:
-    """Store the rows in random order, and size the batches so that every core has a shard."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    batch_rows = math.ceil(count / (cores * _STEPS_PER_SHARD))
-    batch_rows = max(settings.batch_rows, min(batch_rows, settings.max_batch_rows))
-    shards = math.ceil(count / (batch_rows * _STEPS_PER_SHARD))
-    partitions = max(min(shards, cores), shards // 16)
-    order = F.xxhash64(*map(column, examples.columns), F.lit(settings.seed)).alias("order")
+) -> DataFrame:
+    """Store each shard as one row, so that no split of the files can cut one in two."""
+    order = F.xxhash64(*map(column, examples.columns), F.lit(settings.seed))
     # Gradients need no more than single precision, which halves the work.
-    rows = examples.select(*(column(name).cast("float") for name in (*features, TOTAL)), order)
-    shuffled = rows.repartition(partitions, "order").sortWithinPartitions("order")
-    return materialize(shuffled.drop("order")), batch_rows
+    values = F.array(*(column(name).cast("float") for name in (*features, TOTAL))).alias("values")
+    in_order = F.sort_array(F.collect_list(F.struct(order, values)))["values"]
+    shards = examples.groupBy(F.pmod(order, F.lit(count)).alias("shard")).agg(
+        F.count("*").alias("rows"), F.flatten(in_order).alias("values")
+    )
+    # Files of consecutive shards let a round skip the others' and still give each core a file.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    per_file = math.ceil(min(count, settings.shards_per_round) / cores)
+    file_no = (F.col("shard") / per_file).cast("int")
+    return materialize(shards.repartitionById(math.ceil(count / per_file), file_no))
 
 
 def _next_epoch(
-    progress: _Progress, shards: DataFrame, batch_rows: int, settings: SequenceTraining
+    progress: _Progress, shards: DataFrame, count: int, settings: SequenceTraining
 ) -> _Progress:
-    epoch, state = progress.epoch + 1, progress.state
+    progress = progress._replace(epoch=progress.epoch + 1)
+    rounds = math.ceil(count / settings.shards_per_round)
+    for first, end in pairwise(no * count // rounds for no in range(rounds + 1)):
+        of_round = shards.where(F.col("shard").between(first, end - 1))
+        progress = _next_round(progress, of_round, settings)
+    return progress
+
+
+def _next_round(progress: _Progress, shards: DataFrame, settings: SequenceTraining) -> _Progress:
+    epoch, rows_seen, state = progress
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([settings.seed, epoch])
-        for shard in regroup(batches, batch_rows * _STEPS_PER_SHARD):
-            rows = np.column_stack(shard.columns)[random.permutation(len(shard))]
-            change = _adam(state, rows[:, :-1], rows[:, -1], batch_rows, settings, random) - state
-            columns = [np.arange(len(state)), change * len(shard), np.full(len(state), len(shard))]
+        for shard, size, values in (row for batch in batches for row in zip(*batch.columns)):
+            random = np.random.default_rng([settings.seed, epoch, shard.as_py()])
+            rows = random.permutation(values.values.to_numpy().reshape(size.as_py(), -1))
+            change = _adam(state, rows[:, :-1], rows[:, -1], settings, random) - state
+            columns = [np.arange(len(state)), change * len(rows), np.full(len(state), len(rows))]
             yield pa.record_batch(columns, names=["position", "change", "rows"])
 
     changes = shards.mapInArrow(train, "position bigint, change double, rows bigint")
     sums = changes.groupBy("position").sum("change", "rows").toArrow().sort_by("position")
     _, change, rows = map(np.asarray, sums.columns)
-    return _Progress(epoch, progress.rows_seen + int(rows[0]), state + change / rows)
+    return _Progress(epoch, rows_seen + int(rows[0]), state + change / rows)
 
 
 def _adam(
     state: np.ndarray,
     steps: np.ndarray,
     labels: np.ndarray,
-    batch_rows: int,
     settings: SequenceTraining,
     random: np.random.Generator,
 ) -> np.ndarray:
     state = state.copy()
     weights, momentum, scale = state[:-1].reshape(3, -1)
-    for start in range(0, len(labels), batch_rows):
-        batch = slice(start, start + batch_rows)
+    for start in range(0, len(labels), settings.batch_rows):
+        batch = slice(start, start + settings.batch_rows)
         chance = random.random((settings.units, len(labels[batch])), steps.dtype)
         mask = (chance >= settings.dropout).astype(steps.dtype) / (1 - settings.dropout)
         rounded = weights.astype(steps.dtype)

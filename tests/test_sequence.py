@@ -7,7 +7,7 @@ import pytest
 
 from salescast.models.sequence import network, training
 from salescast.models.sequence.training import SequenceTraining, fit_sequence
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 SHORT = SequenceTraining(epochs=3)
 
@@ -34,7 +34,7 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_shards_trained_apart_learn_one_model(rows, tmp_path):
-    many_shards = SequenceTraining(epochs=5, batch_rows=4, max_batch_rows=4)
+    many_shards = SequenceTraining(epochs=5, batch_rows=4, shard_rows=2048, shards_per_round=9)
     seen = rows.where("id < 36000")
     model, curve = fit_sequence(seen, ["a", "b"], "y", str(tmp_path), many_shards)
     unseen = frame(model.transform(rows.where("id >= 36000")))
@@ -42,6 +42,18 @@ def test_shards_trained_apart_learn_one_model(rows, tmp_path):
     assert [line[:2] for line in tuples(curve)] == [(no, no * 36_000) for no in range(6)]
 
 
+def test_the_weights_do_not_depend_on_the_parallelism(spark, rows, tmp_path, monkeypatch):
+    schedule, weights = SequenceTraining(epochs=1, shard_rows=4000, shards_per_round=5), []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        split = {"spark.sql.shuffle.partitions": cores, "spark.sql.files.maxPartitionNum": cores}
+        with settings(spark, split):
+            folder = str(tmp_path / str(cores))
+            model, _ = fit_sequence(rows.repartition(cores), ["a", "b"], "y", folder, schedule)
+        weights.append(model.weights)
+    np.testing.assert_allclose(*weights, atol=1e-6)
+
+
 def test_a_stopped_run_resumes_at_the_next_epoch(rows, tmp_path, monkeypatch):
     next_epoch, started = training._next_epoch, []
 
