@@ -117,7 +117,11 @@ class Moments:
 
 
 def _descend(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
-    """Coordinate descent on a Gram matrix (Friedman, Hastie and Tibshirani, 2010)."""
+    """Coordinate descent on a Gram matrix (Friedman, Hastie and Tibshirani, 2010).
+
+    It crawls where features are nearly collinear, so after each sweep the equations of the weights
+    in use are solved outright, and the solution is taken as far as no weight changes its sign.
+    """
     weights = np.zeros_like(target)
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
@@ -125,8 +129,12 @@ def _descend(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
             pull = target[j] - row @ weights + row[j] * weights[j]
             weights[j] = (pull - min(max(pull, -l1), l1)) / row[j]
         if np.abs(weights - before).max() <= 1e-13 * np.abs(target).max():
-            break
-    return weights
+            return weights
+        used = np.flatnonzero(weights)
+        among, now = gram[np.ix_(used, used)], weights[used]
+        step = np.linalg.lstsq(among, target[used] - l1 * np.sign(now) - among @ now)[0]
+        weights[used] += step / (-step / now).max(initial=1.0)
+    raise ArithmeticError(f"Coordinate descent has not settled after {_MAX_SWEEPS} sweeps")
 
 
 def moments_by(
