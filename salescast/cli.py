@@ -1,6 +1,7 @@
 """The command line: ``python -m salescast JOB --input DIR [--output DIR]``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import typing
@@ -24,6 +25,7 @@ from salescast.plans import (
     reports,
     sales_steps,
 )
+from salescast.plans.rules import Rules
 from salescast.session import start_session
 from salescast.sources.folders import Outputs
 from salescast.streaming import jobs as streams
@@ -49,24 +51,30 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer the job's own parameters as options."""
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "input_dir", "output_dir"):
-            continue
-        flag, hint = f"--{name.replace('_', '-')}", parameter.annotation
-        if hint is bool:
-            command.add_argument(flag, action="store_true")
-            continue
+def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if hint is Rules:
+        for field in dataclasses.fields(Rules):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+    elif hint is bool:
+        command.add_argument(flag, action="store_true")
+    else:
         command.add_argument(
             flag,
             type=(typing.get_args(hint) or [hint])[0],
             nargs="+" if typing.get_origin(hint) is tuple else None,
-            default=parameter.default,
+            default=default,
             help="default: %(default)s",
         )
 
 
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    """Offer the job's own parameters as options."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name not in ("spark", "input_dir", "output_dir"):
+            _add_option(command, name, parameter.annotation, parameter.default)
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salescast", description="Retail sales jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -89,6 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("salescast").setLevel(logging.INFO)
 
     spark, job = start_session(), jobs[name]
+    if "rules" in inspect.signature(job).parameters:
+        options["rules"] = Rules(*(options.pop(field.name) for field in dataclasses.fields(Rules)))
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)
     elif output_dir:

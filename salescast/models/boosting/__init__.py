@@ -9,7 +9,8 @@ missing values, and it reads every row again for every level of every tree.
 * ``cells``: the histograms and errors of one task's cells
 * ``blocks``: the same for cells that are spread over all executors
 * ``trees``: choosing splits from a histogram
-* ``training``: fitting, early stopping and cross-validation
+* ``training``: fitting and cross-validation on a summary of a few coarse features
+* ``early_stopping``: fitting on blocks, for tables of any width
 * ``search``: random search over settings
 * ``model``: scoring and feature importance
 """

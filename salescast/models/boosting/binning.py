@@ -29,11 +29,11 @@ class Binning:
         values = examples.select(
             F.posexplode(F.array(*map(as_number, features))).alias("feature", "value"), ROWS
         )
-        counts = values.dropna().groupBy("feature", "value").agg(F.sum(ROWS).alias(ROWS))
+        counts = values.dropna().groupBy("feature", "value").agg(F.sum(ROWS).alias("copies"))
         counts = materialize(counts)
         # Placing a value by its middle rank gives a very frequent value a bin to itself.
         share = (F.col("below") + F.col("copies") / 2) / F.col("value_count")
-        ranked = rank_values(counts, ["feature"], "value", weight=ROWS)
+        ranked = rank_values(counts, ["feature"])
         quantile_bins = ranked.groupBy("feature", F.floor(share * max_bins))
 
         starts, distinct = defaultdict(set), defaultdict(int)

@@ -1,6 +1,6 @@
 """The arithmetic that one task does on its cells: residuals, histograms and errors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,13 +36,12 @@ class RowSample(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """What one tree sees, for how many fits, and whether errors are measured after it."""
+    """What one tree sees, and for how many fits."""
 
     fits: int
     features: tuple[int, ...]
     widths: np.ndarray
     sample: RowSample | None
-    measured: bool
 
     @property
     def columns(self) -> list[str]:
@@ -94,46 +93,39 @@ class TaskCells:
     def __init__(self, columns: Columns, merge: bool = False):
         self.predictions = columns["prediction"].T.copy()
         self._columns, self._merge = columns, merge
-        self._draws, self._residuals = [], []
+        self._draw, self._residuals = None, None
         self._sample, self._drawn, self._groupings = None, None, {}
 
     @classmethod
-    def whole(cls, cells: pa.Table, fits: int) -> "TaskCells":
-        """Take on all cells of a small table, for all of its trees."""
+    def of_summary(cls, cells: pa.Table, fits: int) -> "TaskCells":
+        """Take on all cells of a summary, for all of its trees."""
         # Any fixed order makes runs add up, and so break ties, alike. A mixed one is also faster.
         cells = cells.sort_by("hash")
         mean = cells["total"].to_numpy().sum() / cells["rows"].to_numpy().sum()
         few_features = len(cells["bins"][0]) <= _FEW_FEATURES
         return cls(cell_columns(cells, fits, mean), merge=few_features)
 
-    def begin(self, draws: Sequence[Draw]) -> None:
-        """Work out the residuals that the next trees are grown on."""
-        self.predictions = self.predictions[: draws[0].fits]
-        self._draws, self._residuals = draws, [self._residuals_of(draw) for draw in draws]
-
-    def histograms(self, frontiers: Mapping[int, Frontier]) -> list[np.ndarray]:
-        """Rows and residuals per open node and bin, for the trees of some of the draws."""
-        return [self._residuals[no].histogram(*frontier) for no, frontier in frontiers.items()]
-
-    def add(self, trees: Sequence[Tree]) -> np.ndarray:
-        """Add the finished trees to the predictions.
-
-        Returns rows and squared errors, as complex numbers, by tree, fit, and training or held-out
-        part. They are zero for a tree that is not measured.
-        """
-        errors = np.zeros((len(trees), len(self.predictions), 2), complex)
-        for draw, residuals, tree, of_tree in zip(self._draws, self._residuals, trees, errors):
-            steps = tree.value.take(residuals.nodes(tree))
-            if self._merge:
-                steps = steps.take(self._grouping(draw.features)[1], axis=1)
-            self.predictions[: draw.fits] += steps
-            if draw.measured:
-                of_tree.T[:] = self._errors(TRAINING_SUMS), self._errors(HELD_OUT_SUMS)
-        return errors
-
-    def _errors(self, part: Sequence[str]) -> np.ndarray:
-        rows, total, squares = (self._columns[name] for name in part)
-        return rows.sum() + 1j * squared_error(self.predictions, rows, total, squares).sum(axis=1)
+    def begin(self, draw: Draw) -> None:
+        """Work out the residuals that the next tree is grown on."""
+        self.predictions = self.predictions[: draw.fits]
+        self._draw, self._residuals = draw, self._residuals_of(draw)
+
+    def histogram(self, frontier: Frontier) -> np.ndarray:
+        """Rows and residuals per open node and bin."""
+        return self._residuals.histogram(*frontier)
+
+    def add(self, tree: Tree) -> None:
+        """Add the finished tree to the predictions."""
+        steps = tree.value.take(self._residuals.nodes(tree))
+        if self._merge:
+            steps = steps.take(self._grouping(self._draw.features)[1], axis=1)
+        self.predictions += steps
+
+    def held_out_rmse(self) -> np.ndarray:
+        """Each fit's root mean squared error on the held-out rows."""
+        rows, total, squares = (self._columns[name] for name in HELD_OUT_SUMS)
+        errors = squared_error(self.predictions, rows, total, squares).sum(axis=1)
+        return np.sqrt(np.abs(errors) / rows.sum())
 
     def _residuals_of(self, draw: Draw) -> _Residuals:
         predictions, drawn = self.predictions[: draw.fits], self._sums_of(draw.sample)[: draw.fits]

@@ -29,10 +29,8 @@ class BoostedTrees:
         def predict(*columns: pa.Array) -> pa.Array:
             values = (each.to_numpy(zero_copy_only=False) for each in columns)
             bins = np.array(list(map(_bin, values, edges)), np.uint16)
-            predictions, roots = np.full(bins.shape[1], mean), np.zeros(bins.shape[1], int)
-            for tree in trees:
-                predictions += tree.value.take(tree.descend(roots, bins, tree.depth))
-            return pa.array(predictions)
+            start = np.full(bins.shape[1], mean)
+            return pa.array(sum((tree.predict(bins) for tree in trees), start))
 
         return rows.withColumn(output, predict(*map(as_number, self.features)))
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from salescast.models.boosting.settings import Boosting
-from salescast.models.boosting.training import TASK_CELLS, held_out_errors
+from salescast.models.boosting.training import held_out_errors
 from salescast.models.examples import pool, squared_error
 from salescast.sources.schemas import ddl
 from salescast.sources.workspace import small_frame
@@ -23,7 +23,7 @@ Space = Mapping[str, Sequence[float]]
 
 TRIALS = 500
 
-# The values to try for each setting of the row-sampled trees, the full-row trees and a first look.
+# The values to try for each setting of the row-sampled trees, the full-row trees and short ones.
 BAGGED_SPACE = {
     "max_depth": (2, 3, 4),
     "learning_rate": np.linspace(0.001, 1, 20).tolist(),
@@ -38,9 +38,10 @@ DEPTHWISE_SPACE = {
     "feature_fraction": np.linspace(0.1, 0.99, 20).tolist(),
     "trees": range(100, 5000, 100),
 }
-QUICK_SPACE = {
+SHORT_SPACE = {
     "max_depth": (2, 3, 4),
-    "learning_rate": (0.01, 0.03, 0.1, 0.3),
+    "learning_rate": (0.01, 0.02, 0.03, 0.05, 0.1, 0.2, 0.3, 0.5),
+    "feature_fraction": (0.25, 0.5, 0.75, 1.0),
     "trees": range(50, 350, 50),
 }
 
@@ -65,16 +66,16 @@ def random_search(
     base: Boosting,
     space: Space,
     trials: int = TRIALS,
-    task_cells: int = TASK_CELLS,
 ) -> DataFrame:
     """One row per trial with its settings and mean held-out error. Examples carry a ``fold``."""
     baseline = _baseline_rmse(examples, folds)
     drawn = draw_settings(space, trials, base.seed)
     settings = [replace(base, **changes) for changes in drawn]
-    batches, places = _plan_fits(settings, len(features))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    batches, places = _plan_fits(settings, len(features), math.ceil(cores / folds))
     every = math.gcd(*(each.trees for each in settings))
 
-    errors = held_out_errors(examples, features, folds, batches, every, task_cells)
+    errors = held_out_errors(examples, features, folds, batches, every)
     scores = [errors[(*place, each.trees)] for place, each in zip(places, settings)]
     best = int(np.nanargmin(scores))
 
@@ -88,7 +89,7 @@ def random_search(
 
 
 def _plan_fits(
-    settings: Sequence[Boosting], features: int
+    settings: Sequence[Boosting], features: int, least_batches: int
 ) -> tuple[list[list[Boosting]], list[tuple[int, int]]]:
     """Batch the fits that are needed, costliest first, and tell each setting's batch and fit."""
 
@@ -103,10 +104,11 @@ def _plan_fits(
         family = replace(fit, learning_rate=1.0, min_leaf_rows=1, row_fraction=1.0)
         families[family].append(replace(fit, trees=trees))
 
+    size = min(_FITS_PER_BATCH, math.ceil(len(longest) / least_batches))
     batches = [
-        fits[start : start + _FITS_PER_BATCH]
+        fits[start : start + size]
         for fits in families.values()
-        for start in range(0, len(fits), _FITS_PER_BATCH)
+        for start in range(0, len(fits), size)
     ]
     batches.sort(key=lambda fits: -sum(_cost(fit) for fit in fits))
     place = {essence(fit): (b, f) for b, fits in enumerate(batches) for f, fit in enumerate(fits)}

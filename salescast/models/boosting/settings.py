@@ -5,11 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. Trees grow level by level; under ``max_leaves`` the best splits go first.
-
-    With ``trees_per_pass`` above 1, that many trees are grown side by side on the same residuals.
-    At a low learning rate this hardly changes the model, and it divides the passes over the data.
-    """
+    """How to boost. Trees grow level by level; under ``max_leaves`` the best splits go first."""
 
     trees: int = 100
     learning_rate: float = 0.1
@@ -22,7 +18,6 @@ class Boosting:
     feature_fraction: float = 1.0
     row_fraction: float = 1.0
     resample_every: int = 5
-    trees_per_pass: int = 1
     seed: int = 0
 
     def __post_init__(self):
@@ -30,16 +25,16 @@ class Boosting:
             raise ValueError("Fractions of features and rows must be above 0 and at most 1")
         if min(self.trees, self.min_leaf_rows, self.resample_every) < 1:
             raise ValueError("Boosting needs at least one tree per sample and one row per leaf")
-        if not 0 < self.trees_per_pass * self.learning_rate <= 1:
-            raise ValueError("The learning rates of one pass must add up to at most 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("The learning rate must be above 0 and at most 1")
         if not 2 <= self.max_bins < 2**16:
             raise ValueError("A feature needs between 2 and 65535 bins")
         if self.max_depth is not None and self.max_depth < 1:
             raise ValueError("A tree needs a depth of at least 1")
 
     def features_per_tree(self, features: int) -> int:
-        """How many of the features each tree may split on."""
-        return max(1, int(features * self.feature_fraction + 1e-9))
+        """How many of the features each tree may split on: the nearest to its share."""
+        return max(1, int(features * self.feature_fraction + 0.5))
 
 
 # The settings of the five boosted models that the forecasts use.
@@ -64,7 +59,7 @@ STACKED = Boosting(trees=100, learning_rate=0.05, max_leaves=3)
 EARLY_STOPPED = Boosting(
     trees=10_000,
     learning_rate=0.01,
-    max_depth=None,
+    max_depth=8,
     max_leaves=200,
     min_leaf_rows=20,
     feature_fraction=0.3,
@@ -72,3 +67,6 @@ EARLY_STOPPED = Boosting(
 
 # Early stopping gives up after this many trees without a lower validation error.
 PATIENCE = 100
+
+# How many early-stopped trees share each scan of the table.
+TREES_PER_PASS = 50

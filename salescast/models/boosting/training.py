@@ -1,18 +1,13 @@
-"""Fitting boosted trees: plainly, with early stopping, or many at once for cross-validation.
+"""Fitting boosted trees on a few coarse features: one model, or many at once for cross-validation.
 
-The cells are counted before each fit. In general they stay spread over the executors, and every
-tree level is a Spark job. If they are few, scheduling thousands of such jobs would take far longer
-than the arithmetic, so each fit then runs in a task of its own. Both ways grow the same trees.
+Spark reduces the rows to a summary with one cell per combination of bins. Its size is limited by
+the bins, not by the rows, much as the linear models' cross products are, so each fit then takes one
+task. A table with too many or too fine features for such a summary is refused; it belongs in
+``early_stopping``, which never gathers its cells.
 """
 
-from __future__ import annotations
-
-import logging
-import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.models.boosting.binning import Binning, cell_table
-from salescast.models.boosting.blocks import SpreadCells
 from salescast.models.boosting.cells import (
     HELD_OUT_SUMS,
     KEY_RANGE,
@@ -31,68 +25,24 @@ from salescast.models.boosting.cells import (
     TaskCells,
 )
 from salescast.models.boosting.model import BoostedTrees
-from salescast.models.boosting.settings import PATIENCE, Boosting
-from salescast.models.boosting.trees import TREE_SCHEMA, Grower, Tree
-from salescast.models.examples import LOT, LOTS, pool, squared_error
+from salescast.models.boosting.settings import Boosting
+from salescast.models.boosting.trees import TREE_COLUMNS, Grower, Tree
+from salescast.models.examples import LOT, pool
+from salescast.sources.schemas import ddl
 from salescast.sources.workspace import arrow_schema, materialize
 
-log = logging.getLogger(__name__)
-
-# The most cells that one task boosts by itself, about 300 MB. Each lot of a sampled cell counts.
-TASK_CELLS = 1_000_000
-
-LOG_EVERY = 100
-
-
-@dataclass(frozen=True)
-class EarlyStopped:
-    """The model up to its best tree, and the errors after each tree that was tried."""
-
-    model: BoostedTrees
-    train_rmse: list[float]
-    valid_rmse: list[float]
-    train_rows: int
-    valid_rows: int
-    baseline_rmse: float
+# The largest summary. The four codes give at most 255 city bins times 7 kinds of shop for each
+# category, so they stay below it with up to 560 categories, whatever the shops, items and rows.
+MAX_SUMMARY_CELLS = 1_000_000
 
-    @property
-    def best_round(self) -> int:
-        """How many trees gave the lowest validation error."""
-        return len(self.model.trees)
 
-
-def fit_boosted(
-    examples: DataFrame, features: Sequence[str], settings: Boosting, task_cells: int = TASK_CELLS
-) -> BoostedTrees:
+def fit_boosted(examples: DataFrame, features: Sequence[str], settings: Boosting) -> BoostedTrees:
     """Fit all of ``settings.trees`` on all examples."""
-    data = _TrainingSet(examples, features, settings, held_out=F.lit(False))
-    return data.model([Tree.from_record(record) for record in data.boost(None, task_cells)])
-
-
-def fit_early_stopped(
-    examples: DataFrame,
-    features: Sequence[str],
-    settings: Boosting,
-    is_validation: Column,
-    patience: int = PATIENCE,
-    task_cells: int = TASK_CELLS,
-) -> EarlyStopped:
-    """Add trees until ``patience`` of them in a row have not lowered the validation error."""
-    data = _TrainingSet(examples, features, settings, held_out=is_validation)
-    valid_rows = int(data.held_out_sums[0])
-    if not valid_rows:
-        raise ValueError("Early stopping needs validation rows with a label")
-    trees, train, valid = [], [], []
-    for record in data.boost(patience, task_cells):
-        trees.append(Tree.from_record(record))
-        train.append(record["train_rmse"])
-        valid.append(record["valid_rmse"])
-        if len(trees) % LOG_EVERY == 0:
-            report = "%d trees: training RMSE %.5f, validation RMSE %.5f"
-            log.info(report, len(trees), train[-1], valid[-1])
-    model = data.model(trees[: valid.index(min(valid)) + 1])
-    baseline = math.sqrt(abs(squared_error(data.mean, *data.held_out_sums)) / valid_rows)
-    return EarlyStopped(model, train, valid, int(data.rows), valid_rows, baseline)
+    data = TrainingSet(examples, features, settings, held_out=F.lit(False))
+    _check_summary(data.cell_count, features)
+    job = _Job(0, 1, partial(_trees, settings, data.binning.widths))
+    records = _run(data.cells.withColumn("part", F.lit(0)), [job], ddl(TREE_COLUMNS))
+    return data.model([Tree.from_record(record) for record in records])
 
 
 def held_out_errors(
@@ -101,7 +51,6 @@ def held_out_errors(
     folds: int,
     batches: Sequence[Sequence[Boosting]],
     every: int,
-    task_cells: int = TASK_CELLS,
 ) -> dict[tuple[int, int, int], float]:
     """The mean error over the folds, by batch, fit and number of trees, in steps of ``every``.
 
@@ -113,42 +62,50 @@ def held_out_errors(
     pooled = pool(binning.with_bins(examples), ["_bins", "fold", *([LOT] if sampled else [])])
     per_fold = pooled.withColumn("part", F.explode(F.lit(list(range(folds)))))
     cells = materialize(cell_table(per_fold, F.col("fold") == F.col("part"), sampled, by=["part"]))
+    _check_summary(cells.count() // folds, features)
     jobs = [
         _Job(fold, len(fits), partial(_errors, fits, binning.widths, every, batch))
         for batch, fits in enumerate(batches)
         for fold in range(folds)
     ]
-    # Four fits take about as much memory per cell as the cell itself.
-    load = cells.count() // folds * max(LOTS if sampled else 1, max(map(len, batches)) // 4)
     errors = {}
-    for record in _run(cells, jobs, "batch int, fit int, trees int, rmse double", load, task_cells):
+    for record in _run(cells, jobs, "batch int, fit int, trees int, rmse double"):
         key = record["batch"], record["fit"], record["trees"]
         errors[key] = errors.get(key, 0.0) + record["rmse"] / folds
     return errors
 
 
-class _TrainingSet:
+def _check_summary(cells: int, features: Sequence[str]) -> None:
+    if cells > MAX_SUMMARY_CELLS:
+        raise ValueError(
+            f"The bins of {', '.join(features)} form {cells} cells, but a summary holds at most "
+            f"{MAX_SUMMARY_CELLS}. Lower max_bins, or use fit_early_stopped, which takes any table."
+        )
+
+
+class TrainingSet:
     """The bins, cells and overall sums that one model is fitted from."""
 
     def __init__(
         self, examples: DataFrame, features: Sequence[str], settings: Boosting, held_out: Column
     ):
-        self._settings, sampled = settings, settings.row_fraction < 1
-        self._binning = Binning.fit(examples.where(~held_out), features, settings.max_bins)
-        self._cells = materialize(cell_table(self._binning.with_bins(examples), held_out, sampled))
-        sums = self._cells.agg(F.count("*"), *map(F.sum, TRAINING_SUMS + HELD_OUT_SUMS)).first()
-        cells, self.rows, total, _, *self.held_out_sums = sums
-        if not self.rows:
+        self.binning = Binning.fit(examples.where(~held_out), features, settings.max_bins)
+        sampled, sums = settings.row_fraction < 1, TRAINING_SUMS + HELD_OUT_SUMS
+        self.cells = materialize(cell_table(self.binning.with_bins(examples), held_out, sampled))
+        contents = F.xxhash64("hash", *(F.col(name).cast("float") for name in sums))
+        self.cell_count, self.checksum, self.training_sums, self.held_out_sums = self.cells.agg(
+            F.count("*"),
+            F.bit_xor(contents),
+            *(F.array(*map(F.sum, part)) for part in (TRAINING_SUMS, HELD_OUT_SUMS)),
+        ).first()
+        rows, total, _ = self.training_sums
+        if not rows:
             raise ValueError("Boosting needs training rows with a label")
-        self.mean, self._load = total / self.rows, cells * (LOTS if sampled else 1)
-
-    def boost(self, patience: int | None, task_cells: int) -> Iterator[dict]:
-        job = _Job(0, 1, partial(_trees, self._settings, self._binning.widths, patience))
-        schema = f"{TREE_SCHEMA}, train_rmse double, valid_rmse double"
-        return _run(self._cells.withColumn("part", F.lit(0)), [job], schema, self._load, task_cells)
+        self.mean = total / rows
 
     def model(self, trees: Sequence[Tree]) -> BoostedTrees:
-        return BoostedTrees(self._binning.features, self._binning.edges, self.mean, tuple(trees))
+        """The model made of these trees."""
+        return BoostedTrees(self.binning.features, self.binning.edges, self.mean, tuple(trees))
 
 
 class _Job(NamedTuple):
@@ -156,34 +113,27 @@ class _Job(NamedTuple):
 
     part: int
     fits: int
-    work: Callable[[TaskCells | SpreadCells], Iterator[dict]]
+    work: Callable[[TaskCells], Iterator[dict]]
 
 
-def _run(
-    cells: DataFrame, jobs: Sequence[_Job], schema: str, load: int, task_cells: int
-) -> Iterator[dict]:
-    """The records of all jobs, in order. ``load`` is the number of cells that one job holds."""
-    if load > task_cells:
-        for job in jobs:
-            yield from job.work(SpreadCells(cells.where(F.col("part") == job.part), job.fits))
-        return
-
+def _run(cells: DataFrame, jobs: Sequence[_Job], schema: str) -> list[dict]:
+    """The records of all jobs, in order. Each job is one task."""
     record_schema = arrow_schema(schema)
 
     def run_job(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_cells = pa.Table.from_batches(batches)
-        job = jobs[own_cells["job"][0].as_py()]
-        records = list(job.work(TaskCells.whole(own_cells, job.fits)))
+        summary = pa.Table.from_batches(batches)
+        job = jobs[summary["job"][0].as_py()]
+        records = list(job.work(TaskCells.of_summary(summary, job.fits)))
         yield pa.RecordBatch.from_pylist(records, record_schema)
 
     parts = range(max(job.part for job in jobs) + 1)
     jobs_of_part = [[no for no, job in enumerate(jobs) if job.part == part] for part in parts]
     copies = cells.withColumn("job", F.explode(F.get(F.lit(jobs_of_part), "part")))
     records = copies.repartitionById(len(jobs), "job").mapInArrow(run_job, schema)
-    yield from records.toArrow().to_pandas().to_dict("records")
+    return records.toArrow().to_pandas().to_dict("records")
 
 
-def _draws(fits: Sequence[Boosting], widths: np.ndarray, every: int | None) -> Iterator[Draw]:
+def draws(fits: Sequence[Boosting], widths: Sequence[int]) -> Iterator[Draw]:
     """The random features and rows of each tree in turn."""
     shared, sample = fits[0], None
     sampled = any(fit.row_fraction < 1 for fit in fits)
@@ -195,53 +145,28 @@ def _draws(fits: Sequence[Boosting], widths: np.ndarray, every: int | None) -> I
             sample = RowSample(*mixers, [fit.row_fraction for fit in fits])
         shuffled = feature_draws.permutation(len(widths))
         features = np.sort(shuffled[: shared.features_per_tree(len(widths))])
-        measured = bool(every) and (tree_no + 1) % every == 0
-        yield Draw(len(fits), tuple(features), widths[features], sample, measured)
-
-
-def _boost(
-    cells: TaskCells | SpreadCells,
-    fits: Sequence[Boosting],
-    widths: Sequence[int],
-    every: int | None,
-) -> Iterator[tuple[Tree, list[list[float]]]]:
-    """Yield each tree and, after ``every`` so many, each fit's training and held-out error."""
-    upcoming = _draws(fits, np.array(widths), every)
-    while draws := list(islice(upcoming, fits[0].trees_per_pass)):
-        cells.begin(draws)
-        growers = [Grower(draw.widths, fits[: draw.fits]) for draw in draws]
-        while frontiers := {no: each.frontier for no, each in enumerate(growers) if each.frontier}:
-            for no, histogram in zip(frontiers, cells.histograms(frontiers)):
-                growers[no].split(histogram)
-        trees = [grower.finish() for grower in growers]
-        for draw, tree, errors in zip(draws, trees, cells.add(trees)):
-            errors = errors[: draw.fits if draw.measured else 0]
-            rmse = np.sqrt(np.abs(errors.imag) / errors.real).tolist()
-            yield tree._replace(feature=np.take(draw.features, tree.feature)), rmse
-
-
-def _trees(
-    settings: Boosting, widths: Sequence[int], patience: int | None, cells: TaskCells | SpreadCells
-) -> Iterator[dict]:
-    if patience is None:
-        yield from (tree._asdict() for tree, _ in _boost(cells, [settings], widths, None))
-        return
-    lowest, best_no = math.inf, 0
-    for tree_no, (tree, [(train, valid)]) in enumerate(_boost(cells, [settings], widths, 1)):
-        yield tree._asdict() | {"train_rmse": train, "valid_rmse": valid}
-        if valid < lowest:
-            lowest, best_no = valid, tree_no
-        if tree_no - best_no >= patience:
-            return
+        yield Draw(len(fits), tuple(features), np.take(widths, features), sample)
+
+
+def _boost(cells: TaskCells, fits: Sequence[Boosting], widths: Sequence[int]) -> Iterator[Tree]:
+    """Yield each tree once it has been added to the cells' predictions."""
+    for draw in draws(fits, widths):
+        cells.begin(draw)
+        grower = Grower(draw.widths, fits[: draw.fits])
+        while grower.frontier:
+            grower.split(grower.best_splits(cells.histogram(grower.frontier)))
+        cells.add(tree := grower.finish())
+        yield tree.on_features(draw.features)
+
+
+def _trees(settings: Boosting, widths: Sequence[int], cells: TaskCells) -> Iterator[dict]:
+    return (tree._asdict() for tree in _boost(cells, [settings], widths))
 
 
 def _errors(
-    fits: Sequence[Boosting],
-    widths: Sequence[int],
-    every: int,
-    batch: int,
-    cells: TaskCells | SpreadCells,
+    fits: Sequence[Boosting], widths: Sequence[int], every: int, batch: int, cells: TaskCells
 ) -> Iterator[dict]:
-    for trees, (_, errors) in enumerate(_boost(cells, fits, widths, every), start=1):
-        for fit, (_, rmse) in enumerate(errors):
-            yield {"batch": batch, "fit": fit, "trees": trees, "rmse": rmse}
+    for trees, _ in enumerate(_boost(cells, fits, widths), start=1):
+        if trees % every == 0:
+            for fit, rmse in enumerate(cells.held_out_rmse()):
+                yield {"batch": batch, "fit": fit, "trees": trees, "rmse": rmse}

@@ -14,10 +14,11 @@ import numpy as np
 
 from salescast.models.boosting.settings import Boosting
 
-TREE_SCHEMA = (
-    "depth bigint, feature array<bigint>, threshold array<bigint>, left array<bigint>, "
-    "gain array<double>, value array<double>"
-)
+TREE_COLUMNS = {
+    "depth": "bigint",
+    **dict.fromkeys(["feature", "threshold", "left"], "array<bigint>"),
+    **dict.fromkeys(["gain", "value"], "array<double>"),
+}
 
 _NO_SPLIT = np.iinfo(np.int32).max
 
@@ -43,7 +44,7 @@ class Tree(NamedTuple):
 
     @classmethod
     def from_record(cls, record: Mapping) -> "Tree":
-        """A tree from values that fit ``TREE_SCHEMA``."""
+        """A tree from values that fit ``TREE_COLUMNS``."""
         return cls(record["depth"], *(np.array(record[name]) for name in cls._fields[1:]))
 
     def to_record(self) -> dict:
@@ -66,6 +67,33 @@ class Tree(NamedTuple):
             nodes = self.left.take(nodes) + (own_bins > self.threshold.take(nodes))
         return nodes
 
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf."""
+        return self.value.take(self.descend(np.zeros(bins.shape[1], int), bins, self.depth))
+
+    def on_features(self, features: Sequence[int]) -> "Tree":
+        """The same tree, grown on these features, with their numbers among all features."""
+        return self._replace(feature=np.take(features, self.feature))
+
+
+class Splits(NamedTuple):
+    """For each open node: its sums, and the left side's sums, bin and score of its best split."""
+
+    whole: np.ndarray
+    left: np.ndarray
+    at: np.ndarray
+    score: np.ndarray
+
+    def to_bytes(self) -> bytes:
+        """The splits as one binary value."""
+        return np.array(self, complex).tobytes()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "Splits":
+        """The inverse of ``to_bytes``."""
+        whole, left, at, score = np.frombuffer(packed, complex).reshape(len(cls._fields), -1)
+        return cls(whole, left, at.real.astype(int), score.real)
+
 
 class Frontier(NamedTuple):
     """An unfinished tree, whose nodes from ``first_open`` on may still be split."""
@@ -92,19 +120,28 @@ class Grower:
         self._owners, self._sums = [np.arange(len(fits))], []
         self.frontier = Frontier(self._tree, 0)
 
-    def split(self, histogram: np.ndarray) -> None:
-        """Split each open node at its best bin, if that helps and the tree has room."""
+    def empty_histogram(self) -> np.ndarray:
+        """A histogram of the open nodes to which no row has been added."""
+        return np.zeros((self.frontier.open_nodes, self._widths.sum()), complex)
+
+    def best_splits(self, histogram: np.ndarray) -> Splits:
+        """Find each open node's best bin."""
         # Every feature's bins add up to the whole node, so one running sum serves all features.
         running = histogram.cumsum(axis=1)
         whole = running[:, self._widths[0] - 1, None]
         left = running - whole * self._feature_at
         right = whole - left
-        self._sums = self._sums or [whole[:, 0]]
+        allowed = np.minimum(left.real, right.real) >= self._least_rows[self._owners[-1], None]
+        scores = (_score(left, self._shared) + _score(right, self._shared)) * allowed
+        best = np.arange(len(scores)), scores.argmax(axis=1)
+        return Splits(whole[:, 0], left[best], best[1], scores[best])
 
+    def split(self, splits: Splits) -> None:
+        """Split each open node at its best bin, if that helps and the tree has room."""
+        whole, left, at, best_score = splits
+        self._sums = self._sums or [whole]
         shared, owner = self._shared, self._owners[-1]
-        allowed = np.minimum(left.real, right.real) >= self._least_rows[owner, None]
-        scores = (_score(left, shared) + _score(right, shared)) * allowed
-        best_score, own_score = scores.max(axis=1), _score(whole[:, 0], shared)
+        own_score = _score(whole, shared)
         gain = best_score - own_score
         chosen = np.flatnonzero(best_score > own_score * _LEAST_IMPROVEMENT)
         if shared.max_leaves:
@@ -113,10 +150,9 @@ class Grower:
 
         nodes, self.frontier = self.frontier.first_open + chosen, None
         if chosen.size:
-            at = scores.argmax(axis=1)[chosen]
-            self._sums.append(np.array([left[chosen, at], right[chosen, at]]).T.ravel())
+            self._sums.append(np.array([left, whole - left]).T[chosen].ravel())
             self._owners.append(owner[chosen].repeat(2))
-            self._add_level(nodes, at, gain[chosen])
+            self._add_level(nodes, at[chosen], gain[chosen])
 
     def finish(self) -> Tree:
         """The tree with the value of each node, scaled by its fit's learning rate."""

@@ -17,7 +17,11 @@ from salescast.operators.ordering import spread
 from salescast.session import side_by_side
 from salescast.sources.workspace import materialize
 
-LINEAR_MEMBERS = ("ridge", "lasso", "elasticnet")
+LINEAR_MEMBERS = {
+    "ridge": CrossValidation.ridge,
+    "lasso": CrossValidation.lasso,
+    "elasticnet": CrossValidation.elastic_net,
+}
 BOOSTED_MEMBERS = {"gbt_bagged": settings.BAGGED, "gbt_depthwise": settings.DEPTHWISE}
 FORECASTS = (*LINEAR_MEMBERS, *BOOSTED_MEMBERS, "voting", "stacking", "blending")
 
@@ -25,63 +29,103 @@ FORECASTS = (*LINEAR_MEMBERS, *BOOSTED_MEMBERS, "voting", "stacking", "blending"
 VOTE_SHARE = 0.94
 
 
-def _with_members(members: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    for name, member in members.items():
-        rows = member.transform(rows, name)
-    return rows
+def _pooled(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    return materialize(pool(as_examples(rows.drop("row_no", "fold"), label), [*features, LOT]))
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """The members, and the stack that learns from the features and the members' predictions."""
+class Vote:
+    """The mean of several members' predictions."""
 
     features: tuple[str, ...]
     members: Mapping[str, Model]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, pooled: DataFrame, features: Sequence[str], label: str) -> "Vote":
+        """Fit the linear members on rows that carry a ``fold``, the others on the pooled rows."""
+        folds, *boosted = side_by_side(
+            rows.sparkSession,
+            partial(CrossValidation, rows, features, label),
+            *(partial(fit_boosted, pooled, features, each) for each in BOOSTED_MEMBERS.values()),
+        )
+        linear = {name: select(folds).best.model for name, select in LINEAR_MEMBERS.items()}
+        return cls(tuple(features), linear | dict(zip(BOOSTED_MEMBERS, boosted)))
+
+    def transform(self, rows: DataFrame, output: str = "voting") -> DataFrame:
+        """Add a column per member, and their mean as ``output``."""
+        for name, member in self.members.items():
+            rows = member.transform(rows, name)
+        return rows.withColumn(output, sum(map(F.col, self.members)) / len(self.members))
+
+    def describe(self) -> dict:
+        """The model as JSON values."""
+        members = {name: member.describe() for name, member in self.members.items()}
+        return {"features": self.features, "members": members}
+
+    @classmethod
+    def restore(cls, saved: dict) -> "Vote":
+        """The inverse of ``describe``."""
+        members = {
+            name: (LinearModel if name in LINEAR_MEMBERS else BoostedTrees).restore(member)
+            for name, member in saved["members"].items()
+        }
+        return cls(tuple(saved["features"]), members)
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A vote, and the stack that learns from the features and the members' predictions."""
+
+    vote: Vote
     stack: BoostedTrees
     vote_share: float = VOTE_SHARE
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The columns that the members read."""
+        return self.vote.features
+
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> "Ensemble":
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, vote_share: float = VOTE_SHARE
+    ) -> "Ensemble":
         """Fit each member once on rows that carry a ``fold``, then the stack on the same rows."""
-        spark = rows.sparkSession
-        examples = as_examples(rows.drop("row_no", "fold"), label)
-        folds, pooled = side_by_side(
-            spark,
-            lambda: CrossValidation(rows, features, label),
-            lambda: materialize(pool(examples, [*features, LOT])),
-        )
-        boosted = side_by_side(
-            spark, *(partial(fit_boosted, pooled, features, s) for s in BOOSTED_MEMBERS.values())
-        )
-        linear = [each.best.model for each in (folds.ridge(), folds.lasso(), folds.elastic_net())]
-        members = dict(zip([*LINEAR_MEMBERS, *BOOSTED_MEMBERS], [*linear, *boosted]))
-        scored = materialize(_with_members(members, spread(pool(pooled, features))))
-        stack = fit_boosted(scored, [*features, *members], settings.STACKED)
-        return cls(tuple(features), members, stack)
+        pooled = _pooled(rows, features, label)
+        vote = Vote.fit(rows, pooled, features, label)
+        scored = materialize(vote.transform(spread(pool(pooled, features))))
+        stack = fit_boosted(scored, [*features, *vote.members], settings.STACKED)
+        return cls(vote, stack, vote_share)
 
     def transform(self, rows: DataFrame, output: str = "blending") -> DataFrame:
         """Add a column per member, ``voting``, ``stacking``, and the blend as ``output``."""
-        vote = sum(map(F.col, self.members)) / len(self.members)
-        voted = _with_members(self.members, rows).withColumn("voting", vote)
-        stacked = self.stack.transform(voted, "stacking")
+        stacked = self.stack.transform(self.vote.transform(rows), "stacking")
         blended = blend(F.col("voting"), F.col("stacking"), self.vote_share)
         return stacked.withColumn(output, blended)
 
     def describe(self) -> dict:
         """The model as JSON values."""
-        return {
-            "features": self.features,
-            "members": {name: member.describe() for name, member in self.members.items()},
-            "stack": self.stack.describe(),
-            "vote_share": self.vote_share,
-        }
+        own = {"stack": self.stack.describe(), "vote_share": self.vote_share}
+        return self.vote.describe() | own
 
     @classmethod
     def restore(cls, saved: dict) -> "Ensemble":
         """The inverse of ``describe``."""
-        members = {
-            name: (LinearModel if name in LINEAR_MEMBERS else BoostedTrees).restore(member)
-            for name, member in saved["members"].items()
-        }
-        stack = BoostedTrees.restore(saved["stack"])
-        return cls(tuple(saved["features"]), members, stack, saved["vote_share"])
+        return cls(Vote.restore(saved), BoostedTrees.restore(saved["stack"]), saved["vote_share"])
+
+
+def check_name(name: str) -> None:
+    """Fail unless this is the name of one of the eight forecasts."""
+    if name not in FORECASTS:
+        raise ValueError(f"There is no model {name}; choose one of: {', '.join(FORECASTS)}")
+
+
+def fit_named(name: str, rows: DataFrame, features: Sequence[str], label: str) -> Model:
+    """Fit one of the eight forecasts, and of the others only those that it is made of."""
+    check_name(name)
+    if name in LINEAR_MEMBERS:
+        return LINEAR_MEMBERS[name](CrossValidation(rows, features, label)).best.model
+    if name in BOOSTED_MEMBERS:
+        return fit_boosted(_pooled(rows, features, label), features, BOOSTED_MEMBERS[name])
+    if name == "voting":
+        return Vote.fit(rows, _pooled(rows, features, label), features, label)
+    return Ensemble.fit(rows, features, label, VOTE_SHARE if name == "blending" else 0.0)

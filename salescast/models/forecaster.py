@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.models.boosting.model import BoostedTrees
-from salescast.models.ensemble import Ensemble
+from salescast.models.ensemble import Ensemble, Vote
 from salescast.models.examples import Model, score_distinct
 from salescast.models.linear import LinearModel
 from salescast.models.sequence.network import SequenceModel
@@ -18,6 +18,7 @@ from salescast.sources.workspace import small_frame
 KINDS = {
     "linear": LinearModel,
     "boosted_trees": BoostedTrees,
+    "vote": Vote,
     "ensemble": Ensemble,
     "sequence": SequenceModel,
 }

@@ -26,10 +26,12 @@ def stopped_items(sales: DataFrame, since: int = FIRST_RECENT_MONTH) -> DataFram
     return item_activity(sales, since).where("is_inactive").drop("is_inactive")
 
 
-def item_counts(sales: DataFrame, requests: DataFrame) -> DataFrame:
+def item_counts(
+    sales: DataFrame, requests: DataFrame, since: int = FIRST_RECENT_MONTH
+) -> DataFrame:
     """One row that counts the distinct sold and requested items, and the inactive ones of each."""
     requested = requests.select("item_id", F.lit(True).alias("is_requested")).dropna().distinct()
-    items = item_activity(sales).join(requested, "item_id", "full")
+    items = item_activity(sales, since).join(requested, "item_id", "full")
     return items.agg(
         F.count("is_inactive").alias("sold_items"),
         F.count_if("is_inactive").alias("inactive_items"),

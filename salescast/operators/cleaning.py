@@ -22,6 +22,11 @@ class Limits:
     quantity: float = 1001
     price: float = 300_000
 
+    @property
+    def name(self) -> str:
+        """A folder name for what was stored under these limits."""
+        return f"below-{float(self.quantity)}-{float(self.price)}"
+
     def by_column(self) -> dict[str, float]:
         """The limit of each sales column."""
         return {"item_cnt_day": self.quantity, "item_price": self.price}
@@ -60,16 +65,24 @@ def rejected_sales(sales: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     return rejected.withColumn("failed_test", F.concat_ws("; ", *failures))
 
 
+def value_counts(sales: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+    """The ``count`` of each ``value`` of quantity and price, in ``kept`` sales and the others."""
+    marked = sales.withColumn("kept", is_kept(limits))
+    values = marked.unpivot("kept", list(limits.by_column()), "column_name", "value")
+    return values.dropna(subset=["value"]).groupBy(*values.columns).count()
+
+
+def outliers_among(counts: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+    """From ``value_counts``, each value that lies strictly above its column's limit."""
+    limit = F.when(F.col("column_name") == "item_price", limits.price).otherwise(limits.quantity)
+    above = counts.where(F.col("value") > limit).withColumnRenamed("value", "outlier_value")
+    return above.groupBy("column_name", "outlier_value").agg(F.sum("count").alias("row_count"))
+
+
 def outlier_values(sales: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Count each distinct value that lies strictly above its column's limit."""
-    quantities, prices = (
-        sales.where((F.col(name) > limit) & ~F.isnan(name)).select(
-            F.lit(name).alias("column_name"), F.col(name).alias("outlier_value")
-        )
-        for name, limit in limits.by_column().items()
-    )
-    values = quantities.unionByName(prices).groupBy("column_name", "outlier_value")
-    return values.agg(F.count("*").alias("row_count"))
+    beyond = (F.col("item_cnt_day") > limits.quantity) | (F.col("item_price") > limits.price)
+    return outliers_among(value_counts(sales.where(beyond), limits), limits)
 
 
 def priced_sales(sales: DataFrame) -> DataFrame:

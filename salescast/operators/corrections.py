@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.values import without_nans
 from salescast.months import MONTH
+from salescast.operators.cleaning import LIMITS, Limits
 from salescast.operators.monthly import LABEL, MONTHLY_KEY, monthly_labels
 from salescast.sources import schemas
 from salescast.sources.tables import KeyedTable
@@ -32,28 +33,34 @@ def current_versions(late_sales: DataFrame) -> DataFrame:
     return newest.select("record_id", "newest.*").select(*schemas.LATE_SALES)
 
 
-def apply_load(records: KeyedTable, load: DataFrame, version: int | None = None) -> None:
-    """Store the load's new records and those that are newer than their stored version."""
+def newer_versions(records: KeyedTable, offered: DataFrame, as_of: int | None = None) -> DataFrame:
+    """The offered records that are new or newer than the ``stored`` version, which is added."""
+    stored = records.fetch(offered, as_of).select("record_id", _version().alias("stored"))
+    is_newer = F.isnull("stored") | (_version() > F.col("stored"))
+    return offered.join(stored, "record_id", "left").where(is_newer)
+
+
+def apply_load(records: KeyedTable, load: DataFrame) -> None:
+    """Store the load's new and newer records. A load with none leaves the table as it is."""
     with Scratch(load.sparkSession) as scratch:
-        offered = scratch.hold(current_versions(load))
-        stored = records.fetch(offered).select("record_id", _version().alias("stored"))
-        is_newer = F.isnull("stored") | (_version() > F.col("stored"))
-        records.upsert(offered.join(stored, "record_id", "left").where(is_newer), version)
+        newer = scratch.hold(newer_versions(records, scratch.hold(current_versions(load))))
+        if not newer.isEmpty():
+            records.upsert(newer)
 
 
-def store_history(totals: KeyedTable, sales: DataFrame) -> None:
+def store_history(totals: KeyedTable, sales: DataFrame, limits: Limits = LIMITS) -> None:
     """Start the merged table from the closed books. A table that exists is left as it is."""
-    history = monthly_labels(sales).withColumnRenamed(LABEL, "history_cnt")
+    history = monthly_labels(sales, limits).withColumnRenamed(LABEL, "history_cnt")
     totals.upsert(_merged(history.withColumn("late", F.lit(None).cast("double"))), version=0)
 
 
-def merge_late_totals(totals: KeyedTable, current: DataFrame) -> None:
-    """Bring the late part of the stored totals in line with all current late records.
+def merge_late_totals(totals: KeyedTable, records: KeyedTable, limits: Limits = LIMITS) -> None:
+    """Bring the late part of the stored totals in line with the records of all deliveries.
 
     The late part is set, not added to, so merging twice changes nothing. Only totals that differ
     are written, and only their months of the history are read.
     """
-    late = monthly_labels(current).withColumnRenamed(LABEL, "late")
+    late = monthly_labels(records.read(), limits).withColumnRenamed(LABEL, "late")
     merged_before = totals.read().where(F.col("merge_action") != "unchanged")
     compared = late.join(merged_before.select(*MONTHLY_KEY, "late_cnt"), MONTHLY_KEY, "full")
     differing = compared.where(~F.col("late").eqNullSafe(F.col("late_cnt")))

@@ -35,6 +35,7 @@ OTHER_SHOP_TYPE = "NO_DATA"
 Patches = Mapping[str, Collection[int]]
 EFFECTIVE_PATCHES = {"Карты оплаты": (32,)}
 INTENDED_PATCHES = {"Игры": (26, 27, 28, 29, 30, 31), "Карты оплаты": (32,), "Чистые": (81, 82)}
+PATCH_SETS = {"effective": EFFECTIVE_PATCHES, "intended": INTENDED_PATCHES}
 
 
 def parse_shops(shops: DataFrame) -> DataFrame:

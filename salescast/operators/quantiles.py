@@ -46,7 +46,11 @@ def exact_quantiles(
     Missing values are skipped and null keys form groups. ``weight`` names a column that says how
     many times each row counts.
     """
-    ranked = rank_values(rows, keys, value, weight, slice_values)
+    copies = F.col(weight) if weight else F.lit(1)
+    values = rows.select(*keys, as_number(value).alias("value"), copies.alias("copies"))
+    counted = values.where(F.col("value").isNotNull()).groupBy(*keys, "value")
+    counts = materialize(counted.agg(F.sum("copies").alias("copies")))
+    ranked = rank_values(counts, keys, slice_values)
     return ranked.groupBy(*keys).agg(
         F.max("value_count").alias("value_count"),
         *(_quantile(level).alias(name) for name, level in levels.items()),
@@ -54,24 +58,15 @@ def exact_quantiles(
 
 
 def rank_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str | None = None,
-    slice_values: int = SLICE_VALUES,
+    counts: DataFrame, keys: Sequence[str], slice_values: int = SLICE_VALUES
 ) -> DataFrame:
-    """One row per group and distinct ``value``.
+    """Rank a stored table with the ``copies`` of each distinct ``value`` of each group.
 
-    ``copies`` counts the value, ``below`` the group's smaller values, and ``value_count`` all.
+    ``below`` counts the group's smaller values, and ``value_count`` all.
     """
-    copies = F.col(weight) if weight else F.lit(1)
-    values = rows.select(*keys, as_number(value).alias("value"), copies.alias("copies"))
-    values = values.where(F.col("value").isNotNull())
-    counts = values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
-
     # A thin sample tells which groups to slice and where. It steers the work, never the result.
     fraction = min(1.0, _PROBES_PER_SLICE / slice_values)
-    probes = values.sample(fraction, seed=0).select(*keys, "value").distinct()
+    probes = counts.sample(fraction, seed=0).select(*keys, "value")
     if _wide_groups(probes, keys, fraction * slice_values).isEmpty():
         return _rank_within(counts, keys, "value")
 

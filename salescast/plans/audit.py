@@ -12,6 +12,7 @@ from salescast.operators.activity import item_counts
 from salescast.operators.coverage import class_counts, with_coverage
 from salescast.operators.monthly import LABEL, item_month_matrix
 from salescast.operators.ordering import first_rows
+from salescast.plans.rules import RULES, Rules
 from salescast.session import side_by_side
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.workspace import materialize
@@ -43,19 +44,23 @@ LINKS = [
 
 
 def sales_audit_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Audit the sales and requests: store five detailed reports and return one row of counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    sales, requests = inputs.sales, inputs.requests
-    item_months = materialize(_item_months(sales))
+    sales, limits = inputs.sales, rules.limits
+    item_months, counts = side_by_side(
+        spark,
+        lambda: materialize(_item_months(sales, rules)),
+        lambda: materialize(cleaning.value_counts(sales, limits)),
+    )
     reports = {
-        "summary": lambda: _audit_summary(sales, item_months, requests),
+        "summary": lambda: _audit_summary(sales, item_months, inputs.requests, rules),
         "columns": lambda: profiling.profile_columns(sales),
         "item_month_matrix": lambda: item_month_matrix(item_months),
-        "outlier_values": lambda: cleaning.outlier_values(sales),
-        "box_stats": lambda: profiling.box_figures(sales),
-        "negative_prices": lambda: cleaning.negative_prices(cleaning.drop_outliers(sales)),
+        "outlier_values": lambda: cleaning.outliers_among(counts, limits),
+        "box_stats": lambda: profiling.box_figures(counts),
+        "negative_prices": lambda: cleaning.negative_prices(cleaning.drop_outliers(sales, limits)),
     }
 
     def write(name: str) -> DataFrame:
@@ -65,9 +70,9 @@ def sales_audit_report(
     return summary
 
 
-def _item_months(sales: DataFrame) -> DataFrame:
+def _item_months(sales: DataFrame, rules: Rules) -> DataFrame:
     """One small aggregate that serves the matrix and every count but that of pair history."""
-    kept = cleaning.is_kept()
+    kept = cleaning.is_kept(rules.limits)
     return sales.groupBy("item_id", MONTH).agg(
         net_sum(F.col("item_cnt_day")).alias("item_cnt_day"),
         F.count("*").alias("sales_rows"),
@@ -76,12 +81,14 @@ def _item_months(sales: DataFrame) -> DataFrame:
     )
 
 
-def _audit_summary(sales: DataFrame, item_months: DataFrame, requests: DataFrame) -> DataFrame:
+def _audit_summary(
+    sales: DataFrame, item_months: DataFrame, requests: DataFrame, rules: Rules
+) -> DataFrame:
     counts = ("sales_rows", "kept_rows", "negative_prices")
     of_sales = item_months.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-    of_items = item_counts(item_months, requests)
+    of_items = item_counts(item_months, requests, rules.inactive_since)
     sold_items = item_months.where(F.col("kept_rows") > 0)
-    covered = with_coverage(requests, cleaning.drop_outliers(sales), sold_items)
+    covered = with_coverage(requests, cleaning.drop_outliers(sales, rules.limits), sold_items)
     of_requests = covered.agg(F.count("*").alias("requests"), *class_counts())
     return profiling.merge_figures(of_sales, of_items, of_requests).select(*AUDIT_FIGURES)
 
@@ -118,14 +125,15 @@ def head_rows(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
     return first_rows(sales, [F.asc_nulls_last(name) for name in sales.columns], count, "row_no")
 
 
-def distinct_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+def distinct_outliers(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The quantities and prices above the outlier limits, and how often each occurs."""
-    return cleaning.outlier_values(Inputs(spark, input_dir).sales)
+    return cleaning.outlier_values(Inputs(spark, input_dir).sales, rules.limits)
 
 
-def box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Exact box-plot figures of quantity and price, before and after outliers are dropped."""
-    return profiling.box_figures(Inputs(spark, input_dir).sales)
+    counts = cleaning.value_counts(Inputs(spark, input_dir).sales, rules.limits)
+    return profiling.box_figures(materialize(counts))
 
 
 def corr_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,18 +7,19 @@ from salescast.operators import coverage
 from salescast.operators.activity import stopped_items
 from salescast.operators.cleaning import drop_outliers
 from salescast.operators.joins import lookup
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs
 
 
-def request_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_coverage(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Mark each request as having history for its pair, for its item only, or none."""
     inputs = Inputs(spark, input_dir)
-    return coverage.with_coverage(inputs.requests, drop_outliers(inputs.sales))
+    return coverage.with_coverage(inputs.requests, drop_outliers(inputs.sales, rules.limits))
 
 
-def coverage_by_shop(spark: SparkSession, input_dir: str) -> DataFrame:
+def coverage_by_shop(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Count each shop's requests by the history behind them."""
-    shops = request_coverage(spark, input_dir).groupBy("shop_id")
+    shops = request_coverage(spark, input_dir, rules).groupBy("shop_id")
     counts = shops.agg(
         F.count("*").alias("requests"),
         F.count_distinct("item_id").alias("requested_items"),
@@ -27,22 +28,22 @@ def coverage_by_shop(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.withColumn("pair_share", F.col(coverage.PAIR_HISTORY) / F.col("requests"))
 
 
-def pair_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def pair_history(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The complete daily sales of each request's shop and item."""
     inputs = Inputs(spark, input_dir)
-    return coverage.history_of_requests(inputs.requests, drop_outliers(inputs.sales))
+    return coverage.history_of_requests(inputs.requests, drop_outliers(inputs.sales, rules.limits))
 
 
-def inactive_item_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+def inactive_item_requests(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The requests for items that have stopped selling."""
     inputs = Inputs(spark, input_dir)
-    stopped = stopped_items(inputs.sales).select("item_id")
+    stopped = stopped_items(inputs.sales, rules.inactive_since).select("item_id")
     return lookup(inputs.requests, stopped, ["item_id"], "left_semi")
 
 
-def never_sold_items(spark: SparkSession, input_dir: str) -> DataFrame:
+def never_sold_items(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The requested items without one usable sale, and what the catalog knows about them."""
     inputs = Inputs(spark, input_dir)
-    unsold = coverage.unsold_items(inputs.requests, drop_outliers(inputs.sales))
+    unsold = coverage.unsold_items(inputs.requests, drop_outliers(inputs.sales, rules.limits))
     catalog = inputs.items.select("item_id", F.lit(True).alias("in_catalog"), "item_category_id")
     return unsold.join(catalog, "item_id", "left").fillna({"in_catalog": False})

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salescast.models import linear
 from salescast.models.boosting import search, settings
-from salescast.models.boosting.training import EarlyStopped, fit_boosted, fit_early_stopped
+from salescast.models.boosting.early_stopping import EarlyStopped, fit_early_stopped
+from salescast.models.boosting.training import fit_boosted
 from salescast.models.ensemble import FORECASTS, Ensemble
 from salescast.models.examples import LOT, ROWS, TOTAL, as_examples, pool, score_distinct
 from salescast.models.forecaster import Forecaster
@@ -18,14 +19,17 @@ from salescast.operators.features import feature_columns, history_and_requests
 from salescast.operators.monthly import LABEL, MONTHLY_KEY, monthly_labels
 from salescast.operators.ordering import spread, with_folds
 from salescast.plans.preparation import fit_codes
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.schemas import ddl
 from salescast.sources.workspace import materialize, small_frame
 
 
-def training_rows(inputs: Inputs, codes: CodeTables | None = None) -> DataFrame:
+def training_rows(
+    inputs: Inputs, codes: CodeTables | None = None, rules: Rules = RULES
+) -> DataFrame:
     """The monthly units with the four codes as model features."""
-    return (codes or fit_codes(inputs)).features(monthly_labels(inputs.sales))
+    return (codes or fit_codes(inputs, rules)).features(monthly_labels(inputs.sales, rules.limits))
 
 
 def in_folds(rows: DataFrame, folds: int = linear.FOLDS) -> DataFrame:
@@ -40,13 +44,24 @@ def fit_ridge_forecaster(inputs: Inputs) -> Forecaster:
 
 
 def fit_feature_table(
-    table: DataFrame, valid_month: int = LAST_KNOWN_MONTH, trees_per_pass: int = 1
+    table: DataFrame,
+    output_dir: str | None = None,
+    valid_month: int = LAST_KNOWN_MONTH,
+    trees_per_pass: int = settings.TREES_PER_PASS,
 ) -> EarlyStopped:
-    """Boost on all columns of a feature table until the validation month stops improving."""
-    examples = as_examples(table.where(F.col(MONTH) <= valid_month), LABEL)
-    boosting = replace(settings.EARLY_STOPPED, trees_per_pass=trees_per_pass)
-    features, is_validation = feature_columns(table), F.col(MONTH) == valid_month
-    return fit_early_stopped(examples, features, boosting, is_validation)
+    """Boost on all columns of a feature table until the validation month stops improving.
+
+    The trees are kept in the output folder as they grow. Any job with that folder takes up a
+    stopped fit where it left off, and reuses a finished one.
+    """
+    return fit_early_stopped(
+        as_examples(table.where(F.col(MONTH) <= valid_month), LABEL),
+        feature_columns(table),
+        settings.EARLY_STOPPED,
+        is_validation=F.col(MONTH) == valid_month,
+        trees_per_pass=trees_per_pass,
+        state_dir=output_dir and Outputs(table.sparkSession, output_dir).path("boosting_state"),
+    )
 
 
 def _linear_folds(inputs: Inputs, codes: CodeTables | None = None) -> linear.CrossValidation:
@@ -114,9 +129,11 @@ def stacking_ensemble(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def early_stop_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def early_stop_curve(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Training and validation error after each tree boosted on the feature table."""
-    fit = fit_feature_table(Inputs(spark, input_dir).features)
+    fit = fit_feature_table(Inputs(spark, input_dir).features, output_dir)
     rows = (
         (no, train, valid, no == fit.best_round, fit.train_rows, fit.valid_rows, fit.baseline_rmse)
         for no, (train, valid) in enumerate(zip(fit.train_rmse, fit.valid_rmse), start=1)
@@ -129,9 +146,11 @@ def early_stop_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the feature table's columns by their share of the early-stopped model's split gain."""
-    return fit_feature_table(Inputs(spark, input_dir).features).model.importance(spark)
+    return fit_feature_table(Inputs(spark, input_dir).features, output_dir).model.importance(spark)
 
 
 def sequence_training_curve(
@@ -166,9 +185,11 @@ def random_search_depthwise(
     return _search(Inputs(spark, input_dir), 5, settings.DEPTHWISE, search.DEPTHWISE_SPACE, trials)
 
 
-def random_search_default(spark: SparkSession, input_dir: str, trials: int = 30) -> DataFrame:
-    """A quick search around the untuned trees, to see whether a full search is worth its time."""
-    return _search(Inputs(spark, input_dir), 3, settings.DEFAULT, search.QUICK_SPACE, trials)
+def random_search_default(
+    spark: SparkSession, input_dir: str, trials: int = search.TRIALS
+) -> DataFrame:
+    """Try random settings around the untuned trees, of up to 300 trees each, on three folds."""
+    return _search(Inputs(spark, input_dir), 3, settings.DEFAULT, search.SHORT_SPACE, trials)
 
 
 def batch_score(

@@ -5,22 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.functions.values import clip
+from salescast.functions.values import clip, rmse
 from salescast.models.boosting import settings
 from salescast.models.boosting.training import fit_boosted
-from salescast.models.ensemble import FORECASTS, Ensemble
+from salescast.models.ensemble import FORECASTS, Ensemble, check_name, fit_named
 from salescast.models.examples import Model, as_examples, pool, score_distinct, training_error
 from salescast.models.forecaster import Forecaster
+from salescast.models.linear import CrossValidation
 from salescast.models.sequence.training import fit_sequence
-from salescast.months import FORECAST_MONTH, MONTH
+from salescast.months import FORECAST_MONTH, LAST_KNOWN_MONTH, MONTH
+from salescast.operators.corrections import merge_late_totals
 from salescast.operators.correlation import most_correlated
-from salescast.operators.dimensions import CODES, UNKNOWN_CODE
+from salescast.operators.dimensions import CODES, UNKNOWN_CODE, CodeTables
 from salescast.operators.joins import lookup
-from salescast.operators.monthly import LABEL, PAIR, monthly_labels
+from salescast.operators.monthly import LABEL, MONTHLY_KEY, PAIR, monthly_labels
 from salescast.operators.ordering import spread
 from salescast.plans.audit import table_profile
+from salescast.plans.features import rebuild_engineered_features
 from salescast.plans.fitting import fit_feature_table, in_folds, training_rows
+from salescast.plans.loading import late_records, stored_totals
 from salescast.plans.preparation import fit_codes
+from salescast.plans.rules import RULES, Rules
 from salescast.session import side_by_side
 from salescast.sources import submissions
 from salescast.sources.folders import Inputs, Outputs
@@ -29,7 +34,11 @@ from salescast.sources.workspace import materialize
 
 
 def forecast_ensemble(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Write eight submissions: five models on the four codes, their vote, a stack and a blend.
 
@@ -37,8 +46,8 @@ def forecast_ensemble(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     inputs.require("sales_train", "forecast_requests", "sample_submission")
-    codes = fit_codes(inputs)
-    ensemble = Ensemble.fit(in_folds(training_rows(inputs, codes)), CODES, LABEL)
+    codes = fit_codes(inputs, rules)
+    ensemble = Ensemble.fit(in_folds(training_rows(inputs, codes, rules)), CODES, LABEL)
     scored = score_distinct(ensemble, codes.features(inputs.requests), "blending")
     forecasts = materialize(scored.select("id", *FORECASTS))
     submissions.check_complete(inputs.requests, forecasts, FORECASTS)
@@ -50,14 +59,81 @@ def forecast_ensemble(
     return result
 
 
+def forecast_chosen_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    model: str = "ridge",
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Write the submission of one of the ensemble's eight models, fitting only what it is made of.
+
+    They are ridge, lasso, elasticnet, gbt_bagged, gbt_depthwise, voting, stacking and blending.
+    """
+    check_name(model)
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("sales_train", "forecast_requests", "sample_submission")
+    monthly = monthly_labels(inputs.sales, rules.limits)
+    forecaster = _fit_forecaster(model, fit_codes(inputs, rules), monthly)
+    forecaster.save(outputs.path(f"forecasters/{model}"))
+    forecasts = materialize(forecaster.forecast(inputs.requests, LABEL))
+    submissions.check_complete(inputs.requests, forecasts, [LABEL])
+    result = materialize(submissions.fill_template(inputs.template, forecasts))
+    write_submission(outputs, model, result, single_file)
+    return result.select("id", F.lit(model).alias("model_name"), LABEL)
+
+
+def _fit_forecaster(name: str, codes: CodeTables, monthly: DataFrame) -> Forecaster:
+    return Forecaster(codes, fit_named(name, in_folds(codes.features(monthly)), CODES, LABEL))
+
+
+def refresh_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Take in late sales, fit ridge again, and reissue the submission beside the first forecast.
+
+    The first run stores the history's totals and the model without late sales. Later runs need only
+    the new delivery, and never read the daily history.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("late_sales", "forecast_requests", "sample_submission")
+    totals, codes = stored_totals(inputs, outputs, rules), fit_codes(inputs, rules)
+    first_dir = outputs.path(f"forecasters/first-{rules.rule_set}-{rules.limits.name}")
+    if not Forecaster.is_saved(spark, first_dir):
+        history = totals.read(as_of=0).select(*MONTHLY_KEY, LABEL)
+        _fit_forecaster("ridge", codes, history).save(first_dir)
+
+    merge_late_totals(totals, late_records(inputs, outputs), rules.limits)
+    rows = in_folds(codes.features(totals.read().select(*MONTHLY_KEY, LABEL)))
+    best = CrossValidation(rows, CODES, LABEL).ridge().best
+    refreshed = Forecaster(codes, best.model)
+    refreshed.save(outputs.path("forecasters/refreshed"))
+
+    first = Forecaster.load(spark, first_dir).forecast(inputs.requests, "first_forecast")
+    forecasts = refreshed.forecast(first, LABEL).drop(*PAIR)
+    result = materialize(submissions.fill_template(inputs.template, forecasts))
+    write_submission(outputs, "refreshed", result, single_file)
+    count, units = rows.agg(F.count("*"), F.sum(LABEL)).first()
+    return _with_figures(result, alpha=best.alpha, train_rows=count, train_units=units)
+
+
 def forecast_sequence(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Write a submission from a small recurrent network that reads the four codes in turn."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     inputs.require("sales_train", "forecast_requests")
-    codes = fit_codes(inputs)
-    rows = materialize(training_rows(inputs, codes))
+    codes = fit_codes(inputs, rules)
+    rows = materialize(training_rows(inputs, codes, rules))
     network, _ = fit_sequence(rows, CODES, LABEL, outputs.path("sequence_state"))
     forecaster = Forecaster(codes, network)
     forecaster.save(outputs.path("forecasters/sequence"))
@@ -75,33 +151,62 @@ def forecast_feature_table(
     single_file: bool = False,
     month: int = FORECAST_MONTH,
     features_dir: str | None = None,
-    trees_per_pass: int = 1,
+    trees_per_pass: int = settings.TREES_PER_PASS,
 ) -> DataFrame:
     """Write a clipped submission from boosted trees on a prebuilt feature table.
 
     Boosting stops early on the month before. A pair with several rows gets their mean forecast.
-    ``features_dir`` names the folder that holds the table, if that is not the input folder. On a
-    table of millions of rows, ``trees_per_pass=10`` cuts the number of passes to a tenth.
+    ``features_dir`` names the folder that holds the table, if that is not the input folder. A run
+    that was stopped resumes with the trees that it had.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     inputs.require("forecast_requests", "sample_submission")
     table = Inputs(spark, features_dir or input_dir).features
-    fit = fit_feature_table(table, month - 1, trees_per_pass)
-    scored = fit.model.transform(spread(table.where(F.col(MONTH) == month)))
-    by_pair = scored.groupBy(*PAIR).agg(
+    fit = fit_feature_table(table, output_dir, month - 1, trees_per_pass)
+    result = _clipped_forecasts(inputs, fit.model, table.where(F.col(MONTH) == month))
+    write_submission(outputs, "feature_table", result, single_file)
+    return _with_figures(result, best_round=fit.best_round, valid_rmse=min(fit.valid_rmse))
+
+
+def forecast_from_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Write a clipped submission from each pair's earlier sales, with no prebuilt feature table.
+
+    The result also holds the model's error in the last known month, beside those of predicting the
+    mean and of repeating the month before.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs.require("forecast_requests", "sample_submission")
+    table = rebuild_engineered_features(spark, input_dir, outputs.folder, rules)
+    fit = fit_feature_table(table, output_dir)
+    result = _clipped_forecasts(inputs, fit.model, table.where(F.col(MONTH) == FORECAST_MONTH))
+    write_submission(outputs, "from_history", result, single_file)
+    validation = table.where(F.col(MONTH) == LAST_KNOWN_MONTH)
+    return _with_figures(
+        result.drop("scored_rows"),
+        train_rows=fit.train_rows,
+        valid_rows=fit.valid_rows,
+        best_round=fit.best_round,
+        valid_rmse=min(fit.valid_rmse),
+        baseline_rmse=fit.baseline_rmse,
+        last_month_rmse=validation.agg(rmse(F.col(LABEL), F.col("cnt_lag_1"))).first()[0],
+    )
+
+
+def _clipped_forecasts(inputs: Inputs, model: Model, month: DataFrame) -> DataFrame:
+    """For each id of the template, the mean forecast of its pair's rows, and how many they are."""
+    by_pair = model.transform(spread(month)).groupBy(*PAIR).agg(
         F.avg(clip(F.col("prediction"), *UNITS_RANGE)).alias(LABEL),
         F.count("*").alias("scored_rows"),
     )
     forecasts = lookup(inputs.requests, by_pair, PAIR).drop(*PAIR)
-    result = materialize(submissions.fill_template(inputs.template, forecasts))
-    write_submission(outputs, "feature_table", result, single_file)
-    return result.withColumns(
-        {
-            "scored_rows": F.zeroifnull("scored_rows"),
-            "best_round": F.lit(fit.best_round).cast("bigint"),
-            "valid_rmse": F.lit(min(fit.valid_rmse)),
-        }
-    )
+    filled = submissions.fill_template(inputs.template, forecasts)
+    return materialize(filled.fillna(0, "scored_rows"))
 
 
 def forecast_daily_baseline(
@@ -131,9 +236,11 @@ def forecast_daily_baseline(
     return _with_training_error(forecasts, trees, pooled)
 
 
-def last_month_forecasts(inputs: Inputs, month: int = FORECAST_MONTH) -> DataFrame:
+def last_month_forecasts(
+    inputs: Inputs, month: int = FORECAST_MONTH, rules: Rules = RULES
+) -> DataFrame:
     """Forecast each request's clipped units of the month before, or 0 if it sold none."""
-    previous = monthly_labels(inputs.sales.where(F.col(MONTH) == month - 1))
+    previous = monthly_labels(inputs.sales.where(F.col(MONTH) == month - 1), rules.limits)
     units = clip(F.coalesce(LABEL, F.lit(0.0)), *UNITS_RANGE)
     return inputs.requests.join(previous, PAIR, "left").select("id", units.alias(LABEL))
 
@@ -144,15 +251,24 @@ def last_month_submission(
     output_dir: str | None = None,
     single_file: bool = False,
     month: int = FORECAST_MONTH,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Write the forecast to beat, that next month repeats the last, and return what was written."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    forecasts = submissions.fill_template(inputs.template, last_month_forecasts(inputs, month))
+    repeated = last_month_forecasts(inputs, month, rules)
+    forecasts = submissions.fill_template(inputs.template, repeated)
     path = write_submission(outputs, "last_month", forecasts, single_file)
     return submissions.read_submission(spark, path)
 
 
 def _with_training_error(forecasts: DataFrame, model: Model, examples: DataFrame) -> DataFrame:
     rows, error = training_error(model, examples)
-    figures = {"train_rows": F.lit(rows).cast("bigint"), "train_rmse": F.lit(error)}
-    return forecasts.withColumns(figures)
+    return _with_figures(forecasts, train_rows=rows, train_rmse=error)
+
+
+def _with_figures(forecasts: DataFrame, **figures: float) -> DataFrame:
+    """Add columns that are the same in every row."""
+    kinds = {int: "bigint", float: "double"}
+    return forecasts.withColumns(
+        {name: F.lit(value).cast(kinds[type(value)]) for name, value in figures.items()}
+    )

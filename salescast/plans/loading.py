@@ -1,13 +1,16 @@
 """Getting data in and out: CSV exports, the catalog, and sales that are reported late."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.months import MONTH
 from salescast.operators import corrections
 from salescast.operators.joins import join_on
 from salescast.operators.monthly import MONTHLY_KEY
+from salescast.plans.rules import RULES, Rules
 from salescast.sources import exports, files, schemas
 from salescast.sources.csv_files import CSV_FILES, read_csv
 from salescast.sources.folders import Inputs, Outputs
@@ -18,8 +21,9 @@ from salescast.sources.tables import KeyedTable
 def _exports(inputs: Inputs) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """One row per file of ``sales_files``, and the function that reads such rows into lines."""
     source = inputs.locate("sales_files")
-    if any(files.find(inputs.spark, source, CSV_FILES)):
-        return exports.list_files(inputs.spark, source), exports.lines_of_files
+    listing = files.listing(inputs.spark, source, CSV_FILES)
+    if files.is_folder(inputs.spark, source) and not listing.isEmpty():
+        return listing, partial(exports.lines_of_files, source)
     return inputs.declared("sales_files"), exports.lines_of_table
 
 
@@ -28,14 +32,15 @@ def ingest_sales_csv(
 ) -> DataFrame:
     """Load the shops' CSV exports into a typed table, and quarantine the lines that do not fit.
 
-    ``sales_files`` is either a folder of CSV files or a table with one row per file. Files that
-    were loaded before are skipped. The result tells what became of each line loaded so far.
+    ``sales_files`` is either a table with one row per file or a folder of CSV files, which go by
+    their path within it. Files that were loaded before are skipped. The result tells what became of
+    each line loaded so far.
     """
     delivered, read_lines = _exports(Inputs(spark, input_dir))
     loaded = exports.LoadedExports(spark, Outputs(spark, output_dir).path("loaded_exports"))
     new = loaded.unseen(delivered)
     if not new.isEmpty():
-        loaded.load(read_lines(new))
+        loaded.load(new, read_lines(new))
     return loaded.every_line()
 
 
@@ -45,6 +50,19 @@ def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     return exports.infer_types(read_lines(delivered))
 
 
+def load_csv_inferred(
+    spark: SparkSession, input_dir: str, file_name: str | None = None
+) -> DataFrame:
+    """Load CSV files of any layout: a row per value, in the type inferred for its file's column.
+
+    With ``file_name``, that one file comes as a table with its header's names instead.
+    """
+    delivered, read_lines = _exports(Inputs(spark, input_dir))
+    if file_name is None:
+        return exports.typed_values(read_lines(delivered))
+    return exports.typed_table(read_lines(delivered.where(F.col("file_name") == file_name)))
+
+
 def catalog_csv_roundtrip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,29 +73,41 @@ def catalog_csv_roundtrip(
     return read_csv(spark, path, {**schemas.ITEMS, **schemas.CATEGORIES})
 
 
+def late_records(inputs: Inputs, outputs: Outputs) -> KeyedTable:
+    """The stored records of all deliveries so far, after taking in the present one load by load."""
+    path = outputs.path("late_records")
+    records = KeyedTable(inputs.spark, path, schemas.LATE_SALES, ["record_id"])
+    for load in as_loads(inputs.late_sales):
+        corrections.apply_load(records, load)
+    return records
+
+
+def stored_totals(inputs: Inputs, outputs: Outputs, rules: Rules) -> KeyedTable:
+    """The stored monthly totals. The history is added up once for each pair of limits."""
+    path = outputs.path(f"merged_totals/{rules.limits.name}")
+    columns = corrections.MERGED_TOTALS
+    totals = KeyedTable(inputs.spark, path, columns, MONTHLY_KEY, MONTH, compact_after=None)
+    if totals.version() < 0:
+        corrections.store_history(totals, inputs.sales, rules.limits)
+    return totals
+
+
 def upsert_late_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the late-reported sales, load by load, to a table of each record's current version."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    records = KeyedTable(spark, outputs.path("late_records"), schemas.LATE_SALES, ["record_id"])
-    for load in as_loads(inputs, "late_sales"):
-        corrections.apply_load(records, load)
-    return records.read()
+    return late_records(Inputs(spark, input_dir), Outputs(spark, output_dir)).read()
 
 
 def merge_monthly_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Merge the late-reported sales into stored monthly totals.
 
-    The history is added up by the first run only; later runs read just the late sales.
+    The history is added up by the first run only. Later runs read just the late sales, which need
+    not repeat those of earlier deliveries.
     """
-    inputs, path = Inputs(spark, input_dir), Outputs(spark, output_dir).path("merged_totals")
-    totals = KeyedTable(
-        spark, path, corrections.MERGED_TOTALS, MONTHLY_KEY, partition_by=MONTH, compact_after=None
-    )
-    if totals.version() < 0:
-        corrections.store_history(totals, inputs.sales)
-    corrections.merge_late_totals(totals, corrections.current_versions(inputs.late_sales))
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    totals = stored_totals(inputs, outputs, rules)
+    corrections.merge_late_totals(totals, late_records(inputs, outputs), rules.limits)
     return totals.read().drop("history_cnt")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.values import blend, clip, column, rmse, without_nans
-from salescast.models.ensemble import VOTE_SHARE, Ensemble
+from salescast.models.ensemble import VOTE_SHARE, fit_named
 from salescast.models.examples import score_distinct
 from salescast.months import FORECAST_MONTH, MONTH
 from salescast.operators.dimensions import CODES
@@ -104,7 +104,7 @@ def ensemble_votes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each request's five member forecasts, their vote, and how far the members disagree."""
     inputs = Inputs(spark, input_dir)
     codes = fit_codes(inputs)
-    ensemble = Ensemble.fit(in_folds(training_rows(inputs, codes)), CODES, LABEL)
-    scored = score_distinct(ensemble, codes.features(inputs.requests))
-    disagreement = F.greatest(*ensemble.members) - F.least(*ensemble.members)
-    return scored.select("id", *ensemble.members, "voting", disagreement.alias("disagreement"))
+    vote = fit_named("voting", in_folds(training_rows(inputs, codes)), CODES, LABEL)
+    scored = score_distinct(vote, codes.features(inputs.requests), "voting")
+    disagreement = F.greatest(*vote.members) - F.least(*vote.members)
+    return scored.select("id", *vote.members, "voting", disagreement.alias("disagreement"))

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.functions.values import net_sum
+from salescast.months import MONTH
 from salescast.operators import dimensions
-from salescast.operators.dimensions import CodeTables
-from salescast.operators.monthly import monthly_labels, monthly_totals
+from salescast.operators.activity import item_activity
+from salescast.operators.dimensions import ITEM_CODES, CodeTables
+from salescast.operators.monthly import LABEL, monthly_labels, monthly_totals
 from salescast.operators.profiling import stack
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs, Outputs
+from salescast.sources.workspace import materialize
 
+# What ``settings_impact`` tries unless it is given others.
+TRIAL_RULES = Rules(quantity_limit=1500, price_limit=5000, inactive_since=22, rule_set="intended")
 
-def fit_codes(inputs: Inputs) -> CodeTables:
+
+def fit_codes(inputs: Inputs, rules: Rules = RULES) -> CodeTables:
     """The codes of all shops and items in an input folder."""
-    return CodeTables.fit(inputs.shops, inputs.items, inputs.categories)
+    return CodeTables.fit(inputs.shops, inputs.items, inputs.categories, rules.patches)
 
 
 def stored_codes(inputs: Inputs, folder: str) -> CodeTables:
@@ -29,9 +37,9 @@ def with_names(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return dimensions.join_dimensions(rows, shops, inputs.items, categories)
 
 
-def monthly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Units that each shop sold of each item in each month, without outliers."""
-    return monthly_totals(Inputs(spark, input_dir).sales)
+    return monthly_totals(Inputs(spark, input_dir).sales, rules.limits)
 
 
 def shop_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,36 +47,70 @@ def shop_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return dimensions.code_shops(Inputs(spark, input_dir).shops)
 
 
-def item_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_features(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each item's type and subtype, read from its category's name, and their codes."""
     inputs = Inputs(spark, input_dir)
-    return dimensions.code_items(inputs.items, inputs.categories)
+    return dimensions.code_items(inputs.items, inputs.categories, rules.patches)
 
 
-def training_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Store the monthly units of each shop and item, without outliers, with the four codes.
 
     The sales are added up first, so the codes are joined to months rather than to days.
     """
     inputs = Inputs(spark, input_dir)
-    coded = fit_codes(inputs).attach(monthly_labels(inputs.sales))
+    coded = fit_codes(inputs, rules).attach(monthly_labels(inputs.sales, rules.limits))
     return Outputs(spark, output_dir).write("training_table", coded)
 
 
-def request_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Store the forecast requests with the same four codes that the training table has."""
     inputs = Inputs(spark, input_dir)
-    coded = fit_codes(inputs).attach(inputs.requests)
+    coded = fit_codes(inputs, rules).attach(inputs.requests)
     return Outputs(spark, output_dir).write("request_table", coded)
 
 
+def settings_impact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = TRIAL_RULES
+) -> DataFrame:
+    """Store the training table under a chain's own rules, and show per item what they change."""
+    inputs = Inputs(spark, input_dir)
+    by_month = inputs.sales.groupBy("item_id", MONTH)
+    uncleaned = materialize(by_month.agg(net_sum(F.col("item_cnt_day")).alias("item_cnt_day")))
+    items = uncleaned.select("item_id").union(inputs.items.select("item_id")).dropna().distinct()
+    sides = {
+        "default": (RULES, monthly_labels(inputs.sales)),
+        "own": (rules, training_table(spark, input_dir, output_dir, rules)),
+    }
+    for side, (its_rules, monthly) in sides.items():
+        totals = monthly.groupBy("item_id").agg(F.count("*").alias("n"), F.sum(LABEL).alias(LABEL))
+        activity = item_activity(uncleaned, its_rules.inactive_since)
+        codes = dimensions.code_items(inputs.items, inputs.categories, its_rules.patches)
+        joined = items
+        for table in (totals, activity, codes):
+            joined = joined.join(table, "item_id", "left")
+        figures = F.struct(
+            F.zeroifnull("n").alias("rows"),
+            F.zeroifnull(LABEL).alias("units"),
+            F.col("is_inactive").eqNullSafe(True).alias("inactive"),
+            *ITEM_CODES,
+        )
+        items = joined.select(*items.columns, figures.alias(side))
+    names = items.schema["own"].dataType.fieldNames()
+    both = (F.col(side)[name].alias(f"{side}_{name}") for name in names for side in sides)
+    return items.select("item_id", *both, (F.col("default") != F.col("own")).alias("changed"))
+
+
 def category_type_subtype(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how each category splits under both sets of name patches, and how many items it has."""
     inputs = Inputs(spark, input_dir)
-    rule_sets = {"effective": dimensions.EFFECTIVE_PATCHES, "intended": dimensions.INTENDED_PATCHES}
     splits = stack(
         dimensions.parse_categories(inputs.categories, patches).withColumn("rule_set", F.lit(name))
-        for name, patches in rule_sets.items()
+        for name, patches in dimensions.PATCH_SETS.items()
     )
     sizes = inputs.items.groupBy("item_category_id").count()
     return splits.join(sizes, "item_category_id", "left").select(

@@ -10,6 +10,7 @@ from salescast.operators import cleaning
 from salescast.operators.correlation import weighted_correlation
 from salescast.operators.joins import join_on
 from salescast.operators.quantiles import QUARTILES, exact_quantiles
+from salescast.plans.rules import RULES, Rules
 from salescast.session import side_by_side
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.workspace import materialize
@@ -20,38 +21,48 @@ log = logging.getLogger(__name__)
 DONOR_GROUP = (4, 32, 2973)
 
 
-def clean_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _kept_sales(spark: SparkSession, input_dir: str, rules: Rules) -> DataFrame:
+    return cleaning.drop_outliers(Inputs(spark, input_dir).sales, rules.limits)
+
+
+def clean_sales(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """Store the daily sales without outliers and with negative prices repaired.
 
     Every input row ends up in ``clean_sales`` or, with the test it failed, in ``quarantine``.
     """
     sales, outputs = Inputs(spark, input_dir).sales, Outputs(spark, output_dir)
+    kept = cleaning.drop_outliers(sales, rules.limits)
     clean, _ = side_by_side(
         spark,
-        lambda: outputs.write("clean_sales", cleaning.repair_prices(cleaning.drop_outliers(sales))),
-        lambda: outputs.write("quarantine", cleaning.rejected_sales(sales)),
+        lambda: outputs.write("clean_sales", cleaning.repair_prices(kept)),
+        lambda: outputs.write("quarantine", cleaning.rejected_sales(sales, rules.limits)),
     )
     return clean
 
 
-def negative_price_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def negative_price_rows(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The sales with a negative price, and how many sound prices there are to repair each from."""
-    return cleaning.with_donor_counts(cleaning.drop_outliers(Inputs(spark, input_dir).sales))
+    return cleaning.with_donor_counts(_kept_sales(spark, input_dir, rules))
 
 
-def median_price_by_group(spark: SparkSession, input_dir: str) -> DataFrame:
+def median_price_by_group(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The exact median price of every item in every shop and month."""
-    return cleaning.median_prices(cleaning.drop_outliers(Inputs(spark, input_dir).sales))
+    return cleaning.median_prices(_kept_sales(spark, input_dir, rules))
 
 
 def repair_price_single_donor(
-    spark: SparkSession, input_dir: str, donor: tuple[int, int, int] = DONOR_GROUP
+    spark: SparkSession,
+    input_dir: str,
+    donor: tuple[int, int, int] = DONOR_GROUP,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Replace all negative prices with the median price of one month, shop and item.
 
     This suits a known, single fault. Where negative prices are scattered, use ``clean_sales``.
     """
-    sales = cleaning.drop_outliers(Inputs(spark, input_dir).sales)
+    sales = _kept_sales(spark, input_dir, rules)
     found = cleaning.median_prices(cleaning.group_sales(sales, *donor)).first()
     price = found.median_price if found else None
     log.info("Median price of month %d, shop %d, item %d: %s", *donor, price)
@@ -63,12 +74,12 @@ def item_price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     return without_nans(cleaning.unusual_prices(Inputs(spark, input_dir).sales))
 
 
-def category_price_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def category_price_profile(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Per category: exact price quartiles, units sold, and how price and quantity correlate."""
     inputs = Inputs(spark, input_dir)
     category, price, quantity = ["item_category_id"], "item_price", "item_cnt_day"
     # Equal sales of an item are counted first, so that a best-seller enters the join as few rows.
-    sales = cleaning.priced_sales(cleaning.drop_outliers(inputs.sales))
+    sales = cleaning.priced_sales(cleaning.drop_outliers(inputs.sales, rules.limits))
     counts = materialize(
         sales.groupBy("item_id", price, quantity)
         .count()

@@ -6,6 +6,7 @@ from salescast.functions.values import without_nans
 from salescast.operators import activity, monthly
 from salescast.operators.joins import join_on
 from salescast.plans.preparation import with_names
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs
 
 
@@ -21,15 +22,15 @@ def pivot_item_month(spark: SparkSession, input_dir: str) -> DataFrame:
     return monthly.item_month_matrix(Inputs(spark, input_dir).sales)
 
 
-def inactive_items(spark: SparkSession, input_dir: str) -> DataFrame:
+def inactive_items(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The items that once sold, but whose recent sales and returns add up to nothing."""
-    return activity.stopped_items(Inputs(spark, input_dir).sales)
+    return activity.stopped_items(Inputs(spark, input_dir).sales, rules.inactive_since)
 
 
-def shop_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+def shop_activity(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Find shops that are new, closed or listed twice, and how many requests depend on each."""
     inputs = Inputs(spark, input_dir)
-    return activity.shop_status(inputs.shops, inputs.sales, inputs.requests)
+    return activity.shop_status(inputs.shops, inputs.sales, inputs.requests, rules.inactive_since)
 
 
 def city_type_month_totals(spark: SparkSession, input_dir: str) -> DataFrame:

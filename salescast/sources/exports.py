@@ -4,7 +4,7 @@ Both readers yield the same table of non-empty lines: ``file_name``, the file's
 (null if the header is malformed), ``line_no`` and the raw ``line``. The rest works line by line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions import csv_text
@@ -23,11 +23,6 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _CHUNK_LINES = 1000
 
 
-def _file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it with URI escapes."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def lines_of_table(exports: DataFrame) -> DataFrame:
     """The lines of a table of ``file_name`` and ``content``.
 
@@ -47,17 +42,17 @@ def lines_of_table(exports: DataFrame) -> DataFrame:
     return _non_empty(lines.withColumns({"line_no": line_no, "line": F.col("col")}))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``path`` of each CSV file in a folder. No file is opened."""
-    listing = spark.read.load(files.literal(folder), "binaryFile", pathGlobFilter=CSV_FILES)
-    return listing.select(_file_name().alias("file_name"), "path")
+def lines_of_files(folder: str, listing: DataFrame) -> DataFrame:
+    """The lines of those files of a folder that are listed. A large one is read by several tasks.
 
-
-def lines_of_files(listing: DataFrame) -> DataFrame:
-    """The lines of the listed files. A large file is read in blocks by several tasks."""
-    paths = [files.literal(path) for (path,) in listing.select("path").collect()]
-    raw = listing.sparkSession.read.text(paths, lineSep="\n").select(
-        _file_name().alias("file_name"),
+    Files older than the oldest listed one are not opened, so a load costs what is new.
+    """
+    spark, oldest = listing.sparkSession, listing.agg(F.unix_micros(F.min("modificationTime")))
+    reader = spark.read.options(pathGlobFilter=CSV_FILES, recursiveFileLookup=True, lineSep="\n")
+    since = F.timestamp_micros(F.lit(oldest.first()[0]).cast("bigint"))
+    is_recent = F.col("_metadata.file_modification_time") >= since
+    raw = reader.text(files.literal(folder)).where(is_recent).select(
+        files.relative_path(spark, folder).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -66,7 +61,8 @@ def lines_of_files(listing: DataFrame) -> DataFrame:
     raw, blocks = materialize(raw), ["file_name", "block"]
     sizes = raw.groupBy(*blocks).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
-    shifts = materialize(sizes.select(*blocks, (earlier + 1 - F.col("first")).alias("shift")))
+    listed = sizes.join(listing, "file_name", "left_semi")
+    shifts = materialize(listed.select(*blocks, (earlier + 1 - F.col("first")).alias("shift")))
     lines = raw.join(shifts, blocks).withColumn("line_no", F.col("serial") + F.col("shift"))
     first_lines = lines.where((F.col("block") == 0) & (F.col("line_no") == 1))
     headers = first_lines.select("file_name", csv_text.split_fields(F.col("line")).alias("header"))
@@ -101,20 +97,21 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return judged.select("file_name", "line_no", "status", *accepted, "line")
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """For each file and header field, the narrowest of bigint, double and string that fits.
-
-    The header line takes part without a value, which gives a file that has no data its columns.
-    """
+def _values(lines: DataFrame) -> DataFrame:
+    """A row per field of each well-shaped line. The header line takes part without a ``value``."""
     fields = _with_fields(lines).select("*", F.posexplode_outer("fields").alias("index", "field"))
-    is_data, value = F.col("line_no") > 1, F.col("value")
-    values = fields.where(F.isnotnull("index")).withColumns(
-        {
-            "column_no": F.col("index").cast("bigint") + 1,
-            "column_name": F.get("header", "index"),
-            "value": F.when(is_data, csv_text.field_value(F.col("field"))),
-        }
+    return fields.where(F.isnotnull("index")).select(
+        "file_name",
+        "line_no",
+        (F.col("index").cast("bigint") + 1).alias("column_no"),
+        F.get("header", "index").alias("column_name"),
+        F.when(F.col("line_no") > 1, csv_text.field_value(F.col("field"))).alias("value"),
     )
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """For each file and header field, the narrowest of bigint, double and string that fits."""
+    values, is_data, value = _values(lines), F.col("line_no") > 1, F.col("value")
     keys = ["file_name", "column_no", "column_name"]
     counts = values.groupBy(*keys).agg(
         F.count(value).alias("value_count"),
@@ -133,10 +130,39 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return headed.select(*keys, kind.alias("inferred_type"), "value_count", "null_count")
 
 
+def typed_values(lines: DataFrame) -> DataFrame:
+    """Every value of every file, in the one of three columns that its inferred type names."""
+    keys = ["file_name", "column_no"]
+    types = materialize(infer_types(lines).select(*keys, "inferred_type"))
+    values = _values(lines.where(F.col("line_no") > 1)).join(types, keys)
+    typed = (
+        F.when(F.col("inferred_type") == kind, F.col("value").cast(kind)).alias(f"{kind}_value")
+        for kind in ("bigint", "double", "string")
+    )
+    place = ["file_name", "line_no", "column_no", "column_name"]
+    return values.select(*place, "inferred_type", *typed)
+
+
+def typed_table(lines: DataFrame) -> DataFrame:
+    """The rows of a single file in order, under its header's names and with inferred types."""
+    columns = infer_types(lines).orderBy("column_no").collect()
+    if not columns:
+        raise ValueError("There is no such file, or it has no usable header")
+    typed = (
+        csv_text.field_value(F.get("fields", each.column_no - 1))
+        .cast("string" if each.inferred_type == "empty" else each.inferred_type)
+        .alias(each.column_name)
+        for each in columns
+    )
+    data = _with_fields(lines.where(F.col("line_no") > 1)).where(F.isnotnull("fields"))
+    return data.orderBy("line_no").select(*typed)
+
+
 class LoadedExports:
     """The typed sales table and the quarantine that exports are loaded into.
 
-    They are the two partitions of each load, so one pass writes both, and both or neither is seen.
+    They and the manifest of loaded files are the three partitions of each load, so one pass writes
+    them, and all or none is seen.
     """
 
     _COLUMNS = {"file_name": "string", "line_no": "bigint", "status": "string", **SALES}
@@ -147,17 +173,17 @@ class LoadedExports:
 
     def unseen(self, exports: DataFrame) -> DataFrame:
         """The rows whose ``file_name`` has not been loaded yet."""
-        if not self._loads.versions():
-            return exports
-        loaded = materialize(self._loads.read().select("file_name").distinct())
-        return exports.join(loaded, "file_name", "left_anti")
+        manifest = self._loads.read().where(F.col("table") == "files")
+        return exports.join(manifest, "file_name", "left_anti")
 
-    def load(self, lines: DataFrame) -> None:
-        """Parse the lines and add each to the sales or to the quarantine."""
+    def load(self, exports: DataFrame, lines: DataFrame) -> None:
+        """Parse the lines of these files, and add each to the sales or to the quarantine."""
         is_ok = F.col("status") == OK
         table = F.when(is_ok, "sales").otherwise("quarantine")
         routed = {"table": table, "line": F.when(~is_ok, F.col("line"))}
-        self._loads.append(parse_lines(lines, SALES).withColumns(routed), rebalance=False)
+        manifest = exports.select("file_name", F.lit("files").alias("table"))
+        parsed = parse_lines(lines, SALES).withColumns(routed)
+        self._loads.append(parsed.unionByName(manifest, allowMissingColumns=True), rebalance=False)
 
     def sales(self) -> DataFrame:
         """The typed sales of all loads."""
@@ -170,4 +196,4 @@ class LoadedExports:
 
     def every_line(self) -> DataFrame:
         """Each loaded line with its status and, if that is ok, its values."""
-        return self._loads.read().select(*self._COLUMNS)
+        return self._loads.read().where(F.col("table") != "files").select(*self._COLUMNS)

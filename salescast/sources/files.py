@@ -2,9 +2,9 @@
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str):
@@ -36,19 +36,33 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def is_empty_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a folder that holds nothing but markers and hidden files."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path that exists is a folder."""
     file_system, location = resolve(spark, path)
-    is_folder = file_system.getFileStatus(location).isDirectory()
-    return is_folder and not any(find(spark, path, "[!_.]*"))
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path, from a folder, of the file that a row was read from, without URI escapes."""
+    file_system, location = resolve(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    up_to_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    below = F.regexp_replace("_metadata.file_path", up_to_folder, "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def listing(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A row for each matching file at any depth of a folder. No file is opened.
+
+    The columns are ``file_name`` (the relative path), ``path``, ``length``, ``modificationTime``.
+    """
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(literal(folder), "binaryFile").select(
+        relative_path(spark, folder).alias("file_name"), "path", "length", "modificationTime"
+    )
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
-
-
-def from_uri(uri: str) -> str:
-    """Turn a URI, as Spark reports input files, into a path that its readers accept."""
-    return literal(unquote(uri))

@@ -17,6 +17,7 @@ TABLES = {
     "forecast_requests": schemas.REQUESTS,
     "sample_submission": schemas.TEMPLATE,
     "monthly_features": schemas.MONTHLY,
+    "assortment": schemas.ASSORTMENT,
 }
 
 # Other names under which a table is delivered.
@@ -40,12 +41,19 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
+    def _find(self, table: str) -> str | None:
+        names, suffixes = (table, TABLE_ALIASES.get(table, table)), (".parquet", ".csv", "")
+        paths = (f"{self.folder}/{name}{suffix}" for name in names for suffix in suffixes)
+        return next((path for path in paths if files.exists(self.spark, path)), None)
+
+    def holds(self, table: str) -> bool:
+        """Whether the folder has this table."""
+        return self._find(table) is not None
+
     def locate(self, table: str) -> str:
         """The path of a table's file or folder."""
-        for name in (table, TABLE_ALIASES.get(table, table)):
-            for suffix in (".parquet", ".csv", ""):
-                if files.exists(self.spark, path := f"{self.folder}/{name}{suffix}"):
-                    return path
+        if path := self._find(table):
+            return path
         raise FileNotFoundError(f"{self.folder} holds no table {table}")
 
     def require(self, *tables: str) -> None:

@@ -1,75 +1,104 @@
 """Input tables as data that arrives file by file: as a stream, or as a series of batch loads.
 
-A plain folder of Parquet files is read where it lies. Any other table is first cut into pieces.
+A folder of Parquet files, flat or partitioned, is streamed where it lies. Any other table is first
+cut into pieces. A stream knows a file only by its path, so a file may be added or removed but never
+changed; a change of its length or its time of modification is an error at the next start.
 """
 
 import math
+import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salescast.sources import files
 from salescast.sources.folders import TABLES, Inputs, Outputs
 from salescast.sources.schemas import ddl
+from salescast.sources.tables import AppendTable
 
-# A backlog is worked off in this many batches, so that a stop loses only part of the progress.
+# A backlog is worked off in about this many batches, so that a stop loses only part of the
+# progress, and in more if a batch would otherwise exceed BATCH_BYTES.
 BACKLOG_BATCHES = 3
+BATCH_BYTES = 64 << 30
 
 _PIECES = 4 * BACKLOG_BATCHES
-_RUNNING_BATCH_FILES = 1000
-
-
-def as_stream(
-    inputs: Inputs, table: str, outputs: Outputs, keeps_running: bool = False
-) -> DataFrame:
-    """Stream a table with its declared schema. Files added to its folder later are picked up."""
-    path = inputs.locate(table)
-    if not _is_landing_folder(inputs, table):
-        path = _lasting_pieces(inputs, table, outputs)
-    backlog_files = math.ceil(len(_files_in(inputs, table, path)) / BACKLOG_BATCHES)
-    limit = max(backlog_files, _RUNNING_BATCH_FILES if keeps_running else 1)
-    reader = inputs.spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", limit).parquet(path)
-
-
-def as_loads(inputs: Inputs, table: str) -> Iterator[DataFrame]:
-    """All rows that a table holds now, in several loads."""
-    in_place = _is_landing_folder(inputs, table)
-    paths = _files_in(inputs, table, inputs.locate(table)) if in_place else []
-    if not in_place or len(paths) == 1:
-        paths = _files_in(inputs, table, _cut(inputs, table, Outputs(inputs.spark), table))
-    size = max(1, math.ceil(len(paths) / BACKLOG_BATCHES))
-    for start in range(0, len(paths), size):
-        yield inputs.spark.read.schema(ddl(TABLES[table])).parquet(*paths[start : start + size])
-
-
-def _is_landing_folder(inputs: Inputs, table: str) -> bool:
-    spark, path = inputs.spark, inputs.locate(table)
-    if any(files.find(spark, path, "*.parquet")):
-        return set(TABLES[table].items()) <= set(spark.read.parquet(path).dtypes)
-    return files.is_empty_folder(spark, path)
-
-
-def _files_in(inputs: Inputs, table: str, path: str) -> list[str]:
-    found = inputs.spark.read.schema(ddl(TABLES[table])).parquet(path).inputFiles()
-    return sorted(map(files.from_uri, found))
-
-
-def _cut(inputs: Inputs, table: str, outputs: Outputs, name: str) -> str:
-    rows = inputs.declared(table)
-    outputs.write(name, rows, maxRecordsPerFile=math.ceil(rows.count() / _PIECES))
-    return outputs.path(name)
-
-
-def _lasting_pieces(inputs: Inputs, table: str, outputs: Outputs) -> str:
-    """A stream remembers files by name, so its pieces are cut once and kept with its output."""
-    spark, source = inputs.spark, inputs.locate(table)
-    name = f"{table}_pieces/of-{files.size(spark, source)}-bytes"
-    if files.exists(spark, outputs.path(f"{name}/_SUCCESS")):
-        return outputs.path(name)
-    if any(files.find(spark, outputs.path(f"{table}_pieces"), "*/_SUCCESS")):
-        raise ValueError(
-            f"{source} has changed since the stream began. To add rows over time, deliver the "
-            "table as a folder of Parquet files."
+_PARQUET_FILES = "*.parquet"
+
+# By default a stream passes over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
+_FILES = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
+
+
+class Landing:
+    """A table that a stream reads, and the record of its files that is kept with the output."""
+
+    def __init__(self, inputs: Inputs, table: str, outputs: Outputs):
+        self._inputs, self._table, self._outputs = inputs, table, outputs
+        self._source = inputs.locate(table)
+        self._seen = AppendTable(inputs.spark, outputs.path(f"{table}_files"), _FILES)
+        self._in_place = self._is_parquet_folder()
+
+    def stream(self, keeps_running: bool = False) -> DataFrame:
+        """The table with its declared schema. Files added to its folder later are picked up."""
+        self.note_files()
+        spark, schema = self._inputs.spark, TABLES[self._table]
+        path = self._source if self._in_place else self._pieces()
+        share = math.ceil(files.size(spark, path) / BACKLOG_BATCHES)
+        reader = spark.readStream.schema(ddl(schema)).options(
+            maxBytesPerTrigger=BATCH_BYTES if keeps_running else min(max(share, 1), BATCH_BYTES),
+            maxFileAge=_ANY_AGE,
+            recursiveFileLookup=True,
+        )
+        within = files.relative_path(spark, path)
+        return reader.parquet(path).select(
+            [_stored_or_in_path(name, kind, within) for name, kind in schema.items()]
         )
-    return _cut(inputs, table, outputs, name)
+
+    def note_files(self) -> None:
+        """Record the table's new files, and fail if one that was recorded before has changed."""
+        present, seen = files.listing(self._inputs.spark, self._source), self._seen.read()
+        unseen = present.join(seen, list(_FILES), "left_anti")
+        if self._seen.versions():
+            if unseen.isEmpty():
+                return
+            changed = (unseen.join(seen, "path", "left_semi") if self._in_place else unseen).first()
+            if changed:
+                raise ValueError(
+                    f"{changed.path} has changed since the stream began. To add rows over time, "
+                    "deliver them as new Parquet files in the table's folder."
+                )
+        self._seen.append(unseen)
+
+    def _is_parquet_folder(self) -> bool:
+        spark, declared = self._inputs.spark, TABLES[self._table]
+        if not files.is_folder(spark, self._source):
+            return False
+        first = files.listing(spark, self._source, _PARQUET_FILES).first()
+        if first is None:
+            return files.listing(spark, self._source).isEmpty()
+        stored = dict(spark.read.parquet(files.literal(first.path)).dtypes)
+        return all(
+            stored[name] == kind if name in stored else f"/{name}=" in first.path
+            for name, kind in declared.items()
+        )
+
+    def _pieces(self) -> str:
+        """A stream remembers files by name, so its pieces are cut once and kept with its output."""
+        name = f"{self._table}_pieces"
+        if not files.exists(self._inputs.spark, self._outputs.path(f"{name}/_SUCCESS")):
+            rows = self._inputs.declared(self._table)
+            self._outputs.write(name, rows, maxRecordsPerFile=math.ceil(rows.count() / _PIECES))
+        return self._outputs.path(name)
+
+
+def _stored_or_in_path(name: str, kind: str, path: Column) -> Column:
+    """A column, or where a file lacks it, the value in a folder name such as ``shop_id=7``."""
+    in_path = F.regexp_extract(path, rf"(?:^|/){re.escape(name)}=([^/]*)/", 1)
+    return F.coalesce(name, F.try_url_decode(in_path).try_cast(kind)).alias(name)
+
+
+def as_loads(rows: DataFrame, loads: int = BACKLOG_BATCHES) -> Iterator[DataFrame]:
+    """Rows dealt into several loads, so that a stop loses only part of the progress."""
+    return (rows.where(F.pmod(F.xxhash64("*"), F.lit(loads)) == no) for no in range(loads))

@@ -19,6 +19,7 @@ ITEMS = {"item_id": "bigint", "item_name": "string", "item_category_id": "bigint
 CATEGORIES = {"item_category_id": "bigint", "item_category_name": "string"}
 REQUESTS = {"id": "bigint", "shop_id": "bigint", "item_id": "bigint"}
 TEMPLATE = {"id": "bigint"}
+ASSORTMENT = {"date_block_num": "bigint", "shop_id": "bigint", "item_id": "bigint"}
 SUBMISSION = {"id": "bigint", "item_cnt_month": "double"}
 MONTHLY = {
     "date_block_num": "bigint",

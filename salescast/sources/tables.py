@@ -4,7 +4,7 @@ Every change is written to a new ``version=N`` folder and counts only once Spark
 ``_SUCCESS`` marker there. Finished folders are never modified. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,12 +76,27 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that stood after an earlier upsert."""
-        as_of = self.version() if as_of is None else as_of
-        snapshot, changes = self._parts(as_of)
-        rows = self._snapshots.read_versions(snapshot).drop("version")
+        return self._merged(as_of, lambda rows: rows)
+
+    def fetch(
+        self, wanted: DataFrame, as_of: int | None = None, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows whose key occurs in ``wanted``; only their changes are merged.
+
+        ``by`` names columns to match instead. They must be the same in all versions of a row.
+        """
+        columns = list(by) or self.keys
+        sought = wanted.select(*columns).distinct().hint("rebalance")
+        return self._merged(
+            as_of, lambda rows: join_on(rows, sought, columns, "left_semi", nulls_match=True)
+        )
+
+    def _merged(self, as_of: int | None, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, changes = self._parts(self.version() if as_of is None else as_of)
+        rows = pick(self._snapshots.read_versions(snapshot).drop("version"))
         if not changes:
             return rows
-        changed = self._changes.read_versions(changes)
+        changed = pick(self._changes.read_versions(changes))
         keys = changed.select(*self.keys)
         untouched = join_on(rows, keys, self.keys, "left_anti", nulls_match=True)
         if len(changes) > 1:
@@ -89,11 +104,6 @@ class KeyedTable:
             changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return untouched.unionByName(changed.where(~F.col("deleted")).select(*self.schema))
 
-    def fetch(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return join_on(self.read(as_of), keys, self.keys, "left_semi", nulls_match=True)
-
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
     ) -> None:

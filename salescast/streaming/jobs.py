@@ -89,13 +89,16 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer requests as they arrive with the forecaster saved in ``model_dir``.
 
-    Without one, the first run fits and saves a ridge model, which later runs keep using.
+    Without one, a ridge model is fitted. The first run keeps a copy with its output and later runs
+    use only that, so a pair's forecast stays the same whatever is saved in ``model_dir`` meanwhile.
     """
     runner = StreamRunner(spark, input_dir, output_dir, every)
-    if model_dir is None:
-        model_dir = runner.outputs.path("forecasters/streamed_ridge")
-        if not Forecaster.is_saved(spark, model_dir):
-            fit_ridge_forecaster(runner.inputs).save(model_dir)
-    forecaster, requests = Forecaster.load(spark, model_dir), runner.arriving("forecast_requests")
+    pinned = runner.outputs.path("forecasters/streamed")
+    if not Forecaster.is_saved(spark, pinned):
+        if model_dir:
+            Forecaster.load(spark, model_dir).save(pinned)
+        else:
+            fit_ridge_forecaster(runner.inputs).save(pinned)
+    forecaster, requests = Forecaster.load(spark, pinned), runner.arriving("forecast_requests")
     [answered] = runner.append(answered_requests=forecaster.forecast(requests, LABEL))
     return answered

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salescast.sources.folders import Inputs, Outputs
-from salescast.sources.landing import as_stream
+from salescast.sources.landing import Landing
 from salescast.sources.schemas import Schema
 from salescast.sources.tables import KeyedTable
 
@@ -19,10 +19,12 @@ class StreamRunner:
     ):
         self.spark, self.every = spark, every
         self.inputs, self.outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+        self._landings: list[Landing] = []
 
     def arriving(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
-        return as_stream(self.inputs, table, self.outputs, keeps_running=bool(self.every))
+        self._landings.append(Landing(self.inputs, table, self.outputs))
+        return self._landings[-1].stream(keeps_running=bool(self.every))
 
     def table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         """A table in the output folder for a stream to update."""
@@ -72,3 +74,6 @@ class StreamRunner:
         finally:
             for query in running:
                 query.stop()
+        if self.every:
+            for landing in self._landings:
+                landing.note_files()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salescast.months import MONTH
 from salescast.operators.cleaning import is_complete
-from salescast.operators.corrections import apply_load
+from salescast.operators.corrections import current_versions, newer_versions
 from salescast.operators.coverage import NO_HISTORY, coverage_class
 from salescast.operators.joins import mark_matches
 from salescast.operators.monthly import PAIR, bookable_sales
@@ -50,7 +50,9 @@ def advance_coverage(table: KeyedTable, sales: DataFrame, version: int) -> None:
         F.max(F.when(is_complete(), F.col("sale_date"))).alias("new_date"),
     )
     with Scratch(sales.sparkSession) as scratch:
-        table.upsert(_gaining_history(table.read(version - 1), scratch.hold(arrived)), version)
+        arrived = scratch.hold(arrived)
+        affected = table.fetch(arrived, version - 1, by=["item_id"])
+        table.upsert(_gaining_history(affected, arrived), version)
 
 
 def _gaining_history(requests: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -68,24 +70,38 @@ def _gaining_history(requests: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def correct_totals(records: KeyedTable, totals: KeyedTable, load: DataFrame, version: int) -> None:
-    """Apply a batch of record versions, then total again the groups that they enter or leave.
+    """Apply a batch of record versions: add each newer one to its total and take out the old one.
 
-    Totals are recomputed from the current records rather than adjusted, so no error builds up. The
-    records are read by version, so a stop between the two writes is mended by replaying the batch.
+    The records are read once, and by version, so a stop between the two writes is mended by
+    replaying the batch. Only whole units can be taken out of a sum without leaving a rounding error
+    behind, so a group that loses any other quantity is added up again from its records.
     """
     with Scratch(load.sparkSession) as scratch:
-        load = scratch.hold(load)
-        apply_load(records, load, version)
-        involved = bookable_sales(load.unionByName(records.fetch(load, as_of=version - 1)))
-        groups = scratch.hold(involved.select(*ITEM_MONTH).distinct())
-        recounted = _totals_of(groups, records.read(version))
-        totals.upsert(recounted, version, delete_if=F.col("record_count") == 0)
-
-
-def _totals_of(groups: DataFrame, records: DataFrame) -> DataFrame:
-    members = bookable_sales(records).join(groups, ITEM_MONTH, "left_semi")
-    # The blank row of each group leaves a count of 0 behind where the last record has gone.
-    rows = members.unionByName(groups, allowMissingColumns=True).groupBy(*ITEM_MONTH)
-    return rows.agg(
-        F.count("record_id").alias("record_count"), F.sum("item_cnt_day").alias("units")
+        offered = scratch.hold(current_versions(load))
+        newer = scratch.hold(newer_versions(records, offered, as_of=version - 1))
+        records.upsert(newer, version)
+
+        moves = _moves(newer, 1).unionByName(_moves(newer.select("stored.*"), -1))
+        before = totals.fetch(moves, as_of=version - 1).withColumn("inexact", F.lit(False))
+        after = scratch.hold(_added_up(moves.unionByName(before)))
+        if not (doubtful := after.where("inexact AND record_count > 0")).isEmpty():
+            members = records.read(version).join(doubtful, ITEM_MONTH, "left_semi")
+            sound = after.where("NOT inexact OR record_count = 0")
+            after = sound.unionByName(_added_up(_moves(members, 1)))
+        totals.upsert(after, version, delete_if=F.col("record_count") == 0)
+
+
+def _moves(sales: DataFrame, sign: int) -> DataFrame:
+    units = F.col("item_cnt_day")
+    is_whole = units.eqNullSafe(units.try_cast("int"))
+    return bookable_sales(sales).select(
+        *ITEM_MONTH,
+        F.lit(sign).alias("record_count"),
+        (units * sign).alias("units"),
+        (~is_whole & F.lit(sign < 0)).alias("inexact"),
     )
+
+
+def _added_up(moves: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("record_count", "units"))
+    return moves.groupBy(*ITEM_MONTH).agg(*sums, F.bool_or("inexact").alias("inexact"))

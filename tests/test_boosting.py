@@ -1,4 +1,4 @@
-"""Boosting against exhaustive search on the rows, and in one task against on all executors."""
+"""Boosting against exhaustive search on the rows, and on a summary against on all executors."""
 
 from dataclasses import replace
 
@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.models.boosting import search
+from salescast.models.boosting import search, training
 from salescast.models.boosting.binning import Binning
+from salescast.models.boosting.blocks import SpreadCells
 from salescast.models.boosting.cells import KEY_RANGE, RowSample
-from salescast.models.boosting.settings import Boosting
-from salescast.models.boosting.training import fit_boosted, fit_early_stopped
+from salescast.models.boosting.early_stopping import fit_early_stopped
+from salescast.models.boosting.settings import BAGGED, Boosting
+from salescast.models.boosting.training import TrainingSet, fit_boosted
 from salescast.models.examples import LOT, LOTS, as_examples, pool
 from tests.support import NAN, frame, root_mean_square
 
@@ -100,29 +102,73 @@ def test_pooling_rows_first_changes_nothing(rows):
     np.testing.assert_allclose(predictions(pooled, rows), predictions(direct, rows))
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [SAMPLED, Boosting(trees=3, l1=1.0), replace(SAMPLED, learning_rate=0.2, trees_per_pass=3)],
-    ids=["sampled", "whole", "sharing passes"],
-)
-def test_spread_cells_grow_the_same_trees_as_one_task(rows, settings):
-    arguments = as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2
-    in_task, spread = fit_early_stopped(*arguments), fit_early_stopped(*arguments, task_cells=0)
-    assert spread.train_rmse == pytest.approx(in_task.train_rmse)
-    assert spread.valid_rmse == pytest.approx(in_task.valid_rmse)
-    np.testing.assert_allclose(predictions(spread.model, rows), predictions(in_task.model, rows))
-
-
-def test_trees_that_share_passes_are_as_accurate(rows):
-    one_by_one = Boosting(trees=300, learning_rate=0.01, feature_fraction=0.5)
-    exact, shared = (
-        fit_early_stopped(as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2)
-        for settings in (one_by_one, replace(one_by_one, trees_per_pass=10))
-    )
-    assert shared.valid_rmse == pytest.approx(exact.valid_rmse, rel=0.01)
+@pytest.mark.parametrize("settings", [SAMPLED, Boosting(trees=3, l1=1.0)], ids=["sampled", "whole"])
+def test_spread_cells_grow_the_same_trees_as_a_summary(rows, settings):
+    examples = as_examples(rows, "y")
+    spread = fit_early_stopped(examples, FEATURES, settings, F.col("fold") == 2, trees_per_pass=1)
+    summed = fit_boosted(examples.where("fold < 2"), FEATURES, settings)
+    assert spread.best_round > 1
+    best = replace(summed, trees=summed.trees[: spread.best_round])
+    np.testing.assert_allclose(predictions(spread.model, rows), predictions(best, rows))
+
+
+def test_no_block_holds_the_whole_table(spark, rows):
+    data = TrainingSet(as_examples(rows, "y"), FEATURES, Boosting(), F.lit(False))
+    with SpreadCells(data.cells, data.cell_count, data.mean) as cells:
+        sizes = [size // 8 for (size,) in cells.blocks.select(F.length("rows")).collect()]
+    assert sum(sizes) == data.cell_count and len(sizes) == spark.sparkContext.defaultParallelism
+
+
+def test_trees_that_share_passes_are_as_accurate(table, rows):
+    examples, held = as_examples(rows, "y"), table.fold == 2
+    settings = Boosting(trees=300, learning_rate=0.01, feature_fraction=0.5)
+    shared = fit_early_stopped(examples, FEATURES, settings, F.col("fold") == 2)
+    one_by_one = fit_boosted(examples.where("fold < 2"), FEATURES, settings)
+    exact = root_mean_square((table.y - predictions(one_by_one, rows))[held])
+    assert shared.valid_rmse[-1] == pytest.approx(exact, rel=0.01)
     assert shared.train_rmse == sorted(shared.train_rmse, reverse=True)
 
 
+def test_a_stopped_fit_has_logged_its_errors_and_resumes(rows, tmp_path, monkeypatch, caplog):
+    settings = Boosting(trees=150, learning_rate=0.01, max_depth=2)
+    arguments = as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2
+    unbroken, products, passes = fit_early_stopped(*arguments), SpreadCells.products, []
+
+    def stop_in_third_pass(cells, trees):
+        passes.append(len(trees))
+        if len(passes) == 3:
+            raise InterruptedError
+        return products(cells, trees)
+
+    monkeypatch.setattr(SpreadCells, "products", stop_in_third_pass)
+    with caplog.at_level("INFO", "salescast"), pytest.raises(InterruptedError):
+        fit_early_stopped(*arguments, state_dir=str(tmp_path))
+    assert "100 trees: training RMSE" in caplog.text
+    resumed = fit_early_stopped(*arguments, state_dir=str(tmp_path))
+    assert passes == [50] * 4 and resumed.valid_rmse == pytest.approx(unbroken.valid_rmse)
+
+
+def test_the_summary_keeps_its_size_when_shops_items_and_rows_grow_tenfold(spark):
+    def cells(scale):
+        sales = spark.range(100_000 * scale).selectExpr(
+            f"pmod(hash(id), {900 * scale}) AS shop", f"pmod(hash(-id), {500 * scale}) AS item"
+        )
+        coded = sales.selectExpr(
+            "shop div 3 AS city", "shop % 3 AS mall", "item % 4 AS kind", "item % 20 AS sub", "1 y"
+        )
+        return TrainingSet(as_examples(coded, "y"), coded.columns[:4], BAGGED, F.lit(False))
+
+    assert cells(1).cell_count == cells(10).cell_count == BAGGED.max_bins * 3 * 20
+
+
+def test_features_too_fine_for_a_summary_are_refused(rows, monkeypatch):
+    monkeypatch.setattr(training, "MAX_SUMMARY_CELLS", 100)
+    with pytest.raises(ValueError, match="at most 100"):
+        fit_boosted(as_examples(rows, "y"), FEATURES, SAMPLED)
+    with pytest.raises(ValueError, match="at most 100"):
+        search.random_search(as_examples(rows, "y"), FEATURES, 3, Boosting(), SPACE)
+
+
 def test_each_tree_sees_only_its_share_of_the_features(rows):
     model = fit_boosted(as_examples(rows, "y"), FEATURES, Boosting(trees=30, feature_fraction=0.2))
     used = [set(tree.feature[tree.gain > 0]) for tree in model.trees]
@@ -139,7 +185,8 @@ def test_every_lot_is_drawn_equally_often(fraction):
 
 def test_early_stopping_keeps_the_best_trees(spark, table, rows):
     settings = Boosting(trees=500, learning_rate=0.3, max_depth=5)
-    fit = fit_early_stopped(as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2, 7)
+    fit = fit_early_stopped(as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2, 7, 10)
+    assert fit.train_rmse == sorted(fit.train_rmse, reverse=True)
     errors, held = table.y - predictions(fit.model, rows), table.fold == 2
     assert len(fit.valid_rmse) == fit.best_round + 7
     assert min(fit.valid_rmse) == pytest.approx(root_mean_square(errors[held]))
@@ -167,11 +214,12 @@ def test_boosting_needs_labelled_rows(rows):
         fit_early_stopped(examples, FEATURES, SAMPLED, F.lit(False))
 
 
-def test_settings_are_drawn_without_repeats():
-    drawn = search.draw_settings(search.BAGGED_SPACE, 500)
+@pytest.mark.parametrize("space", [search.BAGGED_SPACE, search.SHORT_SPACE])
+def test_settings_are_drawn_without_repeats(space):
+    drawn = search.draw_settings(space, 500)
     assert len({tuple(each.values()) for each in drawn}) == 500
     assert {name: {each[name] for each in drawn} for name in drawn[0]} == {
-        name: set(values) for name, values in search.BAGGED_SPACE.items()
+        name: set(values) for name, values in space.items()
     }
 
 
@@ -194,14 +242,8 @@ def test_a_search_scores_settings_as_separate_fits_would(table, rows):
 
     for trial in trials.drop_duplicates("feature_fraction").to_dict("records"):
         settings = replace(base, **{name: trial[name] for name in space})
-        held_out = (F.col("fold") == no for no in range(3))
-        fits = [fit_early_stopped(examples, FEATURES, settings, fold) for fold in held_out]
-        assert trial["cv_rmse"] == pytest.approx(np.mean([fit.valid_rmse[-1] for fit in fits]))
-
-
-def test_a_search_also_runs_on_spread_cells(rows):
-    examples = as_examples(rows.where("fold < 2"), "y")
-    arguments = examples, FEATURES, 2, Boosting(max_depth=2), {**SPACE, "trees": (1, 2)}, 6
-    in_tasks = search.random_search(*arguments)
-    spread = search.random_search(*arguments, task_cells=0)
-    np.testing.assert_allclose(frame(spread).cv_rmse, frame(in_tasks).cv_rmse)
+        errors = []
+        for no in range(3):
+            model = fit_boosted(examples.where(F.col("fold") != no), FEATURES, settings)
+            errors.append(root_mean_square((table.y - predictions(model, rows))[table.fold == no]))
+        assert trial["cv_rmse"] == pytest.approx(np.mean(errors))

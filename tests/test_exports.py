@@ -1,12 +1,13 @@
 """Loading raw exports. All files here, including the damaged ones, are made up for the tests."""
 
 import math
+import os
 import random
 from datetime import date
 
 import pytest
 
-from salescast.plans.loading import infer_csv_schema, ingest_sales_csv
+from salescast.plans.loading import infer_csv_schema, ingest_sales_csv, load_csv_inferred
 from salescast.sources.exports import LoadedExports
 from salescast.sources.schemas import SALES
 from tests.support import duck, settings, tuples, write_table
@@ -118,8 +119,8 @@ def expected_types(files):
 
 
 def write_folder(folder, files):
-    (folder / "sales_files").mkdir(exist_ok=True)
     for name, content in files.items():
+        (folder / "sales_files" / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / "sales_files" / name).write_bytes((content or "").encode())
     return str(folder)
 
@@ -170,3 +171,41 @@ def test_loading_again_after_a_stop_adds_each_line_once(spark, tmp_path):
     loaded = LoadedExports(spark, str(loads))
     assert tuples(loaded.sales()) == [(date(2021, 1, 2), 0, 5, 7, 9.5, 1)] * 3
     assert tuples(loaded.quarantine()) == [("a.csv", 4, "broken", "bad_shape")]
+
+
+def test_subfolders_are_loaded_and_known_files_come_from_the_manifest(spark, tmp_path):
+    names = ["north/a.csv", "south 50%+/day=1/a.csv", "north/old.csv"]
+    files = {name: f"{HEADER}\n" + f"{GOOD}\n" * no for no, name in enumerate(names, start=1)}
+    inputs, output = tmp_path / "in put", tmp_path / "out"
+    ingest_sales_csv(spark, write_folder(inputs, {name: files[name] for name in names[:2]}), output)
+    write_folder(inputs, {names[2]: files[names[2]]})
+    os.utime(inputs / "sales_files" / names[2], (1e9, 1e9))
+    assert tuples(ingest_sales_csv(spark, inputs, output)) == list(expected_lines(files))
+    assert tuples(infer_csv_schema(spark, inputs)) == list(expected_types(files))
+
+    # Deliberately corrupts the loaded lines, which a run without new files must not read.
+    for path in output.glob("loaded_exports/*/table=sales/*.parquet"):
+        path.write_bytes(b"spoilt")
+    ingest_sales_csv(spark, inputs, output)
+    assert len(list(output.glob("loaded_exports/version=*"))) == 2
+
+
+def test_every_value_is_loaded_in_its_inferred_type(spark, exports):
+    folder, files = exports
+    rows = {name: read_file(content)[2] for name, content in files.items()}
+    expected = []
+    for name, no, column, kind, *_ in expected_types(files):
+        for line_no, values in rows[name].items():
+            if values:
+                text = values[no - 1]
+                value = text if kind == "string" or text is None else convert(text, kind)
+                slots = (value if kind == each else None for each in ("bigint", "double", "string"))
+                expected.append((name, line_no, no, column, kind, *slots))
+    assert tuples(load_csv_inferred(spark, folder)) == sorted(expected)
+
+
+def test_one_file_comes_as_a_table_of_its_own(spark, tmp_path):
+    files = {"a.csv": "id,size,code\n007,1.5,007\nbroken\n8,NA, x \n", "b.csv": "other\n1\n"}
+    table = load_csv_inferred(spark, write_folder(tmp_path, files), file_name="a.csv")
+    assert table.dtypes == [("id", "bigint"), ("size", "double"), ("code", "string")]
+    assert table.collect() == [(7, 1.5, "007"), (8, None, "x")]

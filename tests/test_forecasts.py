@@ -153,14 +153,15 @@ def test_the_feature_table_forecast_takes_any_numeric_columns(spark, awkward, tm
     assert found.item_cnt_month.max() == 20 and "200 trees: training RMSE" in caplog.text
     assert_submitted(spark, tmp_path, "feature_table", result)
 
-    curve = frame(fitting.early_stop_curve(spark, awkward))
+    curve = frame(fitting.early_stop_curve(spark, awkward, str(tmp_path)))
     best = curve[curve.is_best].squeeze()
     assert best.round_no == found.best_round[0]
     assert best.valid_rmse == pytest.approx(found.valid_rmse[0])
     assert list(curve.round_no) == list(range(1, best.round_no + 101))
     assert curve.train_rmse.is_monotonic_decreasing and best.valid_rmse < 0.75 * best.baseline_rmse
-    assert fitting.feature_importance(spark, awkward).where("rank_no = 1").first()[0] == "stock"
-    scored = frame(evaluation.early_stopped_predictions(spark, awkward))
+    ranking = fitting.feature_importance(spark, awkward, str(tmp_path))
+    assert ranking.where("rank_no = 1").first()[0] == "stock"
+    scored = frame(evaluation.early_stopped_predictions(spark, awkward, str(tmp_path)))
     errors = (scored.item_cnt_month - scored.prediction).dropna()
     assert root_mean_square(errors) == pytest.approx(best.valid_rmse)
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salescast.operators.joins import lookup
@@ -51,7 +52,6 @@ def test_the_last_month_is_picked_in_the_scan(spark, small):
         reports.city_type_month_totals,
         features.kfold_assign,
         features.dict_vectorize,
-        audit.corr_matrix,
         evaluation.rmse_by_segment,
     ],
 )
@@ -67,3 +67,29 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", hot)
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
+
+
+def test_correlations_take_one_scan_and_one_aggregate(spark, small):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(audit.corr_matrix(spark, small))
+    before_shuffle = plan.split("Exchange ")[1]
+    assert plan.count("FileScan") == plan.count("Exchange ") == 1
+    assert "partial_" in before_shuffle and "Generate" not in before_shuffle
+    assert re.findall("Cartesian|Broadcast[A-Z]|EvalPython", plan) == []
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [(prices.median_price_by_group, 1), (audit.box_stats, 1), (audit.sales_audit_report, 5)],
+)
+def test_the_sales_are_not_scanned_more_often_than_needed(spark, small, monkeypatch, job, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(final_plan(job(spark, small)))
+    assert "".join(plans).count("sales_train") == scans

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.operators.cleaning import value_counts
 from salescast.operators.correlation import correlation_matrix, most_correlated
 from salescast.operators.ordering import with_folds, with_position
 from salescast.operators.profiling import box_figures
@@ -43,7 +44,8 @@ def test_a_weight_counts_as_that_many_rows(spark):
 
 def test_box_figures_of_four_values(spark):
     sales = sales_frame(spark, [(None, 0, 0, 0, price, 1.0) for price in (1.0, 2.0, 4.0, 10.0)])
-    assert ("raw", "item_price", 4, 1, 1, 1.75, 3, 5.5, 10, 10, 0) in tuples(box_figures(sales))
+    figures = tuples(box_figures(value_counts(sales)))
+    assert ("raw", "item_price", 4, 1, 1, 1.75, 3, 5.5, 10, 10, 0) in figures
 
 
 def test_positions_run_on_across_partitions(spark):

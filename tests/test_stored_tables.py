@@ -94,5 +94,28 @@ def test_merging_again_touches_only_what_corrections_change(spark, tmp_path):
     write_table(folder, "late_sales", moved_and_spoilt, file_name="second.parquet")
     merge_and_compare()
     assert stored_files() > before
-    touched = {path.parent.name for path, _ in stored_files() - before}
+    written = [path for path, _ in stored_files() - before if "late_records" not in path.parts]
+    touched = {path.parent.name for path in written}
     assert touched == {"date_block_num=32", "date_block_num=33"}
+
+
+def test_earlier_deliveries_stay_merged_when_their_files_are_gone(spark, tmp_path):
+    day, output = date(2023, 1, 1), tmp_path / "out"
+
+    def deliver(*versions):
+        rows = [
+            (record, datetime(2023, 11, sent), day, month, 1, 1, 10.0, units)
+            for record, sent, month, units in versions
+        ]
+        write_table(tmp_path, "late_sales", rows)
+        before = set(output.glob("merged_totals/**/*.parquet"))
+        merged = merge_monthly_sales(spark, str(tmp_path), str(output))
+        written = set(output.glob("merged_totals/**/*.parquet")) - before
+        months = {int(path.parent.name.split("=")[1]) for path in written}
+        return dict(tuples(merged.select("date_block_num", "item_cnt_month"))), months
+
+    write_table(tmp_path, "sales_train", [(day, month, 1, 1, 10.0, 5.0) for month in (30, 31)])
+    assert deliver((1, 5, 30, 2.0), (3, 5, 32, 4.0)) == ({30: 7, 31: 5, 32: 4}, {30, 31, 32})
+    assert deliver((2, 6, 31, 1.0)) == ({30: 7, 31: 6, 32: 4}, {31})
+    assert deliver((3, 7, 31, 3.0)) == ({30: 7, 31: 9}, {31, 32})
+    assert deliver((3, 1, 30, 50.0)) == ({30: 7, 31: 9}, set())

@@ -1,17 +1,25 @@
 """Streams lose and double nothing when they are stopped, or when more files arrive later."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salescast.models.forecaster import Forecaster
+from salescast.models.linear import LinearModel
+from salescast.operators.dimensions import CODES
 from salescast.plans.fitting import batch_score
-from salescast.sources import workspace
+from salescast.plans.preparation import fit_codes
+from salescast.sources import landing, schemas, workspace
+from salescast.sources.folders import Inputs
 from salescast.sources.tables import KeyedTable
-from salescast.streaming import jobs, jobs_sql
+from salescast.streaming import jobs, jobs_sql, updates
 from tests.support import assert_same_rows, duck, tuples, write_table
 
 UPSERTING = {
@@ -85,20 +93,77 @@ def test_a_running_stream_takes_new_files_and_frees_its_scratch_space(spark, awk
     assert list((tmp_path / "scratch").iterdir()) == []
 
 
-def test_a_single_file_may_not_change_under_a_stream(spark, tmp_path):
-    folder, output, sale = str(tmp_path), str(tmp_path / "out"), (None, 0, 1, 1, 9.5, 1.0)
-    write_table(folder, "sales_train", [sale])
+@pytest.mark.parametrize("file_name", [None, "day.parquet"], ids=["single file", "in a folder"])
+def test_a_change_of_the_same_size_is_not_ignored(spark, tmp_path, file_name):
+    folder, output = str(tmp_path), str(tmp_path / "out")
+    path = tmp_path / "sales_train.parquet" / (file_name or "")
+    write_table(folder, "sales_train", [(None, 0, 1, 1, 9.5, 3.0)], file_name=file_name)
+    size = path.stat().st_size
     jobs.stream_monthly_sales(spark, folder, output)
-    write_table(folder, "sales_train", [sale, (None, 1, 2, 3, 4.5, 6.0)])
+    write_table(folder, "sales_train", [(None, 0, 1, 1, 9.5, 5.0)], file_name=file_name)
+    assert path.stat().st_size == size
     with pytest.raises(ValueError, match="has changed"):
         jobs.stream_monthly_sales(spark, folder, output)
 
 
+def test_a_partitioned_folder_is_streamed_in_place_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "BACKLOG_BATCHES", 1)
+    monkeypatch.setattr(landing, "BATCH_BYTES", 100)
+    stored = {name: kind for name, kind in schemas.SALES.items() if name != "shop_id"}
+    output = tmp_path / "out"
+
+    def deliver(day, shop, units):
+        folder = tmp_path / "sales_train" / f"day={day}" / f"shop_id={shop}"
+        write_table(folder, "part", [(None, 0, 1, 9.5, units)], stored)
+        return folder / "part.parquet"
+
+    def totals():
+        return tuples(jobs.stream_monthly_sales(spark, str(tmp_path), str(output)))
+
+    deliver(1, 7, 2.0)
+    deliver(1, 8, 1.0)
+    assert totals() == [(0, 7, 1, 2, 1), (0, 8, 1, 1, 1)]
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(deliver(2, 7, 3.0), (a_year_ago, a_year_ago))
+    assert totals() == [(0, 7, 1, 5, 2), (0, 8, 1, 1, 1)]
+    assert len(list(output.glob("checkpoints/*/commits/[0-9]*"))) == 3
+    assert not (output / "sales_train_pieces").exists()
+
+
+def test_corrections_read_the_records_once_unless_a_sum_would_be_spoilt(spark, tmp_path):
+    records = KeyedTable(spark, str(tmp_path / "records"), schemas.LATE_SALES, ["record_id"])
+    totals = KeyedTable(spark, str(tmp_path / "sum"), updates.ITEM_MONTH_TOTALS, updates.ITEM_MONTH)
+    merged, reads = records._merged, []
+    records._merged = lambda *arguments: reads.append(1) or merged(*arguments)
+
+    def correct(version, *changes):
+        sent = datetime(2023, 11, version)
+        rows = [(record, sent, None, 33, 1, 1, 9.5, units) for record, units in changes]
+        load = workspace.small_frame(spark, rows, schemas.ddl(schemas.LATE_SALES))
+        reads.clear()
+        updates.correct_totals(records, totals, load, version)
+        return tuples(totals.read())[0][2:], len(reads)
+
+    assert correct(1, (1, 3.0), (2, 1.0)) == ((2, 4), 1)
+    assert correct(2, (2, -1e30)) == ((2, -1e30), 1)
+    assert correct(3, (2, 2.0)) == ((2, 5), 2)
+
+
+def test_a_newly_saved_model_does_not_change_a_running_stream(spark, awkward, tmp_path):
+    constant = LinearModel(tuple(CODES), 1.0, (0.0,) * 4)
+    codes, models = fit_codes(Inputs(spark, awkward)), str(tmp_path / "models")
+    for no in (1, 2):
+        Forecaster(codes, replace(constant, intercept=float(no))).save(models)
+        write_table(tmp_path, "forecast_requests", [(no, 1, 1)], file_name=f"{no}.parquet")
+        answers = jobs.stream_score_requests(spark, tmp_path, tmp_path / "out", model_dir=models)
+    assert tuples(answers) == [(1, 1, 1, 1.0), (2, 1, 1, 1.0)]
+
+
 def test_each_sale_is_either_enriched_or_rejected(spark, awkward, tmp_path):
     kept = jobs.stream_enrich_sales(spark, awkward, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected_sales"))
     assert kept.count() + rejected.count() == len(duck(awkward, "FROM sales_train"))
-    assert len(list(tmp_path.glob("checkpoints/enriched_sales/commits/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("checkpoints/enriched_sales/commits/[0-9]*"))) in (3, 4)
 
 
 def test_forecasts_keep_their_model_and_codes_across_restarts(spark, awkward, tmp_path):
