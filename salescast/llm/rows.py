@@ -26,11 +26,13 @@ def row_key() -> Column:
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` in ``chosen``.
 
-    Repeats of a row are dropped before the shuffle, which the window and the join share.
+    Repeats of a row are dropped before the shuffle. The window and the join share that shuffle
+    only if both keys have the very same type, down to which fields may be null.
     """
     key, rank = _spare_name(), _spare_name()
+    keyed = docs.withColumn(key, row_key().cast(chosen.schema["row_key"].dataType))
     first = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    distinct = docs.withColumn(key, row_key()).withColumn(rank, first).filter(F.col(rank) == 1)
+    distinct = keyed.withColumn(rank, first).filter(F.col(rank) == 1)
     return distinct.join(chosen.select(F.col("row_key").alias(key)), key, "semi").drop(key, rank)
 
 

@@ -10,9 +10,9 @@ from salescast.llm.components import connected_components
 from salescast.llm.rows import keep_rows, row_key, sample_texts
 from salescast.llm.texts import Words, slices
 from salescast.llm.tiles import deal_into_tiles, map_tiles
-from salescast.sources.workspace import Scratch, small_frame
+from salescast.sources.workspace import Scratch, materialize, small_frame
 from tests.llm.support import documents, numbered, smallest_reachable
-from tests.support import settings, tuples
+from tests.support import final_plan, settings, tuples
 
 TINY_BATCHES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -51,6 +51,13 @@ def test_keep_rows_tells_apart_texts_under_one_id_and_matches_a_null_id(spark):
     assert [row[:2] for row in tuples(keep_rows(docs, chosen))] == [(1, "a"), (None, None)]
 
 
+def test_keep_rows_shuffles_the_documents_once(spark):
+    docs = materialize(numbered(spark, "abc"))
+    chosen = materialize(docs.select(row_key().alias("row_key")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(keep_rows(docs, chosen)).count("Exchange hashpartitioning") == 2
+
+
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     docs = numbered(spark, [f"text {number % 300}" for number in range(400)] + [None, ""])
     sample = tuples(sample_texts(docs, 20))
