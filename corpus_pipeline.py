@@ -18,7 +18,7 @@ from salescast.sources.workspace import Scratch
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns an operator reads beside the whole ``document``, which its outputs can't touch."""
+    """The columns that an operator reads, and the whole ``document``, safe from its outputs."""
     return docs.select(*needed, F.struct("*").alias("document"))
 
 

@@ -33,7 +33,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for start, end in pairwise(offsets_of(words.counts + width).tolist()):
         count = end - start - width
-        found = np.sort(rolled[start : start + max(count - width + 1, min(count, 1))].view(np.int64))
+        shingles = max(count - width + 1, min(count, 1))
+        found = np.sort(rolled[start : start + shingles].view(np.int64))
         sets.append(np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]))
     return sets
 

@@ -68,7 +68,8 @@ class SemiMarkovModel:
             for step, scores in zip(block, self.segment_scores(segments, block)[0].swapaxes(0, 1)):
                 ending = entering + scores
                 moving = ending.max(axis=1)[:, :, None] + self.transitions
-                extent[:, step], label_before[:, step] = ending.argmax(axis=1), moving.argmax(axis=1)
+                extent[:, step] = ending.argmax(axis=1)
+                label_before[:, step] = moving.argmax(axis=1)
                 entering = np.hstack([moving.max(axis=1)[:, None], entering[:, :-1]])
 
         for number, (offset, last) in enumerate(zip(segments.firsts, segments.lengths.tolist())):

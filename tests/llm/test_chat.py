@@ -7,7 +7,12 @@ from salescast.sources.workspace import small_frame
 from tests.llm.support import stored
 
 # All dialogues and names here are made up for the tests.
-THREE_WAY = [(1, 2, "bo", "Hi 🙂"), (1, 0, "system", "Be kind."), (1, 1, "ana", "Hello"), (1, 3, "cy", "")]
+THREE_WAY = [
+    (1, 2, "bo", "Hi 🙂"),
+    (1, 0, "system", "Be kind."),
+    (1, 1, "ana", "Hello"),
+    (1, 3, "cy", ""),
+]
 
 
 def turns(spark, rows):
@@ -19,7 +24,8 @@ def learned(example):
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    examples = {row.assistant: row for row in rotate_perspectives(turns(spark, THREE_WAY)).collect()}
+    rotated = rotate_perspectives(turns(spark, THREE_WAY))
+    examples = {row.assistant: row for row in rotated.collect()}
     said = {speaker: learned(example) for speaker, example in examples.items()}
     assert said == {"ana": ["Hello"], "bo": ["Hi 🙂"], "cy": [""]}
     assert examples["bo"].text == (
@@ -37,7 +43,7 @@ def test_masks_cover_the_assistants_tokens_and_no_text_can_forge_a_marker(spark)
     example = examples.filter("assistant = 'bo'").first()
     targets = [id for id, on in zip(example.input_ids, example.loss_mask, strict=True) if on]
     assert targets == [*tokenizer.encode("Hi 🙂"), tokenizer.size + 1]
-    assert example.input_ids.count(tokenizer.size) == example.input_ids.count(tokenizer.size + 1) == 5
+    assert [id - tokenizer.size for id in example.input_ids if id >= tokenizer.size] == [0, 1] * 5
 
 
 def test_a_long_dialogue_is_cut_into_parts_without_losing_a_turn(spark):
@@ -45,14 +51,18 @@ def test_a_long_dialogue_is_cut_into_parts_without_losing_a_turn(spark):
     dialogues = turns(spark, [*rows, *rows, (2, 0, "a", "short")])
     examples = sorted(rotate_perspectives(dialogues, max_turns=10).collect())
     assert [(*row[:3], len(row.messages)) for row in examples] == [
-        *[(1, 0, "a", 10), (1, 1, "a", 10), (1, 1, "b", 10), (1, 2, "b", 5), (2, 0, "a", 1)]
+        (1, 0, "a", 10),
+        (1, 1, "a", 10),
+        (1, 1, "b", 10),
+        (1, 2, "b", 5),
+        (2, 0, "a", 1),
     ]
     assert sum(map(learned, examples), []) == [row[3] for row in rows] + ["short"]
 
 
 def test_odd_rows_and_clashing_columns(spark):
     long = "word " * 200_000
-    rows = [(None, None, None, long), (None, 1, " ", None), (None, 1, "a", "tie"), (None, 1, "a", "tie")]
+    rows = [(None, None, None, long), (None, 1, " ", None), *[(None, 1, "a", "tie")] * 2]
     odd = turns(spark, [*rows, (2, 0, "system", "alone")]).withColumn("assistant", F.lit("own"))
     examples = rotate_perspectives(odd).orderBy("assistant").collect()
     assert [(row.conv_id, row.assistant, learned(row)) for row in examples] == [

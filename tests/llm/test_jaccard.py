@@ -53,7 +53,8 @@ def families(seed):
 def test_hashed_sets_overlap_like_the_shingles_themselves(texts, width):
     hashed = [set(each) for each in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = [plain_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def search(sets, roots=None):
@@ -96,7 +97,8 @@ def test_the_whole_join_matches_brute_force(spark):
     links = plain_links(sets, 0.75)
     classes = [sets.index(each) if each else no for no, each in enumerate(sets)]
     pairs, members = similar_pairs(numbered(spark, texts), block_size=16)
-    assert tuples(pairs) == [(*ids, share) for ids, share in links.items() if set(ids) <= set(classes)]
+    between_classes = [(*ids, share) for ids, share in links.items() if set(ids) <= set(classes)]
+    assert tuples(pairs) == between_classes
     degrees = [sum(no in pair for pair in links) for no in range(len(texts))]
     assert tuples(members) == list(zip(range(len(texts)), classes, degrees))
 
@@ -107,7 +109,8 @@ def test_the_corpus_matches_plain_sql(spark, medium):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = " ".join(prose(Random(0), 100_000))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Too short"), (5, "too  SHORT"), (None, "too short")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Too short")]
+    rows += [(5, "too  SHORT"), (None, "too short")]
     rows += [(6, "a b c d e f g"), (7, "a b c d e f g h"), (8, "k l m n o p"), (9, "k l m n o p q")]
     rows += [(10, long), (11, "new opening " + long), (12, "twice"), (12, "twice"), (7, "same id")]
     docs = documents(spark, rows).withColumns({"size": F.lit(0), "row_key": F.lit("own")})

@@ -47,7 +47,8 @@ def test_a_single_language_must_beat_having_no_dictionary(spark):
 
 def test_only_labelled_texts_with_letters_teach(spark):
     rows = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (2, GERMAN.title(), "de"), (3, "other", None)]
-    assert learn_dictionaries(documents(spark, [*rows, (4, None, "fr"), (5, "1", "es")])) == DICTIONARIES
+    rows += [(4, None, "fr"), (5, "1", "es")]
+    assert learn_dictionaries(documents(spark, rows)) == DICTIONARIES
 
 
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark):

@@ -66,10 +66,10 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(docs, rotating_schedule(docs)).count() == 0
 
 
-@pytest.mark.parametrize("knot", [("a", 2, 1), ("a", 0, -1), ("a", 0, float("nan")), ("a", None, 1)])
+@pytest.mark.parametrize("knot", [(2, 1), (0, -1), (0, float("nan")), (None, 1)])
 def test_a_faulty_schedule_is_refused(spark, knot):
     with pytest.raises(ValueError, match="schedule"):
-        mix_sources(equal_documents(spark, a=1), schedule(spark, knot))
+        mix_sources(equal_documents(spark, a=1), schedule(spark, ("a", *knot)))
 
 
 def test_the_corpus_mix_meets_its_targets(spark, medium):

@@ -35,7 +35,8 @@ def made_up_model(kind: int, seed: int) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, piece_type=1):
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, piece_type))
+        numbers = struct.pack("<BfBB", 0x15, score, 0x18, piece_type)
+        return field(1, field(1, text.encode()) + numbers)
 
     random = Random(seed)
     strings = ["".join(letters) for size in range(1, 5) for letters in product("ab", repeat=size)]
@@ -74,7 +75,8 @@ def test_an_unknown_kind_of_model_is_refused():
 def test_the_corpus_is_encoded_as_by_the_package_and_comes_back(spark, medium, package):
     table = stored(medium).sort_by("doc_id")
     expected = zip(table["doc_id"].to_pylist(), package.encode(table["text"].to_pylist()))
-    assert tuples(sentence_pieces(spark, medium)) == [(no, ids, len(ids), True) for no, ids in expected]
+    found = tuples(sentence_pieces(spark, medium))
+    assert found == [(no, ids, len(ids), True) for no, ids in expected]
 
 
 def test_odd_rows_and_clashing_columns(spark, coder, package):
@@ -88,7 +90,8 @@ def test_odd_rows_and_clashing_columns(spark, coder, package):
 
 
 def test_ids_that_no_encoding_gives_still_decode(spark, coder, package):
-    lists = [None, [1, *package.encode("Hi"), 2], [None], [-1], [10**6], [package.piece_to_id("<0xC3>")]]
+    half_a_character = [package.piece_to_id("<0xC3>")]
+    lists = [None, [1, *package.encode("Hi"), 2], [None], [-1], [10**6], half_a_character]
     rows = small_frame(spark, enumerate(lists), "no int, piece_ids array<int>")
     decoded = [row[-1] for row in tuples(decode_pieces(rows, coder))]
     assert decoded == ["", "Hi", *[package.decode([0])] * 3, "�"]

@@ -21,6 +21,7 @@ from tests.llm.support import documents, numbered, stored
 from tests.support import tuples
 
 OUTSIDE = len(KINDS)
+FRAGMENTS = [*"a@.+- (é07", "300", "1.2.", "b.c", "4111111111111111", "+1555"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,8 @@ def plain_spans(text):
 
     def is_card(found):
         weighted = (digit * (1 + no % 2) for no, digit in enumerate(digits(found)[::-1]))
-        return 16 <= len(digits(found)) <= 19 and sum(sum(divmod(n, 10)) for n in weighted) % 10 == 0
+        checksum = sum(sum(divmod(n, 10)) for n in weighted)
+        return 16 <= len(digits(found)) <= 19 and checksum % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -51,7 +53,7 @@ def plain_spans(text):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.+- (é07", "300", "1.2.", "b.c", "4111111111111111", "+1555"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_patterns_find_what_plain_expressions_find(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -62,7 +64,8 @@ def labellings(scores, start=0):
         yield []
     for last in range(start, len(scores)):
         for label in np.flatnonzero(scores[last, last - start] > -1e8):
-            yield from ([(last, last - start, label), *rest] for rest in labellings(scores, last + 1))
+            for rest in labellings(scores, last + 1):
+                yield [(last, last - start, label), *rest]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -131,7 +134,8 @@ def test_annotated_texts_teach_a_new_format_even_without_a_corpus(spark):
 
 def test_the_corpus_report_keeps_every_pattern_find_and_leaves_prose_alone(spark, medium):
     texts = stored(medium).sort_by("doc_id")["text"].to_pylist()
-    for text, (_, *counts, digest, spans) in zip(texts, tuples(personal_data(spark, medium)), strict=True):
+    report = tuples(personal_data(spark, medium))
+    for text, (_, *counts, digest, spans) in zip(texts, report, strict=True):
         base = ["{}:{}:{}".format(*span) for span in plain_spans(text)]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PATTERN_KINDS]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
     rows = stored(small).to_pylist()
     longest = max(rows, key=lambda row: row["n_chars"])
     planted = [None, "", "12 34", longest["text"] + " one more", longest["text"] * 3]
-    rows += [rows[0], {}, *(dict(longest, doc_id=900 + no, text=text) for no, text in enumerate(planted))]
+    rows += [dict(longest, doc_id=900 + no, text=text) for no, text in enumerate(planted)]
+    rows += [rows[0], {}]
     clashing = dict.fromkeys(["score", "rejected", "kept", "size", "document"], "own")
     table = pa.Table.from_pylist([row | clashing for row in rows])
     pq.write_table(table, tmp_path / "documents.parquet")

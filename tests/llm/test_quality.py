@@ -10,6 +10,8 @@ from salescast.sources.workspace import small_frame
 from tests.llm.support import documents, numbered, stored
 from tests.support import frame, tuples
 
+CLEAN = "We sat by the old mill, and a dog ran up to us. It had no name, so we gave it one."
+
 
 def test_accuracies_are_recovered_from_the_votes_alone(spark):
     random = np.random.default_rng(0)
@@ -29,7 +31,7 @@ def test_accuracies_are_recovered_from_the_votes_alone(spark):
 
 def test_labellers_vote_on_what_they_measure(spark):
     # Deliberately spoiled text, made up for the test.
-    clean = "We sat by the old mill, and a dog ran up to us. It had no name, so we gave it one. " * 2
+    clean = f"{CLEAN} {CLEAN}"
     texts = [clean, clean.upper(), clean.replace(" ", " | "), "again " * 50, "Too short."]
     votes = dict(tuples(with_votes(numbered(spark, texts), LABELLERS)))
     assert [votes[text] for text in texts] == [
@@ -58,8 +60,7 @@ def test_odd_rows_and_clashing_columns(spark, small):
 
 
 def test_a_corpus_of_only_clean_texts_is_kept(spark):
-    clean = "We sat by the old mill, and a dog ran up to us. It had no name, so we gave it one."
-    docs = numbered(spark, [clean + " So it goes." * (no % 3) + f" Day {no}." for no in range(30)])
+    docs = numbered(spark, [CLEAN + " So it goes." * (no % 3) + f" Day {no}." for no in range(30)])
     assert QualityScorer.fit(docs).score(docs).filter("kept").count() == 30
 
 

@@ -54,7 +54,8 @@ def test_odd_rows_and_clashing_columns(spark, independent):
 
 
 def test_long_runs_of_white_space_are_encoded_exactly(independent):
-    tokenizer, text = BytePairs.load(), "a" + "\n" * 60_001 + "b" + " \n" * 30_000 + " c" + "\n" * 2001
+    tokenizer = BytePairs.load()
+    text = "a" + "\n" * 60_001 + "b" + " \n" * 30_000 + " c" + "\n" * 2001
     assert tokenizer.encode(text) == independent(text)
     assert len(tokenizer.encode(" " * 1_200_000 + "x" * 1_200_000)) > 1_200_000
 
