@@ -100,13 +100,17 @@ def code_item_names(items: DataFrame) -> DataFrame:
     return named.select("item_id", "clean_name", "name_code", "same_name_items")
 
 
-def join_dimensions(
-    rows: DataFrame, shops: DataFrame, items: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Add the columns of a row's shop and of its item's category; null where one is unlisted."""
-    rows = join_on(rows, shops, ["shop_id"])
-    rows = join_on(rows, items.select("item_id", CATEGORY), ["item_id"])
-    return join_on(rows, categories, [CATEGORY]).drop(CATEGORY)
+def item_dimension(items: DataFrame, categories: DataFrame) -> DataFrame:
+    """The columns of the categories by ``item_id``, for the items whose category is listed.
+
+    It is stored, as Spark overrates the size of a join and would shuffle the sales to meet it.
+    """
+    return materialize(items.select("item_id", CATEGORY).join(categories, CATEGORY).drop(CATEGORY))
+
+
+def join_dimensions(rows: DataFrame, shops: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the columns of a row's shop and of its item; null where one is unlisted."""
+    return join_on(join_on(rows, shops, ["shop_id"]), items, ["item_id"])
 
 
 class CodeTables(NamedTuple):
@@ -114,7 +118,6 @@ class CodeTables(NamedTuple):
 
     shops: DataFrame
     items: DataFrame
-    categories: DataFrame
 
     @classmethod
     def fit(
@@ -125,12 +128,15 @@ class CodeTables(NamedTuple):
         patches: Patches = EFFECTIVE_PATCHES,
     ) -> "CodeTables":
         """Code all listed shops and items, whether or not they have sold."""
-        shop_codes, category_codes = side_by_side(
-            shops.sparkSession,
-            lambda: code_shops(shops).select("shop_id", *SHOP_CODES),
-            lambda: code_categories(categories, items, patches).select(CATEGORY, *ITEM_CODES),
-        )
-        return cls(shop_codes, items.select("item_id", CATEGORY), category_codes)
+
+        def shop_codes() -> DataFrame:
+            return code_shops(shops).select("shop_id", *SHOP_CODES)
+
+        def item_codes() -> DataFrame:
+            coded = code_categories(categories, items, patches)
+            return item_dimension(items, coded.select(CATEGORY, *ITEM_CODES))
+
+        return cls(*side_by_side(shops.sparkSession, shop_codes, item_codes))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the four codes to rows with a shop and an item; null where either is unlisted."""

@@ -34,7 +34,8 @@ def with_names(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the shop's city and type and the item's type and subtype as text."""
     shops = dimensions.parse_shops(inputs.shops).drop("clean_name")
     categories = dimensions.parse_categories(inputs.categories).drop("patched_name", "piece_count")
-    return dimensions.join_dimensions(rows, shops, inputs.items, categories)
+    items = dimensions.item_dimension(inputs.items, categories)
+    return dimensions.join_dimensions(rows, shops, items)
 
 
 def monthly_sales(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:

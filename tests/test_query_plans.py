@@ -30,6 +30,7 @@ def test_training_rows_take_one_pruned_scan_and_one_shuffle(spark, small):
     assert plan.count("sales_train") == plan.count("Exchange hashpartitioning") == 1
     assert "LessThan(item_cnt_day,1001.0)" in plan and "LessThan(item_price,300000.0)" in plan
     assert "sale_date" not in plan and "item_name" not in plan
+    assert plan.count("Join ") == 2
 
 
 def test_the_last_month_is_picked_in_the_scan(spark, small):
