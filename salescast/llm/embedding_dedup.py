@@ -22,7 +22,7 @@ from salescast.llm.steps import stored_steps
 from salescast.llm.texts import as_lists
 from salescast.llm.tiles import Tile, deal_into_tiles, map_tiles, membership
 from salescast.operators.joins import lookup
-from salescast.sources.workspace import materialize
+from salescast.sources.workspace import Scratch, materialize
 
 # The width of a cell, as a multiple of the distance between vectors at the threshold.
 _CELL_WIDTH = 5.0
@@ -107,21 +107,26 @@ def _fingerprint() -> Column:
     return F.when(complete & finite & ((low != 0) | (high != 0)), F.array(*halves))
 
 
-def _shared_buckets(points: DataFrame) -> DataFrame:
-    """The entries of buckets with company; of buckets with equal members, the first table's."""
+def _shared_buckets(points: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of buckets with company; of buckets with equal members, the first table's.
+
+    Most buckets hold one vector. They are ruled out first, by a shuffle of nothing but counts.
+    """
     coded = points.select(
         "node", "label", "dimensions", F.posexplode("codes").alias("table_no", "code")
     )
     bucket = F.xxhash64("label", "dimensions", "table_no", "code").alias("bucket")
     entries = coded.select(bucket, "table_no", "node")
+    sizes = entries.groupBy("bucket").count()
+    with_company = scratch.hold(sizes.filter(F.col("count") > 1).select("bucket"))
+    shared = scratch.hold(entries.join(with_company, "bucket", "semi"))
     first_buckets = (
-        entries.groupBy("bucket", "table_no")
-        .agg(F.count("*").alias("size"), membership().alias("members"))
-        .filter(F.col("size") > 1)
+        shared.groupBy("bucket", "table_no")
+        .agg(membership().alias("members"))
         .groupBy("members")
         .agg(F.min_by("bucket", "table_no").alias("bucket"))
     )
-    return lookup(entries, first_buckets, ["bucket"], "semi")
+    return scratch.hold(lookup(shared, first_buckets, ["bucket"], "semi"))
 
 
 def near_duplicate_vectors(
@@ -153,7 +158,7 @@ def near_duplicate_vectors(
             .withColumn("codes", F.arrow_udf(codes, "array<bigint>")("embedding"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        entries = scratch.hold(_shared_buckets(points)).withColumn("probes", F.lit(True))
+        entries = _shared_buckets(points, scratch).withColumn("probes", F.lit(True))
         tiles = (
             deal_into_tiles(entries, F.lit(1), block_size)
             .filter(F.col("member_block") <= F.col("probe_block"))
