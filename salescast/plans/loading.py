@@ -100,14 +100,21 @@ def upsert_late_sales(
 
 
 def merge_monthly_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = RULES,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge the late-reported sales into stored monthly totals.
 
     The history is added up by the first run only. Later runs read just the late sales, which need
-    not repeat those of earlier deliveries.
+    not repeat those of earlier deliveries. Each stores only its changes. Use ``compact`` now and
+    then to fold those into a new snapshot, which writes every month anew but keeps reading cheap.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     totals = stored_totals(inputs, outputs, rules)
     corrections.merge_late_totals(totals, late_records(inputs, outputs), rules.limits)
+    if compact:
+        totals.compact()
     return totals.read().drop("history_cnt")

@@ -102,14 +102,14 @@ def test_merging_again_touches_only_what_corrections_change(spark, tmp_path):
 def test_earlier_deliveries_stay_merged_when_their_files_are_gone(spark, tmp_path):
     day, output = date(2023, 1, 1), tmp_path / "out"
 
-    def deliver(*versions):
+    def deliver(*versions, compact=False):
         rows = [
             (record, datetime(2023, 11, sent), day, month, 1, 1, 10.0, units)
             for record, sent, month, units in versions
         ]
         write_table(tmp_path, "late_sales", rows)
         before = set(output.glob("merged_totals/**/*.parquet"))
-        merged = merge_monthly_sales(spark, str(tmp_path), str(output))
+        merged = merge_monthly_sales(spark, str(tmp_path), str(output), compact=compact)
         written = set(output.glob("merged_totals/**/*.parquet")) - before
         months = {int(path.parent.name.split("=")[1]) for path in written}
         return dict(tuples(merged.select("date_block_num", "item_cnt_month"))), months
@@ -119,3 +119,5 @@ def test_earlier_deliveries_stay_merged_when_their_files_are_gone(spark, tmp_pat
     assert deliver((2, 6, 31, 1.0)) == ({30: 7, 31: 6, 32: 4}, {31})
     assert deliver((3, 7, 31, 3.0)) == ({30: 7, 31: 9}, {31, 32})
     assert deliver((3, 1, 30, 50.0)) == ({30: 7, 31: 9}, set())
+    assert deliver(compact=True) == ({30: 7, 31: 9}, {30, 31})
+    assert deliver((1, 8, 30, 1.0)) == ({30: 6, 31: 9}, {30})
