@@ -37,10 +37,10 @@ def in_folds(rows: DataFrame, folds: int = linear.FOLDS) -> DataFrame:
     return with_folds(rows, MONTHLY_KEY, folds)
 
 
-def fit_ridge_forecaster(inputs: Inputs) -> Forecaster:
+def fit_ridge_forecaster(inputs: Inputs, rules: Rules = RULES) -> Forecaster:
     """The cross-validated ridge model on all history, with its codes."""
-    codes = fit_codes(inputs)
-    return Forecaster(codes, _linear_folds(inputs, codes).ridge().best.model)
+    codes = fit_codes(inputs, rules)
+    return Forecaster(codes, _linear_folds(inputs, rules, codes).ridge().best.model)
 
 
 def fit_feature_table(
@@ -64,8 +64,10 @@ def fit_feature_table(
     )
 
 
-def _linear_folds(inputs: Inputs, codes: CodeTables | None = None) -> linear.CrossValidation:
-    return linear.CrossValidation(in_folds(training_rows(inputs, codes)), CODES, LABEL)
+def _linear_folds(
+    inputs: Inputs, rules: Rules, codes: CodeTables | None = None
+) -> linear.CrossValidation:
+    return linear.CrossValidation(in_folds(training_rows(inputs, codes, rules)), CODES, LABEL)
 
 
 def _penalty_report(spark: SparkSession, selection: linear.Selection, score: str) -> DataFrame:
@@ -78,48 +80,49 @@ def _penalty_report(spark: SparkSession, selection: linear.Selection, score: str
     return small_frame(spark, rows, ddl(dict.fromkeys(names, "double") | {"chosen": "boolean"}))
 
 
-def ridge_cv(spark: SparkSession, input_dir: str) -> DataFrame:
+def ridge_cv(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Ridge regression on the four codes: each penalty's R² and coefficients, and the best."""
-    selection = _linear_folds(Inputs(spark, input_dir)).ridge()
+    selection = _linear_folds(Inputs(spark, input_dir), rules).ridge()
     return _penalty_report(spark, selection, "cv_r2").drop("l1_ratio")
 
 
-def lasso_cv(spark: SparkSession, input_dir: str) -> DataFrame:
+def lasso_cv(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The lasso on the four codes: each penalty's error and coefficients, and the best."""
-    selection = _linear_folds(Inputs(spark, input_dir)).lasso()
+    selection = _linear_folds(Inputs(spark, input_dir), rules).lasso()
     return _penalty_report(spark, selection, "cv_mse").drop("l1_ratio")
 
 
-def elasticnet_cv(spark: SparkSession, input_dir: str) -> DataFrame:
+def elasticnet_cv(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Elastic nets on the four codes: error and coefficients per penalty and mix, and the best."""
-    return _penalty_report(spark, _linear_folds(Inputs(spark, input_dir)).elastic_net(), "cv_mse")
+    selection = _linear_folds(Inputs(spark, input_dir), rules).elastic_net()
+    return _penalty_report(spark, selection, "cv_mse")
 
 
-def _boosted_predictions(inputs: Inputs, boosting: settings.Boosting) -> DataFrame:
-    rows = materialize(training_rows(inputs))
+def _boosted_predictions(inputs: Inputs, boosting: settings.Boosting, rules: Rules) -> DataFrame:
+    rows = materialize(training_rows(inputs, rules=rules))
     pooled = materialize(pool(as_examples(rows, LABEL), [*CODES, LOT]))
     scored = score_distinct(fit_boosted(pooled, CODES, boosting), rows)
     return scored.select(*MONTHLY_KEY, LABEL, "prediction")
 
 
-def gbt_bagged(spark: SparkSession, input_dir: str) -> DataFrame:
+def gbt_bagged(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Score the training rows with many small trees, each grown on part of the rows and codes."""
-    return _boosted_predictions(Inputs(spark, input_dir), settings.BAGGED)
+    return _boosted_predictions(Inputs(spark, input_dir), settings.BAGGED, rules)
 
 
-def gbt_depthwise(spark: SparkSession, input_dir: str) -> DataFrame:
+def gbt_depthwise(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Score the training rows with slowly boosted trees of depth three, grown on all rows."""
-    return _boosted_predictions(Inputs(spark, input_dir), settings.DEPTHWISE)
+    return _boosted_predictions(Inputs(spark, input_dir), settings.DEPTHWISE, rules)
 
 
-def gbt_default(spark: SparkSession, input_dir: str) -> DataFrame:
+def gbt_default(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Score the training rows with untuned boosted trees, the mark for the tuned ones to beat."""
-    return _boosted_predictions(Inputs(spark, input_dir), settings.DEFAULT)
+    return _boosted_predictions(Inputs(spark, input_dir), settings.DEFAULT, rules)
 
 
-def stacking_ensemble(spark: SparkSession, input_dir: str) -> DataFrame:
+def stacking_ensemble(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Per combination of codes: its mean label, the five models, their vote and their stack."""
-    rows = in_folds(training_rows(Inputs(spark, input_dir)))
+    rows = in_folds(training_rows(Inputs(spark, input_dir), rules=rules))
     combinations = spread(pool(as_examples(rows, LABEL), CODES))
     return Ensemble.fit(rows, CODES, LABEL).transform(combinations).select(
         *CODES,
@@ -154,46 +157,53 @@ def feature_importance(
 
 
 def sequence_training_curve(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """The recurrent network's error after each epoch. A stopped run resumes where it left off."""
-    rows = materialize(training_rows(Inputs(spark, input_dir)))
+    rows = materialize(training_rows(Inputs(spark, input_dir), rules=rules))
     _, curve = fit_sequence(rows, CODES, LABEL, Outputs(spark, output_dir).path("sequence_state"))
     return curve
 
 
 def _search(
-    inputs: Inputs, folds: int, base: settings.Boosting, space: search.Space, trials: int
+    rows: DataFrame, folds: int, base: settings.Boosting, space: search.Space, trials: int
 ) -> DataFrame:
-    examples = as_examples(in_folds(training_rows(inputs), folds), LABEL)
+    examples = as_examples(in_folds(rows, folds), LABEL)
     pooled = materialize(pool(examples, [*CODES, "fold", LOT]))
     return search.random_search(pooled, CODES, folds, base, space, trials)
 
 
 def random_search_bagged(
-    spark: SparkSession, input_dir: str, trials: int = search.TRIALS
+    spark: SparkSession, input_dir: str, trials: int = search.TRIALS, rules: Rules = RULES
 ) -> DataFrame:
     """Try random settings for the row-sampled trees on three folds. Depth alone limits a tree."""
     base = replace(settings.BAGGED, max_leaves=None)
-    return _search(Inputs(spark, input_dir), 3, base, search.BAGGED_SPACE, trials)
+    rows = training_rows(Inputs(spark, input_dir), rules=rules)
+    return _search(rows, 3, base, search.BAGGED_SPACE, trials)
 
 
 def random_search_depthwise(
-    spark: SparkSession, input_dir: str, trials: int = search.TRIALS
+    spark: SparkSession, input_dir: str, trials: int = search.TRIALS, rules: Rules = RULES
 ) -> DataFrame:
     """Try random settings for the full-row trees on five folds."""
-    return _search(Inputs(spark, input_dir), 5, settings.DEPTHWISE, search.DEPTHWISE_SPACE, trials)
+    rows = training_rows(Inputs(spark, input_dir), rules=rules)
+    return _search(rows, 5, settings.DEPTHWISE, search.DEPTHWISE_SPACE, trials)
 
 
 def random_search_default(
-    spark: SparkSession, input_dir: str, trials: int = search.TRIALS
+    spark: SparkSession, input_dir: str, trials: int = search.TRIALS, rules: Rules = RULES
 ) -> DataFrame:
     """Try random settings around the untuned trees, of up to 300 trees each, on three folds."""
-    return _search(Inputs(spark, input_dir), 3, settings.DEFAULT, search.SHORT_SPACE, trials)
+    rows = training_rows(Inputs(spark, input_dir), rules=rules)
+    return _search(rows, 3, settings.DEFAULT, search.SHORT_SPACE, trials)
 
 
 def batch_score(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Score the history and the requests with the forecaster saved in ``model_dir``, of any kind.
 
@@ -202,8 +212,8 @@ def batch_score(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     if model_dir is None:
         model_dir = outputs.path("forecasters/ridge")
-        fit_ridge_forecaster(inputs).save(model_dir)
-    rows = history_and_requests(monthly_labels(inputs.sales), inputs.requests)
+        fit_ridge_forecaster(inputs, rules).save(model_dir)
+    rows = history_and_requests(monthly_labels(inputs.sales, rules.limits), inputs.requests)
     kind = F.when(F.col("id").isNull(), "train").otherwise("request").alias("row_kind")
     scored = Forecaster.load(spark, model_dir).forecast(rows)
     return outputs.write("scores", scored.select(kind, "id", *MONTHLY_KEY, LABEL, "prediction"))

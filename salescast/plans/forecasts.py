@@ -103,7 +103,7 @@ def refresh_forecast(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     inputs.require("late_sales", "forecast_requests", "sample_submission")
     totals, codes = stored_totals(inputs, outputs, rules), fit_codes(inputs, rules)
-    first_dir = outputs.path(f"forecasters/first-{rules.rule_set}-{rules.limits.name}")
+    first_dir = outputs.path(f"forecasters/first-{rules.name}")
     if not Forecaster.is_saved(spark, first_dir):
         history = totals.read(as_of=0).select(*MONTHLY_KEY, LABEL)
         _fit_forecaster("ridge", codes, history).save(first_dir)

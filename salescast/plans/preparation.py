@@ -23,18 +23,18 @@ def fit_codes(inputs: Inputs, rules: Rules = RULES) -> CodeTables:
     return CodeTables.fit(inputs.shops, inputs.items, inputs.categories, rules.patches)
 
 
-def stored_codes(inputs: Inputs, folder: str) -> CodeTables:
+def stored_codes(inputs: Inputs, folder: str, rules: Rules = RULES) -> CodeTables:
     """The codes kept in a folder. They are fitted only if the folder does not hold any yet."""
     if not CodeTables.is_saved(inputs.spark, folder):
-        fit_codes(inputs).save(folder)
+        fit_codes(inputs, rules).save(folder)
     return CodeTables.load(inputs.spark, folder)
 
 
-def with_names(rows: DataFrame, inputs: Inputs) -> DataFrame:
+def with_names(rows: DataFrame, inputs: Inputs, rules: Rules = RULES) -> DataFrame:
     """Add the shop's city and type and the item's type and subtype as text."""
     shops = dimensions.parse_shops(inputs.shops).drop("clean_name")
-    categories = dimensions.parse_categories(inputs.categories).drop("patched_name", "piece_count")
-    items = dimensions.item_dimension(inputs.items, categories)
+    categories = dimensions.parse_categories(inputs.categories, rules.patches)
+    items = dimensions.item_dimension(inputs.items, categories.drop("patched_name", "piece_count"))
     return dimensions.join_dimensions(rows, shops, items)
 
 

@@ -24,6 +24,11 @@ class Rules:
         if self.rule_set not in PATCH_SETS:
             raise ValueError(f"The rule set must be one of: {', '.join(PATCH_SETS)}")
 
+    @property
+    def name(self) -> str:
+        """A folder name for what was stored under these limits and patches."""
+        return f"{self.rule_set}-{self.limits.name}"
+
     @property
     def limits(self) -> Limits:
         """The two outlier limits."""

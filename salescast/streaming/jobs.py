@@ -2,7 +2,8 @@
 
 Each reads its input table as a landing folder, works off the files that are there and returns the
 table it maintains. Run again with the same output folder, it resumes where it stopped. With
-``every`` set to an interval it keeps running instead.
+``every`` set to an interval it keeps running instead. An output folder keeps the outlier limits
+and patches of its first run, and a run with other ``rules`` is refused.
 
 No job sets a watermark, because a sale counts however late it is reported.
 """
@@ -17,65 +18,87 @@ from salescast.operators.monthly import LABEL, MONTHLY_KEY, PAIR, monthly_totals
 from salescast.operators.profiling import daily_quality
 from salescast.plans.fitting import fit_ridge_forecaster
 from salescast.plans.preparation import stored_codes
+from salescast.plans.rules import RULES, Rules
 from salescast.sources import schemas
 from salescast.streaming import updates
 from salescast.streaming.runner import StreamRunner
 
 
 def stream_monthly_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Keep the monthly units of each shop and item up to date as sales arrive."""
-    runner = StreamRunner(spark, input_dir, output_dir, every)
-    totals = monthly_totals(runner.arriving("sales_train"))
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
+    totals = monthly_totals(runner.arriving("sales_train"), rules.limits)
     return runner.maintain("running_monthly_sales", totals, MONTHLY_KEY)
 
 
 def stream_daily_quality(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Count missing values, outliers, negative prices and returns per day as sales arrive."""
-    runner = StreamRunner(spark, input_dir, output_dir, every)
-    counts = daily_quality(runner.arriving("sales_train"))
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
+    counts = daily_quality(runner.arriving("sales_train"), rules.limits)
     return runner.maintain("daily_quality", counts, ["sale_date"])
 
 
 def stream_enrich_sales(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Append arriving sales with their four codes to a table, and outliers to a quarantine.
 
     The codes are stored by the first run, so that a shop or item keeps its codes across restarts.
     """
-    runner = StreamRunner(spark, input_dir, output_dir, every)
-    codes = stored_codes(runner.inputs, runner.outputs.path("codes"))
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
+    codes = stored_codes(runner.inputs, runner.outputs.path("codes"), rules)
     sales = runner.arriving("sales_train")
     enriched, _ = runner.append(
-        enriched_sales=codes.attach(drop_outliers(sales)), rejected_sales=rejected_sales(sales)
+        enriched_sales=codes.attach(drop_outliers(sales, rules.limits)),
+        rejected_sales=rejected_sales(sales, rules.limits),
     )
     return enriched
 
 
 def stream_request_coverage(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Follow each request from no history to item history to pair history as sales arrive."""
-    runner = StreamRunner(spark, input_dir, output_dir, every)
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
     table = runner.table("running_coverage", updates.COVERAGE, ["id"])
     updates.start_coverage(table, runner.inputs.requests)
-    sales = drop_outliers(runner.arriving("sales_train"))
+    sales = drop_outliers(runner.arriving("sales_train"), rules.limits)
     runner.update("running_coverage", sales, partial(updates.advance_coverage, table))
     return table.read().drop(*PAIR)
 
 
 def stream_corrected_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Total the late-reported sales per month and item, counting only current versions."""
-    runner = StreamRunner(spark, input_dir, output_dir, every)
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
     records = runner.table("current_records", schemas.LATE_SALES, ["record_id"])
     totals = runner.table("corrected_totals", updates.ITEM_MONTH_TOTALS, updates.ITEM_MONTH)
-    correct = partial(updates.correct_totals, records, totals)
+    correct = partial(updates.correct_totals, records, totals, limits=rules.limits)
     runner.update("corrected_totals", runner.arriving("late_sales"), correct)
     return totals.read()
 
@@ -86,19 +109,20 @@ def stream_score_requests(
     output_dir: str | None = None,
     every: str | None = None,
     model_dir: str | None = None,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Answer requests as they arrive with the forecaster saved in ``model_dir``.
 
     Without one, a ridge model is fitted. The first run keeps a copy with its output and later runs
     use only that, so a pair's forecast stays the same whatever is saved in ``model_dir`` meanwhile.
     """
-    runner = StreamRunner(spark, input_dir, output_dir, every)
+    runner = StreamRunner(spark, input_dir, output_dir, every, rules)
     pinned = runner.outputs.path("forecasters/streamed")
     if not Forecaster.is_saved(spark, pinned):
         if model_dir:
             Forecaster.load(spark, model_dir).save(pinned)
         else:
-            fit_ridge_forecaster(runner.inputs).save(pinned)
+            fit_ridge_forecaster(runner.inputs, rules).save(pinned)
     forecaster, requests = Forecaster.load(spark, pinned), runner.arriving("forecast_requests")
     [answered] = runner.append(answered_requests=forecaster.forecast(requests, LABEL))
     return answered

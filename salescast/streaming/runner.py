@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from salescast.plans.rules import Rules
+from salescast.sources import files
 from salescast.sources.folders import Inputs, Outputs
 from salescast.sources.landing import Landing
 from salescast.sources.schemas import Schema
@@ -15,11 +17,29 @@ class StreamRunner:
     """Runs streams until all that has arrived is done, or at an interval such as "1 minute"."""
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, every: str | None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        every: str | None,
+        rules: Rules,
     ):
         self.spark, self.every = spark, every
         self.inputs, self.outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
         self._landings: list[Landing] = []
+        self._hold_to(rules)
+
+    def _hold_to(self, rules: Rules) -> None:
+        """Note the rules of the first run and refuse others, so that no table mixes two sets."""
+        folder = self.outputs.path("stream_rules")
+        noted = [path.rpartition("/")[2] for path in files.find(self.spark, folder, "*")]
+        if not noted:
+            files.touch(self.spark, f"{folder}/{rules.name}")
+        elif rules.name not in noted:
+            raise ValueError(
+                f"The streams in {self.outputs.folder} began with the rules {noted[0]}. "
+                f"Use a new output folder for {rules.name}."
+            )
 
     def arriving(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""

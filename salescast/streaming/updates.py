@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.months import MONTH
-from salescast.operators.cleaning import is_complete
+from salescast.operators.cleaning import LIMITS, Limits, is_complete
 from salescast.operators.corrections import current_versions, newer_versions
 from salescast.operators.coverage import NO_HISTORY, coverage_class
 from salescast.operators.joins import mark_matches
@@ -69,7 +69,9 @@ def _gaining_history(requests: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def correct_totals(records: KeyedTable, totals: KeyedTable, load: DataFrame, version: int) -> None:
+def correct_totals(
+    records: KeyedTable, totals: KeyedTable, load: DataFrame, version: int, limits: Limits = LIMITS
+) -> None:
     """Apply a batch of record versions: add each newer one to its total and take out the old one.
 
     The records are read once, and by version, so a stop between the two writes is mended by
@@ -81,20 +83,20 @@ def correct_totals(records: KeyedTable, totals: KeyedTable, load: DataFrame, ver
         newer = scratch.hold(newer_versions(records, offered, as_of=version - 1))
         records.upsert(newer, version)
 
-        moves = _moves(newer, 1).unionByName(_moves(newer.select("stored.*"), -1))
+        moves = _moves(newer, 1, limits).unionByName(_moves(newer.select("stored.*"), -1, limits))
         before = totals.fetch(moves, as_of=version - 1).withColumn("inexact", F.lit(False))
         after = scratch.hold(_added_up(moves.unionByName(before)))
         if not (doubtful := after.where("inexact AND record_count > 0")).isEmpty():
             members = records.read(version).join(doubtful, ITEM_MONTH, "left_semi")
             sound = after.where("NOT inexact OR record_count = 0")
-            after = sound.unionByName(_added_up(_moves(members, 1)))
+            after = sound.unionByName(_added_up(_moves(members, 1, limits)))
         totals.upsert(after, version, delete_if=F.col("record_count") == 0)
 
 
-def _moves(sales: DataFrame, sign: int) -> DataFrame:
+def _moves(sales: DataFrame, sign: int, limits: Limits) -> DataFrame:
     units = F.col("item_cnt_day")
     is_whole = units.eqNullSafe(units.try_cast("int"))
-    return bookable_sales(sales).select(
+    return bookable_sales(sales, limits).select(
         *ITEM_MONTH,
         F.lit(sign).alias("record_count"),
         (units * sign).alias("units"),

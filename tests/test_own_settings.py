@@ -1,18 +1,19 @@
 """A chain's own rules, a model of its choice, and forecasts that follow late sales."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from salescast.cli import main
 from salescast.models import ensemble
-from salescast.plans import audit, forecasts, preparation, prices
+from salescast.plans import audit, evaluation, fitting, forecasts, preparation, prices
 from salescast.plans.fitting import batch_score
 from salescast.plans.loading_sql import MERGE_MONTHLY_SALES, UPSERT_LATE_SALES
 from salescast.plans.rules import Rules
 from salescast.sources.submissions import read_submission
+from salescast.streaming import jobs
 from tests.support import assert_same_rows, duck, tuples, write_table
 
 OWN = Rules(quantity_limit=1500, price_limit=5000, inactive_since=22, rule_set="intended")
@@ -51,6 +52,37 @@ def test_cleaning_audit_and_forecast_follow_own_rules(spark, chain, tmp_path):
     assert tuples(written) == [(0, 2), (5, None)]
 
 
+def test_fits_and_evaluations_follow_own_rules(spark, chain):
+    for job in (fitting.gbt_default, batch_score):
+        rows = job(spark, chain, rules=OWN).where("item_id < 3 AND date_block_num < 34")
+        assert tuples(rows.select("item_id", "item_cnt_month")) == [(1, 1200), (2, 2)]
+    backtest = evaluation.rolling_backtest(spark, chain, rules=OWN).where("date_block_num = 25")
+    assert backtest.first().mean_rmse == pytest.approx(1199)
+    overall = evaluation.rmse_by_segment(spark, chain, rules=OWN).where("segment_kind = 'all'")
+    assert overall.first().actual_units == 2
+
+
+def test_streams_follow_own_rules_and_refuse_to_resume_under_others(spark, chain, tmp_path):
+    def run(job, *columns):
+        return tuples(job(spark, chain, tmp_path, rules=OWN).select(*columns))
+
+    assert run(jobs.stream_monthly_sales, "item_id", "item_cnt_month")[:2] == [(1, 1200), (2, 2)]
+    assert run(jobs.stream_enrich_sales, "item_id", "item_cnt_day")[:2] == [(1, 1200), (2, 2)]
+    assert spark.read.parquet(f"{tmp_path}/rejected_sales").first().item_price == 5000
+    assert run(jobs.stream_request_coverage, "pair_rows") == [(1,)]
+    assert jobs.stream_daily_quality(spark, chain, rules=Rules(1500)).first().outlier_rows == 0
+    with pytest.raises(ValueError, match="began with the rules intended-below-1500"):
+        jobs.stream_monthly_sales(spark, chain, tmp_path)
+
+
+def test_a_corrected_sale_is_taken_out_under_the_limits_that_let_it_in(spark, tmp_path):
+    for day, units in ((1, 1200.0), (2, 1300.0)):
+        version = (1, datetime(2023, 11, day), None, 33, 1, 1, 10.0, units)
+        write_table(tmp_path, "late_sales", [version], file_name=f"{day}.parquet")
+        totals = jobs.stream_corrected_totals(spark, tmp_path, tmp_path / "out", rules=OWN)
+        assert tuples(totals) == [(33, 1, 1, units)]
+
+
 def test_unknown_names_are_refused(spark, chain):
     with pytest.raises(ValueError, match="effective, intended"):
         Rules(rule_set="other")
