@@ -10,6 +10,8 @@ dialogue is learned from exactly once. The layout is ChatML::
 """
 
 import re
+from collections.abc import Callable
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +30,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
-_MARKERS = re.compile(f"({re.escape(START)}|{re.escape(END)})")
+# What stands around the content of a turn: the two markers and the line that names the role.
+_FRAMING = re.compile(f"({re.escape(START)}|{re.escape(END)})((?<={re.escape(START)}).*\n)?")
 
 
 def _defused(text: Column) -> Column:
@@ -123,26 +126,35 @@ def rotate_perspectives(
     )
 
 
-def _encode(tokenizer: BytePairs, text: str, spans: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    special = {START: [tokenizer.size], END: [tokenizer.size + 1]}
-    borders = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
-    ids, mask = [], []
+def _piece_ids(tokenizer: BytePairs, piece: str) -> np.ndarray:
+    if piece in (START, END):
+        return np.array([tokenizer.size + (piece == END)], np.int32)
+    return np.array(tokenizer.encode(piece), np.int32)
+
+
+def _encode(
+    ids_of: Callable[[str], np.ndarray], text: str, spans: list[dict] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    borders = [0, *(span[side] for span in spans or () for side in ("start", "end")), len(text)]
+    pieces, learned = [ids_of("")], [False]
     for number, (start, end) in enumerate(pairwise(borders)):
-        for piece in _MARKERS.split(text[start:end]):
-            ids += special.get(piece) or tokenizer.encode(piece)
-        mask += [number % 2] * (len(ids) - len(mask))
-    return np.array(ids, np.int32), np.array(mask, bool)
+        pieces += map(ids_of, filter(None, _FRAMING.split(text[start:end])))
+        learned += [number % 2 == 1] * (len(pieces) - len(learned))
+    return np.concatenate(pieces), np.repeat(learned, list(map(len, pieces)))
 
 
 def with_token_masks(examples: DataFrame, tokenizer: BytePairs) -> DataFrame:
     """Add ``input_ids`` and a ``loss_mask`` of the same length to rendered examples.
 
-    No token straddles the edge of a loss span. The two markers get the first two free ids.
+    No token straddles the edge of a loss span. A turn's content is encoded apart from its framing,
+    so it has the same ids in every perspective, and the perspectives in a batch share that work.
+    The two markers get the first two free ids. A null text has no ids, and null spans mask all.
     """
 
     def encode(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        ids_of = cache(partial(_piece_ids, tokenizer))
         rows = zip(as_strings(texts), spans.to_pylist())
-        ids, masks = zip(*(_encode(tokenizer, *row) for row in rows))
+        ids, masks = zip(*(_encode(ids_of, *row) for row in rows))
         return as_struct(input_ids=ids, loss_mask=masks)
 
     encoder = F.arrow_udf(encode, "input_ids array<int>, loss_mask array<boolean>")

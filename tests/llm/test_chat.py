@@ -46,6 +46,27 @@ def test_masks_cover_the_assistants_tokens_and_no_text_can_forge_a_marker(spark)
     assert [id - tokenizer.size for id in example.input_ids if id >= tokenizer.size] == [0, 1] * 5
 
 
+def test_a_turn_has_the_same_ids_in_every_perspective(spark):
+    tokenizer = BytePairs.load()
+    rows = [*THREE_WAY, (1, 4, "ana", "\n\n  indented\nlines\n")]
+    for example in with_token_masks(rotate_perspectives(turns(spark, rows)), tokenizer).collect():
+        expected = []
+        for role, name, content in example.messages:
+            header = tokenizer.encode(f"{role} name={name}\n" if name else f"{role}\n")
+            spoken = [*tokenizer.encode(content), tokenizer.size + 1]
+            expected += [(id, False) for id in [tokenizer.size, *header]]
+            expected += [(id, role == "assistant") for id in spoken]
+            expected += [(id, False) for id in tokenizer.encode("\n")]
+        assert list(zip(example.input_ids, example.loss_mask, strict=True)) == expected
+
+
+def test_examples_without_text_or_spans_teach_nothing(spark):
+    schema = "text string, loss_spans array<struct<start: int, end: int>>"
+    examples = small_frame(spark, [(None, []), ("", None), ("Hello", None)], schema)
+    masked = with_token_masks(examples, BytePairs.load()).orderBy("text").collect()
+    assert [row.loss_mask for row in masked] == [[], [], [False]]
+
+
 def test_a_long_dialogue_is_cut_into_parts_without_losing_a_turn(spark):
     rows = [(1, no * 7 if no < 12 else None, "ab"[no >= 18], f"say {no:02}") for no in range(25)]
     dialogues = turns(spark, [*rows, *rows, (2, 0, "a", "short")])
