@@ -14,6 +14,7 @@ from salescast.llm.language import identify_language, learn_dictionaries
 from salescast.llm.mixing import mix_sources, rotating_schedule
 from salescast.llm.pieces.coding import PieceCoder, encode_pieces
 from salescast.llm.queries import read_table
+from salescast.llm.rows import with_stored_order
 from salescast.sources.workspace import Scratch
 
 
@@ -52,8 +53,12 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids``, ``n_pieces`` and ``round_trip``; null has no ids."""
-    return encode_pieces(docs, PieceCoder.load(), verify=True).drop("text")
+    """Replace each text by its ``piece_ids``, ``n_pieces`` and ``round_trip``; null has no ids.
+
+    ``sequence_no`` is the row's place in the stored mix, so sorting by it gives the training order.
+    """
+    in_order = with_stored_order(docs, "sequence_no")
+    return encode_pieces(in_order, PieceCoder.load(), verify=True).drop("text")
 
 
 STAGES = [

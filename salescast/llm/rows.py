@@ -2,9 +2,12 @@
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.sources.workspace import materialize
+
 
 def _spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
@@ -18,6 +21,28 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({name: F.col(spare)[name] for name in fields}).drop(spare)
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, in the order in which they were written.
+
+    Spark reads the largest files first, so a sorted table comes back in another order. Restoring it
+    takes only a count per file. Rows that do not come straight from Parquet get null, and a column
+    of the same name is replaced.
+    """
+    file, row, start = _spare_name(), _spare_name(), _spare_name()
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.withColumns({file: origin["file_path"], row: origin["row_index"]})
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
+
+    # Part numbers are padded to five digits only, so a longer name comes later.
+    earlier = Window.orderBy(F.length(file), file).rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.zeroifnull(F.sum("count").over(earlier)).alias(start)
+    starts = materialize(placed.groupBy(file).count().select(file, rows_before))
+    numbered = placed.join(starts, file, "left").withColumn(name, F.col(start) + F.col(row))
+    return numbered.drop(file, row, start)
+
+
 def row_key() -> Column:
     """Identify a document even where ids repeat. As a struct, it also matches on a null id."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

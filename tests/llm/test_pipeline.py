@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from salescast.llm.queries import read_table
 from salescast.llm.queries_sql import EXACT_COPIES, NEAR_COPIES
+from salescast.llm.rows import with_stored_order
 from salescast.sources.workspace import materialize
 from tests.llm.support import in_sql, stored
+from tests.support import final_plan, tuples
 
 
 def ids(table):
@@ -41,6 +43,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
     assert {903, 904} <= set(ids(distinct)) - set(ids(unlike))
     assert set(Counter(ids(mixed)).values()) == {1, 2} and set(ids(mixed)) < set(ids(unlike))
     assert sorted(ids(encoded)) == sorted(ids(mixed)) and all(encoded["round_trip"].to_pylist())
+    assert sorted(encoded["sequence_no"].to_pylist()) == list(range(len(mixed)))
+    curriculum = corpus_pipeline.mix_by_curriculum(spark, spark.createDataFrame(unlike), "")
+    assert ids(encoded.sort_by("sequence_no")) == ids(curriculum.toArrow())
+
+
+def test_the_written_order_is_restored_without_moving_the_rows(spark, tmp_path):
+    # Later files hold more rows, so Spark reads them first.
+    rows = spark.range(0, 4000, 1, 4).filter("id % 4 <= id div 1000")
+    rows = rows.selectExpr("id", "'own' AS _metadata", "'own' AS count", "'own' AS place")
+    rows.write.option("maxRecordsPerFile", 600).parquet(str(tmp_path / "sorted"))
+    numbered = with_stored_order(spark.read.parquet(str(tmp_path / "sorted")), "place")
+    assert numbered.columns == rows.columns and "hashpartitioning" not in final_plan(numbered)
+    assert tuples(numbered.select("place", "id")) == list(enumerate(r.id for r in rows.collect()))
+    assert tuples(with_stored_order(rows, "place").select("place").distinct()) == [(None,)]
 
 
 def test_an_empty_table_passes_through(spark, small, tmp_path):
