@@ -5,12 +5,13 @@ vectors on a few Gaussian directions and cuts each direction into cells; vectors
 cells share a bucket. Only vectors in one bucket are compared, by their exact cosine.
 
 Identical vectors are compared as one, and only vectors that share a bucket are sent to a tile.
-Tiles return a count and a link per vector, never pairs.
+Tiles return a count and a link per vector, never pairs. The tables are worked off in passes, so the
+disks hold the shuffles of a few tables at a time, however many the recall asks for.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +36,21 @@ class StableHashing:
     """Enough tables to find a pair at exactly ``threshold`` with probability ``recall``.
 
     Closer pairs are found more surely. Each further projection cuts chance meetings of unrelated
-    vectors to about a quarter and needs a fifth more tables.
+    vectors to about a quarter and needs a fifth more tables. Fewer ``tables_per_pass`` need less
+    disk and more scans, and leave the result as it is.
     """
 
     threshold: float = 0.98
     recall: float = 0.999
     projections: int = 12
     seed: int = 0
+    tables_per_pass: int = 20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.projections > 0):
             raise ValueError("Threshold and recall lie between 0 and 1; projections are positive.")
+        if self.tables_per_pass < 1:
+            raise ValueError("A pass needs at least one table.")
 
     @property
     def tables(self) -> int:
@@ -54,21 +59,28 @@ class StableHashing:
         same_cell = math.erf(_CELL_WIDTH / math.sqrt(2)) - tail
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(same_cell**self.projections)))
 
-    def codes(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
+    @property
+    def passes(self) -> list[range]:
+        """The tables of each pass. They take turns, because early tables keep the most buckets."""
+        count = math.ceil(self.tables / self.tables_per_pass)
+        return [range(first, self.tables, count) for first in range(count)]
+
+    def codes(self, vectors: pa.Array, tables: range | None = None) -> pa.Array:
+        """Each vector's bucket in some tables, by default in all."""
+        tables, shape = tables or range(self.tables), (self.tables, self.projections)
         rows, lengths = vectors.to_numpy(zero_copy_only=False), vectors.value_lengths().to_numpy()
         width = _CELL_WIDTH * math.sqrt(2 - 2 * self.threshold)
-        codes = np.empty((len(rows), self.tables), np.int64)
+        codes = np.empty((len(rows), len(tables)), np.int64)
         for length in np.unique(lengths):
             random = np.random.default_rng([self.seed, length])
-            directions = random.standard_normal((length, self.tables * self.projections)) / width
-            shifts = random.random(directions.shape[1])
+            directions = random.standard_normal((length, *shape)).take(tables, axis=1) / width
+            shifts = random.random(shape).take(tables, axis=0)
             mixers = random.integers(1 << 62, size=self.projections)
             alike = np.flatnonzero(lengths == length)
             for some in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
-                cells = np.floor(_unit(rows[some]) @ directions + shifts).astype(np.int64)
-                codes[some] = cells.reshape(len(some), self.tables, -1) @ mixers
-        return as_lists(np.full(len(rows), self.tables), codes.ravel())
+                cells = np.floor(np.tensordot(_unit(rows[some]), directions, 1) + shifts)
+                codes[some] = cells.astype(np.int64) @ mixers
+        return as_lists(np.full(len(rows), len(tables)), codes.ravel())
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -86,8 +98,8 @@ def _compare(threshold: float, tile: Tile) -> tuple[np.ndarray, ...]:
     if tile["member_block"][0] == tile["probe_block"][0]:
         linked = np.triu(linked, 1)
     # A pair counts only in the first table that brings it together.
-    for codes in np.stack(tile["earlier_codes"]).T:
-        linked &= codes[members, None] != codes[probes]
+    for buckets in np.stack(tile["earlier_buckets"]).T:
+        linked &= buckets[members, None] != buckets[probes]
 
     partners = np.zeros(len(vectors), np.int64)
     partners[members] += linked @ tile["copies"][probes]
@@ -107,26 +119,69 @@ def _fingerprint() -> Column:
     return F.when(complete & finite & ((low != 0) | (high != 0)), F.array(*halves))
 
 
-def _shared_buckets(points: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries of buckets with company; of buckets with equal members, the first table's.
+def _with_company(
+    points: DataFrame, hashing: StableHashing, tables: range, scratch: Scratch
+) -> DataFrame:
+    """The ``bucket``, ``table_no`` and ``node`` of the entries that are not alone in their bucket.
 
-    Most buckets hold one vector. They are ruled out first, by a shuffle of nothing but counts.
+    Most buckets hold one vector. They are ruled out first, by a shuffle of nothing but counts. The
+    codes are computed twice rather than stored, since together they can outweigh the vectors.
     """
-    coded = points.select(
-        "node", "label", "dimensions", F.posexplode("codes").alias("table_no", "code")
+
+    @F.arrow_udf("array<bigint>")
+    def codes(embeddings: pa.Array) -> pa.Array:
+        return hashing.codes(embeddings, tables)
+
+    kind = F.xxhash64("label", F.size("embedding")).alias("kind")
+    coded = points.select("node", kind, codes.asNondeterministic()("embedding").alias("codes"))
+    table_no = F.col("pos") * tables.step + tables.start
+    entries = coded.select("node", "kind", F.posexplode("codes")).select(
+        F.xxhash64("kind", table_no, "col").alias("bucket"), table_no.alias("table_no"), "node"
     )
-    bucket = F.xxhash64("label", "dimensions", "table_no", "code").alias("bucket")
-    entries = coded.select(bucket, "table_no", "node")
     sizes = entries.groupBy("bucket").count()
-    with_company = scratch.hold(sizes.filter(F.col("count") > 1).select("bucket"))
-    shared = scratch.hold(entries.join(with_company, "bucket", "semi"))
-    first_buckets = (
-        shared.groupBy("bucket", "table_no")
-        .agg(membership().alias("members"))
-        .groupBy("members")
-        .agg(F.min_by("bucket", "table_no").alias("bucket"))
-    )
-    return scratch.hold(lookup(shared, first_buckets, ["bucket"], "semi"))
+    shared = scratch.hold(sizes.filter(F.col("count") > 1).select("bucket"))
+    return scratch.hold(entries.join(shared, "bucket", "semi"))
+
+
+def _shared_buckets(points: DataFrame, hashing: StableHashing, scratch: Scratch) -> DataFrame:
+    """The entries of buckets with company; of buckets with equal members, the first table's."""
+    with Scratch(points.sparkSession) as passing:
+        parts = (_with_company(points, hashing, tables, passing) for tables in hashing.passes)
+        shared = reduce(DataFrame.union, parts)
+        first_buckets = (
+            shared.groupBy("bucket", "table_no")
+            .agg(membership().alias("members"))
+            .groupBy("members")
+            .agg(F.min_by("bucket", "table_no").alias("bucket"))
+        )
+        return scratch.hold(lookup(shared, first_buckets, ["bucket"], "semi"))
+
+
+def _links(
+    points: DataFrame, hashing: StableHashing, block_size: int, scratch: Scratch
+) -> DataFrame:
+    """For each linked ``node`` of each tile, an ``other`` that it reaches and its new ``links``."""
+    entries = _shared_buckets(points, hashing, scratch).withColumn("probes", F.lit(True))
+    by_table = F.map_from_entries(F.collect_list(F.struct("table_no", "bucket")))
+    placed = entries.groupBy("node").agg(by_table.alias("buckets"))
+    compared = scratch.hold(points.select("node", "embedding", "copies").join(placed, "node"))
+
+    # Where a vector had no company, its own number stands for a bucket that no other one is in.
+    earlier_tables = F.slice(F.sequence(F.lit(0), "table_no"), 1, F.col("table_no"))
+    earlier = F.transform(earlier_tables, lambda no: F.coalesce(F.col("buckets")[no], "node"))
+
+    def of_pass(tables: range) -> DataFrame:
+        tiles = (
+            deal_into_tiles(entries.filter(F.col("table_no").isin(*tables)), F.lit(1), block_size)
+            .filter(F.col("member_block") <= F.col("probe_block"))
+            .join(compared, "node")
+            .withColumn("earlier_buckets", earlier)
+            .drop("buckets")
+        )
+        compare = partial(_compare, hashing.threshold)
+        return scratch.hold(map_tiles(tiles, compare, "node bigint, other bigint, links bigint"))
+
+    return reduce(DataFrame.union, map(of_pass, hashing.passes))
 
 
 def near_duplicate_vectors(
@@ -145,30 +200,14 @@ def near_duplicate_vectors(
     about ``block_size`` vectors, which bounds memory and leaves the result as it is.
     """
     rows = vectors.select("vec_id", "label", "embedding", _fingerprint().alias("fingerprint"))
-
-    def codes(embeddings: pa.Array) -> pa.Array:
-        return hashing.codes(embeddings)
-
     with stored_steps(vectors.sparkSession) as scratch:
         points = scratch.hold(
             rows.dropna(subset="fingerprint")
             .groupBy("fingerprint", "label", "embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-            .withColumn("dimensions", F.size("embedding"))
-            .withColumn("codes", F.arrow_udf(codes, "array<bigint>")("embedding"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        entries = _shared_buckets(points, scratch).withColumn("probes", F.lit(True))
-        tiles = (
-            deal_into_tiles(entries, F.lit(1), block_size)
-            .filter(F.col("member_block") <= F.col("probe_block"))
-            .join(points.select("node", "embedding", "copies", "codes"), "node")
-            .withColumn("earlier_codes", F.slice("codes", 1, F.col("table_no")))
-            .drop("codes")
-        )
-        compare = partial(_compare, hashing.threshold)
-        found = scratch.hold(map_tiles(tiles, compare, "node bigint, other bigint, links bigint"))
-
+        found = _links(points, hashing, block_size, scratch)
         components = connected_components(found.select("node", "other"), scratch)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = with_roots(points.withColumn("root", F.col("node")), components)

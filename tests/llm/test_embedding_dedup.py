@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from salescast.llm.embedding_dedup import StableHashing, near_duplicate_vectors
@@ -56,6 +57,17 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_and_strangers_hardly_e
     assert meet(StableHashing(), across) < 0.001
 
 
+@pytest.mark.parametrize("tables_per_pass", [1, 7, 20, 1000])
+def test_the_passes_hash_each_table_once_and_as_a_single_pass_would(tables_per_pass):
+    hashing = StableHashing(tables_per_pass=tables_per_pass)
+    vectors = pa.array(list(np.random.default_rng(2).standard_normal((50, 16))))
+    at_once = np.array(hashing.codes(vectors).to_pylist())
+    assert sorted(no for tables in hashing.passes for no in tables) == list(range(hashing.tables))
+    for tables in hashing.passes:
+        assert len(tables) <= tables_per_pass
+        assert hashing.codes(vectors, tables).to_pylist() == at_once[:, tables].tolist()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(no, vector, 1) for no, vector in enumerate(unusable * 2)]
