@@ -6,6 +6,7 @@ from salescast.months import MONTH
 from salescast.operators import sketches
 from salescast.operators.cleaning import drop_outliers, is_complete, priced_sales
 from salescast.operators.quantiles import QUARTILES
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs, Outputs
 
 
@@ -17,9 +18,12 @@ def approx_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return sketches.estimate_quantiles(values, [MONTH, "column_name"], "value", levels, 5000)
 
 
-def approx_item_median_price(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_item_median_price(
+    spark: SparkSession, input_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """Each item's median price over all shops and months, to 1% in rank."""
-    sales = priced_sales(drop_outliers(Inputs(spark, input_dir).sales)).dropna(subset=["item_id"])
+    kept = drop_outliers(Inputs(spark, input_dir).sales, rules.limits)
+    sales = priced_sales(kept).dropna(subset=["item_id"])
     medians = sketches.estimate_quantiles(sales, ["item_id"], "item_price", {"median": 0.5}, 1000)
     return medians.toDF("item_id", "price_rows", "min_price", "median_price", "max_price")
 
@@ -33,9 +37,10 @@ def approx_distinct_counts(
 
 
 def approx_pair_coverage(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Store a Bloom filter of the sold pairs and screen the requests with it, missing none."""
     inputs, folder = Inputs(spark, input_dir), Outputs(spark, output_dir).path("sold_pairs")
-    sketches.PairFilter.build(drop_outliers(inputs.sales).where(is_complete())).save(folder)
+    sold = drop_outliers(inputs.sales, rules.limits).where(is_complete())
+    sketches.PairFilter.build(sold).save(folder)
     return sketches.PairFilter.load(spark, folder).mark(inputs.requests, "maybe_sold")

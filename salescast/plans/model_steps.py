@@ -16,30 +16,31 @@ from salescast.plans.evaluation import last_month_outcomes
 from salescast.plans.fitting import in_folds, training_rows
 from salescast.plans.forecasts import last_month_forecasts
 from salescast.plans.preparation import fit_codes
+from salescast.plans.rules import RULES, Rules
 from salescast.sources import submissions
 from salescast.sources.folders import Inputs, Outputs
 
 
-def monthly_units(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_units(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The daily quantity added up and renamed to the label, ``item_cnt_month``."""
-    return monthly_labels(Inputs(spark, input_dir).sales)
+    return monthly_labels(Inputs(spark, input_dir).sales, rules.limits)
 
 
-def coded_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def coded_rows(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """History and requests with the four codes as the models see them, -1 where unknown."""
     inputs = Inputs(spark, input_dir)
-    rows = history_and_requests(monthly_labels(inputs.sales), inputs.requests)
-    return fit_codes(inputs).features(rows)
+    rows = history_and_requests(monthly_labels(inputs.sales, rules.limits), inputs.requests)
+    return fit_codes(inputs, rules).features(rows)
 
 
-def training_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_matrix(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Just the features and the label that the ensemble learns from."""
-    return training_rows(Inputs(spark, input_dir)).select(*CODES, LABEL)
+    return training_rows(Inputs(spark, input_dir), rules=rules).select(*CODES, LABEL)
 
 
-def training_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_sequences(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The training rows as the sequences that the recurrent network reads."""
-    rows = training_rows(Inputs(spark, input_dir))
+    rows = training_rows(Inputs(spark, input_dir), rules=rules)
     return rows.select(*MONTHLY_KEY, as_sequence(CODES).alias("steps"), LABEL)
 
 
@@ -54,57 +55,65 @@ def features_without_label(spark: SparkSession, input_dir: str) -> DataFrame:
     return table.select(*map(column, feature_columns(table)))
 
 
-def _item_mean_forecasts(inputs: Inputs) -> DataFrame:
-    history = monthly_labels(inputs.sales.where(F.col(MONTH) < FORECAST_MONTH))
+def _item_mean_forecasts(inputs: Inputs, rules: Rules) -> DataFrame:
+    history = monthly_labels(inputs.sales.where(F.col(MONTH) < FORECAST_MONTH), rules.limits)
     means = history.groupBy("item_id").agg(F.avg(LABEL).alias(LABEL))
     return lookup(inputs.requests, means, ["item_id"]).select("id", LABEL).fillna(0.0)
 
 
-def item_mean_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_mean_forecast(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Fill the template with each item's mean monthly units in the shops where it sold."""
     inputs = Inputs(spark, input_dir)
-    return submissions.fill_template(inputs.template, _item_mean_forecasts(inputs))
+    return submissions.fill_template(inputs.template, _item_mean_forecasts(inputs, rules))
 
 
-def clipped_item_mean_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def clipped_item_mean_forecast(
+    spark: SparkSession, input_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """The item-mean forecast before and after it is clipped to the allowed range."""
     clipped = clip(F.col(LABEL), *submissions.UNITS_RANGE)
-    return item_mean_forecast(spark, input_dir).withColumn("clipped", clipped)
+    return item_mean_forecast(spark, input_dir, rules).withColumn("clipped", clipped)
 
 
 def item_mean_submission(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Write the clipped item-mean forecast as a submission, and return what was written."""
-    forecasts, outputs = clipped_item_mean_forecast(spark, input_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
+    forecasts = clipped_item_mean_forecast(spark, input_dir, rules)
     path = submissions.write_submission(outputs, "item_mean", forecasts, single_file, "clipped")
     return submissions.read_submission(spark, path)
 
 
 def blended_naive_forecast(
-    spark: SparkSession, input_dir: str, last_month_share: float = VOTE_SHARE
+    spark: SparkSession, input_dir: str, last_month_share: float = VOTE_SHARE, rules: Rules = RULES
 ) -> DataFrame:
     """Last month's units of each requested pair, pulled a little towards its item's mean."""
     inputs = Inputs(spark, input_dir)
-    last_month = last_month_forecasts(inputs).withColumnRenamed(LABEL, "last_month")
-    both = last_month.join(_item_mean_forecasts(inputs).withColumnRenamed(LABEL, "item_mean"), "id")
+    last_month = last_month_forecasts(inputs, rules=rules).withColumnRenamed(LABEL, "last_month")
+    item_mean = _item_mean_forecasts(inputs, rules).withColumnRenamed(LABEL, "item_mean")
+    both = last_month.join(item_mean, "id")
     return both.withColumn(LABEL, blend(F.col("last_month"), F.col("item_mean"), last_month_share))
 
 
-def last_month_error(spark: SparkSession, input_dir: str) -> DataFrame:
+def last_month_error(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The error of repeating the month before in the last known month, beside that of always 0."""
-    return last_month_outcomes(Inputs(spark, input_dir).sales).agg(
+    return last_month_outcomes(Inputs(spark, input_dir).sales, rules=rules).agg(
         F.count("*").alias("pair_count"),
         rmse(F.col("actual"), F.col("forecast")).alias("rmse"),
         rmse(F.col("actual"), F.lit(0)).alias("zero_forecast_rmse"),
     )
 
 
-def ensemble_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+def ensemble_votes(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each request's five member forecasts, their vote, and how far the members disagree."""
     inputs = Inputs(spark, input_dir)
-    codes = fit_codes(inputs)
-    vote = fit_named("voting", in_folds(training_rows(inputs, codes)), CODES, LABEL)
+    codes = fit_codes(inputs, rules)
+    vote = fit_named("voting", in_folds(training_rows(inputs, codes, rules)), CODES, LABEL)
     scored = score_distinct(vote, codes.features(inputs.requests), "voting")
     disagreement = F.greatest(*vote.members) - F.least(*vote.members)
     return scored.select("id", *vote.members, "voting", disagreement.alias("disagreement"))

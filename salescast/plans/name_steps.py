@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salescast.functions import text
 from salescast.operators.dimensions import INTENDED_PATCHES, parse_categories, parse_shops
 from salescast.operators.encoding import label_encode
+from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs
 
 
@@ -18,8 +19,9 @@ def _on_all_names(inputs: Inputs, step: Callable[[Column], Column]) -> DataFrame
     return shops.union(items).toDF("kind", "id", "name").withColumn("result", step(F.col("name")))
 
 
-def _per_item(inputs: Inputs) -> DataFrame:
-    return inputs.items.join(parse_categories(inputs.categories), "item_category_id", "left")
+def _per_item(inputs: Inputs, rules: Rules) -> DataFrame:
+    categories = parse_categories(inputs.categories, rules.patches)
+    return inputs.items.join(categories, "item_category_id", "left")
 
 
 def lowercase_names(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,9 +64,10 @@ def city_code_book(spark: SparkSession, input_dir: str) -> DataFrame:
     return label_encode(shops_per_city(spark, input_dir), {"shop_city": "shop_city_code"})
 
 
-def patched_category_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def patched_category_names(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each item's category name as it stands just before it is split."""
-    return _per_item(Inputs(spark, input_dir)).select("item_id", "item_category_id", "patched_name")
+    patched = _per_item(Inputs(spark, input_dir), rules)
+    return patched.select("item_id", "item_category_id", "patched_name")
 
 
 def patch_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,22 +78,22 @@ def patch_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     return inputs.items.join(categories, "item_category_id").select("item_id", name, "patched_name")
 
 
-def category_name_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+def category_name_pieces(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """All pieces of each item's category name, including those after the second, which are lost."""
     pieces = F.posexplode(text.hyphen_pieces(F.col("patched_name"))).alias("index", "piece")
-    listed = _per_item(Inputs(spark, input_dir)).select("item_id", pieces)
+    listed = _per_item(Inputs(spark, input_dir), rules).select("item_id", pieces)
     return listed.select("item_id", (F.col("index").cast("bigint") + 1).alias("piece_no"), "piece")
 
 
-def items_with_types(spark: SparkSession, input_dir: str) -> DataFrame:
+def items_with_types(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each item with its category's type and subtype, before they are coded."""
-    typed = _per_item(Inputs(spark, input_dir))
+    typed = _per_item(Inputs(spark, input_dir), rules)
     return typed.select("item_id", "item_category_id", "type_name", "subtype_name")
 
 
-def items_per_subtype(spark: SparkSession, input_dir: str) -> DataFrame:
+def items_per_subtype(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The items of each type and subtype, and how many categories the split has merged into it."""
-    subtypes = items_with_types(spark, input_dir).groupBy("type_name", "subtype_name")
+    subtypes = items_with_types(spark, input_dir, rules).groupBy("type_name", "subtype_name")
     return subtypes.agg(
         F.count("*").alias("item_count"), F.count_distinct("item_category_id").alias("categories")
     )

@@ -33,7 +33,8 @@ def shop_activity(spark: SparkSession, input_dir: str, rules: Rules = RULES) ->
     return activity.shop_status(inputs.shops, inputs.sales, inputs.requests, rules.inactive_since)
 
 
-def city_type_month_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def city_type_month_totals(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Monthly units by city and product type, with subtotals for each and for the month."""
     inputs = Inputs(spark, input_dir)
-    return monthly.city_type_totals(with_names(monthly.monthly_labels(inputs.sales), inputs))
+    units = monthly.monthly_labels(inputs.sales, rules.limits)
+    return monthly.city_type_totals(with_names(units, inputs, rules))

@@ -12,6 +12,7 @@ from salescast.operators.monthly import PAIR
 from salescast.operators.quantiles import exact_quantiles
 from salescast.plans.audit import table_profile
 from salescast.plans.reports import sales_with_category
+from salescast.plans.rules import RULES, Rules
 from salescast.sources import schemas
 from salescast.sources.csv_files import read_csv
 from salescast.sources.folders import Inputs, Outputs
@@ -48,15 +49,15 @@ def missing_sales_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile.select("column_name", "missing_count")
 
 
-def distinct_item_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def distinct_item_counts(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """How many different items were sold and are requested, and how many of each are inactive."""
     inputs = Inputs(spark, input_dir)
-    return item_counts(inputs.sales, inputs.requests)
+    return item_counts(inputs.sales, inputs.requests, rules.inactive_since)
 
 
-def sales_within_limits(spark: SparkSession, input_dir: str) -> DataFrame:
+def sales_within_limits(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The sales that are left once outliers are dropped, before any price is repaired."""
-    return cleaning.drop_outliers(Inputs(spark, input_dir).sales)
+    return cleaning.drop_outliers(Inputs(spark, input_dir).sales, rules.limits)
 
 
 def complete_sales(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,25 +65,26 @@ def complete_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     return Inputs(spark, input_dir).sales.where(cleaning.is_complete())
 
 
-def sales_to_repair(spark: SparkSession, input_dir: str) -> DataFrame:
+def sales_to_repair(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The sales within the limits whose price is negative."""
-    return cleaning.negative_prices(sales_within_limits(spark, input_dir))
+    return cleaning.negative_prices(sales_within_limits(spark, input_dir, rules))
 
 
-def price_donors(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_donors(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The sales whose positive price goes into the repair of a negative one."""
-    _, donors = cleaning.damaged_and_donors(sales_within_limits(spark, input_dir))
+    _, donors = cleaning.damaged_and_donors(sales_within_limits(spark, input_dir, rules))
     return donors
 
 
-def repaired_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+def repaired_sales(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The sales that had a negative price, with the price that cleaning gives them."""
-    return cleaning.repaired_rows(sales_within_limits(spark, input_dir))
+    return cleaning.repaired_rows(sales_within_limits(spark, input_dir, rules))
 
 
-def item_median_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+def item_median_prices(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The exact median of each item's positive prices over all shops and months."""
-    sales = cleaning.priced_sales(sales_within_limits(spark, input_dir)).dropna(subset=["item_id"])
+    kept = sales_within_limits(spark, input_dir, rules)
+    sales = cleaning.priced_sales(kept).dropna(subset=["item_id"])
     medians = exact_quantiles(sales, ["item_id"], "item_price", {"median_price": 0.5})
     return medians.withColumnRenamed("value_count", "price_rows")
 
@@ -93,29 +95,32 @@ def sales_with_category_name(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_on(sales_with_category(spark, input_dir), categories, ["item_category_id"])
 
 
-def requests_beside_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+def requests_beside_sales(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each request beside every sale of its pair, complete or not, or beside nulls if none."""
-    return join_on(Inputs(spark, input_dir).requests, sales_within_limits(spark, input_dir), PAIR)
+    requests = Inputs(spark, input_dir).requests
+    return join_on(requests, sales_within_limits(spark, input_dir, rules), PAIR)
 
 
-def _by_item_history(spark: SparkSession, input_dir: str, how: str) -> DataFrame:
-    sold = sales_within_limits(spark, input_dir).select("item_id").distinct()
+def _by_item_history(spark: SparkSession, input_dir: str, rules: Rules, how: str) -> DataFrame:
+    sold = sales_within_limits(spark, input_dir, rules).select("item_id").distinct()
     return lookup(Inputs(spark, input_dir).requests, sold, ["item_id"], how, nulls_match=True)
 
 
-def requests_with_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def requests_with_history(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The requests whose item has sold in some shop."""
-    return _by_item_history(spark, input_dir, "left_semi")
+    return _by_item_history(spark, input_dir, rules, "left_semi")
 
 
-def requests_without_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def requests_without_history(
+    spark: SparkSession, input_dir: str, rules: Rules = RULES
+) -> DataFrame:
     """The requests whose item has sold nowhere."""
-    return _by_item_history(spark, input_dir, "left_anti")
+    return _by_item_history(spark, input_dir, rules, "left_anti")
 
 
-def request_history_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_history_flags(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each request with flags for whether its shop, its item and its pair have a complete sale."""
-    sales = sales_within_limits(spark, input_dir).where(cleaning.is_complete())
+    sales = sales_within_limits(spark, input_dir, rules).where(cleaning.is_complete())
     requests = Inputs(spark, input_dir).requests
     flags = {"shop_sold": ["shop_id"], "item_sold": ["item_id"], "pair_sold": PAIR}
     for flag, keys in flags.items():
@@ -123,7 +128,7 @@ def request_history_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     return requests
 
 
-def coverage_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def coverage_totals(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """How many requests rest on pair history, on item history only, and on nothing."""
-    requests = Inputs(spark, input_dir).requests
-    return with_coverage(requests, sales_within_limits(spark, input_dir)).agg(*class_counts())
+    sales = sales_within_limits(spark, input_dir, rules)
+    return with_coverage(Inputs(spark, input_dir).requests, sales).agg(*class_counts())

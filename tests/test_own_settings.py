@@ -2,16 +2,19 @@
 
 import shutil
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from salescast.cli import main
+from salescast.cli import all_jobs, main
 from salescast.models import ensemble
 from salescast.plans import audit, evaluation, fitting, forecasts, preparation, prices
 from salescast.plans.fitting import batch_score
 from salescast.plans.loading_sql import MERGE_MONTHLY_SALES, UPSERT_LATE_SALES
 from salescast.plans.rules import Rules
+from salescast.plans.sales_steps import distinct_item_counts
+from salescast.session import side_by_side
 from salescast.sources.submissions import read_submission
 from salescast.streaming import jobs
 from tests.support import assert_same_rows, duck, tuples, write_table
@@ -33,6 +36,18 @@ def chain(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def bulk_orders(chain, tmp_path_factory):
+    """Two input folders: one in which item 2 sold, always in bulk, and one in which it did not."""
+    usual = [(month, 4, 10.0, 1.0) for month in range(28, 34)]
+    bulk = [(33, 2, 10.0, 50.0), (33, 2, -1.0, 50.0)]
+    folders = [tmp_path_factory.mktemp(name) for name in ("with_bulk", "without_bulk")]
+    for folder, sales in zip(folders, (usual + bulk, usual)):
+        shutil.copytree(chain, folder, dirs_exist_ok=True)
+        write_table(folder, "sales_train", [(date(2023, 1, 1), m, 1, *rest) for m, *rest in sales])
+    return list(map(str, folders))
+
+
 def test_the_impact_of_own_rules_is_shown_per_item(spark, chain):
     assert tuples(preparation.settings_impact(spark, chain, rules=OWN)) == [
         (1, 0, 1, 0, 1200, False, True, 0, 0, 0, 0, True),
@@ -47,6 +62,7 @@ def test_cleaning_audit_and_forecast_follow_own_rules(spark, chain, tmp_path):
     assert prices.clean_sales(spark, chain, rules=Rules(price_limit=5000)).count() == 7
     report = audit.sales_audit_report(spark, chain, rules=Rules(1500, inactive_since=22)).first()
     assert (report.kept_rows, report.inactive_items) == (9, 1)
+    assert distinct_item_counts(spark, chain, rules=OWN).first().inactive_items == 1
     main(["last_month_submission", "--input", chain, f"--output={tmp_path}", "--price-limit=5000"])
     written = read_submission(spark, str(tmp_path / "submissions" / "last_month"))
     assert tuples(written) == [(0, 2), (5, None)]
@@ -62,6 +78,44 @@ def test_fits_and_evaluations_follow_own_rules(spark, chain):
     assert overall.first().actual_units == 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    """
+    city_type_month_totals approx_item_median_price approx_pair_coverage kfold_assign
+    code_combination_stats sales_to_repair price_donors repaired_sales item_median_prices
+    requests_beside_sales requests_with_history requests_without_history request_history_flags
+    coverage_totals monthly_units coded_rows training_matrix training_sequences
+    item_mean_submission blended_naive_forecast last_month_error ensemble_votes
+    """.split(),
+)
+def test_a_stricter_limit_acts_as_if_the_sales_above_it_had_not_happened(spark, bulk_orders, name):
+    def rows(folder, **options):
+        return tuples(all_jobs()[name](spark, folder, **options))
+
+    strict, with_bulk, without_bulk = side_by_side(
+        spark,
+        partial(rows, bulk_orders[0], rules=Rules(quantity_limit=10)),
+        *(partial(rows, folder) for folder in bulk_orders),
+    )
+    assert strict == without_bulk != with_bulk
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [
+        ("city_type_month_totals", "type_name", ["Игры", None]),
+        ("items_per_subtype", "subtype_name", ["A", "B"]),
+        ("patched_category_names", "patched_name", ["Игры - A", "Игры - B"]),
+        ("category_name_pieces", "piece", [" A", " B", "Игры "]),
+        ("code_combination_stats", "type_code", [0]),
+        ("coded_rows", "type_code", [0]),
+    ],
+)
+def test_reports_and_traces_follow_own_patches(spark, bulk_orders, name, column, expected):
+    found = all_jobs()[name](spark, bulk_orders[0], rules=OWN).select(column).distinct()
+    assert [value for (value,) in tuples(found)] == expected
+
+
 def test_streams_follow_own_rules_and_refuse_to_resume_under_others(spark, chain, tmp_path):
     def run(job, *columns):
         return tuples(job(spark, chain, tmp_path, rules=OWN).select(*columns))
