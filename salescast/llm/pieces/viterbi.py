@@ -5,6 +5,11 @@ import numpy as np
 from salescast.llm.pieces.vocabulary import NO_PIECE, Vocabulary, extend_keys
 
 _WORDS_AT_ONCE = 1 << 15
+_CHARACTERS_AT_ONCE = 1 << 14
+
+# A step costs much the same for one word as for a hundred. So that a batch does not drag on for a
+# few long runs of dashes or spaces, up to this many words of more than this length go alone.
+_LONERS, _LONG_WORD = 128, 256
 
 
 def segment(vocabulary: Vocabulary, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -16,12 +21,47 @@ def segment(vocabulary: Vocabulary, characters: np.ndarray, offsets: np.ndarray)
     lattice = _Lattice(vocabulary, characters)
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
-    for first in range(0, len(lengths), _WORDS_AT_ONCE):
+    loners = min(np.count_nonzero(lengths > _LONG_WORD), _LONERS)
+    for word in longest_first[:loners]:
+        lattice.advance_alone(offsets[word], offsets[word + 1])
+    for first in range(loners, len(lengths), _WORDS_AT_ONCE):
         batch = longest_first[first : first + _WORDS_AT_ONCE]
         lattice.advance(offsets[batch], lengths[batch])
     return lattice.trace_back(offsets)
 
 
+def _pieces_ending(vocabulary: Vocabulary, characters: np.ndarray) -> np.ndarray:
+    """In row n and column k, the piece that is the last k + 1 of the first n characters."""
+    pieces = np.full((len(characters) + 1, vocabulary.longest), NO_PIECE, np.int32)
+    keys = np.zeros(len(characters) + 1, np.uint64)
+    for column in range(vocabulary.longest):
+        keys = extend_keys(keys[:-1], characters[column:])
+        pieces[column + 1 :, column] = vocabulary.pieces.find(keys)
+    singles = pieces[1:, 0]
+    singles[singles == NO_PIECE] = vocabulary.unknown
+    return pieces
+
+
+def _steps_within(vocabulary: Vocabulary, characters: np.ndarray) -> tuple[list, dict]:
+    """All the steps that a path through these characters can take, looked up at once.
+
+    Returns, for each place, the pieces that end there as (minus their length, id), and the score
+    of every pair of pieces that can follow one another.
+    """
+    pieces = _pieces_ending(vocabulary, characters)
+    distinct, row_no = np.unique(pieces, axis=0, return_inverse=True)
+    place, column = np.nonzero(pieces != NO_PIECE)
+    steps = np.unique(row_no[place - column - 1] << 32 | pieces[place, column])
+    before, after = distinct[steps >> 32].ravel(), (steps & 0xFFFFFFFF).repeat(vocabulary.longest)
+    pairs = zip(before.tolist(), after.tolist())
+    gains = dict(zip(pairs, vocabulary.step_scores(before, after).tolist()))
+    endings = [
+        [(-length, piece) for length, piece in enumerate(row, start=1) if piece != NO_PIECE]
+        for row in distinct.tolist()
+    ]
+    return [endings[no] for no in row_no.tolist()], gains
+
+
 class _Lattice:
     """At each character: the score of its word's best path up to there, and its backpointer."""
 
@@ -55,6 +95,25 @@ class _Lattice:
             self.score[here], self.piece[here] = totals[best], pieces[best]
             self.length[here] = best[1] + 1
 
+    def advance_alone(self, start: int, end: int) -> None:
+        """Do the same for one long word, whose lookups are batched along its characters instead."""
+        reach = self.vocabulary.longest
+        # The best path up to each of the latest places: its score, its backpointer and last piece.
+        paths = [(0.0, 0, NO_PIECE)]
+        for first in range(start, end, _CHARACTERS_AT_ONCE):
+            last = min(first + _CHARACTERS_AT_ONCE, end)
+            in_context = self.characters[max(first - 2 * reach, start) : last]
+            endings, gains = _steps_within(self.vocabulary, in_context)
+            del paths[:-reach]
+            for ending in endings[first - last :]:
+                options = [
+                    (paths[back][0] + gains[paths[back][2], piece], back, piece)
+                    for back, piece in ending
+                ]
+                paths.append(max(options))
+            self.score[first:last], backs, self.piece[first:last] = zip(*paths[first - last :])
+            self.length[first:last] = np.negative(backs)
+
     def trace_back(self, offsets: np.ndarray) -> np.ndarray:
         """Follow the backpointers of all words from their ends."""
         chosen = np.full(len(self.characters), NO_PIECE, np.int32)

@@ -1,6 +1,7 @@
 import struct
 from itertools import product
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from salescast.llm.pieces import viterbi
 from salescast.llm.pieces.coding import PieceCoder, decode_pieces, encode_pieces
 from salescast.llm.queries import sentence_pieces
 from salescast.sources.workspace import small_frame
@@ -67,6 +69,25 @@ def test_other_models_are_followed_too(seed):
     assert list(map(sorted, found)) == list(map(sorted, expected))
 
 
+@pytest.mark.parametrize("alphabet", [" ", "-", "a", "acgt", "etaoin"])
+def test_a_long_run_without_a_word_border_takes_few_lookups(coder, package, monkeypatch, alphabet):
+    lookups = Mock(wraps=coder.vocabulary.step_scores)
+    monkeypatch.setattr(coder.vocabulary, "step_scores", lookups)
+    text = f"Before {''.join(Random(0).choices(alphabet, k=40_001))} and after."
+    assert coder.encode(pa.array([text])).to_pylist() == [package.encode(text)]
+    assert lookups.call_count < 20
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_a_word_gets_the_same_pieces_alone_as_in_a_batch(monkeypatch, kind):
+    random, coder = Random(kind), PieceCoder(made_up_model(kind, 0))
+    texts = ["".join(random.choices("aaaaabbbbb x", k=random.randrange(60))) for _ in range(40)]
+    in_batches = coder.encode(pa.array(texts))
+    for name, value in {"_LONG_WORD": 0, "_LONERS": 10_000, "_CHARACTERS_AT_ONCE": 3}.items():
+        monkeypatch.setattr(viterbi, name, value)
+    assert coder.encode(pa.array(texts)) == in_batches
+
+
 def test_an_unknown_kind_of_model_is_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceCoder(made_up_model(WORD, 0))
