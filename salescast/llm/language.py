@@ -90,11 +90,13 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Build a dictionary for each value of ``lang``, from excerpts of a sample of its texts.
 
-    The sample has at most ``texts_per_language`` distinct texts, chosen by their hash. Rows without
-    a language or without a letter teach nothing, and an empty table gives no dictionaries.
+    The sample has at most ``texts_per_language`` distinct texts, chosen by their hash, however
+    often each is repeated. Rows without a language or without a letter teach nothing, and an empty
+    table gives no dictionaries.
     """
     labelled = docs.select("lang", "text").dropna().filter(F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = distinct_texts.limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
     totals = F.broadcast(small_frame(docs.sparkSession, counts, "lang string, total bigint"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from salescast.sources.workspace import materialize
 
+# How many times the size of a sample is let through to be ranked.
+_SURPLUS = 3
+
 
 def _spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
@@ -67,11 +70,20 @@ def lot(*columns: Column | str) -> Column:
 
 
 def likely_among(wanted: int, total: Column | int) -> Column:
-    """Thin ``total`` texts to a few times ``wanted``, so that only those have to be ranked."""
-    return lot("text") * total < 3 * wanted
+    """Thin ``total`` distinct texts to a few times ``wanted``, so that only those need ranking."""
+    return lot("text") * total < _SURPLUS * wanted
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct, non-empty texts, the same however the rows are partitioned."""
-    thinned = docs.select("text").filter(likely_among(size, docs.count()) & (F.col("text") != ""))
-    return thinned.distinct().orderBy(lot("text")).limit(size)
+    """The ``size`` distinct, non-empty texts with the lowest lots, or all if there are fewer.
+
+    One scan is enough unless most rows are copies or empty. The yield then tells about how many
+    distinct texts there are, and the next scan thins them less.
+    """
+    texts, total = docs.select("text").filter(F.col("text") != ""), docs.count()
+    while True:
+        thinned = texts.filter(likely_among(size, total)).distinct()
+        sample = materialize(thinned.orderBy(lot("text")).limit(size))
+        if total <= _SURPLUS * size or (found := sample.count()) == size:
+            return sample
+        total = total * (found + 1) // (_SURPLUS * size)

@@ -64,6 +64,14 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     assert len(set(sample)) == 20 and sample == tuples(sample_texts(docs.repartition(5), 20))
 
 
+def test_a_mass_of_copies_leaves_the_sample_as_it_is(spark):
+    def corpus(rows):
+        return spark.range(rows).selectExpr("concat('text ', id % 30) AS text")
+
+    sample = tuples(sample_texts(corpus(100_000), 20))
+    assert len(sample) == 20 and sample == tuples(sample_texts(corpus(30), 20))
+
+
 def test_words_are_cut_at_ascii_white_space_only():
     words = Words.of(pa.array(["skipped", " a\tb\x0ba ", None, "", "x\xa0y\x1fz"])[1:])
     assert words.vocabulary.take(words.entry).to_pylist() == ["a", "b", "a", "x\xa0y\x1fz"]

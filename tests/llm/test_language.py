@@ -51,6 +51,11 @@ def test_only_labelled_texts_with_letters_teach(spark):
     assert learn_dictionaries(documents(spark, rows)) == DICTIONARIES
 
 
+def test_a_language_whose_texts_are_all_copies_is_still_learned(spark):
+    docs = spark.range(100_000).select(F.lit("en").alias("lang"), F.lit(ENGLISH).alias("text"))
+    assert learn_dictionaries(docs, texts_per_language=5) == {"en": DICTIONARIES["en"]}
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark):
     assert learn_dictionaries(documents(spark, [])) == {}
     assert verdicts(numbered(spark, [ENGLISH]), {}) == [("und", True, 0)]
