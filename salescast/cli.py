@@ -6,6 +6,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,11 +39,11 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every public function that starts from a session and an input folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -75,8 +76,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             _add_option(command, name, parameter.annotation, parameter.default)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="salescast", description="Retail sales jobs on Spark.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: dict[str, Job]) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -85,13 +85,14 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", help="folder to write to; omit it to only see the result")
         _add_options(command, job)
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    jobs = all_jobs()
-    options = vars(_parser(jobs).parse_args(arguments))
+def run_command(
+    parser: argparse.ArgumentParser, jobs: dict[str, Job], arguments: Sequence[str] | None = None
+) -> None:
+    """Run the one of these jobs that the arguments name, and show the first rows of its result."""
+    _add_commands(parser, jobs)
+    options = vars(parser.parse_args(arguments))
     name, input_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salescast").setLevel(logging.INFO)
@@ -106,3 +107,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         result = job(spark, input_dir, **options)
     result.show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the retail jobs."""
+    parser = argparse.ArgumentParser(prog="salescast", description="Retail sales jobs on Spark.")
+    run_command(parser, all_jobs(), arguments)
