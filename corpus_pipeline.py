@@ -3,11 +3,17 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns of ``documents``. An empty table passes through every stage as empty,
 and further columns are carried along as they are.
+
+From the command line: ``python corpus_pipeline.py build --input DIR --output DIR``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.cli import run_command
 from salescast.llm.exact_dedup import drop_exact_duplicates
 from salescast.llm.jaccard.join import drop_near_duplicates
 from salescast.llm.language import identify_language, learn_dictionaries
@@ -15,8 +21,12 @@ from salescast.llm.mixing import mix_sources, rotating_schedule
 from salescast.llm.pieces.coding import PieceCoder, encode_pieces
 from salescast.llm.queries import read_table
 from salescast.llm.rows import with_stored_order
+from salescast.sources import files
+from salescast.sources.folders import Outputs
 from salescast.sources.workspace import Scratch
 
+log = logging.getLogger("salescast.llm.pipeline")
+
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the whole ``document``, safe from its outputs."""
@@ -80,3 +90,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = scratch
     return docs
+
+
+def _input_checksum(spark: SparkSession, input_dir: str) -> str:
+    """A name that changes when a file of the documents is added, removed or modified."""
+    listed = files.listing(spark, f"{input_dir}/documents.parquet")
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    return listed.agg(F.lower(F.hex(F.bit_xor(of_file)))).first()[0]
+
+
+def build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages and keep every result, so that a stopped run resumes at its last stage.
+
+    The results go to ``run-CHECKSUM/STAGE`` in the output folder. The checksum is that of the input
+    files, so a changed corpus starts afresh. After changing a stage, use a new output folder.
+    """
+    docs, outputs = read_table(spark, input_dir), Outputs(spark, output_dir)
+    folder = f"run-{_input_checksum(spark, input_dir)}"
+    for name, stage in STAGES:
+        path = outputs.path(f"{folder}/{name}")
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            outputs.write(f"{folder}/{name}", stage(spark, docs, input_dir))
+        docs = spark.read.parquet(path)
+        log.info("%d rows in %s", docs.count(), path)
+    return docs
+
+
+if __name__ == "__main__":
+    run_command(argparse.ArgumentParser(description=__doc__.splitlines()[0]), {"build": build})

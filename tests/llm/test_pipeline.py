@@ -1,7 +1,9 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from salescast.llm.queries import read_table
@@ -59,6 +61,26 @@ def test_the_written_order_is_restored_without_moving_the_rows(spark, tmp_path):
     assert tuples(with_stored_order(rows, "place").select("place").distinct()) == [(None,)]
 
 
+def test_a_stopped_build_resumes_and_a_changed_corpus_starts_afresh(spark, tmp_path, monkeypatch):
+    def build():
+        return tuples(corpus_pipeline.build(spark, str(tmp_path), str(tmp_path / "out")))
+
+    def deliver(*numbers):
+        pq.write_table(pa.table({"doc_id": numbers}), tmp_path / "documents.parquet")
+
+    odd = Mock(wraps=lambda spark, docs, folder: docs.filter("doc_id % 2 = 1"))
+    large = Mock(wraps=lambda spark, docs, folder: docs.filter("doc_id > 1"), side_effect=OSError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", odd), ("large", large)])
+    deliver(1, 2, 3)
+    with pytest.raises(OSError):
+        build()
+
+    large.side_effect = None
+    assert build() == [(3,)] and odd.call_count == 1
+    deliver(1, 2, 5)
+    assert build() == [(5,)] and odd.call_count == 2
+
+
 def test_an_empty_table_passes_through(spark, small, tmp_path):
     pq.write_table(stored(small).slice(0, 0), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
