@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Training and streaming run the same plans again and again, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Correlations keep fifteen running figures per pair of columns. Beyond this many fields, by
+    # default 100, Spark stops compiling an aggregate into its scan, which triples its time.
+    "spark.sql.codegen.maxFields": "300",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,12 +70,13 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
 
 
-def test_correlations_take_one_scan_and_one_aggregate(spark, small):
+def test_correlations_take_one_scan_and_one_compiled_aggregate(spark, small):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(audit.corr_matrix(spark, small))
     before_shuffle = plan.split("Exchange ")[1]
     assert plan.count("FileScan") == plan.count("Exchange ") == 1
     assert "partial_" in before_shuffle and "Generate" not in before_shuffle
+    assert "*(1) HashAggregate" in before_shuffle
     assert re.findall("Cartesian|Broadcast[A-Z]|EvalPython", plan) == []
 
 
