@@ -4,12 +4,14 @@ Between unit vectors a high cosine is a short Euclidean distance. Each hash tabl
 vectors on a few Gaussian directions and cuts each direction into cells; vectors that share all the
 cells share a bucket. Only vectors in one bucket are compared, by their exact cosine.
 
-Identical vectors are compared as one, and only vectors that share a bucket are sent to a tile.
-Tiles return a count and a link per vector, never pairs. The tables are worked off in passes, so the
-disks hold the shuffles of a few tables at a time, however many the recall asks for.
+Identical vectors are compared as one. Copies that differ by noise form the core of their bucket,
+and one cosine each proves all links among them. The other vectors that share a bucket are sent to
+tiles, which return a count and a link per vector, never pairs. The tables are worked off in passes,
+so the disks hold the shuffles of a few tables at a time, however many the recall asks for.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -30,6 +32,9 @@ _CELL_WIDTH = 5.0
 
 _VECTORS_AT_ONCE = 1024
 
+# More than a cosine in double precision can be off by.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -83,7 +88,7 @@ class StableHashing:
         return as_lists(np.full(len(rows), len(tables)), codes.ravel())
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def _unit(vectors: Sequence[np.ndarray]) -> np.ndarray:
     """Rows of length 1 in double precision, scaled first so that no square overflows."""
     matrix = np.stack(vectors).astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
@@ -95,8 +100,10 @@ def _compare(threshold: float, tile: Tile) -> tuple[np.ndarray, ...]:
     members, probes = np.flatnonzero(tile["is_member"]), np.flatnonzero(tile["is_probe"])
     vectors = _unit(tile["embedding"])
     linked = vectors[members] @ vectors[probes].T >= threshold
-    if tile["member_block"][0] == tile["probe_block"][0]:
-        linked = np.triu(linked, 1)
+    linked &= tile["core"][members, None] != tile["core"][probes]
+    if tile["probes_meet_twice"][0]:
+        in_order = tile["node"][members, None] < tile["node"][probes]
+        linked &= in_order | ~tile["probes"][members, None]
     # A pair counts only in the first table that brings it together.
     for buckets in np.stack(tile["earlier_buckets"]).T:
         linked &= buckets[members, None] != buckets[probes]
@@ -144,44 +151,98 @@ def _with_company(
 
 
 def _shared_buckets(points: DataFrame, hashing: StableHashing, scratch: Scratch) -> DataFrame:
-    """The entries of buckets with company; of buckets with equal members, the first table's."""
+    """The entries of buckets with company, each with the ``count`` of its bucket.
+
+    Of buckets with equal members, only the first table's is kept.
+    """
     with Scratch(points.sparkSession) as passing:
         parts = (_with_company(points, hashing, tables, passing) for tables in hashing.passes)
         shared = reduce(DataFrame.union, parts)
         first_buckets = (
             shared.groupBy("bucket", "table_no")
-            .agg(membership().alias("members"))
-            .groupBy("members")
+            .agg(membership().alias("members"), F.count("*").alias("count"))
+            .groupBy("members", "count")
             .agg(F.min_by("bucket", "table_no").alias("bucket"))
         )
-        return scratch.hold(lookup(shared, first_buckets, ["bucket"], "semi"))
+        return scratch.hold(lookup(shared, first_buckets, ["bucket"], "inner"))
+
+
+def _cores(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` close to the pivot of its fullest bucket, with that pivot as its ``core``.
+
+    Close is within half the threshold's angle, so that any two vectors of one core are linked.
+    """
+
+    @F.arrow_udf("double")
+    def cosine(embeddings: pa.Array, pivots: pa.Array) -> pa.Array:
+        pairs = zip(*(side.to_numpy(zero_copy_only=False) for side in (embeddings, pivots)))
+        return pa.array([np.dot(*_unit(pair)) for pair in pairs], pa.float64())
+
+    fullest = F.max_by("bucket", F.struct("count", "bucket")).alias("bucket")
+    members = points.join(crowded.groupBy("node").agg(fullest), "node")
+    drawn = F.min_by(F.struct("node", "embedding"), F.xxhash64("embedding")).alias("pivot")
+    return (
+        lookup(members, members.groupBy("bucket").agg(drawn), ["bucket"])
+        .filter(cosine("embedding", "pivot.embedding") > math.sqrt((1 + threshold) / 2) + _ROUNDING)
+        .select("node", F.col("pivot.node").alias("core"), "copies")
+    )
+
+
+def _with_roles(
+    entries: DataFrame, crowded: DataFrame, cores: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Where one core fills most of a bucket, it is the ``main`` one and only the rest ``probes``.
+
+    A vector outside any core is given one of its own.
+    """
+    shares = crowded.join(cores, "node").groupBy("bucket", "count", "core")
+    majorities = shares.agg(F.count("*").alias("inside")).filter("2 * inside > count")
+    mains = scratch.hold(majorities.select("bucket", F.col("core").alias("main")))
+    return (
+        entries.join(cores.drop("copies"), "node", "left")
+        .join(mains, "bucket", "left")
+        .withColumn("core", F.coalesce("core", "node"))
+        .withColumn("probes", ~F.col("core").eqNullSafe(F.col("main")))
+    )
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Every vector of a core reaches its pivot and is linked with all the others."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(cores, totals, ["core"]).select("node", F.col("core").alias("other"), links)
 
 
 def _links(
     points: DataFrame, hashing: StableHashing, block_size: int, scratch: Scratch
 ) -> DataFrame:
-    """For each linked ``node`` of each tile, an ``other`` that it reaches and its new ``links``."""
-    entries = _shared_buckets(points, hashing, scratch).withColumn("probes", F.lit(True))
+    """For each linked ``node`` of a tile or core, an ``other`` it reaches and its new ``links``."""
+    shared = _shared_buckets(points, hashing, scratch)
     by_table = F.map_from_entries(F.collect_list(F.struct("table_no", "bucket")))
-    placed = entries.groupBy("node").agg(by_table.alias("buckets"))
+    placed = shared.groupBy("node").agg(by_table.alias("buckets"))
     compared = scratch.hold(points.select("node", "embedding", "copies").join(placed, "node"))
+    crowded = shared.filter(F.col("count") > block_size)
+    cores = scratch.hold(_cores(compared, crowded, hashing.threshold))
+    entries = _with_roles(shared.drop("count"), crowded, cores, scratch)
 
     # Where a vector had no company, its own number stands for a bucket that no other one is in.
     earlier_tables = F.slice(F.sequence(F.lit(0), "table_no"), 1, F.col("table_no"))
     earlier = F.transform(earlier_tables, lambda no: F.coalesce(F.col("buckets")[no], "node"))
+    # Where all of a bucket probes, the tiles below the diagonal only mirror those above it.
+    twice = F.col("main").isNotNull() | (F.col("member_block") == F.col("probe_block"))
 
     def of_pass(tables: range) -> DataFrame:
         tiles = (
             deal_into_tiles(entries.filter(F.col("table_no").isin(*tables)), F.lit(1), block_size)
-            .filter(F.col("member_block") <= F.col("probe_block"))
+            .filter(twice | (F.col("member_block") < F.col("probe_block")))
             .join(compared, "node")
-            .withColumn("earlier_buckets", earlier)
-            .drop("buckets")
+            .withColumns({"earlier_buckets": earlier, "probes_meet_twice": twice})
+            .drop("buckets", "main")
         )
         compare = partial(_compare, hashing.threshold)
         return scratch.hold(map_tiles(tiles, compare, "node bigint, other bigint, links bigint"))
 
-    return reduce(DataFrame.union, map(of_pass, hashing.passes))
+    return reduce(DataFrame.union, map(of_pass, hashing.passes), _links_within(cores))
 
 
 def near_duplicate_vectors(

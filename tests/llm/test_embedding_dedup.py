@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.llm import embedding_dedup
 from salescast.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from salescast.llm.queries import embedding_duplicates
+from salescast.llm.tiles import map_tiles
 from salescast.sources.workspace import small_frame
 from tests.llm.support import smallest_reachable, stored
 from tests.support import tuples
@@ -36,6 +38,26 @@ def test_links_and_groups_match_brute_force_with_a_crowded_bucket(spark):
     assert tuples(found) == brute_force(vectors, labels)
 
 
+def test_copies_that_differ_by_noise_are_linked_without_comparing_their_pairs(spark, monkeypatch):
+    comparisons = []
+
+    def counting(dealt, *arguments):
+        tiles = dealt.toPandas().groupby(["bucket", "member_block", "probe_block"])
+        comparisons.extend(tiles.is_member.sum() * tiles.is_probe.sum())
+        return map_tiles(dealt, *arguments)
+
+    # Beside the copies: two vectors linked with them, and one linked with only the second of those.
+    angles = np.array([0.0] * 1000 + [0.12, 0.15, 0.33])
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    vectors += np.random.default_rng(3).standard_normal(vectors.shape) * 1e-7
+    vectors = np.concatenate([vectors, vectors[:10], vectors[-2:]])
+    rows = small_frame(spark, ((no, each, 0) for no, each in enumerate(vectors.tolist())), VECTORS)
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    found = near_duplicate_vectors(rows, StableHashing(tables_per_pass=100), block_size=64)
+    assert tuples(found) == brute_force(vectors, np.zeros(len(vectors)))
+    assert 0 < sum(comparisons) < 20 * len(vectors)
+
+
 def test_the_stored_table_matches_brute_force(spark, medium):
     table = stored(medium, "embeddings").sort_by("vec_id").to_pandas()
     expected = brute_force(np.stack(table.embedding).astype(float), table.label.to_numpy())
