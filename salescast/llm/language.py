@@ -28,7 +28,6 @@ MAX_LANGUAGES = 500
 # itself rather than to the dictionary, and all languages would do about equally well.
 _CHUNK_BYTES = 4096
 
-_EXCERPT_CHARS = 512
 _LEVEL = 6
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -86,13 +85,17 @@ class _Classifier:
 
 
 def learn_dictionaries(
-    docs: DataFrame, texts_per_language: int = 1000, dictionary_bytes: int = 1 << 17
+    docs: DataFrame,
+    texts_per_language: int = 1000,
+    dictionary_bytes: int = 1 << 17,
+    excerpt_chars: int = 512,
 ) -> dict[str, bytes]:
     """Build a dictionary for each value of ``lang``, from excerpts of a sample of its texts.
 
     The sample has at most ``texts_per_language`` distinct texts, chosen by their hash, however
-    often each is repeated. Rows without a language or without a letter teach nothing, and an empty
-    table gives no dictionaries.
+    often each is repeated. Each gives ``excerpt_chars`` characters from a random place, until
+    ``dictionary_bytes`` are filled. Rows without a language or without a letter teach nothing, and
+    an empty table gives no dictionaries.
     """
     labelled = docs.select("lang", "text").dropna().filter(F.col("text").rlike(r"\p{L}"))
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
@@ -101,8 +104,8 @@ def learn_dictionaries(
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
     totals = F.broadcast(small_frame(docs.sparkSession, counts, "lang string, total bigint"))
 
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, F.lit(_EXCERPT_CHARS))
+    room = F.greatest(F.length("text") - excerpt_chars, F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, F.lit(excerpt_chars))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt"))
     sample = (
         labelled.join(totals, "lang")

@@ -16,8 +16,6 @@ from salescast.llm.pii.segments import ANCHOR
 from salescast.llm.rows import likely_among, lot, sample_texts, with_fields
 from salescast.llm.texts import as_strings, as_struct, over_texts
 
-_BACKGROUND_CHARS = 400
-
 _FIND = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
 )
@@ -29,13 +27,15 @@ def fit_span_model(
     annotated: DataFrame | None = None,
     examples: int = 6000,
     background_texts: int = 500,
+    background_chars: int = 400,
 ) -> SemiMarkovModel:
     """Train on ``examples`` woven into the words of at most ``background_texts`` documents.
 
-    Up to as many again are taken from ``annotated``, if given: short texts in which ``pii_spans``
-    lists every entity's ``kind``, ``start`` and ``end``. An empty corpus still gives a model.
+    Each of those documents lends ``background_chars`` characters. Up to as many examples again are
+    taken from ``annotated``, if given: short texts in which ``pii_spans`` lists every entity's
+    ``kind``, ``start`` and ``end``. An empty corpus still gives a model.
     """
-    openings = sample_texts(docs, background_texts).select(F.left("text", F.lit(_BACKGROUND_CHARS)))
+    openings = sample_texts(docs, background_texts).select(F.left("text", F.lit(background_chars)))
     training = woven_examples(sorted(text for (text,) in openings.collect()), examples)
     if annotated is not None:
         complete = annotated.select("text", "pii_spans").dropna()
