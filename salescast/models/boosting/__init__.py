@@ -7,7 +7,9 @@ missing values, and it reads every row again for every level of every tree.
 * ``settings``: the parameters and the presets that the jobs use
 * ``binning``: bin edges and the table of cells
 * ``cells``: the histograms and errors of one task's cells
+* ``grid``: the same, by matrix products, for cells that fill a grid
 * ``blocks``: the same for cells that are spread over all executors
+* ``nodes``: finding the nodes that many rows lie in
 * ``trees``: choosing splits from a histogram
 * ``training``: fitting and cross-validation on a summary of a few coarse features
 * ``early_stopping``: fitting on blocks, for tables of any width

@@ -2,6 +2,8 @@
 
 All weights lie in one vector: first a matrix from [input, hidden state, 1] to the input, forget and
 output gates and the candidate state, then the output layer with its bias last.
+
+The gradient also takes a stack of networks, each with a batch of its own, along a leading axis.
 """
 
 from dataclasses import dataclass
@@ -26,19 +28,27 @@ def initial_weights(units: int, random: np.random.Generator) -> np.ndarray:
 
 
 def _layers(weights: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
-    return weights[: -units - 1].reshape(units + 2, 4 * units), weights[-units - 1 :]
+    cell_weights = weights[..., : -units - 1].reshape(*weights.shape[:-1], units + 2, 4 * units)
+    return cell_weights, weights[..., -units - 1 :]
 
 
 def _read(cell_weights: np.ndarray, steps: np.ndarray, units: int) -> tuple[np.ndarray, list]:
     """The last hidden state, a column per row, and what the backward pass needs of every step."""
-    hidden = memory = np.zeros((units, len(steps)), steps.dtype)
-    ones, trace = np.ones((1, len(steps)), steps.dtype), []
-    for step in steps.T:
-        inputs = np.concatenate([step[None], hidden, ones])
-        raw = (cell_weights.T @ inputs).reshape(4, units, -1)
-        admit, retain, expose = gates = 0.5 + 0.5 * np.tanh(0.5 * raw[:3])
-        candidate, previous = np.tanh(raw[3]), memory
-        memory = admit * candidate + retain * previous
+    *stack, rows, length = steps.shape
+    # A gate is (1 + tanh(x / 2)) / 2, so one tanh serves the gates and the candidate.
+    halved = cell_weights * np.repeat([0.5, 0.5, 0.5, 1], units).astype(cell_weights.dtype)
+    hidden, memory, trace = 0.0, 0.0, []
+    for no in range(length):
+        inputs = np.empty((*stack, units + 2, rows), np.result_type(cell_weights, steps))
+        inputs[..., 0, :], inputs[..., 1:-1, :], inputs[..., -1, :] = steps[..., no], hidden, 1
+        raw = (halved.mT @ inputs).reshape(*stack, 4, units, rows).swapaxes(0, -3)
+        active = np.tanh(raw, order="C")
+        gates, candidate, previous = active[:3], active[3], memory
+        gates *= 0.5
+        gates += 0.5
+        admit, retain, expose = gates
+        memory = admit * candidate
+        memory += retain * previous
         squashed = np.tanh(memory)
         hidden = expose * squashed
         trace.append((inputs, gates, candidate, previous, squashed))
@@ -58,18 +68,30 @@ def gradient(
     cell_weights, output = _layers(weights, units)
     hidden, trace = _read(cell_weights, steps, units)
     kept = hidden * dropout
-    d_prediction = 2 * (output[:-1] @ kept + output[-1] - labels) / len(labels)
-
-    d_hidden, d_memory, d_cell = np.outer(output[:-1], d_prediction) * dropout, 0.0, 0.0
-    for inputs, gates, candidate, previous, squashed in reversed(trace):
+    predictions = output[..., None, :-1] @ kept + output[..., None, -1:]
+    d_prediction = 2 * (predictions - labels[..., None, :]) / labels.shape[-1]
+
+    d_hidden, d_memory, d_cell = output[..., :-1, None] * d_prediction * dropout, 0.0, 0.0
+    d_raw = np.empty((*labels.shape[:-1], 4 * units, labels.shape[-1]), hidden.dtype)
+    d_parts = d_raw.reshape(*labels.shape[:-1], 4, units, -1).swapaxes(0, -3)
+    d_gates = np.empty((3, *hidden.shape), hidden.dtype)
+    while trace:
+        inputs, gates, candidate, previous, squashed = trace.pop()
         admit, retain, expose = gates
-        d_memory = d_memory + d_hidden * expose * (1 - squashed**2)
-        d_gates = np.array([d_memory * candidate, d_memory * previous, d_hidden * squashed])
-        d_candidate = d_memory * admit * (1 - candidate**2)
-        d_raw = np.concatenate([*(d_gates * gates * (1 - gates)), d_candidate])
-        d_cell = d_cell + inputs @ d_raw.T
-        d_hidden, d_memory = cell_weights[1:-1] @ d_raw, d_memory * retain
-    return np.concatenate([d_cell.ravel(), kept @ d_prediction, [d_prediction.sum()]])
+        d_memory += d_hidden * expose * (1 - squashed**2)
+        np.multiply(d_memory, candidate, out=d_gates[0])
+        np.multiply(d_memory, previous, out=d_gates[1])
+        np.multiply(d_hidden, squashed, out=d_gates[2])
+        d_parts[3] = d_memory * admit * (1 - candidate**2)
+        d_memory *= retain
+        d_gates *= gates
+        d_gates *= np.subtract(1, gates, out=gates)
+        d_parts[:3] = d_gates
+        d_cell += inputs @ d_raw.mT
+        if trace:
+            d_hidden = cell_weights[..., 1:-1, :] @ d_raw
+    slopes = d_cell, kept @ d_prediction.mT, d_prediction.sum(axis=-1)
+    return np.concatenate([each.reshape(*labels.shape[:-1], -1) for each in slopes], axis=-1)
 
 
 @dataclass(frozen=True)

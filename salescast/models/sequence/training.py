@@ -4,6 +4,8 @@ The rows are dealt by their hash into shards of a fixed size. In each round some
 (Kingma and Ba, 2015) from the same starting point, each with a random stream of its own, and Spark
 averages the resulting weights and optimiser states. An epoch takes as many rounds as it needs to
 use every shard, so more data means more updates. Nothing depends on the number of cores.
+
+One batch is too small to keep NumPy busy, so a task takes several of its shards in step.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,7 @@ from salescast.models.sequence.network import SequenceModel, gradient, initial_w
 from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
 from salescast.sources.tables import AppendTable
-from salescast.sources.workspace import materialize, small_frame
+from salescast.sources.workspace import Scratch, materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,9 @@ _EPOCHS = {
 
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# More would no longer fit the processor's cache. The number has no effect on the result.
+_SHARDS_IN_STEP = 16
+
 
 @dataclass(frozen=True)
 class SequenceTraining:
@@ -145,44 +150,74 @@ class _Journal:
         return epochs.drop("state").orderBy("epoch")
 
 
+def _rounds(count: int, settings: SequenceTraining) -> int:
+    return math.ceil(count / settings.shards_per_round)
+
+
 def _shards(
     examples: DataFrame, features: Sequence[str], count: int, settings: SequenceTraining
 ) -> DataFrame:
     """Store each shard as one row, so that no split of the files can cut one in two."""
     order = F.xxhash64(*map(column, examples.columns), F.lit(settings.seed))
     # Gradients need no more than single precision, which halves the work.
-    values = F.array(*(column(name).cast("float") for name in (*features, TOTAL))).alias("values")
-    in_order = F.sort_array(F.collect_list(F.struct(order, values)))["values"]
-    shards = examples.groupBy(F.pmod(order, F.lit(count)).alias("shard")).agg(
-        F.count("*").alias("rows"), F.flatten(in_order).alias("values")
+    values = {f"value_{no}": name for no, name in enumerate((*features, TOTAL))}
+    rows = examples.select(
+        order.alias("order"), *(column(name).cast("float").alias(v) for v, name in values.items())
     )
-    # Files of consecutive shards let a round skip the others' and still give each core a file.
+
+    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        in_order = shard.sort_by([(name, "ascending") for name in ("order", *values)])
+        matrix = np.column_stack([in_order[name].to_numpy() for name in values])
+        return pa.table({"shard": [key[0]], "rows": [len(shard)], "values": [matrix.tobytes()]})
+
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    per_file = math.ceil(min(count, settings.shards_per_round) / cores)
-    file_no = (F.col("shard") / per_file).cast("int")
-    return materialize(shards.repartitionById(math.ceil(count / per_file), file_no))
+    rounds = _rounds(count, settings)
+    dealt = rows.withColumn("shard", F.pmod("order", F.lit(count)))
+    shards = (
+        dealt.repartition(rounds * cores, "shard")
+        .groupBy("shard")
+        .applyInArrow(pack, "shard bigint, rows bigint, values binary")
+        .withColumn("round", F.expr(f"((shard + 1) * {rounds} - 1) div {count}"))
+    )
+    # With a folder per round, Spark deals out only that round's files, and each core gets one.
+    file_no = (F.col("round") * cores + F.col("shard") % cores).cast("int")
+    filed = shards.repartitionById(rounds * cores, file_no)
+    return Scratch(examples.sparkSession).hold(filed, partition_by="round")
 
 
 def _next_epoch(
     progress: _Progress, shards: DataFrame, count: int, settings: SequenceTraining
 ) -> _Progress:
     progress = progress._replace(epoch=progress.epoch + 1)
-    rounds = math.ceil(count / settings.shards_per_round)
-    for first, end in pairwise(no * count // rounds for no in range(rounds + 1)):
-        of_round = shards.where(F.col("shard").between(first, end - 1))
-        progress = _next_round(progress, of_round, settings)
+    for no in range(_rounds(count, settings)):
+        progress = _next_round(progress, shards.where(F.col("round") == no), settings)
     return progress
 
 
+class _Shard(NamedTuple):
+    """Rows in one epoch's order, with the label last, and the flags of the units that they keep."""
+
+    rows: np.ndarray
+    kept: np.ndarray
+
+    @classmethod
+    def shuffled(cls, stored: dict, epoch: int, settings: SequenceTraining) -> _Shard:
+        random = np.random.default_rng([settings.seed, epoch, stored["shard"]])
+        rows = np.frombuffer(stored["values"], np.float32).reshape(stored["rows"], -1)
+        rows = rows.take(random.permutation(len(rows)), axis=0)
+        return cls(rows, random.random((len(rows), settings.units), np.float32) >= settings.dropout)
+
+
 def _next_round(progress: _Progress, shards: DataFrame, settings: SequenceTraining) -> _Progress:
     epoch, rows_seen, state = progress
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, size, values in (row for batch in batches for row in zip(*batch.columns)):
-            random = np.random.default_rng([settings.seed, epoch, shard.as_py()])
-            rows = random.permutation(values.values.to_numpy().reshape(size.as_py(), -1))
-            change = _adam(state, rows[:, :-1], rows[:, -1], settings, random) - state
-            columns = [np.arange(len(state)), change * len(rows), np.full(len(state), len(rows))]
+        stored = (row for batch in batches for row in batch.to_pylist())
+        own = (_Shard.shuffled(row, epoch, settings) for row in stored)
+        while some := sorted(islice(own, _SHARDS_IN_STEP), key=lambda shard: -len(shard.rows)):
+            sizes = np.array([len(shard.rows) for shard in some])
+            change = ((_adam(state, some, settings) - state) * sizes[:, None]).sum(axis=0)
+            columns = [np.arange(len(state)), change, np.full(len(state), sizes.sum())]
             yield pa.record_batch(columns, names=["position", "change", "rows"])
 
     changes = shards.mapInArrow(train, "position bigint, change double, rows bigint")
@@ -191,24 +226,38 @@ def _next_round(progress: _Progress, shards: DataFrame, settings: SequenceTraini
     return _Progress(epoch, rows_seen + int(rows[0]), state + change / rows)
 
 
-def _adam(
-    state: np.ndarray,
-    steps: np.ndarray,
-    labels: np.ndarray,
+def _adam(state: np.ndarray, shards: Sequence[_Shard], settings: SequenceTraining) -> np.ndarray:
+    """The state that each shard reaches on its own. They stand in order of falling size."""
+    vectors = state[:-1].reshape(3, 1, -1).repeat(len(shards), axis=1)
+    sizes, size = np.array([len(shard.rows) for shard in shards]), settings.batch_rows
+    counts = np.full(len(shards), state[-1])
+
+    def step(first: int, end: int, start: int) -> None:
+        rows = np.array([shard.rows[start : start + size] for shard in shards[first:end]])
+        kept = np.array([shard.kept[start : start + size] for shard in shards[first:end]])
+        counts[first:end] += 1
+        _update(vectors[:, first:end], counts[first], rows, kept, settings)
+
+    for start in range(0, sizes[0] - size + 1, size):
+        step(0, np.count_nonzero(sizes >= start + size), start)
+    for no in np.flatnonzero(sizes % size):
+        step(no, no + 1, sizes[no] - sizes[no] % size)
+    return np.column_stack([*vectors, counts])
+
+
+def _update(
+    vectors: np.ndarray,
+    count: float,
+    rows: np.ndarray,
+    kept: np.ndarray,
     settings: SequenceTraining,
-    random: np.random.Generator,
-) -> np.ndarray:
-    state = state.copy()
-    weights, momentum, scale = state[:-1].reshape(3, -1)
-    for start in range(0, len(labels), settings.batch_rows):
-        batch = slice(start, start + settings.batch_rows)
-        chance = random.random((settings.units, len(labels[batch])), steps.dtype)
-        mask = (chance >= settings.dropout).astype(steps.dtype) / (1 - settings.dropout)
-        rounded = weights.astype(steps.dtype)
-        slope = gradient(rounded, settings.units, steps[batch], labels[batch], mask).astype(float)
-        momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
-        scale += (1 - _SCALE_DECAY) * (slope**2 - scale)
-        state[-1] += 1
-        warm_up = math.sqrt(1 - _SCALE_DECAY ** state[-1]) / (1 - _MOMENTUM_DECAY ** state[-1])
-        weights -= settings.learning_rate * warm_up * momentum / (np.sqrt(scale) + _EPSILON)
-    return state
+) -> None:
+    """Take Adam's step number ``count`` for a stack of networks, each with its own batch."""
+    weights, momentum, scale = vectors
+    mask = kept.reshape(len(rows), settings.units, -1).astype(rows.dtype) / (1 - settings.dropout)
+    rounded = weights.astype(rows.dtype)
+    slope = gradient(rounded, settings.units, rows[..., :-1], rows[..., -1], mask).astype(float)
+    momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
+    scale += (1 - _SCALE_DECAY) * (slope**2 - scale)
+    warm_up = math.sqrt(1 - _SCALE_DECAY**count) / (1 - _MOMENTUM_DECAY**count)
+    weights -= settings.learning_rate * warm_up * momentum / (np.sqrt(scale) + _EPSILON)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.functions.values import without_nans
 from salescast.operators import activity, monthly
-from salescast.operators.joins import join_on
+from salescast.operators.joins import hashed, join_on
 from salescast.plans.preparation import with_names
 from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs
@@ -14,7 +14,7 @@ def sales_with_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every raw daily sale with the category of its item."""
     inputs = Inputs(spark, input_dir)
     categories = inputs.items.select("item_id", "item_category_id")
-    return join_on(without_nans(inputs.sales), categories, ["item_id"])
+    return join_on(without_nans(inputs.sales), hashed(categories), ["item_id"])
 
 
 def pivot_item_month(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from salescast.functions.values import without_nans
 from salescast.operators import cleaning, profiling
 from salescast.operators.activity import item_counts
 from salescast.operators.coverage import class_counts, with_coverage
-from salescast.operators.joins import join_on, lookup, mark_matches
+from salescast.operators.joins import hashed, join_on, lookup, mark_matches
 from salescast.operators.monthly import PAIR
 from salescast.operators.quantiles import exact_quantiles
 from salescast.plans.audit import table_profile
@@ -92,7 +92,7 @@ def item_median_prices(spark: SparkSession, input_dir: str, rules: Rules = RULES
 def sales_with_category_name(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every raw daily sale with the id and the name of its item's category."""
     categories = Inputs(spark, input_dir).categories
-    return join_on(sales_with_category(spark, input_dir), categories, ["item_category_id"])
+    return join_on(sales_with_category(spark, input_dir), hashed(categories), ["item_category_id"])
 
 
 def requests_beside_sales(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:

@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.models.boosting import search, training
+from salescast.models.boosting import blocks, search, training
 from salescast.models.boosting.binning import Binning
 from salescast.models.boosting.blocks import SpreadCells
-from salescast.models.boosting.cells import KEY_RANGE, RowSample
+from salescast.models.boosting.cells import KEY_RANGE, Draw, RowSample, TaskCells
 from salescast.models.boosting.early_stopping import fit_early_stopped
+from salescast.models.boosting.nodes import LeafFinder
 from salescast.models.boosting.settings import BAGGED, Boosting
 from salescast.models.boosting.training import TrainingSet, fit_boosted
+from salescast.models.boosting.trees import Grower
 from salescast.models.examples import LOT, LOTS, as_examples, pool
 from tests.support import NAN, frame, root_mean_square
 
@@ -247,3 +249,27 @@ def test_a_search_scores_settings_as_separate_fits_would(table, rows):
             model = fit_boosted(examples.where(F.col("fold") != no), FEATURES, settings)
             errors.append(root_mean_square((table.y - predictions(model, rows))[table.fold == no]))
         assert trial["cv_rmse"] == pytest.approx(np.mean(errors))
+
+
+def test_adding_up_at_most_half_the_rows_gives_a_whole_level():
+    random, widths, count = np.random.default_rng(0), np.array([40, 3, 300]), 6000
+    bins = random.integers(0, widths, (count, 3)).T.copy()
+    labels = bins.T @ (1 / widths) + random.normal(0, 0.01, count)
+    block = {f"bin_{no}": values for no, values in enumerate(bins)}
+    block |= {"rows": np.ones(count), "total": labels, "prediction": np.zeros(count)}
+    draw, grower = Draw(1, (0, 1, 2), widths, None), Grower(widths, [Boosting(max_depth=10)])
+    plain = TaskCells(block | {"prediction": np.zeros((count, 1))})
+    plain.begin(draw)
+
+    counted = {}
+    while grower.frontier:
+        [(_, (level, at, sums))] = blocks._histograms({0: (draw, grower)}, [block])
+        assert sums.real.sum() <= (count / 2 if level else count)
+        counted[level] = grower.empty_histogram(level)
+        counted[level].ravel()[at] = sums
+        histogram = grower.whole_histogram(counted)
+        np.testing.assert_allclose(histogram, plain.histogram(grower.frontier), atol=1e-9)
+        grower.split(grower.best_splits(histogram))
+        tree = grower.finish()
+        np.testing.assert_array_equal(LeafFinder(tree, widths).predict(bins), tree.predict(bins))
+    assert len(counted[9]) > 128

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from salescast.operators.cleaning import median_prices
 from salescast.operators.joins import lookup
 from salescast.operators.monthly import monthly_labels
 from salescast.plans import audit, coverage, evaluation, features, preparation, prices, reports
 from salescast.plans.forecasts import last_month_forecasts
+from salescast.plans.sales_steps import sales_with_category_name
 from salescast.sources.folders import Inputs
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, sales_frame, settings
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -95,3 +97,63 @@ def test_the_sales_are_not_scanned_more_often_than_needed(spark, small, monkeypa
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plans.append(final_plan(job(spark, small)))
     assert "".join(plans).count("sales_train") == scans
+
+
+def written_plans(monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    return plans
+
+
+def test_engineered_rows_are_not_shuffled_once_they_are_wide(spark, awkward, monkeypatch):
+    plans = written_plans(monkeypatch)
+    whole_items = features.rebuild_engineered_features(spark, awkward)
+    after_windows, *windows = plans[-1].split("Window ")
+    assert windows and "Exchange" not in after_windows
+
+    monkeypatch.setattr("salescast.operators.features.ITEM_PART_ROWS", 7)
+    assert_same_rows(features.rebuild_engineered_features(spark, awkward), whole_items)
+
+
+def test_the_sales_meet_a_large_catalog_unsorted_and_a_small_one_unshuffled(spark, awkward):
+    assert "hashpartitioning" not in final_plan(reports.sales_with_category(spark, awkward))
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(reports.sales_with_category(spark, awkward))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_the_sales_get_their_category_names_unsorted(spark, awkward):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(sales_with_category_name(spark, awkward))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+def test_monthly_rows_are_totalled_unsorted_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
+    monkeypatch.setattr("salescast.operators.ordering.TASK_ROWS", 2)
+    rows, plans = monthly_labels(Inputs(spark, awkward).sales).count(), written_plans(monkeypatch)
+    with settings(spark, AS_IF_LARGE):
+        totals = reports.city_type_month_totals(spark, awkward)
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {rows}), REPARTITION_BY_NUM") == 2 and plan.count("Exchange ") == 3
+    assert "Sort" not in plans[-1] + plan
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_values_are_ranked_by_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr("salescast.operators.ordering.TASK_ROWS", 100)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    sales = sales_frame(spark, [(None, 0, 0, item, 9.0, 1.0) for item in range(100 * tasks)])
+    per_task = median_prices(sales).where("median_price = 9").groupBy(F.spark_partition_id())
+    sizes = [size for _, size in per_task.count().collect()]
+    assert sum(sizes) == 100 * tasks and max(sizes) < 150
+
+
+def test_the_sales_meet_the_quartiles_of_many_items_unsorted(spark, awkward):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(prices.item_price_outliers(spark, awkward))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from salescast.models.examples import as_examples
 from salescast.models.sequence import network, training
 from salescast.models.sequence.training import SequenceTraining, fit_sequence
 from tests.support import frame, settings, tuples
@@ -82,3 +83,27 @@ def test_other_data_does_not_resume_an_old_run(rows, tmp_path):
         few = rows.where(f"id < {count}")
         _, curve = fit_sequence(few, ["a", "b"], "y", str(tmp_path), replace(SHORT, epochs=1))
         assert [line[:2] for line in tuples(curve)] == [(0, 0), (1, count)]
+
+
+def test_shards_taken_in_step_reach_the_states_that_they_reach_alone():
+    random, schedule = np.random.default_rng(0), SequenceTraining()
+    state = np.concatenate([network.initial_weights(16, random), np.zeros(2 * 1169 + 1)])
+    shards = [
+        training._Shard(random.random((size, 5), np.float32), random.random((size, 16)) >= 0.2)
+        for size in (200, 128, 97, 5)
+    ]
+    together = training._adam(state, shards, schedule)
+    alone = [training._adam(state, [shard], schedule)[0] for shard in shards]
+    np.testing.assert_allclose(together, alone, atol=1e-7)
+    assert list(together[:, -1]) == [7, 4, 4, 1]
+
+
+def test_every_round_gives_each_core_a_task(spark, rows):
+    cores = spark.sparkContext.defaultParallelism
+    schedule = SequenceTraining(shards_per_round=2 * cores)
+    shards = training._shards(as_examples(rows, "y"), ["a", "b"], 8 * cores, schedule)
+    assert sum(size for (size,) in shards.select("rows").collect()) == 40_000
+    for no in range(4):
+        found = shards.where(f"round = {no}").selectExpr("shard", "spark_partition_id()").collect()
+        assert sorted(shard - 2 * cores * no for shard, _ in found) == list(range(2 * cores))
+        assert len({task for _, task in found}) == cores
