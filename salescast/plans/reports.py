@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.functions.values import without_nans
 from salescast.operators import activity, monthly
 from salescast.operators.joins import hashed, join_on
+from salescast.operators.ordering import tasks_for
 from salescast.plans.preparation import with_names
 from salescast.plans.rules import RULES, Rules
 from salescast.sources.folders import Inputs
@@ -36,5 +37,7 @@ def shop_activity(spark: SparkSession, input_dir: str, rules: Rules = RULES) ->
 def city_type_month_totals(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """Monthly units by city and product type, with subtotals for each and for the month."""
     inputs = Inputs(spark, input_dir)
-    units = monthly.monthly_labels(inputs.sales, rules.limits)
+    # Few sales share a month, shop and item, so totalling them as they are read would fill a task.
+    sales = inputs.sales.repartition(tasks_for(spark, inputs.sales.count()), *monthly.MONTHLY_KEY)
+    units = monthly.monthly_labels(sales, rules.limits)
     return monthly.city_type_totals(with_names(units, inputs, rules))

@@ -157,3 +157,20 @@ def test_the_sales_meet_the_quartiles_of_many_items_unsorted(spark, awkward):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(prices.item_price_outliers(spark, awkward))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def assert_sales_dealt_out_before_grouping(spark, folder, monkeypatch, job):
+    monkeypatch.setattr("salescast.operators.ordering.TASK_ROWS", 1)
+    tasks = max(Inputs(spark, folder).sales.count(), spark.sparkContext.defaultParallelism)
+    plans = written_plans(monkeypatch)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job(spark, folder)
+    [plan] = [each for each in plans if "sales_train" in each]
+    after_shuffle, shuffle_and_scan = plan.split("Exchange hashpartitioning")
+    assert f", {tasks}), REPARTITION_BY_NUM" in shuffle_and_scan
+    assert "Aggregate" in after_shuffle and "Aggregate" not in shuffle_and_scan
+
+
+def test_more_sales_are_totalled_by_more_tasks(spark, awkward, monkeypatch):
+    job = reports.city_type_month_totals
+    assert_sales_dealt_out_before_grouping(spark, awkward, monkeypatch, job)
