@@ -95,10 +95,14 @@ def negative_prices(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("item_price") < 0)
 
 
-def median_prices(sales: DataFrame, weight: str | None = None) -> DataFrame:
+def median_prices(
+    sales: DataFrame, weight: str | None = None, counting_tasks: int | None = None
+) -> DataFrame:
     """The exact median of the positive prices of each month, shop and item."""
-    donors = priced_sales(sales).dropna(subset=PRICE_GROUP)
-    medians = exact_quantiles(donors, PRICE_GROUP, "item_price", {"median_price": 0.5}, weight)
+    donors, levels = priced_sales(sales).dropna(subset=PRICE_GROUP), {"median_price": 0.5}
+    medians = exact_quantiles(
+        donors, PRICE_GROUP, "item_price", levels, weight, counting_tasks=counting_tasks
+    )
     return medians.withColumnRenamed("value_count", "price_rows")
 
 

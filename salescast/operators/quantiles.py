@@ -41,16 +41,19 @@ def exact_quantiles(
     levels: Mapping[str, float],
     weight: str | None = None,
     slice_values: int = SLICE_VALUES,
+    counting_tasks: int | None = None,
 ) -> DataFrame:
     """One row per group with ``value_count`` and a linearly interpolated quantile per level.
 
     Missing values are skipped and null keys form groups. ``weight`` names a column that says how
     many times each row counts.
+
+    Equal values are counted as they are read. If they seldom repeat within a group, a task then
+    holds nearly all that it reads; give ``counting_tasks`` to deal them out to that many first.
     """
     copies = F.col(weight) if weight else F.lit(1)
     values = rows.select(*keys, as_number(value).alias("value"), copies.alias("copies"))
-    counted = values.where(F.col("value").isNotNull()).groupBy(*keys, "value")
-    counts = materialize(counted.agg(F.sum("copies").alias("copies")))
+    counts = materialize(_count(values.where(F.col("value").isNotNull()), keys, counting_tasks))
     ranked = rank_values(counts, keys, slice_values)
     return ranked.groupBy(*keys).agg(
         F.max("value_count").alias("value_count"),
@@ -87,6 +90,15 @@ def rank_values(
     )
 
 
+def _count(values: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    copies = F.sum("copies").alias("copies")
+    if tasks is None:
+        return values.groupBy(*keys, "value").agg(copies)
+    # Spark would shuffle rows dealt by a double again to group them, but not by a whole number.
+    dealt = values.withColumn("_share", F.hash(*keys, "value")).repartition(tasks, "_share")
+    return dealt.groupBy("_share", *keys, "value").agg(copies).drop("_share")
+
+
 def _wide_groups(probes: DataFrame, keys: Sequence[str], per_slice: float) -> DataFrame:
     return probes.groupBy(*keys).agg(F.count("*").alias("seen")).where(F.col("seen") >= per_slice)
 

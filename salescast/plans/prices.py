@@ -9,6 +9,7 @@ from salescast.functions.values import without_nans
 from salescast.operators import cleaning
 from salescast.operators.correlation import weighted_correlation
 from salescast.operators.joins import join_on
+from salescast.operators.ordering import tasks_for
 from salescast.operators.quantiles import QUARTILES, exact_quantiles
 from salescast.plans.rules import RULES, Rules
 from salescast.session import side_by_side
@@ -49,7 +50,9 @@ def negative_price_rows(spark: SparkSession, input_dir: str, rules: Rules = RULE
 
 def median_price_by_group(spark: SparkSession, input_dir: str, rules: Rules = RULES) -> DataFrame:
     """The exact median price of every item in every shop and month."""
-    return cleaning.median_prices(_kept_sales(spark, input_dir, rules))
+    sales = Inputs(spark, input_dir).sales
+    kept = cleaning.drop_outliers(sales, rules.limits)
+    return cleaning.median_prices(kept, counting_tasks=tasks_for(spark, sales.count()))
 
 
 def repair_price_single_donor(

@@ -174,3 +174,9 @@ def assert_sales_dealt_out_before_grouping(spark, folder, monkeypatch, job):
 def test_more_sales_are_totalled_by_more_tasks(spark, awkward, monkeypatch):
     job = reports.city_type_month_totals
     assert_sales_dealt_out_before_grouping(spark, awkward, monkeypatch, job)
+
+
+def test_more_prices_are_counted_by_more_tasks(spark, awkward, monkeypatch):
+    sales, job = Inputs(spark, awkward).sales, prices.median_price_by_group
+    assert_same_rows(median_prices(sales, counting_tasks=5), median_prices(sales))
+    assert_sales_dealt_out_before_grouping(spark, awkward, monkeypatch, job)
