@@ -273,3 +273,30 @@ def test_adding_up_at_most_half_the_rows_gives_a_whole_level():
         tree = grower.finish()
         np.testing.assert_array_equal(LeafFinder(tree, widths).predict(bins), tree.predict(bins))
     assert len(counted[9]) > 128
+
+
+def test_each_feature_counts_exactly_the_rows_of_the_smaller_siblings():
+    random, widths, count = np.random.default_rng(0), np.array([40, 3, 300]), 6000
+    bins = random.integers(0, widths, (count, 3)).T.copy()
+    labels = bins.T @ (1 / widths) + random.normal(0, 0.01, count)
+    block = {f"bin_{no}": values for no, values in enumerate(bins)}
+    block |= {"rows": np.ones(count), "total": labels, "prediction": np.zeros(count)}
+    draw, grower = Draw(1, (0, 1, 2), widths, None), Grower(widths, [Boosting(max_depth=10)])
+    plain = TaskCells(block | {"prediction": np.zeros((count, 1))})
+    plain.begin(draw)
+
+    counted = {}
+    while grower.frontier:
+        expected = plain.histogram(grower.frontier)
+        node_rows = expected.real[:, : widths[0]].sum(axis=1)
+        [(_, (level, at, sums))] = blocks._histograms({0: (draw, grower)}, [block])
+        counted[level] = grower.empty_histogram(level)
+        counted[level].ravel()[at] = sums
+        per_feature = np.add.reduceat(counted[level].real.sum(axis=0), widths.cumsum() - widths)
+        smaller = node_rows.reshape(-1, 2).min(axis=1).sum() if level else count
+        assert list(per_feature) == [smaller] * len(widths)
+        np.testing.assert_allclose(grower.whole_histogram(counted), expected, atol=1e-9)
+        grower.split(grower.best_splits(expected))
+        tree = grower.finish()
+        np.testing.assert_array_equal(LeafFinder(tree, widths).predict(bins), tree.predict(bins))
+    assert len(counted[9]) > 128
