@@ -300,3 +300,25 @@ def test_each_feature_counts_exactly_the_rows_of_the_smaller_siblings():
         tree = grower.finish()
         np.testing.assert_array_equal(LeafFinder(tree, widths).predict(bins), tree.predict(bins))
     assert len(counted[9]) > 128
+
+
+def test_a_fit_decodes_its_blocks_once_per_checkpoint(spark, rows, monkeypatch):
+    context, unpack = spark.sparkContext, blocks._unpack
+    decoded, cached = context.accumulator(0), context._jsc.getPersistentRDDs
+
+    def count_and_unpack(block, types):
+        decoded.add(1)
+        return unpack(block, types)
+
+    settings = Boosting(trees=10, learning_rate=0.3, max_depth=2, row_fraction=0.6)
+    arguments = as_examples(rows, "y"), FEATURES, settings, F.col("fold") == 2
+    monkeypatch.setattr(blocks, "_unpack", count_and_unpack)
+    from_cache = fit_early_stopped(*arguments, trees_per_pass=2)
+    assert decoded.value == context.defaultParallelism
+
+    decoded.value, cached_before = 0, set(cached())
+    monkeypatch.setattr(blocks, "_GROUPS_PER_CHECKPOINT", 2)
+    rewritten = fit_early_stopped(*arguments, trees_per_pass=2)
+    assert decoded.value == 3 * context.defaultParallelism
+    assert len(rewritten.valid_rmse) == 10 and set(cached()) <= cached_before
+    assert rewritten.valid_rmse == pytest.approx(from_cache.valid_rmse, rel=1e-12)
