@@ -3,10 +3,12 @@
 All weights lie in one vector: first a matrix from [input, hidden state, 1] to the input, forget and
 output gates and the candidate state, then the output layer with its bias last.
 
-The gradient also takes a stack of networks, each with a batch of its own, along a leading axis.
+Training takes a stack of networks, each with a batch of its own, along a leading axis.
 """
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,11 @@ from pyspark.sql import functions as F
 
 from salescast.operators.encoding import as_sequence
 
+_CACHE_LINE = 64
+
+# Rows are scored in pieces whose gates fit the processor's cache.
+_SCORED_ROWS = 256
+
 
 def initial_weights(units: int, random: np.random.Generator) -> np.ndarray:
     """Glorot input and output weights, orthogonal recurrent ones, and open forget gates."""
@@ -32,66 +39,137 @@ def _layers(weights: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
     return cell_weights, weights[..., -units - 1 :]
 
 
-def _read(cell_weights: np.ndarray, steps: np.ndarray, units: int) -> tuple[np.ndarray, list]:
-    """The last hidden state, a column per row, and what the backward pass needs of every step."""
-    *stack, rows, length = steps.shape
-    # A gate is (1 + tanh(x / 2)) / 2, so one tanh serves the gates and the candidate.
-    halved = cell_weights * np.repeat([0.5, 0.5, 0.5, 1], units).astype(cell_weights.dtype)
-    hidden, memory, trace = 0.0, 0.0, []
-    for no in range(length):
-        inputs = np.empty((*stack, units + 2, rows), np.result_type(cell_weights, steps))
-        inputs[..., 0, :], inputs[..., 1:-1, :], inputs[..., -1, :] = steps[..., no], hidden, 1
-        raw = (halved.mT @ inputs).reshape(*stack, 4, units, rows).swapaxes(0, -3)
-        active = np.tanh(raw, order="C")
-        gates, candidate, previous = active[:3], active[3], memory
-        gates *= 0.5
-        gates += 0.5
-        admit, retain, expose = gates
-        memory = admit * candidate
-        memory += retain * previous
-        squashed = np.tanh(memory)
-        hidden = expose * squashed
-        trace.append((inputs, gates, candidate, previous, squashed))
-    return hidden, trace
+def aligned_zeros(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two of them."""
+    size = math.prod(shape) * np.dtype(kind).itemsize
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(kind).reshape(shape)
+
+
+class Passes:
+    """Both passes of a stack of networks over batches of one shape, in memory that is reused.
+
+    ``shape`` counts the networks, the rows of a batch and their steps. Values are laid out by unit,
+    network and row, so that each gate of the whole stack is one unbroken array.
+    """
+
+    def __init__(self, units: int, shape: tuple[int, int, int], kind: np.dtype):
+        stack, rows, length = shape
+
+        def room(*counts: int) -> np.ndarray:
+            return aligned_zeros((*counts, stack, rows), kind)
+
+        self._units, self._inputs = units, room(length + 1, units + 2)
+        self._inputs[:, -1] = 1
+        # A gate is (1 + tanh(x / 2)) / 2, so one tanh serves the gates and the candidate.
+        self._halves = np.tile(np.repeat([0.5, 0.5, 0.5, 1], units), (units + 2, 1)).astype(kind)
+        self._halved, self._d_cell, self._d_step = (
+            aligned_zeros((stack, units + 2, 4 * units), kind) for _ in range(3)
+        )
+        memory, actives = room(length + 1, units), room(length, 4, units)
+        self._steps = [
+            (_by_network(self._inputs[no]), _Gates.of(active), memory[no], memory[no + 1], squashed)
+            for no, (active, squashed) in enumerate(zip(actives, room(length, units)))
+        ]
+        self._d_raw, self._spare = _Gates.of(room(4, units)), room(units)
+        self._d_hidden, self._d_memory = room(2, units)
+
+    def forward(self, cell_weights: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Each network's last hidden state, with a column per row."""
+        halved = np.multiply(cell_weights, self._halves, out=self._halved).mT
+        self._inputs[:-1, 0] = steps.transpose(2, 0, 1)
+        for no, (inputs, active, previous, memory, squashed) in enumerate(self._steps):
+            by_network, whole, gates, admit, retain, expose, candidate = active
+            np.matmul(halved, inputs, out=by_network)
+            np.tanh(whole, out=whole)
+            gates *= 0.5
+            gates += 0.5
+            np.multiply(admit, candidate, out=memory)
+            if no:
+                memory += np.multiply(retain, previous, out=squashed)
+            np.tanh(memory, out=squashed)
+            np.multiply(expose, squashed, out=self._inputs[no + 1, 1:-1])
+        return _by_network(self._inputs[-1, 1:-1])
+
+    def gradient(
+        self, weights: np.ndarray, steps: np.ndarray, labels: np.ndarray, dropout: np.ndarray
+    ) -> np.ndarray:
+        """Each network's gradient of the mean squared error of its batch."""
+        cell_weights, output = _layers(weights, self._units)
+        kept = np.multiply(self.forward(cell_weights, steps), dropout, order="C")
+        predictions = output[:, None, :-1] @ kept + output[:, None, -1:]
+        d_prediction = 2 * (predictions - labels[:, None, :]) / labels.shape[-1]
+        _by_network(self._d_hidden)[:] = output[:, :-1, None] * d_prediction * dropout
+        slopes = self._backward(cell_weights), kept @ d_prediction.mT, d_prediction.sum(axis=-1)
+        return np.concatenate([each.reshape(len(labels), -1) for each in slopes], axis=-1)
+
+    def _backward(self, cell_weights: np.ndarray) -> np.ndarray:
+        """The gradient of the cell's weights. It uses up what the forward pass has left behind."""
+        d_hidden, d_memory, d_raw, spare = self._d_hidden, self._d_memory, self._d_raw, self._spare
+        recurrent, d_earlier = cell_weights[:, 1:-1], _by_network(d_hidden)
+        d_memory.fill(0)
+        self._d_cell.fill(0)
+        for no, (inputs, active, previous, _, squashed) in reversed(list(enumerate(self._steps))):
+            _, _, gates, admit, retain, expose, candidate = active
+            np.multiply(d_hidden, squashed, out=d_raw.expose)
+            d_hidden *= expose
+            d_hidden *= _tanh_slope(squashed)
+            d_memory += d_hidden
+            np.multiply(d_memory, candidate, out=d_raw.admit)
+            np.multiply(d_memory, previous, out=d_raw.retain)
+            np.multiply(d_memory, admit, out=spare)
+            np.multiply(spare, _tanh_slope(candidate), out=d_raw.candidate)
+            d_memory *= retain
+            np.multiply(d_raw.gates, gates, out=d_raw.gates)
+            np.multiply(d_raw.gates, np.subtract(1, gates, out=gates), out=d_raw.gates)
+            self._d_cell += np.matmul(inputs, d_raw.by_network.mT, out=self._d_step)
+            if no:
+                np.matmul(recurrent, d_raw.by_network, out=d_earlier)
+        return self._d_cell
+
+
+class _Gates(NamedTuple):
+    """Views of one array with a step's three gates and its candidate state."""
+
+    by_network: np.ndarray
+    whole: np.ndarray
+    gates: np.ndarray
+    admit: np.ndarray
+    retain: np.ndarray
+    expose: np.ndarray
+    candidate: np.ndarray
+
+    @classmethod
+    def of(cls, whole: np.ndarray) -> "_Gates":
+        return cls(_by_network(whole), whole, whole[:3], *whole)
+
+
+def _by_network(values: np.ndarray) -> np.ndarray:
+    """A view with one matrix of units by rows for each network."""
+    return values.reshape(-1, *values.shape[-2:]).swapaxes(0, 1)
+
+
+def _tanh_slope(values: np.ndarray) -> np.ndarray:
+    """Replace results of tanh by its slope there."""
+    return np.subtract(1, np.multiply(values, values, out=values), out=values)
 
 
 def predict(weights: np.ndarray, units: int, steps: np.ndarray) -> np.ndarray:
     """The output for each row of a matrix with one column per step."""
     cell_weights, output = _layers(weights, units)
-    return output[:-1] @ _read(cell_weights, steps, units)[0] + output[-1]
+    padded = np.pad(steps, [(0, -len(steps) % _SCORED_ROWS), (0, 0)])
+    pieces = padded.reshape(-1, 1, _SCORED_ROWS, steps.shape[1])
+    passes = Passes(units, pieces.shape[1:], np.result_type(weights, steps))
+    scores = [output[:-1] @ passes.forward(cell_weights[None], piece)[0] for piece in pieces]
+    return np.ravel(scores)[: len(steps)] + output[-1]
 
 
 def gradient(
     weights: np.ndarray, units: int, steps: np.ndarray, labels: np.ndarray, dropout: np.ndarray
 ) -> np.ndarray:
     """The gradient of a batch's mean squared error. ``dropout`` scales each unit for each row."""
-    cell_weights, output = _layers(weights, units)
-    hidden, trace = _read(cell_weights, steps, units)
-    kept = hidden * dropout
-    predictions = output[..., None, :-1] @ kept + output[..., None, -1:]
-    d_prediction = 2 * (predictions - labels[..., None, :]) / labels.shape[-1]
-
-    d_hidden, d_memory, d_cell = output[..., :-1, None] * d_prediction * dropout, 0.0, 0.0
-    d_raw = np.empty((*labels.shape[:-1], 4 * units, labels.shape[-1]), hidden.dtype)
-    d_parts = d_raw.reshape(*labels.shape[:-1], 4, units, -1).swapaxes(0, -3)
-    d_gates = np.empty((3, *hidden.shape), hidden.dtype)
-    while trace:
-        inputs, gates, candidate, previous, squashed = trace.pop()
-        admit, retain, expose = gates
-        d_memory += d_hidden * expose * (1 - squashed**2)
-        np.multiply(d_memory, candidate, out=d_gates[0])
-        np.multiply(d_memory, previous, out=d_gates[1])
-        np.multiply(d_hidden, squashed, out=d_gates[2])
-        d_parts[3] = d_memory * admit * (1 - candidate**2)
-        d_memory *= retain
-        d_gates *= gates
-        d_gates *= np.subtract(1, gates, out=gates)
-        d_parts[:3] = d_gates
-        d_cell += inputs @ d_raw.mT
-        if trace:
-            d_hidden = cell_weights[..., 1:-1, :] @ d_raw
-    slopes = d_cell, kept @ d_prediction.mT, d_prediction.sum(axis=-1)
-    return np.concatenate([each.reshape(*labels.shape[:-1], -1) for each in slopes], axis=-1)
+    passes = Passes(units, (1, *steps.shape), np.result_type(weights, steps))
+    return passes.gradient(weights[None], steps[None], labels[None], dropout)[0]
 
 
 @dataclass(frozen=True)

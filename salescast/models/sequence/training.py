@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.values import column
 from salescast.models.examples import SUMS, TOTAL, as_examples, pool, training_error
-from salescast.models.sequence.network import SequenceModel, gradient, initial_weights
+from salescast.models.sequence.network import Passes, SequenceModel, aligned_zeros, initial_weights
 from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
 from salescast.sources.tables import AppendTable
@@ -45,8 +45,8 @@ _EPOCHS = {
 
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# More would no longer fit the processor's cache. The number has no effect on the result.
-_SHARDS_IN_STEP = 16
+# Enough to make the cost of a NumPy call small beside its work. It affects only rounding.
+_SHARDS_IN_STEP = 31
 
 
 @dataclass(frozen=True)
@@ -228,36 +228,54 @@ def _next_round(progress: _Progress, shards: DataFrame, settings: SequenceTraini
 
 def _adam(state: np.ndarray, shards: Sequence[_Shard], settings: SequenceTraining) -> np.ndarray:
     """The state that each shard reaches on its own. They stand in order of falling size."""
-    vectors = state[:-1].reshape(3, 1, -1).repeat(len(shards), axis=1)
     sizes, size = np.array([len(shard.rows) for shard in shards]), settings.batch_rows
-    counts = np.full(len(shards), state[-1])
-
-    def step(first: int, end: int, start: int) -> None:
-        rows = np.array([shard.rows[start : start + size] for shard in shards[first:end]])
-        kept = np.array([shard.kept[start : start + size] for shard in shards[first:end]])
-        counts[first:end] += 1
-        _update(vectors[:, first:end], counts[first], rows, kept, settings)
-
-    for start in range(0, sizes[0] - size + 1, size):
-        step(0, np.count_nonzero(sizes >= start + size), start)
+    vectors = [aligned_zeros((len(shards), len(state) // 3), float) for _ in range(3)]
+    for vector, start in zip(vectors, state[:-1].reshape(3, -1)):
+        vector[:] = start
+
+    def take(own: slice, first: int, end: int) -> None:
+        """Take some shards through a stretch of whole batches, or through one short batch."""
+        rows = np.array([shard.rows[first:end] for shard in shards[own]])
+        kept = np.array([shard.kept[first:end] for shard in shards[own]])
+        adam = _Adam([vector[own] for vector in vectors], rows[:, :size], settings)
+        for at in range(0, end - first, size):
+            count = state[-1] + (first + at) // size + 1
+            adam.update(count, rows[:, at : at + size], kept[:, at : at + size])
+
+    in_whole_batches = sizes - sizes % size
+    for first, end in pairwise(sorted({0, *in_whole_batches.tolist()})):
+        take(slice(np.count_nonzero(sizes >= end)), first, end)
     for no in np.flatnonzero(sizes % size):
-        step(no, no + 1, sizes[no] - sizes[no] % size)
-    return np.column_stack([*vectors, counts])
-
-
-def _update(
-    vectors: np.ndarray,
-    count: float,
-    rows: np.ndarray,
-    kept: np.ndarray,
-    settings: SequenceTraining,
-) -> None:
-    """Take Adam's step number ``count`` for a stack of networks, each with its own batch."""
-    weights, momentum, scale = vectors
-    mask = kept.reshape(len(rows), settings.units, -1).astype(rows.dtype) / (1 - settings.dropout)
-    rounded = weights.astype(rows.dtype)
-    slope = gradient(rounded, settings.units, rows[..., :-1], rows[..., -1], mask).astype(float)
-    momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
-    scale += (1 - _SCALE_DECAY) * (slope**2 - scale)
-    warm_up = math.sqrt(1 - _SCALE_DECAY**count) / (1 - _MOMENTUM_DECAY**count)
-    weights -= settings.learning_rate * warm_up * momentum / (np.sqrt(scale) + _EPSILON)
+        take(slice(no, no + 1), in_whole_batches[no], sizes[no])
+    return np.column_stack([*vectors, state[-1] + np.ceil(sizes / size)])
+
+
+class _Adam:
+    """Updates a stack of networks in place, each with its own batches of the shape of ``rows``."""
+
+    def __init__(self, vectors: Sequence[np.ndarray], rows: np.ndarray, settings: SequenceTraining):
+        self._vectors, self._settings = vectors, settings
+        self._passes = Passes(settings.units, rows[..., :-1].shape, rows.dtype)
+        self._spare = [aligned_zeros(vectors[0].shape, float) for _ in range(2)]
+
+    def update(self, count: float, rows: np.ndarray, kept: np.ndarray) -> None:
+        """Take step number ``count``."""
+        (weights, momentum, scale), (slope, change) = self._vectors, self._spare
+        settings = self._settings
+        mask = kept.reshape(len(rows), settings.units, -1).astype(rows.dtype)
+        mask *= 1 / rows.dtype.type(1 - settings.dropout)
+        rounded = weights.astype(rows.dtype)
+        slope[:] = self._passes.gradient(rounded, rows[..., :-1], rows[..., -1], mask)
+
+        np.subtract(slope, momentum, out=change)
+        change *= 1 - _MOMENTUM_DECAY
+        momentum += change
+        slope *= slope
+        slope -= scale
+        slope *= 1 - _SCALE_DECAY
+        scale += slope
+
+        warm_up = math.sqrt(1 - _SCALE_DECAY**count) / (1 - _MOMENTUM_DECAY**count)
+        np.multiply(momentum, settings.learning_rate * warm_up, out=change)
+        change /= np.add(np.sqrt(scale, out=slope), _EPSILON, out=slope)
+        weights -= change

@@ -1,5 +1,6 @@
 """The recurrent network and its resumable training."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -107,3 +108,32 @@ def test_every_round_gives_each_core_a_task(spark, rows):
         found = shards.where(f"round = {no}").selectExpr("shard", "spark_partition_id()").collect()
         assert sorted(shard - 2 * cores * no for shard, _ in found) == list(range(2 * cores))
         assert len({task for _, task in found}) == cores
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_batches_reuse_the_memory_of_their_gates_and_leave_no_trace_in_it():
+    random, passes = np.random.default_rng(0), network.Passes(16, (9, 32, 4), float)
+    weights = np.array([network.initial_weights(16, random) for _ in range(9)])
+    for _ in range(2):
+        batch = [random.normal(size=shape) for shape in [(9, 32, 4), (9, 32), (9, 16, 32)]]
+        alone = [network.gradient(own, 16, *rows) for own, *rows in zip(weights, *batch)]
+        np.testing.assert_allclose(passes.gradient(weights, *batch), alone, atol=1e-12)
+    gates_of_all_steps = np.empty((4, 4 * 16, 9, 32)).nbytes
+    assert peak_bytes(lambda: passes.gradient(weights, *batch)) < gates_of_all_steps / 2
+
+
+def test_scoring_never_holds_the_gates_of_all_rows():
+    random = np.random.default_rng(0)
+    weights, distinct = network.initial_weights(16, random), random.normal(size=(7, 4))
+    steps = np.tile(distinct, (5000, 1))
+    assert peak_bytes(lambda: network.predict(weights, 16, steps)) < 4 * steps.nbytes
+    expected = np.tile(network.predict(weights, 16, distinct), 5000)
+    np.testing.assert_allclose(network.predict(weights, 16, steps), expected, rtol=1e-12)
