@@ -7,12 +7,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salescast.operators.cleaning import median_prices
+from salescast.operators.dimensions import ITEM_CODES, SHOP_CODES, CodeTables
+from salescast.operators.features import engineer_features
 from salescast.operators.joins import lookup
 from salescast.operators.monthly import monthly_labels
 from salescast.plans import audit, coverage, evaluation, features, preparation, prices, reports
 from salescast.plans.forecasts import last_month_forecasts
 from salescast.plans.sales_steps import sales_with_category_name
 from salescast.sources.folders import Inputs
+from salescast.sources.workspace import materialize
 from tests.support import assert_same_rows, final_plan, sales_frame, settings
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
@@ -120,6 +123,22 @@ def test_engineered_rows_are_not_shuffled_once_they_are_wide(spark, awkward, mon
     assert_same_rows(features.rebuild_engineered_features(spark, awkward), whole_items)
 
 
+def test_many_shops_cost_the_wide_rows_no_shuffle(spark, monkeypatch):
+    def stored(key, names, count):
+        columns = (f"xxhash64(id, {no}) AS {name}" for no, name in enumerate(names))
+        return materialize(spark.range(count).selectExpr(f"id AS {key}", *columns))
+
+    codes = CodeTables(stored("shop_id", SHOP_CODES, 20_000), stored("item_id", ITEM_CODES, 7))
+    sales = sales_frame(spark, [(None, 30 + no % 4, no % 3, no % 7, 9.0, 1.0) for no in range(60)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        whole_shops = engineer_features(sales, sales, codes)
+        after_windows, *windows = final_plan(whole_shops).split("Window ")
+    assert windows and "Exchange" not in after_windows
+
+    monkeypatch.setattr("salescast.operators.features.SHOP_PART_ROWS", 7)
+    assert_same_rows(engineer_features(sales, sales, codes), whole_shops)
+
+
 def test_the_sales_meet_a_large_catalog_unsorted_and_a_small_one_unshuffled(spark, awkward):
     assert "hashpartitioning" not in final_plan(reports.sales_with_category(spark, awkward))
     with settings(spark, AS_IF_LARGE):
