@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from salescast.models.boosting import blocks, search, training
@@ -322,3 +323,22 @@ def test_a_fit_decodes_its_blocks_once_per_checkpoint(spark, rows, monkeypatch):
     assert decoded.value == 3 * context.defaultParallelism
     assert len(rewritten.valid_rmse) == 10 and set(cached()) <= cached_before
     assert rewritten.valid_rmse == pytest.approx(from_cache.valid_rmse, rel=1e-12)
+
+
+def test_adding_a_group_and_splitting_the_next_roots_is_one_unshuffled_job(rows, monkeypatch):
+    stumps, calls = Boosting(trees=2, learning_rate=0.5, max_depth=1), []
+    data = TrainingSet(as_examples(rows, "y"), FEATURES, stumps, F.lit(False))
+    first, second = training.draws([stumps], data.binning.widths)
+
+    def noted(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    with SpreadCells(data.cells, data.cell_count, data.mean) as cells:
+        trees = cells.grow([first], stumps)
+        for method in (RDD.collect, RDD.partitionBy):
+            monkeypatch.setattr(RDD, method.__name__, noted(method))
+        cells.add(trees)
+        trees = trees + cells.grow([second], stumps)
+    assert calls == ["collect"]
+    expected = predictions(fit_boosted(as_examples(rows, "y"), FEATURES, stumps), rows)
+    np.testing.assert_allclose(predictions(data.model(trees), rows), expected)
