@@ -16,7 +16,7 @@ from salescast.models.boosting.early_stopping import fit_early_stopped
 from salescast.models.boosting.nodes import LeafFinder
 from salescast.models.boosting.settings import BAGGED, Boosting
 from salescast.models.boosting.training import TrainingSet, fit_boosted
-from salescast.models.boosting.trees import Grower
+from salescast.models.boosting.trees import Grower, Tree
 from salescast.models.examples import LOT, LOTS, as_examples, pool
 from tests.support import NAN, frame, root_mean_square
 
@@ -342,3 +342,10 @@ def test_adding_a_group_and_splitting_the_next_roots_is_one_unshuffled_job(rows,
     assert calls == ["collect"]
     expected = predictions(fit_boosted(as_examples(rows, "y"), FEATURES, stumps), rows)
     np.testing.assert_allclose(predictions(data.model(trees), rows), expected)
+
+
+def test_scoring_walks_no_row_down_a_tree(table, rows, monkeypatch):
+    settings = Boosting(trees=3, learning_rate=0.3, max_depth=8, min_leaf_rows=20)
+    model = fit_boosted(as_examples(rows, "y"), FEATURES, settings)
+    monkeypatch.setattr(Tree, "descend", None)
+    np.testing.assert_allclose(predictions(model, rows), exhaustive_boosting(table, settings))
