@@ -349,3 +349,18 @@ def test_scoring_walks_no_row_down_a_tree(table, rows, monkeypatch):
     model = fit_boosted(as_examples(rows, "y"), FEATURES, settings)
     monkeypatch.setattr(Tree, "descend", None)
     np.testing.assert_allclose(predictions(model, rows), exhaustive_boosting(table, settings))
+
+
+def test_unfinished_trees_are_serialised_once_per_level_below_the_root(rows):
+    settings, sent = Boosting(trees=1, max_depth=3), []
+
+    class NotedFeatures(tuple):
+        def __reduce__(self):
+            sent.append(self)
+            return tuple, (list(self),)
+
+    data = TrainingSet(as_examples(rows, "y"), FEATURES, settings, F.lit(False))
+    [draw] = training.draws([settings], data.binning.widths)
+    with SpreadCells(data.cells, data.cell_count, data.mean) as cells:
+        [tree] = cells.grow([draw._replace(features=NotedFeatures(draw.features))], settings)
+    assert tree.depth == 3 and len(sent) == 2
