@@ -46,6 +46,15 @@ def aligned_zeros(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
     return room[-room.ctypes.data % _CACHE_LINE :][:size].view(kind).reshape(shape)
 
 
+def warm_up_products(kind: np.dtype) -> None:
+    """Take one product that is larger than those of a batch, so that these run at full speed.
+
+    BLAS prefetches past the end of its operands. Where that part of its buffer has never been used,
+    each prefetch is a failed page lookup, which can more than double the time of a small product.
+    """
+    np.matmul(*np.ones((2, 128, 128), kind))
+
+
 class Passes:
     """Both passes of a stack of networks over batches of one shape, in memory that is reused.
 

@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from salescast.functions.values import column
 from salescast.models.examples import SUMS, TOTAL, as_examples, pool, training_error
-from salescast.models.sequence.network import Passes, SequenceModel, aligned_zeros, initial_weights
+from salescast.models.sequence.network import (
+    Passes,
+    SequenceModel,
+    aligned_zeros,
+    initial_weights,
+    warm_up_products,
+)
 from salescast.session import side_by_side
 from salescast.sources.schemas import ddl
 from salescast.sources.tables import AppendTable
@@ -232,6 +238,7 @@ def _adam(state: np.ndarray, shards: Sequence[_Shard], settings: SequenceTrainin
     vectors = [aligned_zeros((len(shards), len(state) // 3), float) for _ in range(3)]
     for vector, start in zip(vectors, state[:-1].reshape(3, -1)):
         vector[:] = start
+    warm_up_products(shards[0].rows.dtype)
 
     def take(own: slice, first: int, end: int) -> None:
         """Take some shards through a stretch of whole batches, or through one short batch."""

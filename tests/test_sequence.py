@@ -137,3 +137,17 @@ def test_scoring_never_holds_the_gates_of_all_rows():
     assert peak_bytes(lambda: network.predict(weights, 16, steps)) < 4 * steps.nbytes
     expected = np.tile(network.predict(weights, 16, distinct), 5000)
     np.testing.assert_allclose(network.predict(weights, 16, steps), expected, rtol=1e-12)
+
+
+def test_a_larger_product_comes_before_those_of_the_batches(monkeypatch):
+    random, matmul, products = np.random.default_rng(0), np.matmul, []
+    state = np.concatenate([network.initial_weights(16, random), np.zeros(2 * 1169 + 1)])
+    shard = training._Shard(random.random((64, 5), np.float32), random.random((64, 16)) >= 0.2)
+
+    def noted(first, second, **options):
+        products.append((first.nbytes, second.nbytes))
+        return matmul(first, second, **options)
+
+    monkeypatch.setattr(np, "matmul", noted)
+    training._adam(state, [shard], SequenceTraining())
+    assert min(products[0]) >= 2 * np.max(products[1:])
