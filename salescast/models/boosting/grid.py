@@ -3,10 +3,13 @@
 The features fall into two sides, and a node holds some combinations of one side crossed with some
 of the other. Histograms and updates are then matrix products, whose cost depends on the size of the
 grid and not on how many of its cells have rows.
+
+A fit keeps one grid, that of its residuals. They tell its predictions wherever there are training
+rows, so only the cells with nothing but held-out rows have theirs kept.
 """
 
 import math
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -50,9 +53,14 @@ class GridCells:
             return grid
 
         self._sides, self._rows, total = sides, as_grid("rows"), as_grid("total")
-        self._held_out, mean = list(map(as_grid, HELD_OUT_SUMS)), total.sum() / self._rows.sum()
-        self._predictions = np.full((fits, *total.shape), mean)
-        self._residuals = total - self._rows * self._predictions
+        held_out, mean = np.array(list(map(as_grid, HELD_OUT_SUMS))), total.sum() / self._rows.sum()
+        self._residuals = np.tile(total - self._rows * mean, (fits, 1, 1))
+        self._seen = np.flatnonzero((held_out[0] > 0) & (self._rows > 0))
+        self._unseen = np.flatnonzero((held_out[0] > 0) & (self._rows == 0))
+        self._seen_sums = self._rows.take(self._seen), total.take(self._seen)
+        self._unseen_predictions = np.full((fits, len(self._unseen)), mean)
+        self._held_out = held_out.reshape(3, -1).take(np.append(self._seen, self._unseen), axis=1)
+        self._root_rows = self._rows.sum(axis=1), self._rows.sum(axis=0)
         self._draw, self._used, self._owners, self._members, self._sums = None, [], None, [], {}
 
     @classmethod
@@ -87,7 +95,7 @@ class GridCells:
             if first_open:
                 self._sums[no] = self._of_children(no, tree, parents, first_open)
             else:
-                self._sums[no] = self._across(no, self._owners)
+                self._sums[no] = self._across(no, self._owners, self._root_rows[no])
             side, sums = self._sides[no], self._sums[no] * self._members[no][first_open:]
             for feature, start in zip(draw.features, draw.widths.cumsum() - draw.widths):
                 if feature in side.features:
@@ -103,16 +111,23 @@ class GridCells:
         is_leaf, steps = tree.left == np.arange(len(tree.left)), np.empty_like(self._rows)
         for fit in range(self._draw.fits):
             leaves = np.flatnonzero(is_leaf & (self._owners == fit))
-            first, second = (members[leaves].astype(float) for members in self._members)
-            np.matmul(first.T * tree.value[leaves], second, out=steps)
-            self._predictions[fit] += steps
+            first, second = (members[leaves] for members in self._members)
+            if first.all():
+                steps[:] = tree.value[leaves] @ second.astype(float)
+            elif second.all():
+                steps.T[:] = tree.value[leaves] @ first.astype(float)
+            else:
+                np.matmul(first.T * tree.value[leaves], second.astype(float), out=steps)
+            self._unseen_predictions[fit] += steps.take(self._unseen)
             steps *= self._rows
             self._residuals[fit] -= steps
 
     def held_out_rmse(self) -> np.ndarray:
         """Each fit's root mean squared error on the held-out rows."""
-        fits = self._predictions[: self._draw.fits]
-        errors = [squared_error(each, *self._held_out).sum() for each in fits]
+        (rows, total), errors = self._seen_sums, []
+        for residuals, unseen in zip(self._residuals[: self._draw.fits], self._unseen_predictions):
+            predictions = np.append((total - residuals.take(self._seen)) / rows, unseen)
+            errors.append(squared_error(predictions, *self._held_out).sum())
         return np.sqrt(np.abs(errors) / self._held_out[0].sum())
 
     def _follow(self, tree: Tree) -> np.ndarray:
@@ -141,13 +156,16 @@ class GridCells:
         sums[2 * crossed + 1] -= left
         return sums
 
-    def _across(self, no: int, nodes: np.ndarray) -> np.ndarray:
+    def _across(self, no: int, nodes: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """For each combination of a side, its sums over what the nodes hold of the other side."""
-        chosen, owners = self._members[1 - no][nodes].astype(float), self._owners[nodes]
-        sums = (chosen @ (self._rows if no else self._rows.T)).astype(complex)
-        for fit, first, count in zip(*np.unique(owners, return_index=True, return_counts=True)):
-            own, residuals = slice(first, first + count), self._residuals[fit]
-            sums.imag[own] = chosen[own] @ (residuals if no else residuals.T)
+        chosen = self._members[1 - no][nodes].astype(float)
+        sums = np.empty((len(nodes), self._sides[no].size), complex)
+        sums.real = chosen @ (self._rows if no else self._rows.T) if rows is None else rows
+        grids = self._residuals if no else self._residuals.mT
+        borders = self._owners[nodes].searchsorted(np.arange(self._draw.fits + 1)).tolist()
+        for fit, (first, end) in enumerate(pairwise(borders)):
+            if first < end:
+                sums.imag[first:end] = chosen[first:end] @ grids[fit]
         return sums
 
 

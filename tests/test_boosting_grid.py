@@ -1,5 +1,7 @@
 """Boosting a summary as a grid against boosting it cell by cell."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,3 +41,19 @@ def test_a_grid_gives_the_errors_of_its_cells(fraction):
 def test_scattered_cells_are_not_laid_out_as_a_grid():
     bins = np.unique(np.random.default_rng(0).integers(0, 200, (3000, 4)), axis=0)
     assert GridCells.of_summary(summary(bins), 1) is None
+
+
+def test_each_further_fit_keeps_one_grid():
+    city, mall, subtype = np.nonzero(np.ones((50, 4, 60)))
+    cells = summary(np.column_stack([city, mall, subtype % 7, subtype]))
+
+    def kept_bytes(fits):
+        tracemalloc.start()
+        try:
+            grid = GridCells.of_summary(cells, fits)
+            return grid and tracemalloc.get_traced_memory()[0]
+        finally:
+            tracemalloc.stop()
+
+    kept_bytes(1)
+    assert (kept_bytes(21) - kept_bytes(1)) / 20 == pytest.approx(8 * len(cells), rel=0.1)
