@@ -178,17 +178,17 @@ def _shards(
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     rounds = _rounds(count, settings)
-    dealt = rows.withColumn("shard", F.pmod("order", F.lit(count)))
+    round_no = F.expr(f"((shard + 1) * {rounds} - 1) div {count}")
+    # With a folder per round, Spark deals out only that round's files, and each core gets one.
+    file_no = (round_no * cores + F.col("shard") % cores).cast("int")
+    dealt = rows.withColumn("shard", F.pmod("order", F.lit(count))).withColumn("file", file_no)
     shards = (
-        dealt.repartition(rounds * cores, "shard")
-        .groupBy("shard")
+        dealt.repartitionById(rounds * cores, "file")
+        .groupBy("shard", "file")
         .applyInArrow(pack, "shard bigint, rows bigint, values binary")
-        .withColumn("round", F.expr(f"((shard + 1) * {rounds} - 1) div {count}"))
+        .withColumn("round", round_no)
     )
-    # With a folder per round, Spark deals out only that round's files, and each core gets one.
-    file_no = (F.col("round") * cores + F.col("shard") % cores).cast("int")
-    filed = shards.repartitionById(rounds * cores, file_no)
-    return Scratch(examples.sparkSession).hold(filed, partition_by="round")
+    return Scratch(examples.sparkSession).hold(shards, partition_by="round")
 
 
 def _next_epoch(

@@ -151,3 +151,13 @@ def test_a_larger_product_comes_before_those_of_the_batches(monkeypatch):
     monkeypatch.setattr(np, "matmul", noted)
     training._adam(state, [shard], SequenceTraining())
     assert min(products[0]) >= 2 * np.max(products[1:])
+
+
+def test_one_shuffle_deals_every_task_the_same_number_of_shards(spark, rows, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training.Scratch, "hold", lambda scratch, shards, **options: shards)
+    schedule = SequenceTraining(shards_per_round=3 * cores)
+    shards = training._shards(as_examples(rows, "y"), ["a", "b"], 6 * cores, schedule)
+    assert shards._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = [task for (task,) in shards.selectExpr("spark_partition_id()").collect()]
+    assert list(np.bincount(tasks)) == [3] * (2 * cores)
